@@ -6,6 +6,7 @@ from lakeferry.cases.records import DUMP_ORDER, CurationRules, case_records, cur
 from lakeferry.functions.dates import date_key, month_of
 from lakeferry.functions.text import is_filled
 from lakeferry.operators.latest import latest_per_key
+from lakeferry.plans.ledger import Ledger
 from lakeferry.plans.scratch import cached, materialize
 from lakeferry.schemas import CASE_FIELDS, text_schema
 from lakeferry.sources import parquet
@@ -54,6 +55,7 @@ class DailyRecords:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, f"{_SOURCED_RECORD}, timekey string", "timekey")
         self._taken_path = f"{path}/_journal/taken"
+        self._refreshes = Ledger(spark, f"{path}/_journal/refreshes")
 
     def refresh(self, dumps: DataFrame) -> DataFrame:
         """Append the records of the dumps not yet taken, and return those dumps' names.
@@ -64,8 +66,10 @@ class DailyRecords:
         taken = parquet.scan_if_present(self.table.spark, self._taken_path, "file_name string")
         new_names = materialize(dumps.select("file_name").join(taken, "file_name", "left_anti"))
         records = dated_records(dumps.join(new_names, "file_name", "left_semi"))
-        self.table.append_new(records, RECORD_KEY)
+        refresh = f"refresh-{len(self._refreshes.names())}"
+        self.table.append_batch(refresh, records, RECORD_KEY)
         new_names.write.parquet(self._taken_path, mode="append")
+        self._refreshes.record(refresh)
         return new_names
 
 

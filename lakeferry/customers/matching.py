@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.text import ascii_lower, empty_to_null, fold_spelling
+from lakeferry.operators.columns import with_columns_once
+from lakeferry.operators.filters import all_filled
 from lakeferry.operators.graph import linked_groups
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize_measured
 
+_PARTS = ("first", "last", "born", "address")
+
 # Shorter words must match exactly, since one letter is all that tells many of them apart.
 _MIN_LENGTH_FOR_TYPO = 5
 
@@ -41,23 +45,20 @@ def lookalike_matches(customers: DataFrame) -> DataFrame:
     extra, wrong or swapped character. Exchanged first and last names match too. Matches chain,
     and ``matched_key`` is the least key of the chain. The distances to it are edit distances.
     """
+    spellings = {
+        "first": fold_spelling("firstname"),
+        "last": fold_spelling("lastname"),
+        "born": F.replace(F.col("birthdate").cast("string"), F.lit("-")),
+        "address": fold_spelling("addressline1"),
+        "email": _email(),
+        "phone": _phone(),
+    }
+    spelled = with_columns_once(customers, spellings).where(all_filled(*_PARTS))
     people, counted = materialize_measured(
-        customers.select(
-            "customerkey",
-            empty_to_null(fold_spelling("firstname")).alias("first"),
-            empty_to_null(fold_spelling("lastname")).alias("last"),
-            fold_spelling(F.col("birthdate").cast("string")).alias("born"),
-            empty_to_null(fold_spelling("addressline1")).alias("address"),
-            _email().alias("email"),
-            _phone().alias("phone"),
-        )
-        .dropna(subset=["first", "last", "born", "address"])
-        .distinct(),
-        rows=F.count("*"),
+        spelled.select("customerkey", *spellings).distinct(), rows=F.count("*")
     )
-    followers = linked_groups(
-        people.select(F.col("customerkey").alias("node"), F.explode(_typo_tags()).alias("tag"))
-    ).toDF("customerkey", "matched_key")
+    tags = _typo_tags(people, counted["rows"])
+    followers = linked_groups(tags).toDF("customerkey", "matched_key")
     leaders = people.select(F.col("customerkey").alias("matched_key"), F.struct("*").alias("other"))
     pairs = skew_join(
         followers.join(people, "customerkey"), leaders, ["matched_key"], "inner", counted["rows"]
@@ -76,21 +77,28 @@ def lookalike_matches(customers: DataFrame) -> DataFrame:
     )
 
 
-def _typo_tags() -> Column:
-    """Digests of the four parts, with each character of one part left out in turn."""
-    parts = ("first", "last", "born", "address")
-
-    def tag(**spelled: Column) -> Column:
-        first, last, born, address = (spelled.get(part, F.col(part)) for part in parts)
-        joined = F.concat_ws("|", F.least(first, last), F.greatest(first, last), born, address)
-        return F.unhex(F.md5(joined))
+def _typo_tags(people: DataFrame, rows: int) -> DataFrame:
+    """Tags of three exact parts and the fourth, whole and without each character in turn.
 
-    def without_each_character(part: str) -> Column:
-        positions = F.sequence(F.lit(1), F.length(part))
-        tags = F.transform(positions, lambda at: tag(**{part: F.overlay(part, F.lit(""), at, 1)}))
-        return F.when(F.length(part) >= _MIN_LENGTH_FOR_TYPO, tags).otherwise(F.array())
+    Most people share their three parts with nobody, and are spared the spellings of the fourth.
+    """
 
-    return F.concat(F.array(tag()), *map(without_each_character, parts))
+    def split_off(part: str) -> Column:
+        # Both names take the same place in a tag, which is what lets them be exchanged.
+        kind = F.lit("name" if part in ("first", "last") else part)
+        rest = F.concat_ws("|", kind, *(other for other in _PARTS if other != part))
+        return F.struct(rest.alias("rest"), F.col(part).alias("word"))
+
+    splits = people.select("customerkey", F.inline(F.array(*map(split_off, _PARTS))))
+    shared = splits.groupBy("rest").count().where("count > 1")
+    candidates = skew_join(splits, shared, ["rest"], "left_semi", 2 * rows)
+    length = F.length("word")
+    # Dropping the character just past the end leaves the word whole.
+    places = F.sequence(F.when(length >= _MIN_LENGTH_FOR_TYPO, 1).otherwise(length + 1), length + 1)
+    variants = F.transform(places, lambda place: F.overlay("word", F.lit(""), place, 1))
+    return candidates.withColumn("variant", F.explode(variants)).select(
+        F.col("customerkey").alias("node"), F.concat_ws("|", "rest", "variant").alias("tag")
+    )
 
 
 def _email() -> Column:

@@ -106,10 +106,9 @@ def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 3) -
     )
     people, spread = materialize_measured(
         people.dropna().distinct(),
-        rows=F.count("*"),
         **{name: F.array(F.avg(name), F.stddev_pop(name)) for name in traits},
     )
-    if not spread["rows"]:
+    if not any(deviation for _, deviation in spread.values()):
         return people.select(
             "customerkey", F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance")
         )

@@ -36,7 +36,8 @@ def dim_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all four dimensions with a restart halfway, and measure the warehouse's tables."""
-    warehouse, folder = sandbox_warehouse(spark), scratch_dir(spark, "dimension-refresh")
+    warehouse = sandbox_warehouse(loads.CUSTOMER.read_extract(spark, data_dir))
+    folder = scratch_dir(spark, "dimension-refresh")
     for stop_after in (loads.EMPLOYEE.name, None):
         loads.refresh_dimensions(spark, data_dir, warehouse, f"{folder}/run", folder, stop_after)
 
@@ -69,6 +70,6 @@ def product_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _load(spark: SparkSession, data_dir: str, dimension: loads.Dimension) -> DataFrame:
-    warehouse = sandbox_warehouse(spark)
+    warehouse = sandbox_warehouse(dimension.read_extract(spark, data_dir))
     loads.load_dimension(spark, dimension, data_dir, warehouse, scratch_dir(spark, "catalog"))
     return warehouse.read(dimension.table, split_on=dimension.key)

@@ -9,25 +9,22 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.text import ColumnOrName, as_column
 
-_SLASH_DATE = r"^\d\d/\d\d/\d{4}\z"
-_LOOSE_SLASH_DATE = r"^ *\d\d?/\d\d?/\d{4} *\z"
+_SLASH_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
+_LOOSE_SLASH_DATE = r"^ *\d\d?/\d\d?/(?!0000)\d{4} *\z"
 _WALL_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts, or null if the calendar has no such day."""
-    first = F.make_date(
-        F.when(year.between(1, 9999), year), F.when(month.between(1, 12), month), F.lit(1)
-    )
-    date = F.date_add(first, day - 1)
-    return F.when(F.dayofmonth(date) == day, date)
+    midnight = [F.lit(0)] * 3
+    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
 
 
 def key_to_date(key: ColumnOrName) -> Column:
     """The date of an eight-digit ``yyyyMMdd`` integer; null for any other number."""
     key = as_column(key)
-    key = F.when(key.between(10_000_101, 99_991_231), key.try_cast("int"))
-    return calendar_date((key / 10_000).cast("int"), (key / 100).cast("int") % 100, key % 100)
+    parts = (part.try_cast("int") for part in (key / 10_000, key % 10_000 / 100, key % 100))
+    return F.when(key.between(10_000_101, 99_991_231), calendar_date(*parts))
 
 
 def month_key(key: ColumnOrName) -> Column:
@@ -56,8 +53,10 @@ def slash_date(text: ColumnOrName, day_first: bool = False, loose: bool = False)
     ``loose`` also accepts outer spaces and days or months without a leading zero.
     """
     text = as_column(text)
-    parts = F.split(F.trim(text), "/")
-    first, second, year = (F.get(parts, index).try_cast("int") for index in range(3))
+    first, second, year = (
+        F.substring_index(F.substring_index(text, "/", place), "/", -1).try_cast("int")
+        for place in (1, 2, 3)
+    )
     month, day = (second, first) if day_first else (first, second)
     well_formed = text.rlike(_LOOSE_SLASH_DATE if loose else _SLASH_DATE)
     return F.when(well_formed, calendar_date(year, month, day))

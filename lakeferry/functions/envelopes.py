@@ -26,9 +26,9 @@ def record_array(body: ColumnOrName, field: str, record_type: str) -> Column:
     its place as a null record: only such bodies, and broken ones, are parsed a second time.
     """
     one_by_one = F.transform(
-        _typed_array(body, field, "string"), lambda element: F.from_json(element, record_type)
+        uniform_array(body, field, "string"), lambda element: F.from_json(element, record_type)
     )
-    return F.coalesce(_typed_array(body, field, record_type), one_by_one)
+    return F.coalesce(uniform_array(body, field, record_type), one_by_one)
 
 
 def is_valid_json(body: ColumnOrName) -> Column:
@@ -36,7 +36,8 @@ def is_valid_json(body: ColumnOrName) -> Column:
     return _parse(body, "string", lambda _: F.lit(True)).isNotNull()
 
 
-def _typed_array(body: ColumnOrName, field: str, element_type: str) -> Column:
+def uniform_array(body: ColumnOrName, field: str, element_type: str) -> Column:
+    """Like `record_array`, but null unless every element has the type."""
     return _parse(body, f"struct<`{field}`: array<{element_type}>>", lambda value: value[field])
 
 

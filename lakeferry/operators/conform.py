@@ -1,14 +1,15 @@
 """Fitting rows to the declared columns of a target table, without ever cutting a value."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import CharType, DataType, StructType, VarcharType
 
 from lakeferry.functions.text import names_where
+from lakeferry.operators.columns import with_columns_once
 from lakeferry.schemas import as_schema
 
+OFFENDING = "offending_columns"
+
 
 def split_conforming(df: DataFrame, target: StructType | str) -> tuple[DataFrame, DataFrame]:
     """Rename by position and convert to the target's types; set aside rows that do not fit.
@@ -17,31 +18,20 @@ def split_conforming(df: DataFrame, target: StructType | str) -> tuple[DataFrame
     the converted rows, and the others unchanged with their ``offending_columns``.
     """
     converted, offending = _conversions(df, target)
-    return split_rejected(df, converted, offending)
+    checked = with_columns_once(df, {OFFENDING: offending})
+    accepted = checked.where(F.col(OFFENDING) == "")
+    return (
+        accepted.select(*(value.alias(name) for name, value in converted.items())),
+        checked.where(F.col(OFFENDING) != ""),
+    )
 
 
 def conform_to_schema(df: DataFrame, target: StructType | str) -> DataFrame:
     """Like `split_conforming`, but a row that does not fit fails the job."""
     converted, offending = _conversions(df, target)
     failure = F.raise_error(F.concat(F.lit("values do not fit the target: "), offending))
-    return df.select(
-        *(
-            F.when(offending == "", value).otherwise(failure).alias(name)
-            for name, value in converted.items()
-        )
-    )
-
-
-def split_rejected(
-    df: DataFrame, converted: Mapping[str, Column], offending: Column
-) -> tuple[DataFrame, DataFrame]:
-    """Convert the rows for which ``offending`` is empty; return the rest unchanged beside it."""
-    checked = df.withColumn("offending_columns", offending)
-    accepted = checked.where("offending_columns = ''")
-    return (
-        accepted.select(*(value.alias(name) for name, value in converted.items())),
-        checked.where("offending_columns != ''"),
-    )
+    fitting = df.where(F.when(offending == "", True).otherwise(failure))
+    return fitting.select(*(value.alias(name) for name, value in converted.items()))
 
 
 def length_violations(df: DataFrame, key: str, target: StructType | str) -> DataFrame:

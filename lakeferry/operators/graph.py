@@ -7,6 +7,8 @@ from lakeferry.operators.hierarchy import walk_to_top
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize, materialize_measured
 
+_STEPS_PER_PASS = 5
+
 
 def linked_groups(tags: DataFrame) -> DataFrame:
     """Group each ``node`` with all nodes that it reaches through shared values of ``tag``.
@@ -110,34 +112,51 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     ``damping`` and otherwise, or at a dead end, jumps anywhere. Passes continue until the scores
     change by less than ``tolerance`` in sum. ``outflow`` and ``inflow`` total a node's weights.
     """
-    if not 0 <= damping < 1:
-        raise ValueError("damping must be at least 0 and below 1")
-    edges, edge = materialize_measured(edges, count=F.count("*"))
-    ends = edges.select(F.col("source").alias("node"), F.col("weight").alias("out"), F.lit(0))
-    ends = ends.toDF("node", "outflow", "inflow").union(edges.select("target", F.lit(0), "weight"))
-    flows = [F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")]
-    # Scores average 1 while iterating, and are divided by the number of nodes at the end.
-    at_dead_ends = F.sum(F.when(F.col("outflow") == 0, F.col("score")).otherwise(0.0))
-    nodes, state = materialize_measured(
-        ends.groupBy("node").agg(*flows, F.lit(1.0).alias("score")),
-        count=F.count("*"),
-        stuck=at_dead_ends,
-        change=F.sum("score"),
+    if not 0 < damping < 1:
+        raise ValueError("damping must lie between 0 and 1")
+    edges = materialize(edges)
+    ends = edges.select("source", "weight", F.lit(0)).union(edges.select("target", F.lit(0), "weight"))
+    nodes, sized = materialize_measured(
+        ends.toDF("node", "outflow", "inflow")
+        .groupBy("node")
+        .agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")),
+        nodes=F.count("*"),
     )
-    node_count = state["count"]
-    while node_count and state["change"] > tolerance * node_count:
-        per_weight = nodes.where("outflow > 0").select(
-            F.col("node").alias("source"), (F.col("score") / F.col("outflow")).alias("share")
-        )
-        walked = skew_join(edges, per_weight, ["source"], largest_group=edge["count"]).select(
-            F.col("target").alias("node"), (F.col("share") * F.col("weight") * damping).alias("gain")
+    node_count = max(sized["nodes"], 1)
+    moves = materialize(_walk_moves(edges, nodes, node_count, damping))
+    shares = nodes.select(F.struct("node").alias("place"), F.lit(1 / node_count).alias("share"))
+    state = {"change": sized["nodes"], "on_nodes": 1.0}
+    while state["change"] > tolerance:
+        walked = shares
+        for _ in range(_STEPS_PER_PASS):
+            walked = (
+                skew_join(moves, walked, ["place"], largest_group=node_count + 1)
+                .groupBy(F.col("next_place").alias("place"))
+                .agg(F.sum(F.col("share") * F.col("chance")).alias("share"))
+            )
+        earlier = shares.select("place", F.col("share").alias("earlier"))
+        shares, state = materialize_measured(
+            walked.join(earlier, "place", "full").fillna(0),
+            change=F.sum(F.abs(F.col("share") - F.col("earlier"))),
+            on_nodes=F.sum(F.when(F.col("place.node").isNotNull(), F.col("share"))),
         )
-        jumped = nodes.withColumn("gain", F.lit(1 - damping + damping * state["stuck"] / node_count))
-        scored = jumped.unionByName(walked, allowMissingColumns=True).groupBy("node")
-        nodes, state = materialize_measured(
-            scored.agg(*flows, F.sum("gain").alias("score"), F.sum("score").alias("earlier")),
-            stuck=at_dead_ends,
-            change=F.sum(F.abs(F.col("score") - F.col("earlier"))),
-        )
-    score = F.col("score") / max(node_count, 1)
-    return nodes.select("node", score.alias("score"), "outflow", "inflow")
+    scores = shares.select("place.node", (F.col("share") / state["on_nodes"]).alias("score"))
+    return scores.join(nodes, "node")
+
+
+def _walk_moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of going from each ``place`` to each ``next_place``.
+
+    Jumps pass through one extra place, the null node, so they take two moves per node and not
+    one per pair of nodes. Leaving out the time spent there gives the shares of the real walk.
+    """
+    nowhere = F.lit(None).cast(nodes.schema["node"].dataType)
+    along = skew_join(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner", node_count)
+    moves = (
+        along.select("node", "target", damping * F.col("weight") / F.col("outflow"))
+        .union(nodes.select("node", nowhere, F.when(F.col("outflow") > 0, 1 - damping).otherwise(1)))
+        .union(nodes.select(nowhere, "node", F.lit(1 / node_count)))
+        .toDF("node", "target", "chance")
+    )
+    next_place = F.struct(F.col("target").alias("node"))
+    return moves.select(F.struct("node").alias("place"), next_place.alias("next_place"), "chance")

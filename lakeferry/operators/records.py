@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.envelopes import record_array
+from lakeferry.functions.envelopes import record_array, uniform_array
 
-# The JSON type that each first character of a value announces. All others start a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+# The JSON types by the first letters of Spark's names for them. All other names are numbers.
+_JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+
+_ANY_RECORD = "map<string, variant>"
 
 
 def parse_records(documents: DataFrame, body: str, field: str, schema: str) -> DataFrame:
@@ -24,18 +26,19 @@ def parse_records(documents: DataFrame, body: str, field: str, schema: str) -> D
 def record_fields(documents: DataFrame, body: str, field: str) -> DataFrame:
     """One row per key of each record, as ``field_name`` and its value's ``json_type``."""
     kept = documents.drop(body).columns
-    records = record_array(body, field, "map<string, variant>")
-    exploded = documents.select(*kept, F.explode(records).alias("_record"))
-    fields = F.transform(
-        F.map_entries("_record"),
-        lambda entry: F.struct(
-            entry["key"].alias("field_name"), _json_type(entry["value"]).alias("json_type")
-        ),
+    # Whole records parse much faster as variants, which however refuse a repeated key.
+    as_variants = F.transform(
+        uniform_array(body, field, "variant"),
+        lambda record: F.try_variant_get(record, "$", _ANY_RECORD),
+    )
+    records = F.coalesce(as_variants, record_array(body, field, _ANY_RECORD))
+    fields = documents.select(*kept, F.explode(records).alias("_record")).select(
+        *kept, F.explode("_record").alias("field_name", "_value")
     )
-    return exploded.select(*kept, F.inline(F.array_distinct(fields)))
+    return fields.select(*kept, "field_name", _json_type(F.col("_value")).alias("json_type"))
 
 
 def _json_type(value: Column) -> Column:
     types = F.create_map(*(F.lit(part) for entry in _JSON_TYPES.items() for part in entry))
-    named = F.coalesce(types[F.substring(F.to_json(value), 1, 1)], F.lit("number"))
-    return F.when(value.isNull() | F.is_variant_null(value), "null").otherwise(named)
+    named = types[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.when(value.isNull(), "null").otherwise(F.coalesce(named, F.lit("number")))

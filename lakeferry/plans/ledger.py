@@ -21,8 +21,8 @@ class Ledger:
 
     def names(self) -> set[str]:
         """Everything recorded so far."""
-        markers = files.matching(self._spark, f"{self._path}/{_PREFIX}*")
-        return {unquote(path.rpartition("/")[2].removeprefix(_PREFIX)) for path in markers}
+        markers = files.names(self._spark, self._path)
+        return {unquote(name.removeprefix(_PREFIX)) for name in markers if name.startswith(_PREFIX)}
 
     def record(self, *names: str) -> None:
         """Add the names. Recording one twice is harmless."""

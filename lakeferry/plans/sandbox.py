@@ -4,20 +4,25 @@ import functools
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.plans.scratch import runs_in_one_process, scratch_dir
 from lakeferry.sources.jdbc import JdbcWarehouse
 from lakeferry.sources.warehouse import CatalogWarehouse, Warehouse
 
+_EMBEDDED_ROW_LIMIT = 100_000
 
-def sandbox_warehouse(spark: SparkSession) -> Warehouse:
-    """A new schema in Spark's embedded Derby database, or a new catalog database.
 
-    Derby takes the jobs through real JDBC without a server, but only its own process can see
-    it. A cluster therefore gets catalog tables on the shared scratch space.
+def sandbox_warehouse(largest_input: DataFrame) -> Warehouse:
+    """A new, empty warehouse that suits the size of a job's largest input.
+
+    Spark's embedded Derby database takes a job through real JDBC without a server, but it lives
+    in one process and takes rows slowly. A cluster or a large input gets catalog tables instead.
     """
-    return embedded_warehouse(spark) if runs_in_one_process(spark) else catalog_warehouse(spark)
+    spark = largest_input.sparkSession
+    if runs_in_one_process(spark) and largest_input.count() <= _EMBEDDED_ROW_LIMIT:
+        return embedded_warehouse(spark)
+    return catalog_warehouse(spark)
 
 
 def embedded_warehouse(spark: SparkSession, connections: int = 4) -> JdbcWarehouse:

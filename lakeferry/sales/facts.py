@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import key_to_date
+from lakeferry.operators.columns import with_columns_once
 from lakeferry.operators.filters import rounds_to_at_least
 
 # The lake's totals cover customers with one of these gender codes and at least this income.
@@ -16,7 +17,7 @@ def dated_sales(sales: DataFrame) -> DataFrame:
 
     The month is given as its first day.
     """
-    dated = sales.withColumn("order_date", key_to_date("orderdatekey"))
+    dated = with_columns_once(sales, {"order_date": key_to_date("orderdatekey")})
     return dated.where("order_date IS NOT NULL").withColumn(
         "order_month", F.trunc("order_date", "month")
     )

@@ -14,6 +14,7 @@ from lakeferry.schemas import MONEY_TOTAL
 from lakeferry.sources import parquet
 from lakeferry.sources.catalog import sql_over_views
 from lakeferry.sources.tables import read_table, table_path
+from lakeferry.sources.warehouse import Warehouse
 
 DEFAULT_MONTH = "202007"
 
@@ -67,9 +68,7 @@ def monthly_sales_warehouse(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
 ) -> DataFrame:
     """Total one order month from the warehouse's tables and append it to its aggregate."""
-    warehouse = sandbox_warehouse(spark)
-    fact = _sales(spark, data_dir).select("customerkey", "orderdatekey", "salesamount")
-    warehouse.create(fact, warehouse_jobs.FACT_TABLE)
+    warehouse = _warehouse_with_fact(spark, data_dir)
     warehouse.create(_customers(spark, data_dir), CUSTOMER.table)
     warehouse_jobs.append_month_totals(spark, warehouse, month)
     return warehouse.read(warehouse_jobs.PERSON_TOTALS_TABLE, split_on="totalsales")
@@ -79,8 +78,8 @@ def month_end_warehouse_run(
     spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH
 ) -> DataFrame:
     """Refresh customers and add the month's totals, with a restart; measure both tables."""
-    warehouse, folder = sandbox_warehouse(spark), scratch_dir(spark, "month-end")
     sales = _sales(spark, data_dir)
+    warehouse, folder = sandbox_warehouse(sales), scratch_dir(spark, "month-end")
     for stop_after in ("sales", None):
         warehouse_jobs.run_month_end(
             spark, warehouse, month, sales, data_dir, f"{folder}/run", folder, stop_after
@@ -98,8 +97,7 @@ def month_end_warehouse_run(
 
 def warehouse_fact_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the warehouse's fact to one lake folder per order month, and measure each."""
-    warehouse = sandbox_warehouse(spark)
-    warehouse.create(_sales(spark, data_dir), warehouse_jobs.FACT_TABLE)
+    warehouse = _warehouse_with_fact(spark, data_dir)
     exported = warehouse_jobs.export_fact(spark, warehouse, scratch_dir(spark, "fact-export"))
     return exported.groupBy("month_key").agg(
         F.count("*").alias("row_count"),
@@ -189,6 +187,13 @@ def month_files(spark: SparkSession, data_dir: str) -> str:
     return parquet.period_template(root, "filemonth")
 
 
+def _warehouse_with_fact(spark: SparkSession, data_dir: str) -> Warehouse:
+    sales = _sales(spark, data_dir)
+    warehouse = sandbox_warehouse(sales)
+    warehouse.create(sales, warehouse_jobs.FACT_TABLE)
+    return warehouse
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fact_internet_sales")
 

@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeferry.dimensions.loads import CUSTOMER, load_dimension
 from lakeferry.functions.dates import key_to_date, month_of

@@ -1,15 +1,28 @@
-"""A Spark session for command-line runs. Every job also works on a session of the caller's."""
+"""Spark sessions for command-line and single-machine runs. Jobs also work on the caller's own."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 
-def build_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
+def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session, leaving everything not given here to ``spark-submit``."""
-    builder = SparkSession.builder.appName("lakeferry").config(
-        map={"spark.ui.enabled": "false", **(settings or {})}
-    )
-    return (builder.master(master) if master else builder).getOrCreate()
+    defaults = {"spark.app.name": "lakeferry", "spark.ui.enabled": "false"}
+    active = None if settings else SparkSession.getActiveSession()
+    return active or SparkSession.builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+
+
+def local_session(
+    cores: int, settings: Mapping[str, str] | None = None, memory: str = "4g"
+) -> SparkSession:
+    """A session on this machine, without the overheads that only pay off on a cluster."""
+    local = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Listing local folders is quicker than starting a task for each.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
+    }
+    return build_session({**local, **(settings or {})})

@@ -18,20 +18,20 @@ def compact(table: StoredTable, rows_per_file: int = 1_000_000) -> int:
     Return the number of partitions rewritten.
     """
     table.recover()
-    if not table.read().inputFiles():
+    if not table.folders():
         return 0
+    rows = table.read().select(
+        "*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index"
+    )
     offsets, measured = materialize_measured(
-        _files_to_repack(table, rows_per_file),
+        _files_to_repack(rows, table.partition_by, rows_per_file),
         partitions=F.collect_set(F.struct(table.partition_by)),
         largest_file=F.max("_rows"),
     )
     partitions = [value for (value,) in measured["partitions"]]
     if partitions:
-        rows = table.read(partitions).select(
-            "*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index"
-        )
         placed = skew_join(
-            rows,
+            rows.where(table.is_in(partitions)),
             offsets.select("_file", "_rows_before"),
             ["_file"],
             largest_group=measured["largest_file"],
@@ -42,13 +42,9 @@ def compact(table: StoredTable, rows_per_file: int = 1_000_000) -> int:
     return len(partitions)
 
 
-def _files_to_repack(table: StoredTable, rows_per_file: int) -> DataFrame:
-    sizes = (
-        table.read()
-        .groupBy(table.partition_by, F.col("_metadata.file_path").alias("_file"))
-        .agg(F.count("*").alias("_rows"))
-    )
-    partition = Window.partitionBy(table.partition_by)
+def _files_to_repack(rows: DataFrame, partition_by: str, rows_per_file: int) -> DataFrame:
+    sizes = rows.groupBy(partition_by, "_file").agg(F.count("*").alias("_rows"))
+    partition = Window.partitionBy(partition_by)
     too_many = F.count("*").over(partition) > F.ceil(F.sum("_rows").over(partition) / rows_per_file)
     too_large = F.max("_rows").over(partition) > rows_per_file
     return sizes.withColumns(

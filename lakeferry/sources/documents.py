@@ -6,21 +6,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.envelopes import is_valid_json
 from lakeferry.functions.text import ColumnOrName
+from lakeferry.operators.columns import with_columns_once
 from lakeferry.sources import files
 
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read each non-empty file whole. Work is shared out by file."""
-    texts = spark.read.text(path, wholetext=True)
-    return texts.select(source_file_name().alias("file_name"), F.col("value").alias("body"))
+    """Read each UTF-8 file whole. Work is shared out by file."""
+    contents = spark.read.format("binaryFile").load(path)
+    body = F.col("content").cast("string")
+    return contents.select(source_file_name().alias("file_name"), body.alias("body"))
 
 
 def scan_json_multiline(
     spark: SparkSession, path: str, schema: StructType | str | None = None
 ) -> DataFrame:
-    """Read one JSON document per file. Without a schema, an extra pass infers it."""
-    return spark.read.json(path, schema=schema, multiLine=True)
+    """One row per file that is valid JSON: its ``file_name`` and the document's fields.
+
+    Without a schema, an extra pass over all files infers one.
+    """
+    if schema is None:
+        schema = spark.read.json(path, multiLine=True, mode="DROPMALFORMED").schema
+    valid = scan_documents(spark, path).where(is_valid_json("body"))
+    parsed = with_columns_once(valid, {"document": F.from_json("body", schema)})
+    return parsed.select("file_name", "document.*")
 
 
 def sink_documents(documents: DataFrame, path: str) -> None:

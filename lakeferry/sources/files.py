@@ -32,6 +32,26 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def names(spark: SparkSession, folder: str) -> set[str]:
+    """The names in a folder; none if there is no such folder."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return set()
+    return {status.getPath().getName() for status in file_system.listStatus(location)}
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the files of one folder into another. If stopped, a second call moves the rest."""
+    file_system, origin = _locate(spark, source)
+    _, destination = _locate(spark, target)
+    file_system.mkdirs(destination)
+    for status in file_system.listStatus(origin):
+        file = status.getPath()
+        moved = destination.suffix(f"/{file.getName()}")
+        if not (file_system.exists(moved) or file_system.rename(file, moved)):
+            raise OSError(f"could not move {file.toString()} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     file_system, location = _locate(spark, path)

@@ -98,9 +98,9 @@ def fetch_payloads(
     strict: bool = False,
     path: str | None = None,
 ) -> DataFrame:
-    """Fetch each row's ``url`` until it succeeds or the attempts are used up.
+    """Fetch each distinct ``url`` until it succeeds or the attempts are used up.
 
-    The result has one `Page` per row. It is stored (at ``path``, if given) before it is
+    The result has one `Page` per url. It is stored (at ``path``, if given) before it is
     returned, so using it twice does not fetch twice. Each of ``max_in_flight`` tasks makes one
     request at a time. A retried task repeats its requests, which must be free of side effects.
     """
@@ -113,7 +113,7 @@ def fetch_payloads(
                 page = _fetch(request, transport, limits, pace)
                 yield pa.RecordBatch.from_pylist([page._asdict()], schema)
 
-    shares = requests.repartition(limits.max_in_flight, "url")
+    shares = requests.dropDuplicates(["url"]).repartition(limits.max_in_flight, "url")
     pages, failures = materialize_measured(
         shares.mapInArrow(fetch_share, _PAGE_SCHEMA),
         path,

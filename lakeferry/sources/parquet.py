@@ -6,7 +6,7 @@ Monthly datasets are addressed by a path template such as ``/lake/sales_{month}.
 import re
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,10 @@ from lakeferry.schemas import as_schema
 from lakeferry.sources import files
 
 _MONTH_SLOT = "{month}"
+
+# How Spark writes a null, and which characters it escapes, in the name of a partition folder.
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 
 def scan_parquet(
@@ -77,16 +80,18 @@ def replace_partitions(
     dynamic overwrite would keep its old rows.
     """
     written = Observation()
-    writer = partitioned_writer(df.observe(written, distinct_values(by).alias("values")), by)
+    # The struct keeps a null value in the set.
+    writer = partitioned_writer(df.observe(written, F.collect_set(F.struct(by)).alias("values")), by)
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file).parquet(path)
     for value in set(values) - {value for (value,) in written.get["values"]}:
-        folder = f"{path}/{by}={_NULL_FOLDER if value is None else value}"
-        sink_parquet(df.drop(by).limit(0), folder)
+        sink_parquet(df.drop(by).limit(0), f"{path}/{partition_folder(by, value)}")
 
 
-def distinct_values(column: str) -> Column:
-    """An aggregate: the values of a partition column, each in a struct so that null is kept."""
-    return F.collect_set(F.struct(column))
+def partition_folder(by: str, value: object) -> str:
+    """The name that Spark gives the folder of a partition value."""
+    if value is None or value == "":
+        return f"{by}={_NULL_FOLDER}"
+    return f"{by}={_ESCAPED.sub(lambda match: f'%{ord(match[0]):02X}', str(value))}"
 
 
 def partitioned_writer(df: DataFrame, by: str) -> DataFrameWriter:

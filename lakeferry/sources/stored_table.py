@@ -1,26 +1,37 @@
 """A partitioned Parquet dataset that is changed batch by batch and survives a stop at any point.
 
 Overwriting partitions is not atomic: a stop can leave some replaced and one missing. So the new
-content is first saved in the dataset's hidden ``_journal`` folder, and copied into place from
-there until that has succeeded once. Any Parquet reader can read the dataset itself. Only one job
-may write to it at a time.
+content is first saved in the dataset's hidden ``_journal`` folder. From there new partitions are
+moved into place and existing ones overwritten, again after a stop, until that has succeeded once.
+Any Parquet reader can read the dataset itself. Only one job may write to it at a time.
 """
 
 import json
 from collections.abc import Callable, Collection, Sequence
+from contextlib import ExitStack
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.ledger import Ledger
-from lakeferry.plans.scratch import materialize_measured
+from lakeferry.plans.scratch import cached
 from lakeferry.schemas import as_schema
 from lakeferry.sources import files, parquet
 
 FILE_NUMBER = "_file_number"
 
 
+class _Plan(NamedTuple):
+    """How the saved rows of a change get into the table."""
+
+    batches: list[str]
+    added_folders: list[str]
+    replaced: list[object]
+    rows_per_file: int
+
+
 class StoredTable:
     """The dataset at ``path``, with one folder per month, day or bucket in ``partition_by``."""
 
@@ -30,15 +41,26 @@ class StoredTable:
         self.schema = as_schema(schema)
         self.partition_by = partition_by
         self._batches = Ledger(spark, f"{path}/_journal/batches")
-        self._incoming_path = f"{path}/_journal/incoming"
+        self._appends = Ledger(spark, f"{path}/_journal/appends")
         self._redo_path = f"{path}/_journal/redo"
         self._redo_schema = f"{schema}, {FILE_NUMBER} bigint"
         self._plan_path = f"{self._redo_path}/_plan.json"
 
-    def read(self, partitions: Collection[object] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; none before the first write."""
-        rows = parquet.scan_if_present(self.spark, self.path, self.schema)
-        return rows if partitions is None else rows.where(self._is_in(partitions))
+    def read(self) -> DataFrame:
+        """All rows; none before the first write."""
+        if not self.folders():
+            return parquet.no_rows(self.spark, self.schema)
+        return parquet.scan_parquet(self.spark, self.path, self.schema)
+
+    def folders(self) -> set[str]:
+        """The names of the partition folders."""
+        return self._folders_in(self.path)
+
+    def is_in(self, partitions: Collection[object]) -> Column:
+        """A filter that prunes a read to these partition values, which may include null."""
+        column = F.col(self.partition_by)
+        listed = column.isin([value for value in partitions if value is not None])
+        return listed | column.isNull() if None in partitions else listed
 
     def merged_batches(self) -> Ledger:
         """Finish a change that was stopped, then tell which batches the table holds."""
@@ -64,16 +86,15 @@ class StoredTable:
             return
         if known:
             raise ValueError(f"the changes mix new batches with merged ones: {known}")
-        stored = self.read()
-        changes, touched = self._receive(changes)
-        if moving_keys and stored.inputFiles():
-            keys = changes.select(*moving_keys).distinct()
-            holders = skew_join(stored, keys, moving_keys, "left_semi").select(self.partition_by)
-            touched |= {value for (value,) in holders.distinct().collect()}
-        affected = stored.where(self._is_in(touched))
-        rows = combine(affected.unionByName(changes, allowMissingColumns=True))
-        clustered = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-        self.rewrite(batches, clustered.sortWithinPartitions(self.partition_by), touched)
+        stored, touched = self.read(), set()
+        with ExitStack() as stack:
+            if self.folders():
+                stack.enter_context(cached(changes))
+                touched = self._touched(stored, changes, moving_keys)
+            affected = stored.where(self.is_in(touched))
+            rows = combine(changes.unionByName(affected, allowMissingColumns=True))
+            clustered = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+            self.rewrite(batches, clustered.sortWithinPartitions(self.partition_by), touched)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key their partition lacks, leaving existing files untouched.
@@ -81,12 +102,22 @@ class StoredTable:
         Offering rows again adds only what a stopped run left out.
         """
         self.recover()
+        if not self.folders():
+            self._append(rows)
+            return
         stored = self.read()
-        rows, touched = self._receive(rows)
-        new = rows.join(stored.where(self._is_in(touched)), list(keys), "left_anti")
-        new.select(*self.schema.names).hint("rebalance", self.partition_by).write.parquet(
-            self.path, mode="append", partitionBy=self.partition_by, compression="snappy"
-        )
+        with cached(rows):
+            nearby = stored.where(self.is_in(self._touched(stored, rows)))
+            self._append(rows.join(nearby, list(keys), "left_anti"))
+
+    def append_batch(self, batch: str, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append rows that no other batch has. Only a repeated attempt has to read the table."""
+        if batch in self._appends:
+            self.append_new(rows, keys)
+        else:
+            self.recover()
+            self._appends.record(batch)
+            self._append(rows)
 
     def rewrite(
         self,
@@ -95,46 +126,64 @@ class StoredTable:
         partitions: Collection[object],
         rows_per_file: int = 0,
     ) -> None:
-        """Make ``rows`` the whole content of the partitions, and record the batches.
+        """Make ``rows`` the whole content of the partitions and any new ones; record the batches.
 
         Call `recover` before reading the rows from this table. With ``rows_per_file``, their
         `FILE_NUMBER` column says which of them share a file.
         """
-        parquet.sink_parquet(rows, self._redo_path)
-        plan = {
-            "batches": list(batches),
-            "partitions": list(partitions),
-            "rows_per_file": rows_per_file,
-        }
-        files.create_text(self.spark, self._plan_path, json.dumps(plan))
-        self._publish(**plan)
+        by, present = self.partition_by, self.folders()
+        replaced = [value for value in partitions if parquet.partition_folder(by, value) in present]
+        if partitions and len(replaced) == len(partitions):
+            parquet.sink_parquet(rows, self._redo_path)
+        else:
+            parquet.partitioned_writer(rows, by).parquet(self._redo_path)
+        added = sorted(self._folders_in(self._redo_path) - present)
+        plan = _Plan(list(batches), added, replaced, rows_per_file)
+        files.create_text(self.spark, self._plan_path, json.dumps(plan._asdict()))
+        self._publish(plan)
 
     def recover(self) -> None:
         """Finish the last change if it was saved but not seen through."""
         if files.exists(self.spark, self._plan_path):
-            plan = json.loads(files.read_text(self.spark, self._plan_path))
-            if not all(batch in self._batches for batch in plan["batches"]):
-                self._publish(**plan)
-
-    def _publish(self, batches: list[str], partitions: list[object], rows_per_file: int) -> None:
-        rows = parquet.scan_parquet(self.spark, self._redo_path, self._redo_schema)
-        if rows_per_file:
-            rows = rows.repartition(self.partition_by, FILE_NUMBER)
-        parquet.replace_partitions(
-            rows.drop(FILE_NUMBER), self.path, self.partition_by, partitions, rows_per_file
+            plan = _Plan(**json.loads(files.read_text(self.spark, self._plan_path)))
+            if not all(batch in self._batches for batch in plan.batches):
+                self._publish(plan)
+
+    def _publish(self, plan: _Plan) -> None:
+        for folder in plan.added_folders:
+            files.move_files(self.spark, f"{self._redo_path}/{folder}", f"{self.path}/{folder}")
+        if plan.replaced:
+            rows = parquet.scan_parquet(self.spark, self._redo_path, self._redo_schema)
+            rows = rows.where(self.is_in(plan.replaced))
+            if plan.rows_per_file:
+                rows = rows.repartition(self.partition_by, FILE_NUMBER)
+            parquet.replace_partitions(
+                rows.drop(FILE_NUMBER),
+                self.path,
+                self.partition_by,
+                plan.replaced,
+                plan.rows_per_file,
+            )
+        self._batches.record(*plan.batches)
+
+    def _append(self, rows: DataFrame) -> None:
+        rows.select(*self.schema.names).hint("rebalance", self.partition_by).write.parquet(
+            self.path, mode="append", partitionBy=self.partition_by, compression="snappy"
         )
-        self._batches.record(*batches)
 
-    def _receive(self, rows: DataFrame) -> tuple[DataFrame, set[object]]:
-        """Compute the offered rows once, and learn which partitions they belong to."""
-        values = parquet.distinct_values(self.partition_by)
-        saved, measured = materialize_measured(rows, self._incoming_path, values=values)
-        return saved, {value for (value,) in measured["values"]}
+    def _touched(
+        self, stored: DataFrame, changes: DataFrame, moving_keys: Sequence[str] = ()
+    ) -> set[object]:
+        values = changes.select(self.partition_by)
+        if moving_keys:
+            keys = changes.select(*moving_keys).distinct()
+            holders = skew_join(stored, keys, moving_keys, "left_semi")
+            values = values.union(holders.select(self.partition_by))
+        return {value for (value,) in values.distinct().collect()}
 
-    def _is_in(self, partitions: Collection[object]) -> Column:
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in partitions if value is not None])
-        return listed | column.isNull() if None in partitions else listed
+    def _folders_in(self, path: str) -> set[str]:
+        prefix = f"{self.partition_by}="
+        return {name for name in files.names(self.spark, path) if name.startswith(prefix)}
 
 
 def hash_bucket(key: str, buckets: int) -> Column:

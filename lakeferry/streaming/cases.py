@@ -35,7 +35,7 @@ class CaseCurationStream(StreamJob):
     def apply(self, batch: str, rows: DataFrame) -> None:
         invalid = rows.where(~is_valid_json("body")).drop("body")
         parquet.sink_parquet(invalid, f"{self._invalid_path}/batch={batch}")
-        self.table.append_new(curate(case_records(rows), RECORD_KEY), RECORD_KEY)
+        self.table.append_batch(batch, curate(case_records(rows), RECORD_KEY), RECORD_KEY)
 
 
 class StatusChangeStream(StreamJob):

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.dates import month_of, wall_time
-from lakeferry.functions.numbers import to_number
+from lakeferry.functions.dates import month_of
 from lakeferry.schemas import TRIP
 from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
-from lakeferry.trips.cleaning import clean_trips
+from lakeferry.trips.cleaning import measured_trips
 
 
 class ZoneDemandStream(StreamJob):
@@ -32,12 +31,9 @@ class ZoneDemandStream(StreamJob):
         return self.table.read().drop("window_month")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        trips = clean_trips(stream).select(
-            "pickuplocationid",
-            wall_time("pickup_datetime").alias("pickup"),
-            to_number("trip_distance").alias("distance"),
-        )
-        demand = trips.groupBy(F.window("pickup", "1 hour", "30 minutes"), "pickuplocationid").agg(
+        window = F.window("pickup", "1 hour", "30 minutes")
+        slots = measured_trips(stream).groupBy(window, "pickuplocationid")
+        demand = slots.agg(
             F.count("*").alias("trip_count"), F.sum("distance").alias("total_distance")
         )
         start = F.col("window.start")

@@ -8,6 +8,9 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.functions.dates import wall_time
+from lakeferry.functions.numbers import to_number
+from lakeferry.operators.columns import with_columns_once
 from lakeferry.operators.filters import all_filled, all_positive
 from lakeferry.operators.profile import funnel, text_statistics
 from lakeferry.sources import files
@@ -49,6 +52,18 @@ def clean_trips(trips: DataFrame, whole_units: bool = False) -> DataFrame:
     return trips.where(usable).withColumnsRenamed(LOCATION_NAMES)
 
 
+def measured_trips(trips: DataFrame) -> DataFrame:
+    """The `clean_trips` with a valid ``pickup`` time, and ``passengers`` and ``distance``."""
+    readings = {
+        "pickup": wall_time("pickup_datetime"),
+        "passengers": to_number("passenger_count"),
+        "distance": to_number("trip_distance"),
+    }
+    located = trips.where(all_filled("vendorid", *LOCATION_NAMES))
+    measured = with_columns_once(located.withColumnsRenamed(LOCATION_NAMES), readings)
+    return measured.where("pickup IS NOT NULL AND passengers > 0 AND distance > 0")
+
+
 def publish_clean_trips(
     spark: SparkSession,
     input_dir: str,

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from lakeferry.functions.dates import month_of, wall_time
 from lakeferry.functions.numbers import exact_int, to_number
 from lakeferry.functions.text import empty_to_null, is_filled, names_where
-from lakeferry.operators.conform import split_rejected
+from lakeferry.operators.columns import with_columns_once
+from lakeferry.operators.conform import OFFENDING
 from lakeferry.plans.scratch import cached
 from lakeferry.schemas import MONEY, TRIP_COLUMNS
 from lakeferry.sources import files
@@ -45,9 +46,18 @@ def split_typed(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
         **{name: exact_int(name) for name in INTEGER_COLUMNS},
         **{name: to_number(name, MONEY) for name in DECIMAL_COLUMNS},
     }
-    failed = {name: is_filled(name) & typed[name].isNull() for name in TRIP_COLUMNS if name in typed}
-    converted = {name: typed.get(name, empty_to_null(name)) for name in TRIP_COLUMNS}
-    return split_rejected(trips, converted, names_where(failed))
+    attempt = F.struct(*(value.alias(name) for name, value in typed.items()))
+    converted = {
+        name: F.col("typed")[name] if name in typed else empty_to_null(name)
+        for name in TRIP_COLUMNS
+    }
+    failed = {name: is_filled(name) & value.isNull() for name, value in converted.items()}
+    checked = with_columns_once(trips, {"typed": attempt}).withColumn(OFFENDING, names_where(failed))
+    accepted = checked.where(F.col(OFFENDING) == "")
+    return (
+        accepted.select(*(value.alias(name) for name, value in converted.items())),
+        checked.where(F.col(OFFENDING) != "").drop("typed"),
+    )
 
 
 def publish_typed_trips(trips: DataFrame, output_dir: str, quarantine_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from lakeferry.operators.quantiles import exact_quantiles
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize, materialize_measured
 from lakeferry.schemas import MONEY
-from lakeferry.trips.cleaning import LOCATION_NAMES, clean_trips
+from lakeferry.trips.cleaning import LOCATION_NAMES, measured_trips
 
 RAW_ROUTE = list(LOCATION_NAMES)
 ROUTE = list(LOCATION_NAMES.values())
@@ -23,27 +23,24 @@ ROUTE = list(LOCATION_NAMES.values())
 
 def zone_hour_demand(trips: DataFrame) -> DataFrame:
     """Clean trips by pickup zone, weekday (1 is Monday) and hour, and their share of the zone."""
-    timed = clean_trips(trips).withColumn("pickup", wall_time("pickup_datetime"))
-    slots = timed.groupBy(
+    slots = measured_trips(trips).groupBy(
         "pickuplocationid",
         (F.weekday("pickup") + 1).alias("pickup_weekday"),
         F.hour("pickup").alias("pickup_hour"),
     )
     demand = slots.agg(
-        F.count("pickup").alias("trip_count"),
-        F.avg(to_number("passenger_count")).alias("mean_passengers"),
-        F.avg(to_number("trip_distance")).alias("mean_distance"),
-    ).where("trip_count > 0")
+        F.count("*").alias("trip_count"),
+        F.avg("passengers").alias("mean_passengers"),
+        F.avg("distance").alias("mean_distance"),
+    )
     zone_trips = F.sum("trip_count").over(Window.partitionBy("pickuplocationid"))
     return demand.withColumn("zone_share", F.col("trip_count") / zone_trips)
 
 
 def route_matrix(trips: DataFrame) -> DataFrame:
     """Per route: trips, mean distance, exact median and 90th percentile time, and return trips."""
-    seconds = seconds_between(wall_time("pickup_datetime"), wall_time("dropoff_datetime"))
-    measured = clean_trips(trips).select(
-        *ROUTE, seconds.alias("seconds"), to_number("trip_distance").alias("distance")
-    )
+    seconds = seconds_between("pickup", wall_time("dropoff_datetime"))
+    measured = measured_trips(trips).select(*ROUTE, "distance", seconds.alias("seconds"))
     timed = materialize(measured).where("seconds > 0")
     shares = {"median_seconds": Fraction(1, 2), "p90_seconds": Fraction(9, 10)}
     times = exact_quantiles(timed, ROUTE, "seconds", shares).drop("value_count")
@@ -81,7 +78,9 @@ def peak_concurrency(trips: DataFrame) -> DataFrame:
     first, so the running total over a vendor's day covers at most 86,400 rows.
     """
     timed = trips.where(all_filled("vendorid")).select(
-        "vendorid", wall_time("pickup_datetime").alias("start"), wall_time("dropoff_datetime").alias("end")
+        "vendorid",
+        wall_time("pickup_datetime").alias("start"),
+        wall_time("dropoff_datetime").alias("end"),
     )
     ends = F.when(F.col("end") > F.col("start"), F.array("start", "end"))
     is_pickup = F.col("side") == 0

@@ -1,5 +1,7 @@
 """What the trip queries must return, as DuckDB SQL over the raw tables."""
 
+from collections.abc import Sequence
+
 from lakeferry.functions.sql import lenient_int, number, wall_time
 from lakeferry.schemas import TRIP_COLUMNS
 
@@ -32,15 +34,21 @@ FROM (
 )
 """
 
-SUMMARY_STATISTICS = " UNION ALL ".join(
-    f"""
-    SELECT '{name}' AS column_name, count(cell) AS value_count, count(n) AS number_count,
-           avg(n) AS mean_value, stddev_samp(n) AS stddev_value, min(n) AS min_value,
-           max(n) AS max_value, min(cell) AS text_min, max(cell) AS text_max
-    FROM (
-        SELECT nullif({name}, '') AS cell, {number(name)} AS n FROM taxi_trips WHERE vendorid <> ''
-    )"""
-    for name in ("passenger_count", "trip_distance")
+
+def text_statistics(trips: str, columns: Sequence[str]) -> str:
+    """Statistics of text columns as numbers and as text."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{name}' AS column_name, count(cell) AS value_count, count(n) AS number_count,
+               avg(n) AS mean_value, stddev_samp(n) AS stddev_value, min(n) AS min_value,
+               max(n) AS max_value, min(cell) AS text_min, max(cell) AS text_max
+        FROM (SELECT nullif({name}, '') AS cell, {number(name)} AS n FROM {trips})"""
+        for name in columns
+    )
+
+
+SUMMARY_STATISTICS = text_statistics(
+    "taxi_trips WHERE vendorid <> ''", ["passenger_count", "trip_distance"]
 )
 
 _BY_HEADER = ", ".join(

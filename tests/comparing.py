@@ -1,7 +1,9 @@
 """Comparing a Spark result with the same question asked of DuckDB."""
 
+import io
 import math
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
+def plan_of(df: DataFrame) -> str:
+    """The formatted physical plan."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_rows(df: DataFrame, expected: list[tuple]) -> None:
     """The same rows in any order, with a small tolerance for floating-point values."""
     actual, expected = sorted(rows_of(df), key=_sort_key), sorted(expected, key=_sort_key)
