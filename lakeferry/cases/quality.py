@@ -43,7 +43,8 @@ def default_audit(dumps: DataFrame) -> DataFrame:
 
 def repaired_dates(dumps: DataFrame) -> DataFrame:
     """Per state and raw date text: its records, the state's date order and the date meant."""
-    texts = case_records(dumps, ["statecode", "dateannounced"]).groupBy("statecode", "dateannounced")
+    fields = ["statecode", "dateannounced"]
+    texts = case_records(dumps, fields).groupBy(*fields)
     return with_announced_on(texts.agg(F.count("*").alias("record_count")))
 
 

@@ -15,7 +15,8 @@ from lakeferry.sources.tables import read_table
 
 def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch every recorded url, with up to three attempts that the recording answers."""
-    limits = http.FetchLimits(backoff_seconds=0, max_in_flight=spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    limits = http.FetchLimits(backoff_seconds=0, max_in_flight=cores)
     requests = api.recorded_requests(_responses(spark, data_dir), limits.max_attempts)
     return http.fetch_payloads(requests, http.replay, limits)
 

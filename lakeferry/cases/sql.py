@@ -168,7 +168,8 @@ WITH RECURSIVE records AS (
         FROM records
     ) WHERE source <> patientnumber AND source IN (SELECT patientnumber FROM patients)
 ), chains AS (
-    SELECT patientnumber, [patientnumber] AS chain FROM patients ANTI JOIN links USING (patientnumber)
+    SELECT patientnumber, [patientnumber] AS chain
+    FROM patients ANTI JOIN links USING (patientnumber)
     UNION ALL
     SELECT links.patientnumber, list_append(chain, links.patientnumber)
     FROM chains JOIN links ON source = chains.patientnumber

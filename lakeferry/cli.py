@@ -101,7 +101,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif kind in (str, int, float) and parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     elif kind in (str, int, float):
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=kind, default=parameter.default, help="default %(default)s")
 
 
 def _arguments(command: Callable[..., object], options: dict[str, object]) -> dict[str, object]:

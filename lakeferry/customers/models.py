@@ -89,7 +89,7 @@ def estimate_incomes(customers: DataFrame) -> DataFrame:
     return people.withColumn(FEATURES, features).select("customerkey", "yearlyincome", estimate)
 
 
-def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 3) -> DataFrame:
+def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 2) -> DataFrame:
     """A k-means ``segment`` by standardised income, birth date, children and cars.
 
     ``squared_distance`` is measured to the mean of the segment's members. The best of several
@@ -113,7 +113,8 @@ def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 3) -
             "customerkey", F.lit(0).alias("segment"), F.lit(0.0).alias("squared_distance")
         )
     point = F.array(*(_standardised(name, *spread[name]) for name in traits))
-    points = people.select("customerkey", point.alias("point"), array_to_vector(point).alias(FEATURES))
+    points = people.select("customerkey", point.alias("point"))
+    points = points.withColumn(FEATURES, array_to_vector("point"))
     estimator = KMeans(k=segments, predictionCol="segment", maxIter=100, tol=5e-3)
     models = [estimator.setSeed(seed).fit(points) for seed in range(tries)]
     members = min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -91,7 +91,8 @@ REPORTED_AGES = f"SELECT entryid, {sql.lenient_int('agebracket')} AS age FROM {D
 
 def reported_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read whole numbers from untidy text."""
-    records = case_records(read_table(spark, data_dir, "case_dump_files"), ["entryid", "agebracket"])
+    dumps = read_table(spark, data_dir, "case_dump_files")
+    records = case_records(dumps, ["entryid", "agebracket"])
     return records.select("entryid", numbers.lenient_int("agebracket").alias("age"))
 
 

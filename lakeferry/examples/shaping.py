@@ -85,7 +85,8 @@ WHERE {lenient_int("passenger_count")} > 0 AND {lenient_int("trip_distance")} >
 
 def trips_of_whole_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep text rows whose numbers are still positive once their fractions are dropped."""
-    return read_table(spark, data_dir, "taxi_trips").where(all_positive(*MEASURES, whole_units=True))
+    trips = read_table(spark, data_dir, "taxi_trips")
+    return trips.where(all_positive(*MEASURES, whole_units=True))
 
 
 CUSTOMERS_WITH_INCOME = "SELECT * FROM stg_customer WHERE round(yearlyincome) >= 8000"
@@ -170,7 +171,7 @@ def amount_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEAREST_PRODUCTS = """
-SELECT CAST(row_number() OVER (ORDER BY dealerprice DESC NULLS LAST, productkey) AS INT) AS row_no, *
+SELECT CAST(row_number() OVER (ORDER BY dealerprice DESC, productkey) AS INT) AS row_no, *
 FROM stg_product QUALIFY row_no <= 10
 """
 

@@ -135,4 +135,5 @@ FROM stg_employee
 def conformed_pay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give rows a target table's names, by position, and its types."""
     pay = read_table(spark, data_dir, "stg_employee").select("employeekey", "baserate", "hiredate")
-    return conform_to_schema(pay, "staff_id bigint, hourly_pay decimal(18,0), hired_at timestamp_ntz")
+    target = "staff_id bigint, hourly_pay decimal(18,0), hired_at timestamp_ntz"
+    return conform_to_schema(pay, target)

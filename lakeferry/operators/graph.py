@@ -115,11 +115,10 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
     if not 0 < damping < 1:
         raise ValueError("damping must lie between 0 and 1")
     edges = materialize(edges)
-    ends = edges.select("source", "weight", F.lit(0)).union(edges.select("target", F.lit(0), "weight"))
+    leaving = edges.select("source", "weight", F.lit(0)).toDF("node", "outflow", "inflow")
+    ends = leaving.union(edges.select("target", F.lit(0), "weight")).groupBy("node")
     nodes, sized = materialize_measured(
-        ends.toDF("node", "outflow", "inflow")
-        .groupBy("node")
-        .agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")),
+        ends.agg(F.sum("outflow").alias("outflow"), F.sum("inflow").alias("inflow")),
         nodes=F.count("*"),
     )
     node_count = max(sized["nodes"], 1)
@@ -151,10 +150,12 @@ def _walk_moves(edges: DataFrame, nodes: DataFrame, node_count: int, damping: fl
     one per pair of nodes. Leaving out the time spent there gives the shares of the real walk.
     """
     nowhere = F.lit(None).cast(nodes.schema["node"].dataType)
-    along = skew_join(edges.withColumnRenamed("source", "node"), nodes, ["node"], "inner", node_count)
+    leaving = edges.withColumnRenamed("source", "node")
+    jump_chance = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1)
     moves = (
-        along.select("node", "target", damping * F.col("weight") / F.col("outflow"))
-        .union(nodes.select("node", nowhere, F.when(F.col("outflow") > 0, 1 - damping).otherwise(1)))
+        skew_join(leaving, nodes, ["node"], largest_group=node_count)
+        .select("node", "target", damping * F.col("weight") / F.col("outflow"))
+        .union(nodes.select("node", nowhere, jump_chance))
         .union(nodes.select(nowhere, "node", F.lit(1 / node_count)))
         .toDF("node", "target", "chance")
     )

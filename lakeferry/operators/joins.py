@@ -71,7 +71,8 @@ def _hot_key_rows(df: DataFrame) -> int:
 
 def _key_hash(df: DataFrame, key: Sequence[str]) -> Column:
     """Hash a key in the types it has in ``df``, as equal numbers of other widths hash apart."""
-    return F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in df.select(*key).schema))
+    parts = df.select(*key).schema
+    return F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in parts))
 
 
 def _find_hot_keys(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:

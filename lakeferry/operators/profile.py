@@ -57,6 +57,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     )
     value, count = F.col("value"), F.col("n")
     is_text = F.lit([kind == "string" for _, kind in df.dtypes])[F.col("position")]
+    blanks = F.when(F.trim(value) == "", count).otherwise(0)
     profiled = counts.union(zeros).groupBy("position")
     return profiled.agg(
         F.lit([name.lower() for name in df.columns])[F.col("position")].alias("column_name"),
@@ -64,7 +65,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.sum(F.when(value.isNull(), count)).alias("null_count"),
         F.count(value).alias("distinct_count"),
         F.max(F.when(value.isNotNull(), count).otherwise(0)).alias("top_count"),
-        F.when(is_text, F.sum(F.when(F.trim(value) == "", count).otherwise(0))).alias("blank_count"),
+        F.when(is_text, F.sum(blanks)).alias("blank_count"),
         F.when(is_text, F.max(F.length(value))).alias("max_length"),
     ).drop("position")
 

@@ -80,7 +80,8 @@ def _taste_groups(bought: DataFrame, passes: int, size: int) -> DataFrame:
 
     def elect(votes: DataFrame, member: str, weight: str) -> DataFrame:
         # Whole-number votes add up to the same total in any order, so ties always break alike.
-        tally = votes.groupBy(member, "taste").agg(F.sum(F.ceil(F.col(weight) * 1e4)).alias("votes"))
+        total = F.sum(F.ceil(F.col(weight) * 10_000))
+        tally = votes.groupBy(member, "taste").agg(total.alias("votes"))
         winner = F.max_by("taste", F.struct("votes", "taste")).alias("taste")
         return materialize(tally.groupBy(member).agg(winner))
 

@@ -38,7 +38,8 @@ def audit_versions(products: DataFrame) -> DataFrame:
         {"earlier": (F.max, reach)},
     )
     covered = F.col("earlier.enddate")
-    finding = F.when(F.col("earlier.open") | (covered > start), "overlap").when(covered < start, "gap")
+    overlaps = F.col("earlier.open") | (covered > start)
+    finding = F.when(overlaps, "overlap").when(covered < start, "gap")
     compared = sound.select(
         "productkey", PRODUCT, finding.alias("finding"), covered.alias("covered_until")
     )
@@ -53,28 +54,25 @@ def monthly_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
     version sold. Rows without such a cost or without a quantity are ``uncosted_rows``.
     """
     versions = named_versions(products)
+    measures = {
+        "rows": F.count("*"),
+        "rows_with_quantity": F.count("orderquantity"),
+        "quantity": F.sum("orderquantity"),
+        "amount": F.sum("salesamount"),
+    }
     daily = materialize(
         dated_sales(sales)
-        .groupBy("productkey", "order_date")
-        .agg(
-            F.count("*").alias("rows"),
-            F.count("orderquantity").alias("rows_with_quantity"),
-            F.sum("orderquantity").alias("quantity"),
-            F.sum("salesamount").alias("amount"),
-        )
-        .join(versions.select("productkey", PRODUCT), "productkey")
+        .groupBy("productkey", "order_month", "order_date")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .join(versions, "productkey")
+        .groupBy(PRODUCT, "order_month", "order_date")
+        .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    start, end = as_date("startdate"), as_date("enddate")
-    covering = covered_dates(
-        versions.select(PRODUCT, "productkey", "startdate", "enddate", "standardcost"),
-        daily,
-        PRODUCT,
-        "order_date",
-        lambda day: (start <= day) & (end.isNull() | (end > day)),
+    day = F.col("order_date")
+    in_force = F.array_max(F.filter("spans", lambda span: day.between(span["first"], span["last"])))
+    costed = daily.join(_cost_spans(versions, daily), [PRODUCT, "order_month"], "left").withColumn(
+        "standardcost", in_force["standardcost"]
     )
-    day = [PRODUCT, "order_date"]
-    in_force = latest_per_key(covering, day, ["startdate", "productkey"])
-    costed = daily.join(in_force.select(*day, "standardcost"), day, "left")
 
     costed_rows = F.when(F.col("standardcost").isNotNull(), F.col("rows_with_quantity"))
     cost = fill_default(F.col("quantity") * F.col("standardcost"), 0)
@@ -85,3 +83,27 @@ def monthly_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
         F.sum(cost).alias("total_cost"),
     )
     return totals.withColumn("margin", F.col("total_sales") - F.col("total_cost"))
+
+
+def _cost_spans(versions: DataFrame, months: DataFrame) -> DataFrame:
+    """Per product and month, the ``spans`` of days that its versions cover, the latest greatest.
+
+    Of versions with the same span only the latest is kept. A month has at most 496 spans, so the
+    array stays small however many versions a product has.
+    """
+    start, end = as_date("startdate"), as_date("enddate")
+    touching = covered_dates(
+        versions.select(PRODUCT, "productkey", "startdate", "enddate", "standardcost"),
+        months,
+        PRODUCT,
+        "order_month",
+        lambda month: (start <= F.last_day(month)) & (end.isNull() | (end > month)),
+    )
+    days = {
+        "first": F.greatest(start, "order_month"),
+        "last": F.least(end - 1, F.last_day("order_month")),
+    }
+    recency = ["startdate", "productkey"]
+    latest = latest_per_key(touching.withColumns(days), [PRODUCT, "order_month", *days], recency)
+    span = F.struct(*recency, "standardcost", *days)
+    return latest.groupBy(PRODUCT, "order_month").agg(F.collect_list(span).alias("spans"))

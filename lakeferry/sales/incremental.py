@@ -37,10 +37,12 @@ class OrderMonthTotals:
         """
         offered = {month for (month,) in sales.select("filemonth").distinct().collect()}
         new = sorted(offered - self._table.merged_batches().names())
-        per_file = totals_by_key(dated_sales(sales.where(F.col("filemonth").isin(new))), ["filemonth"])
+        rows = dated_sales(sales.where(F.col("filemonth").isin(new)))
         late_rows = F.when(F.col("filemonth") > F.col("month_key"), F.col("row_count")).otherwise(0)
-        changes = per_file.withColumn("late_rows", late_rows)
-        self._table.merge(new, changes.withColumnRenamed("filemonth", "last_filemonth"), _add_totals)
+        changes = totals_by_key(rows, ["filemonth"]).withColumns(
+            {"late_rows": late_rows, "last_filemonth": F.col("filemonth")}
+        )
+        self._table.merge(new, changes, _add_totals, cache=True)
         return new
 
 
@@ -62,7 +64,9 @@ class CurrentOrderLines:
 
     def upsert(self, batch: str, deliveries: DataFrame) -> None:
         """Insert new lines and replace older deliveries. The order of batches does not matter."""
-        lines = _latest_deliveries(deliveries.withColumn("first_loadedat", F.col("loadedat")))
+        lines = deliveries.withColumns(
+            {"first_loadedat": F.col("loadedat"), "first_month": month_of("loadedat")}
+        )
         self._table.merge([batch], lines, _latest_deliveries, moving_keys=ORDER_LINE)
 
 

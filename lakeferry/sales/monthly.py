@@ -38,7 +38,7 @@ def totals_by_person(
         "gender": F.col("gender"),
         "marital_status": F.col("maritalstatus"),
     }
-    people = customers.groupBy("customerkey", *(value.alias(name) for name, value in person.items()))
+    people = customers.withColumns(person).groupBy("customerkey", *person)
     totals = (
         totals_by_key(sales, also_by)
         .join(people.agg(F.count("*").alias("copies")), "customerkey")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lakeferry.dimensions.loads import CUSTOMER
 from lakeferry.functions.dates import time_literal
 from lakeferry.operators.latest import preview_rows
+from lakeferry.plans.months import require_month
 from lakeferry.plans.sandbox import sandbox_warehouse
 from lakeferry.plans.scratch import materialize, scratch_dir
 from lakeferry.sales import lake_jobs, mart, quality, reports, sketches, warehouse_jobs
@@ -48,8 +49,8 @@ GROUP BY ALL
 def monthly_sales_lake(spark: SparkSession, data_dir: str, month: str = DEFAULT_MONTH) -> DataFrame:
     """Publish one month file's totals per qualifying customer to the lake."""
     output = f"{scratch_dir(spark, 'lake-totals')}/totals_{{month}}"
-    customers = table_path(data_dir, "stg_customer")
-    lake_jobs.publish_month(spark, month, month_files(spark, data_dir), customers, output)
+    sales = month_files(spark, data_dir, require_month(month))
+    lake_jobs.publish_month(spark, month, sales, table_path(data_dir, "stg_customer"), output)
     return parquet.scan_parquet_period(spark, output, month, LAKE_TOTALS)
 
 
@@ -180,10 +181,13 @@ def approx_hot_sales_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.hot_keys(_sales(spark, data_dir), ["customerkey", "productkey"])
 
 
-def month_files(spark: SparkSession, data_dir: str) -> str:
-    """Lay the fact out as one dataset per month file, and return their path template."""
-    root = scratch_dir(spark, "month-files")
-    parquet.sink_parquet_partitioned(_sales(spark, data_dir), root, "filemonth")
+def month_files(spark: SparkSession, data_dir: str, *expected: str) -> str:
+    """Lay the fact out as one dataset per month file, and return their path template.
+
+    The expected months get a dataset even if they have no rows.
+    """
+    root, sales = scratch_dir(spark, "month-files"), _sales(spark, data_dir)
+    parquet.replace_partitions(sales, root, "filemonth", expected)
     return parquet.period_template(root, "filemonth")
 
 

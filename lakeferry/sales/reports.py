@@ -1,6 +1,6 @@
 """Sales reports. Each reduces the fact before it meets a dimension or a window."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import month_of
@@ -75,14 +75,14 @@ def sales_per_seller(sales: DataFrame, employees: DataFrame) -> DataFrame:
         .groupBy("salesterritorykey", "order_month")
         .agg(money_sum("salesamount").alias("total_sales"))
     )
-    start, end = F.col("startdate"), F.col("enddate")
-    staffed = covered_dates(
-        employees.where(ascii_lower("salespersonflag") == "true"),
-        totals,
-        "salesterritorykey",
-        "order_month",
-        lambda first: (start <= F.last_day(first)) & (end.isNull() | (end > F.greatest(start, first))),
-    )
+
+    def covers_a_day(first_day: Column) -> Column:
+        start, end = F.col("startdate"), F.col("enddate")
+        has_begun = start <= F.last_day(first_day)
+        return has_begun & (end.isNull() | (end > F.greatest(start, first_day)))
+
+    stints = employees.where(ascii_lower("salespersonflag") == "true")
+    staffed = covered_dates(stints, totals, "salesterritorykey", "order_month", covers_a_day)
     sellers = staffed.groupBy("salesterritorykey", "order_month").agg(
         F.count_distinct("employeenationalidalternatekey").alias("sellers")
     )

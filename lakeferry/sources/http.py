@@ -121,7 +121,7 @@ def fetch_payloads(
         example=F.min(F.when(~F.col("succeeded"), F.col("url"))),
     )
     if strict and failures["count"]:
-        raise FetchFailed(f"{failures['count']} urls never succeeded, such as {failures['example']}")
+        raise FetchFailed(f"{failures['count']} urls failed, such as {failures['example']}")
     return pages
 
 

@@ -39,7 +39,9 @@ def scan_parquet(
 
 def scan_if_present(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a dataset that may not have been written yet."""
-    return scan_parquet(spark, path, schema) if files.exists(spark, path) else no_rows(spark, schema)
+    if not files.exists(spark, path):
+        return no_rows(spark, schema)
+    return scan_parquet(spark, path, schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -81,7 +83,8 @@ def replace_partitions(
     """
     written = Observation()
     # The struct keeps a null value in the set.
-    writer = partitioned_writer(df.observe(written, F.collect_set(F.struct(by)).alias("values")), by)
+    observed = df.observe(written, F.collect_set(F.struct(by)).alias("values"))
+    writer = partitioned_writer(observed, by)
     writer.options(partitionOverwriteMode="dynamic", maxRecordsPerFile=rows_per_file).parquet(path)
     for value in set(values) - {value for (value,) in written.get["values"]}:
         sink_parquet(df.drop(by).limit(0), f"{path}/{partition_folder(by, value)}")

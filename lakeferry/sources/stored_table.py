@@ -73,12 +73,14 @@ class StoredTable:
         changes: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         moving_keys: Sequence[str] = (),
+        cache: bool = False,
     ) -> None:
         """Take in the changes of the named batches, unless the table already holds them.
 
         Only partitions that the changes touch are read and rewritten: ``combine`` gets their
         rows together with the changes and returns what they should hold. Name the table's key
         in ``moving_keys`` if a change can lie in another partition than the row it replaces.
+        The changes are read twice, so ask to ``cache`` them if they are costly to compute.
         """
         merged = self.merged_batches()
         known = [batch for batch in batches if batch in merged]
@@ -89,7 +91,7 @@ class StoredTable:
         stored, touched = self.read(), set()
         with ExitStack() as stack:
             if self.folders():
-                stack.enter_context(cached(changes))
+                changes = stack.enter_context(cached(changes)) if cache else changes
                 touched = self._touched(stored, changes, moving_keys)
             affected = stored.where(self.is_in(touched))
             rows = combine(changes.unionByName(affected, allowMissingColumns=True))
@@ -102,13 +104,11 @@ class StoredTable:
         Offering rows again adds only what a stopped run left out.
         """
         self.recover()
-        if not self.folders():
-            self._append(rows)
-            return
-        stored = self.read()
-        with cached(rows):
+        if self.folders():
+            stored = self.read()
             nearby = stored.where(self.is_in(self._touched(stored, rows)))
-            self._append(rows.join(nearby, list(keys), "left_anti"))
+            rows = rows.join(nearby, list(keys), "left_anti")
+        self._append(rows)
 
     def append_batch(self, batch: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append rows that no other batch has. Only a repeated attempt has to read the table."""

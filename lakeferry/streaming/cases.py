@@ -67,7 +67,7 @@ class StatusChangeStream(StreamJob):
             month_of("dumped_at").alias("first_month"),
         )
         usable = reports.where(all_filled("entryid", "new_status"))
-        self.table.merge([batch], usable, number_changes, moving_keys=["entryid"])
+        self.table.merge([batch], usable, number_changes, moving_keys=["entryid"], cache=True)
 
 
 def number_changes(reports: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ class SalaryBandStream(StreamJob):
             before = self._members.read().join(changes, "customerkey", "left_semi")
             after = last_changes(before.unionByName(changes))
             moves = _sum_up(_counted(after, 1).union(_counted(before, -1)))
-            self.table.merge([batch], moves, _settle)
+            self.table.merge([batch], moves, _settle, cache=True)
             self._members.merge([batch], changes, last_changes)
 
 

@@ -29,7 +29,8 @@ class MonthlySalesStream(StreamJob):
         self._names = qualifying.select("customerkey", full_name().alias("full_name")).distinct()
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        self.table.merge([batch], totals_by_key(rows).join(self._names, "customerkey"), _add_totals)
+        totals = totals_by_key(rows).join(self._names, "customerkey")
+        self.table.merge([batch], totals, _add_totals, cache=True)
 
 
 class SalesLandingStream(StreamJob):
@@ -48,7 +49,7 @@ class SalesLandingStream(StreamJob):
         return self.table.read().drop("load_month")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        deliveries = rows.distinct().withColumn("load_month", month_of("loadedat"))
+        deliveries = rows.withColumn("load_month", month_of("loadedat")).distinct()
         self.table.append_new(deliveries, [*ORDER_LINE, "loadedat"])
 
 

@@ -31,7 +31,9 @@ WITH reports AS (
 )
 SELECT entryid, CAST(row_number() OVER (PARTITION BY entryid ORDER BY place) AS INT) AS change_no,
        old_status, new_status, dumped_at
-FROM (SELECT *, lag(new_status) OVER (PARTITION BY entryid ORDER BY place) AS old_status FROM reports)
+FROM (
+    SELECT *, lag(new_status) OVER (PARTITION BY entryid ORDER BY place) AS old_status FROM reports
+)
 WHERE old_status IS DISTINCT FROM new_status
 """
 

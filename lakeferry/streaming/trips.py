@@ -45,7 +45,7 @@ class ZoneDemandStream(StreamJob):
             # Spark saves a batch's state only when its rows are computed.
             rows.write.save(format="noop", mode="append")
         else:
-            self.table.merge([batch], rows, _newest_totals)
+            self.table.merge([batch], rows, _newest_totals, cache=True)
 
 
 def _newest_totals(windows: DataFrame) -> DataFrame:

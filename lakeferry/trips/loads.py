@@ -12,7 +12,7 @@ from lakeferry.plans.scratch import cached
 from lakeferry.schemas import MONEY, TRIP_COLUMNS
 from lakeferry.sources import files
 from lakeferry.sources.drifting_csv import scan_drifting_csv
-from lakeferry.sources.parquet import scan_parquet, sink_parquet, sink_parquet_partitioned
+from lakeferry.sources.parquet import partitioned_writer, scan_parquet, sink_parquet
 
 TIME_COLUMNS = ("pickup_datetime", "dropoff_datetime")
 INTEGER_COLUMNS = ("passenger_count", "pulocationid", "dolocationid")
@@ -52,7 +52,8 @@ def split_typed(trips: DataFrame) -> tuple[DataFrame, DataFrame]:
         for name in TRIP_COLUMNS
     }
     failed = {name: is_filled(name) & value.isNull() for name, value in converted.items()}
-    checked = with_columns_once(trips, {"typed": attempt}).withColumn(OFFENDING, names_where(failed))
+    attempted = with_columns_once(trips, {"typed": attempt})
+    checked = attempted.withColumn(OFFENDING, names_where(failed))
     accepted = checked.where(F.col(OFFENDING) == "")
     return (
         accepted.select(*(value.alias(name) for name, value in converted.items())),
@@ -65,5 +66,6 @@ def publish_typed_trips(trips: DataFrame, output_dir: str, quarantine_dir: str)
     accepted, rejected = split_typed(trips)
     accepted = accepted.withColumn("pickup_month", month_of("pickup_datetime"))
     sink_parquet(rejected, quarantine_dir)
-    sink_parquet_partitioned(accepted, output_dir, "pickup_month")
+    # Trips arrive roughly in order, so a task has few months and needs no shuffle to file them.
+    partitioned_writer(accepted, "pickup_month").parquet(output_dir)
     return scan_parquet(trips.sparkSession, output_dir, accepted.schema)

@@ -85,7 +85,7 @@ def forecast_demand(trips: DataFrame, start: datetime, cutoff: datetime) -> Data
 
     zones = slots.groupBy("pickuplocationid").agg(F.sum("past").alias("volume")).where("volume > 0")
     week = zones.select("*", F.posexplode(F.lit(pattern)).alias("slot", "share"))
-    week = week.join(slots, ["pickuplocationid", "slot"], "left").fillna(0, ["past", "actual_trips"])
+    week = week.join(slots, ["pickuplocationid", "slot"], "left").fillna(0)
     expected = F.col("volume") * F.col("share")
     adjustment = (F.col("past") + _PATTERN_PRIOR_TRIPS) / (expected + _PATTERN_PRIOR_TRIPS)
     weeks_seen = F.floor((F.col("slot") + training_hours) / HOURS_PER_WEEK)

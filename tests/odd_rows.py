@@ -27,14 +27,18 @@ TEXTS = (
     *("", " ", " padded ", "a,b", 'say "hi"', '"', '""', "back\\slash\\", '\\"', "#hash"),
     *("two\nlines", "cr\r\nlf", "lone\rreturn", "\n", "tab\t", "null", "\\N", "naïve 🚕", None),
 )
-DATE_KEYS = (20200229, 20190229, 20200700, 20200732, 202007, 2020071, 2020071234, -20200701, 0, None)
+DATE_KEYS = (
+    *(20200229, 20190229, 20200700, 20200732),
+    *(202007, 2020071, 2020071234, -20200701, 0, None),
+)
 
 
 def _sales() -> list[dict]:
+    half = Decimal("0.5")
     corrected = {"customerkey": 9001, "productkey": 9001}
     return [
         *(sale(f"key{key}", key, customerkey=9001) for key in DATE_KEYS),
-        *(sale(f"buyer{key}", 20200710, Decimal("0.5"), customerkey=key) for key in range(9001, 9009)),
+        *(sale(f"buyer{key}", 20200710, half, customerkey=key) for key in range(9001, 9009)),
         sale("refund", 20200711, Decimal("-3"), customerkey=9003),
         sale("no amount", 20200712, None, customerkey=9009),
         sale("nobody", 20200712, customerkey=None, productkey=None, orderquantity=None),
@@ -105,7 +109,8 @@ def _employees() -> list[dict]:
 
 
 def _accounts() -> list[dict]:
-    links = [(9001, 9001, "-"), (9002, 9003, "-"), (9003, 9002, "~"), (9004, 9002, " -"), (9005, 1, None)]
+    loops = [(9001, 9001, "-"), (9002, 9003, "-"), (9003, 9002, "~")]
+    links = [*loops, (9004, 9002, " -"), (9005, 1, None)]
     return [dict(zip(("accountkey", "parentaccountkey", "rollupsign"), link)) for link in links]
 
 
@@ -127,6 +132,7 @@ def _case_bodies() -> list[str]:
     def patient(number: str, sources: str) -> dict:
         return {"patientnumber": number, "contractedfromwhichpatientsuspected": sources}
 
+    statuses = ("A", " a", "", "B", "a")
     intact = envelope({"entryid": "never read"})
     return [
         envelope(
@@ -136,14 +142,19 @@ def _case_bodies() -> list[str]:
                 for index, text in enumerate(NUMBERS)
             )
         ),
-        envelope(*({"dateannounced": text, "statecode": code} for text in DATES for code in ("", None))),
-        envelope(*({"entryid": text, "notes": text, "agebracket": text, "gender": text} for text in TEXTS)),
+        envelope(
+            *({"dateannounced": text, "statecode": code} for text in DATES for code in ("", None))
+        ),
+        envelope(
+            *(dict.fromkeys(["entryid", "notes", "agebracket", "gender"], text) for text in TEXTS)
+        ),
         envelope({"entryid": 5, "notes": True, "numcases": 2.5, "Extra": {"a": [1]}}, None, 7, {}),
-        envelope(*({"entryid": "flips", "currentstatus": status} for status in ("A", " a", "", "B", "a"))),
+        envelope(*({"entryid": "flips", "currentstatus": status} for status in statuses)),
         envelope(patient("91", "P92"), patient("92", "p91, P92"), patient("93", "P92 P094")),
         envelope(patient("94", ""), patient("910", "P999999"), patient("95", "P94,P910,P93")),
         *(intact[:-3], intact + "}", intact + intact, f"[{intact}]", intact.replace('"', "'")),
-        *("", "null", "7", "{}", '{"raw_data": null}', '{"raw_data": {"entryid": "1"}}', envelope()),
+        *("", "null", "7", "{}", '{"raw_data": null}', '{"raw_data": {"entryid": "1"}}'),
+        envelope(),
     ]
 
 
@@ -160,9 +171,11 @@ def _dumps() -> list[dict]:
 
 def _responses() -> list[dict]:
     first, second = envelope({"entryid": "first"}), envelope({"entryid": "second"})
-    retried = [(None, None), (500, first), (429, ""), (200, first), (200, first), (399, second), (200, "{")]
+    failures = [(None, None), (500, first), (429, "")]
+    retried = [*failures, (200, first), (200, first), (399, second), (200, "{")]
+    pages = enumerate(_case_bodies())
     return [
-        *(response(9000 + index, f"odd/{index}", 200, body) for index, body in enumerate(_case_bodies())),
+        *(response(9000 + index, f"odd/{index}", 200, body) for index, body in pages),
         *(response(9100 + index, "retried", *answer) for index, answer in enumerate(retried)),
         response(9200, "no body", 200, None),
     ]
@@ -184,7 +197,10 @@ def _trips() -> list[dict]:
         *(usual | {"passenger_count": text} for text in NUMBERS),
         *(usual | {"fare_amount": text} for text in NUMBERS),
         *(usual | {"pickup_datetime": text} for text in TIMES),
-        *(usual | {"vendorid": text, "payment_type": text, "dolocationid": "901"} for text in TEXTS),
+        *(
+            usual | {"vendorid": text, "payment_type": text, "dolocationid": "901"}
+            for text in TEXTS
+        ),
     ]
 
 
@@ -196,8 +212,8 @@ def _trip_files() -> list[dict]:
         "header only.csv": "vendorid,fare_amount\n",
         "empty.csv": "",
     }
-    arrival = datetime(2020, 5, 1)
-    return [{"file_name": name, "received_at": arrival, "body": body} for name, body in bodies.items()]
+    arrival = {"received_at": datetime(2020, 5, 1)}
+    return [arrival | {"file_name": name, "body": body} for name, body in bodies.items()]
 
 
 ODD_ROWS = {

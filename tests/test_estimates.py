@@ -35,15 +35,16 @@ def test_buyer_estimates_are_within_five_percent(spark, medium_tables):
                  unnest([coalesce(salesterritorykey::VARCHAR, 'Unknown'), 'All']) t(territory)
             GROUP BY ALL""",
     )
-    estimates = {row[:2]: row[2] for row in rows_of(sales.approx_distinct_buyers(spark, medium_tables))}
+    result = sales.approx_distinct_buyers(spark, medium_tables)
+    estimates = {row[:2]: row[2] for row in rows_of(result)}
     assert estimates == pytest.approx({row[:2]: row[2] for row in exact}, rel=0.05, abs=2)
 
 
 def test_hot_keys_are_all_found_and_no_cold_ones(spark, medium_tables):
     reported = sales.approx_hot_sales_keys(spark, medium_tables).collect()
     for column in ("customerkey", "productkey"):
-        keys = [key for (key,) in ask_duckdb(medium_tables, f"SELECT {column} FROM fact_internet_sales")]
-        exact, half_percent = Counter(key for key in keys if key is not None), len(keys) / 200
+        keys = ask_duckdb(medium_tables, f"SELECT {column} FROM fact_internet_sales")
+        exact, half_percent = Counter(key for (key,) in keys if key is not None), len(keys) / 200
         found = {row.key_value: row for row in reported if row.column_name == column}
         assert {key for key, rows in exact.items() if rows >= 2 * half_percent} <= set(found)
         for key, row in found.items():
@@ -100,11 +101,13 @@ def test_demand_forecast_beats_each_zones_flat_mean(spark, medium_tables):
 
 def test_repurchase_chances_rank_and_match_the_later_buyers(spark, medium_tables):
     scored = customers.customer_repurchase_model(spark, medium_tables).toPandas()
-    buyers, others = (scored.probability[scored.bought == flag].to_numpy() for flag in (True, False))
+    chances = scored.probability.to_numpy()
+    buyers, others = chances[scored.bought], chances[~scored.bought]
     assert (buyers[:, None] > others).mean() >= 0.75
     assert scored.probability.mean() == pytest.approx(scored.bought.mean(), abs=0.15)
 
-    earlier = read_table(spark, medium_tables, "fact_internet_sales").where("orderdatekey < 20201001")
+    fact = read_table(spark, medium_tables, "fact_internet_sales")
+    earlier = fact.where("orderdatekey < 20201001")
     blind = dict(rows_of(repurchase_chances(earlier, date(2020, 10, 1)).drop("bought")))
     assert blind == pytest.approx(dict(zip(scored.customerkey, scored.probability)), abs=1e-6)
 
@@ -146,7 +149,8 @@ def test_segments_are_tight_and_customers_sit_with_their_nearest_centre(spark, m
     segment = result.segment.to_numpy()
     centres = np.array([points[segment == number].mean(axis=0) for number in range(5)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
-    assert result.squared_distance.to_numpy() == pytest.approx(distances[range(len(points)), segment])
+    to_own_centre = distances[range(len(points)), segment]
+    assert result.squared_distance.to_numpy() == pytest.approx(to_own_centre)
     assert (distances.argmin(axis=1) == segment).mean() >= 0.98
     assert result.squared_distance.mean() <= 1.6
 
@@ -186,7 +190,7 @@ def test_recommendations_beat_the_bestsellers(spark, medium_tables):
 def test_recommendations_run_out_only_when_products_do(spark):
     history = [(1, product) for product in "abc"] + [(2, "a"), (2, "a"), (3, "d")]
     offers = recommend(table(spark, "customerkey bigint, productalternatekey string", history))
-    expected = [(1, "d"), *((2, product) for product in "bcd"), *((3, product) for product in "abc")]
+    expected = [(1, "d"), (2, "b"), (2, "c"), (2, "d"), (3, "a"), (3, "b"), (3, "c")]
     assert_rows(offers.drop("rec_rank"), expected)
 
 
@@ -237,7 +241,8 @@ def test_case_forecast_is_not_fooled_by_late_reports(spark):
                 entry = {"entryid": f"{state}/{day}/{case}", "statecode": state, "numcases": "1"}
                 arrival = announced + timedelta(chance.randrange(15))
                 reports[arrival].append(entry | {"dateannounced": f"{announced:%m/%d/%Y}"})
-    dumps = [dump(str(day), str(day), *entries, {"entryid": "?"}) for day, entries in reports.items()]
+    stateless = {"entryid": "?"}
+    dumps = [dump(str(day), str(day), *entries, stateless) for day, entries in reports.items()]
     forecast = forecast_cases(table(spark, schemas.CASE_DUMP, dumps), as_of=today).collect()
     assert len(forecast) == 2 * 14
     for row in forecast:

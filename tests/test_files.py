@@ -41,7 +41,8 @@ def test_a_file_split_between_tasks_keeps_its_one_header(spark, tmp_path, config
     sound = result.where("problem IS NULL").select("a", "b", "c")
     assert_rows(sound, [(f"x{number}", str(number), None) for number in range(60)])
     broken = result.where("problem IS NOT NULL").select("file_name", "line", "problem")
-    assert_rows(broken, [("big.csv", '"open,1', "broken_quote"), ("big.csv", "1,2,3", "field_count")])
+    expected = [("big.csv", '"open,1', "broken_quote"), ("big.csv", "1,2,3", "field_count")]
+    assert_rows(broken, expected)
 
 
 def test_documents_keep_their_bytes_and_stay_in_their_folder(spark, tmp_path):

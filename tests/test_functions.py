@@ -78,7 +78,8 @@ def test_full_name_needs_all_three_names(check):
 
 
 def test_only_the_gender_label_ignores_case(check):
-    check(people.gender_label("x"), {"m": "Male", "F": "Female", "F ": "Undefined", None: "Undefined"})
+    undefined = dict.fromkeys(["F ", None], "Undefined")
+    check(people.gender_label("x"), {"m": "Male", "F": "Female"} | undefined)
     check(people.marital_label("x"), {"S": "Single", "M": "Married", "m": "Undefined"})
     check(people.derive_title("x", F.lit("F")), {"S": "Miss", "M": "Mrs", "m": None, None: None})
 

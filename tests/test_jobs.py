@@ -95,7 +95,8 @@ def test_month_end_stopped_just_after_its_append_does_not_append_again(spark, tm
 
 def test_appended_totals_take_the_shape_of_an_existing_target(spark):
     warehouse = embedded_warehouse(spark)
-    warehouse.create(table(spark, schemas.SALES, [sale("a", 20200701, 5)]), warehouse_jobs.FACT_TABLE)
+    sales = table(spark, schemas.SALES, [sale("a", 20200701, 5)])
+    warehouse.create(sales, warehouse_jobs.FACT_TABLE)
     warehouse.create(table(spark, schemas.CUSTOMER, [customer(1)]), "dim_customer")
     declared = f"{schemas.text_schema('ABCDEFG')}, Total int"
     warehouse.create(table(spark, declared, [{"Total": 1}]), warehouse_jobs.PERSON_TOTALS_TABLE)
@@ -149,7 +150,8 @@ def test_accepted_and_quarantined_sales_are_the_input(spark, tmp_path):
         table(spark, schemas.PRODUCT, [{"productkey": 1}]),
         str(tmp_path),
     )
-    expected = [("accepted", None), ("quarantined", "bad_customer,bad_product,wrong_file,no_amount")]
+    faults = "bad_customer,bad_product,wrong_file,no_amount"
+    expected = [("accepted", None), ("quarantined", faults)]
     assert_rows(spark.read.parquet(str(tmp_path)).select("verdict", "faults"), expected)
 
 

@@ -29,7 +29,7 @@ SKEWED_KEYS = [1] * 60 + [None] * 20 + [2, 3, 3, 4]
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_join_equals_a_plain_one(spark, how):
     left = table(spark, "k int, v int", [(key, 0) for key in SKEWED_KEYS]).repartition(4)
-    right = table(spark, "k bigint, w string", [(1, "a"), (1, "b"), (3, "c"), (None, "d"), (9, "e")])
+    right = table(spark, "k bigint, w string", zip([1, 1, 3, None, 9], "abcde"))
     assert_rows(skew_join(left, right, ["k"], how), rows_of(left.join(right, "k", how)))
 
 
@@ -48,7 +48,8 @@ def test_running_aggregates_carry_across_blocks(spark, own_blocks):
     expected, seen = [], defaultdict(list)
     for key, time, value in rows:
         earlier = seen[key]
-        expected.append((key, time, value, *((sum(earlier), max(earlier)) if earlier else [None] * 2)))
+        totals = (sum(earlier), max(earlier)) if earlier else (None, None)
+        expected.append((key, time, value, *totals))
         earlier.extend([] if value is None else [value])
     result = with_preceding(
         table(spark, "k int, t int, v int", rows),

@@ -32,7 +32,8 @@ def test_the_month_filter_reaches_the_scan(spark, small_tables):
 
 
 def test_row_transforms_do_not_shuffle(spark, small_tables):
-    for query in (transforms.customer_dimension, transforms.curated_records, transforms.usable_trips):
+    queries = (transforms.customer_dimension, transforms.curated_records, transforms.usable_trips)
+    for query in queries:
         assert "Exchange" not in steps(query(spark, small_tables))
 
 

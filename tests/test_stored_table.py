@@ -34,7 +34,8 @@ def stored(spark, tmp_path):
     ids=["before the plan", "between new folders", "after overwriting", "between records"],
 )
 def test_a_stopped_merge_counts_once(spark, tmp_path, stored, moment):
-    stored.merge(["1"], table(spark, SCHEMA, [("a", 1, "x"), ("b", 1, None), ("c", 1, "y")]), add_up)
+    start = table(spark, SCHEMA, [("a", 1, "x"), ("b", 1, None), ("c", 1, "y")])
+    stored.merge(["1"], start, add_up)
     untouched = data_files(tmp_path / "p=y")
     changes = table(spark, SCHEMA, [("a", 2, "x"), ("b", 2, None), ("d", 2, "v"), ("e", 2, "w")])
     with stopped_at(**moment):
@@ -74,7 +75,8 @@ def test_a_half_appended_batch_is_completed(spark, stored):
 
 
 def test_compaction_packs_exactly_and_survives_a_stop(spark, tmp_path, stored, as_if_large):
-    rows = [("copy", 0, "hot")] * 25 + [("a", number, None) for number in range(7)] + [("b", 0, "one")]
+    undated = [("a", number, None) for number in range(7)]
+    rows = [("copy", 0, "hot")] * 25 + undated + [("b", 0, "one")]
     parquet.partitioned_writer(table(spark, SCHEMA, rows).repartition(5), "p").parquet(stored.path)
     untouched = data_files(tmp_path / "p=one")
     with stopped_at(Ledger, "record"):

@@ -72,7 +72,8 @@ def test_a_load_that_the_target_refuses_leaves_its_rows(spark, jdbc):
     with pytest.raises(Py4JJavaError, match="range"):
         jdbc.overwrite(table(spark, "n bigint", [(2,), (2**40,)]), "narrow")
     assert_rows(jdbc.read("narrow"), [(1,)])
-    assert_rows(jdbc.query("SELECT tablename FROM sys.systables").where("tablename LIKE 'NARROW%'"), [("NARROW",)])
+    tables = jdbc.query("SELECT tablename FROM sys.systables")
+    assert_rows(tables.where("tablename LIKE 'NARROW%'"), [("NARROW",)])
 
 
 def test_rows_that_a_lost_task_wrote_twice_never_reach_the_target(spark, jdbc):
