@@ -11,7 +11,7 @@ from lakeferry.cases.records import RECORDS_FIELD
 from lakeferry.functions.envelopes import record_array
 from lakeferry.operators.latest import latest_per_key, top_per_key
 from lakeferry.plans.ledger import Ledger
-from lakeferry.plans.scratch import cached, materialize_measured
+from lakeferry.plans.scratch import cached, materialize, materialize_measured
 from lakeferry.plans.steps import run_steps
 from lakeferry.schemas import CASE_FIELDS, text_schema
 from lakeferry.sources.csv_files import sink_csv
@@ -47,10 +47,10 @@ def land_responses(
 def stage_latest_pages(responses: DataFrame, staging_dir: str, failures_dir: str) -> None:
     """Save each url's last good body as a JSON file, and list the urls that have none."""
     judged = responses.withColumn("good", _good_records(["entryid"]).isNotNull())
-    with cached(latest_per_key(judged, ["url"], ["good", "fetched_at", "response_id"])) as pages:
-        _report(pages.where("NOT good").drop("body", "good"), failures_dir)
-        name = F.concat(F.sha2("url", 256), F.lit(".json"))
-        sink_documents(pages.where("good").withColumn("file_name", name), staging_dir)
+    pages = materialize(latest_per_key(judged, ["url"], ["good", "fetched_at", "response_id"]))
+    _report(pages.where("NOT good").drop("body", "good"), failures_dir)
+    name = F.concat(F.sha2("url", 256), F.lit(".json"))
+    sink_documents(pages.where("good").withColumn("file_name", name), staging_dir)
 
 
 def publish_latest_pages(

@@ -9,7 +9,7 @@ from lakeferry.operators.latest import latest_per_key
 from lakeferry.plans.ledger import Ledger
 from lakeferry.plans.scratch import cached, materialize
 from lakeferry.schemas import CASE_FIELDS, text_schema
-from lakeferry.sources import parquet
+from lakeferry.sources import files, parquet
 from lakeferry.sources.documents import scan_documents
 from lakeferry.sources.stored_table import StoredTable
 
@@ -28,6 +28,11 @@ _SOURCED_RECORD = f"""
 """
 
 
+def scan_dumps(spark: SparkSession, dumps_dir: str) -> DataFrame:
+    """A folder of JSON files as a table of dumps, each dated by its time of modification."""
+    return scan_documents(spark, dumps_dir).withColumnRenamed("modified_at", "dumped_at")
+
+
 def curate_dump_folder(
     spark: SparkSession,
     dumps_dir: str,
@@ -40,7 +45,8 @@ def curate_dump_folder(
     Files that are torn or hold no records are passed over. With ``max_files=None`` a day is
     spread over as many files and tasks as its size calls for.
     """
-    curated = curate(case_records(scan_documents(spark, dumps_dir)), rules=rules)
+    files.require_apart(spark, dumps_dir, curated_dir)
+    curated = curate(case_records(scan_dumps(spark, dumps_dir)), rules=rules)
     parquet.sink_parquet_partitioned(curated, curated_dir, "timekey", max_files)
 
 

@@ -46,15 +46,16 @@ def fetch_cases(
 
 
 def upsert_cases(
-    spark: SparkSession, batch: str, dumps: DataFrame, table: str, quarantine_dir: str
+    spark: SparkSession, batch: str, dumps_dir: str, table: str, quarantine_dir: str
 ) -> None:
-    """Merge a named batch of dumps into the table of each entry's latest state."""
+    """Merge a named batch of JSON dumps into the table of each entry's latest state."""
+    dumps = datasets.scan_dumps(spark, dumps_dir)
     datasets.CurrentEntries(spark, table, quarantine_dir).merge(batch, dumps)
 
 
-def refresh_cases(spark: SparkSession, dumps: DataFrame, table: str) -> None:
-    """Add the dumps not yet taken to the records' day folders."""
-    datasets.DailyRecords(spark, table).refresh(dumps)
+def refresh_cases(spark: SparkSession, dumps_dir: str, table: str) -> None:
+    """Add the JSON dumps not yet taken to the records' day folders."""
+    datasets.DailyRecords(spark, table).refresh(datasets.scan_dumps(spark, dumps_dir))
 
 
 def compact_cases(spark: SparkSession, table: str, rows_per_file: int = 1_000_000) -> int:
@@ -86,13 +87,14 @@ def stream_salary_bands(
 def stream_cases(
     spark: SparkSession, inbox: str, table: str, invalid_dir: str, every: str | None = None
 ) -> None:
-    """Curate arriving dumps into day folders."""
-    CaseCurationStream(spark, table, invalid_dir).start(inbox, every).awaitTermination()
+    """Curate arriving JSON dumps into day folders."""
+    job = CaseCurationStream(spark, table, invalid_dir, json_files=True)
+    job.start(inbox, every).awaitTermination()
 
 
 def stream_statuses(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> None:
-    """Keep each entry's changes of status current from arriving dumps."""
-    StatusChangeStream(spark, table).start(inbox, every).awaitTermination()
+    """Keep each entry's changes of status current from arriving JSON dumps."""
+    StatusChangeStream(spark, table, json_files=True).start(inbox, every).awaitTermination()
 
 
 def stream_trips(spark: SparkSession, inbox: str, table: str, every: str | None = None) -> None:

@@ -2,8 +2,9 @@
 
 Adaptive execution splits a skewed join only if nothing lies between it and its shuffles, which a
 deduplicated dimension already spoils. So a sketch of the left side names the keys that have more
-than ``spark.lakeferry.hotKeyRows`` rows, and only those are salted. The sketch steers the work and
-never changes the result. Whether a side is small enough to broadcast is left to Spark.
+than ``spark.lakeferry.hotKeyRows`` rows and half a task's fair share, and only those are salted.
+The sketch steers the work and never changes the result. Whether a side is small enough to
+broadcast is left to Spark.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 HOT_KEY_ROWS_SETTING = "spark.lakeferry.hotKeyRows"
 
-_DEFAULT_HOT_KEY_ROWS = 1_000_000
+_DEFAULT_HOT_KEY_ROWS = 100_000
 _MAX_HOT_KEYS = 1_000
 
 
@@ -69,6 +70,10 @@ def _hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
 
+def _shuffle_tasks(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _key_hash(df: DataFrame, key: Sequence[str]) -> Column:
     """Hash a key in the types it has in ``df``, as equal numbers of other widths hash apart."""
     parts = df.select(*key).schema
@@ -76,11 +81,13 @@ def _key_hash(df: DataFrame, key: Sequence[str]) -> Column:
 
 
 def _find_hot_keys(df: DataFrame, keys: Sequence[Sequence[str]]) -> list[list[int]]:
-    threshold = _hot_key_rows(df)
+    half_a_task = F.count("*") / (2 * _shuffle_tasks(df))
     sizes = F.lit(_MAX_HOT_KEYS), F.lit(10 * _MAX_HOT_KEYS)
-    sketches = (F.call_function("approx_top_k", _key_hash(df, key), *sizes) for key in keys)
-    hot = (F.filter(sketch, lambda entry: entry["count"] > threshold) for sketch in sketches)
-    return list(df.agg(*(entries["item"] for entries in hot)).first())
+    threshold, *sketches = df.agg(
+        F.greatest(half_a_task, F.lit(_hot_key_rows(df))),
+        *(F.call_function("approx_top_k", _key_hash(df, key), *sizes) for key in keys),
+    ).first()
+    return [[key for key, rows in sketch if rows > threshold] for sketch in sketches]
 
 
 def _salted_join(
@@ -88,8 +95,7 @@ def _salted_join(
 ) -> DataFrame:
     if not hot_hashes:
         return left.join(right, list(on), how)
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(_key_hash(left, on).isin(hot_hashes), tasks).otherwise(1)
+    salts = F.when(_key_hash(left, on).isin(hot_hashes), _shuffle_tasks(left)).otherwise(1)
     # Unlike a random number, the partition id is the same when a lost task runs again, and
     # unlike a hash of the row it also parts exact copies.
     left = left.withColumn("_salt", F.spark_partition_id() % salts)

@@ -8,7 +8,7 @@ customer's purchases, so the work is linear in the purchases even for the guest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.joins import skew_join
+from lakeferry.operators.joins import join_dimensions, skew_join
 from lakeferry.operators.latest import top_per_key
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize, materialize_measured
@@ -32,21 +32,25 @@ def recommend(history: DataFrame, count: int = 5, passes: int = 2) -> DataFrame:
     Products rank by their buyers within the customer's taste group. If the group has too few to
     offer, the products with the most buyers overall fill up the list.
     """
-    bought, counted = materialize_measured(
-        history.groupBy("customerkey", PRODUCT).agg(F.count("*").alias("times")), rows=F.count("*")
-    )
-    size = counted["rows"]
-    groups = _taste_groups(bought, passes, size)
-    grouped = skew_join(bought, groups, ["customerkey"], largest_group=size).select(
-        "customerkey", PRODUCT, F.explode(F.array("taste", F.lit(_EVERYONE))).alias("taste")
+    bought = materialize(history.groupBy("customerkey", PRODUCT).agg(F.count("*").alias("times")))
+    breadth, measured = materialize_measured(
+        bought.groupBy("customerkey").agg(F.count("*").alias("breadth")),
+        customers=F.count("*"),
+        widest=F.max("breadth"),
     )
+    # No product has more rows than there are customers, and no customer more than the widest.
+    size = max(measured["customers"], measured["widest"] or 0)
+    links = materialize(_weighted_links(bought, breadth, measured["customers"]))
+    charts_read = F.explode(F.array("taste", F.lit(_EVERYONE)))
+    groups = _taste_groups(links, passes, size).withColumn("taste", charts_read)
+    grouped = skew_join(bought, groups, ["customerkey"], largest_group=size)
     charts = materialize(_charts(grouped))
     owned = skew_join(grouped, charts, ["taste", PRODUCT], largest_group=size)
 
     # Whoever owns n products finds enough new ones among the first n + count places of a chart.
     place = ["customerkey", "taste", "place"]
-    depths = grouped.groupBy("customerkey", "taste").agg((F.count("*") + count).alias("depth"))
-    within_reach = depths.withColumn("place", F.explode(F.sequence(F.lit(1), "depth")))
+    first_places = F.explode(F.sequence(F.lit(1), F.col("breadth") + count))
+    within_reach = groups.join(breadth, "customerkey").withColumn("place", first_places)
     free = within_reach.join(owned, place, "left_anti")
     nearest = top_per_key(free, ["customerkey", "taste"], ["place"], count, "choice")
     offers = skew_join(nearest, charts, ["taste", "place"], largest_group=size)
@@ -56,28 +60,28 @@ def recommend(history: DataFrame, count: int = 5, passes: int = 2) -> DataFrame:
     return ranked.select("customerkey", "rec_rank", PRODUCT)
 
 
-def _taste_groups(bought: DataFrame, passes: int, size: int) -> DataFrame:
-    """Each customer's ``taste``.
+def _weighted_links(bought: DataFrame, breadth: DataFrame, customers: int) -> DataFrame:
+    """How much each purchase says about its customer, and about its product.
 
-    Every product starts as a group of its own. Customers then join the group that most of their
-    products are in, and products the group of most of their buyers. Bestsellers say little about
-    a customer, and a customer who buys everything says little about a product.
+    Bestsellers say little about a customer, and one who buys everything little about a product.
     """
     buyers = bought.groupBy(PRODUCT).agg(F.count("*").alias("buyers"))
-    breadth, counted = materialize_measured(
-        bought.groupBy("customerkey").agg(F.count("*").alias("breadth")), customers=F.count("*")
-    )
-    links = skew_join(bought, buyers, [PRODUCT], largest_group=size)
     interest = 1 + F.log("times")
-    links = materialize(
-        skew_join(links, breadth, ["customerkey"], largest_group=size).select(
-            "customerkey",
-            PRODUCT,
-            (interest * F.log1p(counted["customers"] / F.col("buyers"))).alias("on_customer"),
-            (interest / F.sqrt("breadth")).alias("on_product"),
-        )
+    return join_dimensions(bought, {PRODUCT: buyers, "customerkey": breadth}).select(
+        "customerkey",
+        PRODUCT,
+        (interest * F.log1p(customers / F.col("buyers"))).alias("on_customer"),
+        (interest / F.sqrt("breadth")).alias("on_product"),
     )
 
+
+def _taste_groups(links: DataFrame, passes: int, size: int) -> DataFrame:
+    """Each customer's ``taste``.
+
+    Every product starts as a group of its own. Customers then join the group that most of their
+    products are in, and products the group of most of their buyers.
+    """
+
     def elect(votes: DataFrame, member: str, weight: str) -> DataFrame:
         # Whole-number votes add up to the same total in any order, so ties always break alike.
         total = F.sum(F.ceil(F.col(weight) * 10_000))

@@ -4,19 +4,26 @@ from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.dates import add_seconds, time_literal
 from lakeferry.functions.envelopes import is_valid_json
 from lakeferry.functions.text import ColumnOrName
 from lakeferry.operators.columns import with_columns_once
 from lakeferry.sources import files
 
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def scan_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read each UTF-8 file whole. Work is shared out by file."""
-    contents = spark.read.format("binaryFile").load(path)
-    body = F.col("content").cast("string")
-    return contents.select(source_file_name().alias("file_name"), body.alias("body"))
+    """Read each non-empty UTF-8 file whole, with its time of modification in UTC."""
+    return _as_documents(spark.read.format("binaryFile").load(path))
+
+
+def stream_documents(reader: DataStreamReader, path: str) -> DataFrame:
+    """Like `scan_documents`, for files as they arrive."""
+    return _as_documents(reader.format("binaryFile").schema(_BINARY_FILE).load(path))
 
 
 def scan_json_multiline(
@@ -73,6 +80,15 @@ def document_name(stored_name: ColumnOrName) -> Column:
     return F.url_decode(stored_name)
 
 
+def _as_documents(binary_files: DataFrame) -> DataFrame:
+    modified = add_seconds(time_literal("1970-01-01"), F.unix_seconds("modificationTime"))
+    return binary_files.select(
+        source_file_name().alias("file_name"),
+        modified.alias("modified_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _stored_name(name: str) -> Column:
     # Spark's readers skip files whose names start with a dot or an underscore.
     encoded = F.regexp_replace(F.url_encode(name), r"^\.", "%2E")

@@ -83,4 +83,5 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    # The session's own Hadoop settings include storage keys given through spark.conf.
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

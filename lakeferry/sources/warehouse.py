@@ -26,7 +26,8 @@ class Warehouse(Protocol):
     def create(self, df: DataFrame, table: str, replaced_by: str | None = None) -> None:
         """Create the table with these rows, unless it exists.
 
-        ``replaced_by`` announces the column that `replace_where` will be called with.
+        ``replaced_by`` announces the column that `replace_where` will be called with. Unlike
+        the other writes, this one does not guard against a task that runs twice.
         """
 
     def overwrite(self, df: DataFrame, table: str) -> None:

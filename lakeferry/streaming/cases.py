@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lakeferry.cases.datasets import CURATED, RECORD_KEY
 from lakeferry.cases.records import DUMP_ORDER, case_records, curate
@@ -13,18 +14,37 @@ from lakeferry.operators.filters import all_filled
 from lakeferry.operators.running import with_preceding
 from lakeferry.schemas import CASE_DUMP
 from lakeferry.sources import parquet
+from lakeferry.sources.documents import stream_documents
 from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
 
 
-class CaseCurationStream(StreamJob):
-    """Appends each dump's curated records to the day folders, and lists dumps that are no JSON."""
+class DumpStream(StreamJob):
+    """A job whose dumps arrive as Parquet rows or, with ``json_files``, as one file each.
+
+    A file's time of modification is then taken as the time of its dump.
+    """
 
     input_schema = CASE_DUMP
 
-    def __init__(self, spark: SparkSession, path: str, invalid_path: str) -> None:
+    def __init__(self, table: StoredTable, json_files: bool) -> None:
+        super().__init__(table)
+        self._json_files = json_files
+
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        if self._json_files:
+            return stream_documents(reader, inbox).withColumnRenamed("modified_at", "dumped_at")
+        return super().stream(reader, inbox)
+
+
+class CaseCurationStream(DumpStream):
+    """Appends each dump's curated records to the day folders, and lists dumps that are no JSON."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, invalid_path: str, json_files: bool = False
+    ) -> None:
         schema = f"file_name string, record_no int, {CURATED}"
-        super().__init__(StoredTable(spark, path, schema, "timekey"))
+        super().__init__(StoredTable(spark, path, schema, "timekey"), json_files)
         self._invalid_path = invalid_path
 
     def invalid_files(self) -> DataFrame:
@@ -38,7 +58,7 @@ class CaseCurationStream(StreamJob):
         self.table.append_batch(batch, curate(case_records(rows), RECORD_KEY), RECORD_KEY)
 
 
-class StatusChangeStream(StreamJob):
+class StatusChangeStream(DumpStream):
     """Keeps each entry's changes of status, in the order in which they were reported.
 
     A late dump can turn any later report into a change or the reverse, so all reports are kept.
@@ -46,14 +66,12 @@ class StatusChangeStream(StreamJob):
     months that hold one of its entries.
     """
 
-    input_schema = CASE_DUMP
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, json_files: bool = False) -> None:
         schema = """
             entryid string, change_no int, old_status string, new_status string,
             dumped_at timestamp_ntz, file_name string, record_no int, first_month string
         """
-        super().__init__(StoredTable(spark, path, schema, "first_month"))
+        super().__init__(StoredTable(spark, path, schema, "first_month"), json_files)
 
     def read(self) -> DataFrame:
         changes = self.table.read().where("change_no IS NOT NULL")

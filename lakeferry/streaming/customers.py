@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from lakeferry.customers.changes import NOT_DELETED, as_changes, last_changes
 from lakeferry.functions.numbers import money_sum
 from lakeferry.functions.people import salary_bucket
-from lakeferry.plans.scratch import cached
-from lakeferry.schemas import CUSTOMER_CHANGE, MONEY, MONEY_TOTAL
-from lakeferry.sources.stored_table import StoredTable, hash_bucket
+from lakeferry.plans.scratch import materialize
+from lakeferry.schemas import CUSTOMER_CHANGE, MONEY_TOTAL
+from lakeferry.sources.parquet import scan_parquet
+from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
 
-_MEMBER = f"""
-    customerkey bigint, changeid bigint, changedat timestamp_ntz, changetype string,
-    geographykey bigint, yearlyincome {MONEY}, bucket int
-"""
+# What the totals need of a change, starting with the columns that order changes.
+_CHANGE = ("changedat", "changeid", "changetype", "geographykey", "yearlyincome")
 
 _TOTAL = f"""
     salary_bucket string, geographykey bigint, customer_count bigint, total_income {MONEY_TOTAL},
@@ -25,16 +24,15 @@ _TOTAL = f"""
 class SalaryBandStream(StreamJob):
     """Keeps customer counts and income per salary band and place as customers change.
 
-    A side table holds each customer's last change. A batch takes its customers' old values out
-    of the totals and puts their new ones in, so the totals are never recomputed from everyone.
+    A batch looks up its customers' old values in a log of earlier changes, takes those out of the
+    totals and puts the new ones in. Nothing but the totals is ever rewritten.
     """
 
     input_schema = CUSTOMER_CHANGE
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(StoredTable(spark, path, _TOTAL, "salary_bucket"))
-        self._members = StoredTable(spark, f"{path}/_journal/members", _MEMBER, "bucket")
-        self._buckets = buckets
+        self._log_path = f"{path}/_journal/changes"
 
     def start_from(self, extract: DataFrame) -> None:
         """Count the extract that the changes apply to. Later calls do nothing."""
@@ -44,26 +42,34 @@ class SalaryBandStream(StreamJob):
         return self.table.read().drop("known_incomes")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        # The members change last: until then, a repeated batch still finds their old values.
-        if batch in self._members.merged_batches():
+        if batch in self.table.merged_batches():
             return
-        bucketed = rows.withColumn("bucket", hash_bucket("customerkey", self._buckets))
-        with cached(last_changes(bucketed.select(*self._members.schema.names))) as changes:
-            before = self._members.read().join(changes, "customerkey", "left_semi")
-            after = last_changes(before.unionByName(changes))
-            moves = _sum_up(_counted(after, 1).union(_counted(before, -1)))
-            self.table.merge([batch], moves, _settle, cache=True)
-            self._members.merge([batch], changes, last_changes)
-
-
-def _counted(members: DataFrame, sign: int) -> DataFrame:
-    return members.where(NOT_DELETED).select(
-        salary_bucket("yearlyincome").alias("salary_bucket"),
+        changes = materialize(
+            last_changes(rows.select("customerkey", *_CHANGE)), f"{self._log_path}/batch={batch}"
+        )
+        log = scan_parquet(self.spark, self._log_path, f"{changes.schema.toDDL()}, batch string")
+        concerned = log.join(changes, "customerkey", "left_semi")
+        self.table.merge([batch], _moves(concerned, batch), _settle, cache=True)
+
+
+def _moves(log: DataFrame, batch: str) -> DataFrame:
+    """What one batch of the log adds to the totals, or takes from them."""
+    change = F.struct(*_CHANGE)
+    states = log.groupBy("customerkey").agg(
+        F.max(F.when(F.col("batch") != batch, change)).alias("before"),
+        F.max(change).alias("after"),
+    )
+    signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
+    sides = states.select(F.explode(signed).alias("sign", "state")).select("sign", "state.*")
+    sign, income = F.col("sign"), F.col("yearlyincome")
+    counted = sides.where(NOT_DELETED).select(
+        salary_bucket(income).alias("salary_bucket"),
         "geographykey",
-        F.lit(sign).alias("customer_count"),
-        (F.col("yearlyincome") * sign).alias("total_income"),
-        (F.col("yearlyincome").isNotNull().cast("int") * sign).alias("known_incomes"),
+        sign.alias("customer_count"),
+        (income * sign).alias("total_income"),
+        F.when(income.isNotNull(), sign).alias("known_incomes"),
     )
+    return _sum_up(counted)
 
 
 def _sum_up(totals: DataFrame) -> DataFrame:

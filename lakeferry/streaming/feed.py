@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lakeferry.functions.dates import month_of, time_literal
 from lakeferry.functions.envelopes import is_valid_json
+from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize_measured
 from lakeferry.schemas import API_RESPONSE
@@ -71,8 +72,8 @@ class PageVersionStream(StreamJob):
         )
         if counted["failed"]:
             log.warning("%d answers of %s were unusable", counted["failed"], batch)
-        landed = self.table.read().select(*answers.columns)
-        timeline = landed.union(answers.where("digest IS NOT NULL")).distinct()
+        landed = self.table.read().select(*answers.columns).join(answers, _ANSWER, "left_anti")
+        timeline = latest_per_key(landed, ["url"], _ORDER).union(answers.dropna(subset="digest"))
         previous = {"previous": (F.max, F.struct(*_ORDER, "digest"))}
         compared = with_preceding(timeline, ["url"], _ORDER, previous)
         versions = compared.where("NOT digest <=> previous.digest").drop("previous")

@@ -3,13 +3,13 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lakeferry.sources.stored_table import StoredTable
 
 
 class StreamJob(ABC):
-    """Applies Parquet files, as they arrive in a folder, to a stored table.
+    """Applies files, as they arrive in a folder, to a stored table.
 
     The checkpoint lies inside the table's folder, so that the two cannot drift apart. After a
     stop Spark offers the unfinished batch again under the same name.
@@ -29,9 +29,9 @@ class StreamJob(ABC):
         """The result so far."""
         return self.table.read()
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. By default rows reach `apply` as they are."""
-        return stream
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
+        """The streaming part of the job: by default, Parquet files under the declared schema."""
+        return reader.schema(self.input_schema).parquet(inbox)
 
     @abstractmethod
     def apply(self, batch: str, rows: DataFrame) -> None:
@@ -41,8 +41,7 @@ class StreamJob(ABC):
         self, inbox: str, every: str | None = None, max_files: int = 10_000
     ) -> StreamingQuery:
         """Look for new files at an interval such as ``1 minute``, or else catch up and stop."""
-        reader = self.spark.readStream.schema(self.input_schema)
-        stream = self.prepare(reader.option("maxFilesPerTrigger", max_files).parquet(inbox))
+        stream = self.stream(self.spark.readStream.option("maxFilesPerTrigger", max_files), inbox)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             stream.writeStream.outputMode(self.output_mode)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lakeferry.functions.dates import month_of
 from lakeferry.schemas import TRIP
@@ -9,6 +10,8 @@ from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
 from lakeferry.trips.cleaning import measured_trips
 
+_STATE_PARTITIONS = 16
+
 
 class ZoneDemandStream(StreamJob):
     """Keeps clean pickups and their distance per zone, in one-hour windows every half hour.
@@ -30,9 +33,22 @@ class ZoneDemandStream(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read().drop("window_month")
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
+    def start(
+        self, inbox: str, every: str | None = None, max_files: int = 10_000
+    ) -> StreamingQuery:
+        # A stream keeps the shuffle width that it first starts with, and writes that many state
+        # files per batch. The width meant for a large batch job would be wasted on this state.
+        setting, conf = "spark.sql.shuffle.partitions", self.spark.conf
+        usual = conf.get(setting)
+        conf.set(setting, min(int(usual), _STATE_PARTITIONS))
+        try:
+            return super().start(inbox, every, max_files)
+        finally:
+            conf.set(setting, usual)
+
+    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
         window = F.window("pickup", "1 hour", "30 minutes")
-        slots = measured_trips(stream).groupBy(window, "pickuplocationid")
+        slots = measured_trips(super().stream(reader, inbox)).groupBy(window, "pickuplocationid")
         demand = slots.agg(
             F.count("*").alias("trip_count"), F.sum("distance").alias("total_distance")
         )

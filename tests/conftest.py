@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("scratch")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.sql.session.timeZone": "America/New_York",
+            # Compiling whole stages takes longer than running a handful of rows without.
+            "spark.sql.codegen.wholeStage": "false",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -43,15 +45,18 @@ def medium_tables() -> str:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for the length of one test."""
-    changed = []
+    earlier = {}
 
     def change(name: str, value: object) -> None:
-        changed.append(name)
+        earlier.setdefault(name, spark.conf.get(name, None))
         spark.conf.set(name, value)
 
     yield change
-    for name in changed:
-        spark.conf.unset(name)
+    for name, value in earlier.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -59,4 +64,4 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Send a few rows down the paths of a large input: salted, shuffled and in many partitions."""
     configure(HOT_KEY_ROWS_SETTING, 3)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.adaptive.enabled", False)

@@ -106,6 +106,11 @@ EXAMPLES = {
 }
 
 
+@pytest.fixture(autouse=True)
+def compiled_as_in_production(configure):
+    configure("spark.sql.codegen.wholeStage", True)
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
 def test_query_matches_its_sql(spark, small_tables, query):
     assert_matches_sql(query(spark, small_tables), small_tables, STATEMENTS[query])

@@ -1,6 +1,7 @@
 """Streams give the same result whatever the order of arrival and wherever they are stopped."""
 
-from datetime import datetime
+import os
+from datetime import UTC, datetime
 
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from lakeferry.streaming.customers import SalaryBandStream
 from lakeferry.streaming.feed import PageVersionStream
 from lakeferry.streaming.sales import MonthlySalesStream, SalesLandingStream
 from lakeferry.streaming.trips import ZoneDemandStream
-from tests.building import customer, dump, sale, table
+from tests.building import customer, dump, envelope, sale, table
 from tests.comparing import assert_rows
 from tests.stopping import stopped_at
 
@@ -76,6 +77,17 @@ def test_a_late_dump_takes_its_place_among_the_statuses(spark, tmp_path):
     assert_rows(changes, expected)
 
 
+def test_json_files_are_dated_by_their_modification(spark, tmp_path):
+    (inbox := tmp_path / "inbox").mkdir()
+    for name, status, hour in (("a.json", "well", 2), ("b.json", "ill", 1)):
+        (inbox / name).write_text(envelope({"entryid": "1", "currentstatus": status}))
+        os.utime(inbox / name, (0, datetime(2020, 3, 8, hour, tzinfo=UTC).timestamp()))
+    job = StatusChangeStream(spark, f"{tmp_path}/changes", json_files=True)
+    job.start(str(inbox)).awaitTermination()
+    expected = [(1, "ill", datetime(2020, 3, 8, 1)), (2, "well", datetime(2020, 3, 8, 2))]
+    assert_rows(job.read().select("change_no", "new_status", "dumped_at"), expected)
+
+
 def test_window_state_survives_a_crash_after_the_table_was_written(spark, tmp_path):
     def trip(time):
         ones = dict.fromkeys(schemas.TRIP_COLUMNS, "1")
