@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 
 from lakeferry.cases.datasets import curate_dump_folder, read_curated
 from lakeferry.cases.records import RECORDS_FIELD
+from lakeferry.functions.dates import as_date
 from lakeferry.functions.envelopes import record_array
+from lakeferry.functions.numbers import fill_default
+from lakeferry.operators.columns import with_columns_once
 from lakeferry.operators.latest import latest_per_key, top_per_key
 from lakeferry.plans.ledger import Ledger
 from lakeferry.plans.scratch import cached, materialize, materialize_measured
@@ -46,8 +49,8 @@ def land_responses(
 
 def stage_latest_pages(responses: DataFrame, staging_dir: str, failures_dir: str) -> None:
     """Save each url's last good body as a JSON file, and list the urls that have none."""
-    judged = responses.withColumn("good", _good_records(["entryid"]).isNotNull())
-    pages = materialize(latest_per_key(judged, ["url"], ["good", "fetched_at", "response_id"]))
+    checked = responses.withColumn("good", _good_records(["entryid"]).isNotNull())
+    pages = materialize(latest_per_key(checked, ["url"], ["good", "fetched_at", "response_id"]))
     _report(pages.where("NOT good").drop("body", "good"), failures_dir)
     name = F.concat(F.sha2("url", 256), F.lit(".json"))
     sink_documents(pages.where("good").withColumn("file_name", name), staging_dir)
@@ -70,6 +73,20 @@ def publish_latest_pages(
     return read_curated(spark, curated_dir)
 
 
+def daily_health(responses: DataFrame) -> DataFrame:
+    """The API's answers per day and ``outcome``: how many, for how many urls, with what yield."""
+    records = F.array_size(_good_records(["entryid"]))
+    outcome = F.when(F.col("records").isNotNull(), "good").otherwise(_problem())
+    days = with_columns_once(responses, {"records": records}).groupBy(
+        as_date("fetched_at").alias("fetch_day"), outcome.alias("outcome")
+    )
+    return days.agg(
+        F.count("*").alias("answers"),
+        F.count_distinct("url").alias("urls"),
+        F.sum(fill_default("records", 0)).alias("record_count"),
+    )
+
+
 def recorded_requests(responses: DataFrame, max_attempts: int) -> DataFrame:
     """One request per url, carrying the ``answers`` that the ``replay`` transport gives it."""
     first = top_per_key(responses, ["url"], ["fetched_at", "response_id"], max_attempts, "attempt")
@@ -82,10 +99,15 @@ def _good_records(fields: Sequence[str]) -> Column:
     return F.when(F.col("status_code") < FIRST_ERROR_STATUS, records)
 
 
-def _report(failed: DataFrame, path: str) -> int:
+def _problem() -> Column:
+    """Why an answer without good records has none."""
     status = F.col("status_code")
     problem = F.when(status.isNull(), "timeout").when(status >= FIRST_ERROR_STATUS, "error_status")
-    listed = failed.withColumn("problem", problem.otherwise("no_records"))
+    return problem.otherwise("no_records")
+
+
+def _report(failed: DataFrame, path: str) -> int:
+    listed = failed.withColumn("problem", _problem())
     _, counted = materialize_measured(listed, path, failures=F.count("*"))
     if counted["failures"]:
         log.warning("%d failures are listed in %s", counted["failures"], path)

@@ -67,6 +67,11 @@ def case_partition_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def case_api_daily_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each day's good, refused, timed-out and unusable API answers."""
+    return api.daily_health(_responses(spark, data_dir))
+
+
 def case_json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields and types that the dumps really hold, and when each first appeared."""
     return quality.field_census(_dumps(spark, data_dir))

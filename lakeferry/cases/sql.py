@@ -53,6 +53,20 @@ WINDOW page AS (PARTITION BY url)
 QUALIFY n = coalesce(min(n) FILTER (succeeded) OVER page, max(n) OVER page)
 """
 
+API_HEALTH = f"""
+SELECT CAST(fetched_at AS DATE) AS fetch_day, outcome, count(*) AS answers,
+       count(DISTINCT url) AS urls,
+       CAST(sum(if(outcome = 'good', len({_ELEMENTS}), 0)) AS BIGINT) AS record_count
+FROM (
+    SELECT *, CASE WHEN status_code IS NULL THEN 'timeout'
+                   WHEN status_code >= 400 THEN 'error_status'
+                   WHEN json_type({_DOCUMENT}, '$.raw_data') = 'ARRAY' THEN 'good'
+                   ELSE 'no_records' END AS outcome
+    FROM case_api_responses
+)
+GROUP BY ALL
+"""
+
 LANDED_RECORDS = f"SELECT {FIELDS} FROM {API_RECORDS}"
 
 CURATED_DUMPS = f"SELECT {CURATED_COLUMNS} FROM {DUMP_RECORDS}"

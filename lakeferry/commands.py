@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.cases import api, datasets
 from lakeferry.customers import changes
-from lakeferry.dimensions.loads import refresh_dimensions
+from lakeferry.dimensions.loads import publish_conforming, refresh_dimensions
 from lakeferry.sales import incremental, lake_jobs, mart, quality, warehouse_jobs
 from lakeferry.sources import http
 from lakeferry.sources.compaction import compact
+from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.cases import CaseCurationStream, StatusChangeStream
 from lakeferry.streaming.customers import SalaryBandStream
 from lakeferry.streaming.feed import PageVersionStream
@@ -58,9 +59,11 @@ def refresh_cases(spark: SparkSession, dumps_dir: str, table: str) -> None:
     datasets.DailyRecords(spark, table).refresh(datasets.scan_dumps(spark, dumps_dir))
 
 
-def compact_cases(spark: SparkSession, table: str, rows_per_file: int = 1_000_000) -> int:
-    """Pack the small files that refreshes leave in the records' day folders."""
-    return compact(datasets.DailyRecords(spark, table).table, rows_per_file)
+def compact_dataset(
+    spark: SparkSession, table: str, partition_by: str = "timekey", rows_per_file: int = 1_000_000
+) -> int:
+    """Pack the small files that refreshes and streams leave in a dataset's folders."""
+    return compact(StoredTable.existing(spark, table, partition_by), rows_per_file)
 
 
 def stream_sales_totals(
@@ -117,6 +120,7 @@ def poll_cases(
 
 JOBS: dict[str, Callable[..., object]] = {
     "refresh-dimensions": refresh_dimensions,
+    "conform": publish_conforming,
     "publish-month": lake_jobs.publish_month,
     "backfill-months": lake_jobs.backfill_months,
     "append-month": warehouse_jobs.append_month_totals,
@@ -135,7 +139,7 @@ JOBS: dict[str, Callable[..., object]] = {
     "curate-cases": datasets.curate_dump_folder,
     "upsert-cases": upsert_cases,
     "refresh-cases": refresh_cases,
-    "compact-cases": compact_cases,
+    "compact": compact_dataset,
     "ingest-trips": loads.ingest_trip_files,
     "clean-trips": cleaning.publish_clean_trips,
     "type-trips": loads.publish_typed_trips,

@@ -14,7 +14,11 @@ from lakeferry.operators.graph import linked_groups
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize_measured
 
-_PARTS = ("first", "last", "born", "address")
+# What two customers must have in common, but for one slip, at each level of confidence.
+MATCH_RULES = {
+    "likely": ("first", "last", "born", "address"),
+    "possible": ("first", "last", "born"),
+}
 
 # Shorter words must match exactly, since one letter is all that tells many of them apart.
 _MIN_LENGTH_FOR_TYPO = 5
@@ -39,26 +43,32 @@ def contact_clusters(customers: DataFrame) -> DataFrame:
 def lookalike_matches(customers: DataFrame) -> DataFrame:
     """Keys that are probably the same person as a lesser key, yet share no contact with it.
 
-    First name, last name, birth date and street address are compared without regard to case,
-    accents, spaces and punctuation. Two customers match if three of the four are equal and the
-    fourth is equal once a character is dropped from either or both, which covers a missing,
-    extra, wrong or swapped character. Exchanged first and last names match too. Matches chain,
-    and ``matched_key`` is the least key of the chain. The distances to it are edit distances.
+    Names, birth date and street address are compared without regard to case, accents, spaces and
+    punctuation. One of them may differ by a slip: it must be equal once a character is dropped
+    from either spelling or both, which covers a missing, extra, wrong or swapped character.
+    Exchanged first and last names match too. The ``confidence`` is ``likely`` if the addresses
+    match as well, and ``possible`` for someone who may have moved.
+
+    Matches chain, and ``matched_key`` is the least key of the chain. A key has two rows if its
+    likely and its possible chain end at different keys. The distances are edit distances.
     """
     spellings = {
         "first": fold_spelling("firstname"),
         "last": fold_spelling("lastname"),
         "born": F.replace(F.col("birthdate").cast("string"), F.lit("-")),
-        "address": fold_spelling("addressline1"),
+        "address": empty_to_null(fold_spelling("addressline1")),
         "email": _email(),
         "phone": _phone(),
     }
-    spelled = with_columns_once(customers, spellings).where(all_filled(*_PARTS))
+    spelled = with_columns_once(customers, spellings)
     people, counted = materialize_measured(
         spelled.select("customerkey", *spellings).distinct(), rows=F.count("*")
     )
-    tags = _typo_tags(people, counted["rows"])
-    followers = linked_groups(tags).toDF("customerkey", "matched_key")
+    followers = (
+        linked_groups(_typo_tags(people, counted["rows"]))
+        .groupBy("node.customerkey", F.col("leader.customerkey").alias("matched_key"))
+        .agg(F.min("node.confidence").alias("confidence"))
+    )
     leaders = people.select(F.col("customerkey").alias("matched_key"), F.struct("*").alias("other"))
     pairs = skew_join(
         followers.join(people, "customerkey"), leaders, ["matched_key"], "inner", counted["rows"]
@@ -71,6 +81,7 @@ def lookalike_matches(customers: DataFrame) -> DataFrame:
     return pairs.where("(email = other.email OR phone = other.phone) IS NOT TRUE").select(
         "customerkey",
         "matched_key",
+        "confidence",
         F.least(distance("first") + distance("last"), exchanged).alias("name_distance"),
         distance("born").alias("birthdate_distance"),
         distance("address").alias("address_distance"),
@@ -78,18 +89,25 @@ def lookalike_matches(customers: DataFrame) -> DataFrame:
 
 
 def _typo_tags(people: DataFrame, rows: int) -> DataFrame:
-    """Tags of three exact parts and the fourth, whole and without each character in turn.
+    """Tags of a rule's parts, with one of them whole and without each character in turn.
 
-    Most people share their three parts with nobody, and are spared the spellings of the fourth.
+    Most people share the other parts with nobody, and are spared those spellings. A customer is
+    one node per rule, so that a weak link never extends a strong chain.
     """
 
-    def split_off(part: str) -> Column:
+    def split_off(confidence: str, part: str) -> Column:
+        parts = MATCH_RULES[confidence]
         # Both names take the same place in a tag, which is what lets them be exchanged.
         kind = F.lit("name" if part in ("first", "last") else part)
-        rest = F.concat_ws("|", kind, *(other for other in _PARTS if other != part))
-        return F.struct(rest.alias("rest"), F.col(part).alias("word"))
-
-    splits = people.select("customerkey", F.inline(F.array(*map(split_off, _PARTS))))
+        split = F.struct(
+            F.struct(F.lit(confidence).alias("confidence"), "customerkey").alias("node"),
+            F.concat_ws("|", kind, *(other for other in parts if other != part)).alias("rest"),
+            F.col(part).alias("word"),
+        )
+        return F.when(all_filled(*parts), split)
+
+    choices = (split_off(rule, part) for rule, parts in MATCH_RULES.items() for part in parts)
+    splits = people.select(F.inline(F.array_compact(F.array(*choices))))
     shared = splits.groupBy("rest").count().where("count > 1")
     candidates = skew_join(splits, shared, ["rest"], "left_semi", 2 * rows)
     length = F.length("word")
@@ -97,7 +115,7 @@ def _typo_tags(people: DataFrame, rows: int) -> DataFrame:
     places = F.sequence(F.when(length >= _MIN_LENGTH_FOR_TYPO, 1).otherwise(length + 1), length + 1)
     variants = F.transform(places, lambda place: F.overlay("word", F.lit(""), place, 1))
     return candidates.withColumn("variant", F.explode(variants)).select(
-        F.col("customerkey").alias("node"), F.concat_ws("|", "rest", "variant").alias("tag")
+        "node", F.concat_ws("|", "rest", "variant").alias("tag")
     )
 
 

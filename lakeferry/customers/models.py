@@ -1,6 +1,6 @@
 """Models of customers: who will buy again, what they earn, and which are alike."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -25,21 +25,24 @@ INCOME_CATEGORIES = ("englisheducation", "englishoccupation", "houseownerflag")
 INCOME_COUNTS = ("totalchildren", "numberchildrenathome", "numbercarsowned")
 
 
-def repurchase_chances(sales: DataFrame, cutoff: date, horizon_days: int = 92) -> DataFrame:
+def repurchase_chances(
+    sales: DataFrame, cutoff: date, horizon_days: int = 92, past_horizons: int = 3
+) -> DataFrame:
     """Each earlier buyer's ``probability`` of ordering within the horizon after the cutoff.
 
-    A logistic model learns from the horizon just before the cutoff, given what was known at its
-    start. ``bought`` tells what really happened afterwards and plays no part in the estimate.
+    A logistic model learns from the last few horizons before the cutoff, given what was known at
+    the start of each, so that no single season sets its level. ``bought`` tells what really
+    happened after the cutoff and plays no part in the estimate.
     """
-    days = materialize(customer_sales(sales).select("customerkey", "order_date").distinct())
-    examples, measured = materialize_measured(
-        _buying_history(days, cutoff - timedelta(days=horizon_days), horizon_days),
-        rows=F.count("*"),
-        buyers=F.count_if("bought"),
+    is_past = F.col("horizons_ago") > 0
+    histories, measured = materialize_measured(
+        _buying_histories(sales, cutoff, horizon_days, past_horizons),
+        rows=F.count_if(is_past),
+        buyers=F.count_if(is_past & F.col("bought")),
     )
     if 0 < measured["buyers"] < measured["rows"]:
         fitted = LogisticRegression(regParam=1e-3, tol=1e-4).fit(
-            examples.select(
+            histories.where(is_past).select(
                 array_to_vector(FEATURES).alias(FEATURES), indicator(F.col("bought")).alias(LABEL)
             )
         )
@@ -47,8 +50,8 @@ def repurchase_chances(sales: DataFrame, cutoff: date, horizon_days: int = 92) -
         probability = 1 / (1 + F.exp(-log_odds.prediction()))
     else:
         probability = F.lit((measured["buyers"] + 1) / (measured["rows"] + 2))
-    history = _buying_history(days, cutoff, horizon_days)
-    return history.select("customerkey", "bought", probability.alias("probability"))
+    present = histories.where(~is_past)
+    return present.select("customerkey", "bought", probability.alias("probability"))
 
 
 def estimate_incomes(customers: DataFrame) -> DataFrame:
@@ -106,7 +109,7 @@ def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 2) -
     )
     people, spread = materialize_measured(
         people.dropna().distinct(),
-        **{name: F.array(F.avg(name), F.stddev_pop(name)) for name in traits},
+        **{name: F.array(F.avg(name), _deviation(name)) for name in traits},
     )
     if not any(deviation for _, deviation in spread.values()):
         return people.select(
@@ -127,11 +130,15 @@ def segment_customers(customers: DataFrame, segments: int = 5, tries: int = 2) -
     return placed.select("customerkey", "segment", distance.alias("squared_distance"))
 
 
-def _buying_history(days: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Per customer who ordered before the cutoff: features up to it, and ``bought`` after it."""
-    age = F.datediff(F.lit(cutoff), "order_date")
+def _buying_histories(
+    sales: DataFrame, cutoff: date, horizon_days: int, past_horizons: int
+) -> DataFrame:
+    """Each buyer's features as of the cutoff and of ``horizons_ago``, and ``bought`` just after."""
+    days = customer_sales(sales).select("customerkey", "order_date").distinct()
+    moments = days.withColumn("horizons_ago", F.explode(F.sequence(F.lit(0), F.lit(past_horizons))))
+    age = F.datediff(F.lit(cutoff), "order_date") - F.col("horizons_ago") * horizon_days
     past = F.when(age > 0, age)
-    history = days.groupBy("customerkey").agg(
+    history = moments.groupBy("customerkey", "horizons_ago").agg(
         F.min(past).alias("recency"),
         F.max(past).alias("tenure"),
         F.count(past).alias("order_days"),
@@ -142,7 +149,7 @@ def _buying_history(days: DataFrame, cutoff: date, horizon_days: int) -> DataFra
     usual_gap = F.col("tenure") / F.col("order_days")
     measures = ("recency", "lately", "within_year", usual_gap, F.col("recency") / usual_gap)
     return history.where("order_days > 0").select(
-        "customerkey", "bought", F.array(*map(F.log1p, measures)).alias(FEATURES)
+        "customerkey", "horizons_ago", "bought", F.array(*map(F.log1p, measures)).alias(FEATURES)
     )
 
 
@@ -155,5 +162,10 @@ def _scaled(column: str, low: float, median: float, high: float) -> Column:
     return (clip(fill_default(column, median), low, high) - median) / max(high - low, 1.0)
 
 
-def _standardised(column: str, mean: float, deviation: float) -> Column:
+def _deviation(column: str) -> Column:
+    """An aggregate: the population standard deviation, null for a constant column."""
+    return F.when(F.min(column) < F.max(column), F.stddev_pop(column))
+
+
+def _standardised(column: str, mean: float, deviation: float | None) -> Column:
     return (F.col(column) - mean) / deviation if deviation else F.lit(0.0)

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.dimensions import targets
 from lakeferry.dimensions.transforms import dim_account, dim_customer, dim_employee, dim_product
-from lakeferry.operators.conform import length_violations
+from lakeferry.operators.conform import length_violations, split_conforming
 from lakeferry.plans.ledger import Ledger
 from lakeferry.plans.steps import run_steps
 from lakeferry.sources.catalog import replace_table
+from lakeferry.sources.parquet import scan_parquet, sink_parquet
 from lakeferry.sources.tables import read_table
 from lakeferry.sources.warehouse import Warehouse
 
@@ -87,6 +88,19 @@ def refresh_dimensions(
     run_steps(steps, Ledger(spark, run_dir), stop_after)
 
 
+def publish_conforming(
+    rows: DataFrame, target: str, output_dir: str, quarantine_dir: str
+) -> DataFrame:
+    """Narrow rows to a target's declared columns, and quarantine those that do not fit.
+
+    ``target`` is a column list such as ``key bigint, name varchar(50)``, matched by position.
+    """
+    fitting, rejected = split_conforming(rows, target)
+    sink_parquet(rejected, quarantine_dir)
+    sink_parquet(fitting, output_dir)
+    return scan_parquet(rows.sparkSession, output_dir, fitting.schema)
+
+
 def overlong_values(spark: SparkSession, staging_root: str) -> DataFrame:
     """The staged values that are too long for their warehouse column, to be seen before a load."""
     findings = (

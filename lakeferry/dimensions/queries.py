@@ -7,10 +7,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.dimensions import loads, targets
 from lakeferry.dimensions.transforms import dim_product
-from lakeferry.operators.conform import split_conforming
 from lakeferry.plans.sandbox import sandbox_warehouse
 from lakeferry.plans.scratch import scratch_dir
-from lakeferry.sources.parquet import sink_parquet
 from lakeferry.sources.tables import read_table
 
 
@@ -64,9 +62,10 @@ def dimension_length_violations(spark: SparkSession, data_dir: str) -> DataFrame
 def product_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow products to the warehouse's declared types and quarantine those that do not fit."""
     products = dim_product(read_table(spark, data_dir, "stg_product"))
-    fitting, rejected = split_conforming(products, targets.PRODUCT)
-    sink_parquet(rejected, scratch_dir(spark, "product-quarantine"))
-    return fitting
+    folder = scratch_dir(spark, "conforming-products")
+    return loads.publish_conforming(
+        products, targets.PRODUCT, f"{folder}/products", f"{folder}/quarantine"
+    )
 
 
 def _load(spark: SparkSession, data_dir: str, dimension: loads.Dimension) -> DataFrame:

@@ -7,14 +7,14 @@ from lakeferry.cases.records import RECORDS_FIELD
 from lakeferry.cases.sql import DUMP_RECORDS
 from lakeferry.functions.envelopes import record_array
 from lakeferry.functions.sql import MONTH_KEY, lenient_int
-from lakeferry.operators.filters import all_positive, filter_month, rounds_to_at_least
-from lakeferry.operators.joins import skew_join
+from lakeferry.operators.filters import all_positive, filter_month, rounded_at_least
+from lakeferry.operators.joins import join_dimensions
 from lakeferry.operators.latest import preview_rows
 from lakeferry.operators.profile import describe_columns, stage_counts
 from lakeferry.sales.facts import QUALIFYING_GENDERS, QUALIFYING_INCOME
 from lakeferry.sales.monthly import totals_by_key
 from lakeferry.sales.queries import DEFAULT_MONTH
-from lakeferry.sales.sql import QUALIFIES, TOTAL_SALES
+from lakeferry.sales.sql import CUSTOMERS, QUALIFIES, TOTAL_SALES
 from lakeferry.sources.tables import read_table
 from lakeferry.trips.cleaning import MEASURES
 from lakeferry.trips.sql import text_statistics
@@ -95,7 +95,7 @@ CUSTOMERS_WITH_INCOME = "SELECT * FROM stg_customer WHERE round(yearlyincome) >=
 def customers_with_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rows whose rounded value reaches a minimum."""
     customers = read_table(spark, data_dir, "stg_customer")
-    return customers.where(rounds_to_at_least("yearlyincome", QUALIFYING_INCOME))
+    return customers.where(rounded_at_least("yearlyincome", QUALIFYING_INCOME))
 
 
 CUSTOMERS_WITH_GENDER = "SELECT * FROM stg_customer WHERE gender IN ('M', 'F')"
@@ -116,16 +116,17 @@ def sales_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_month(sales, "orderdatekey", DEFAULT_MONTH)
 
 
-SALES_WITH_EMAIL = """
+SALES_WITH_EMAIL = f"""
 SELECT customerkey, salesordernumber, salesamount, emailaddress
-FROM fact_internet_sales JOIN stg_customer USING (customerkey)
+FROM fact_internet_sales JOIN {CUSTOMERS} USING (customerkey)
 """
 
 
 def sales_with_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inner-join a fact to a dimension, spreading a hot key over all tasks."""
     sales = read_table(spark, data_dir, "fact_internet_sales")
-    joined = skew_join(sales, read_table(spark, data_dir, "stg_customer"), ["customerkey"])
+    emails = read_table(spark, data_dir, "stg_customer").select("customerkey", "emailaddress")
+    joined = join_dimensions(sales, {"customerkey": emails}, "inner")
     return joined.select("customerkey", "salesordernumber", "salesamount", "emailaddress")
 
 
@@ -156,7 +157,7 @@ def customer_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = {
         "all": F.lit(True),
         "gender": F.col("gender").isin(*QUALIFYING_GENDERS),
-        "income": rounds_to_at_least("yearlyincome", QUALIFYING_INCOME),
+        "income": rounded_at_least("yearlyincome", QUALIFYING_INCOME),
     }
     return stage_counts(read_table(spark, data_dir, "stg_customer"), stages)
 

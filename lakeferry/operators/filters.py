@@ -39,7 +39,7 @@ def all_positive(*columns: str, whole_units: bool = False) -> Column:
     return reduce(and_, (number(column) > 0 for column in columns))
 
 
-def rounds_to_at_least(column: str, minimum: int) -> Column:
+def rounded_at_least(column: str, minimum: int) -> Column:
     """True if the value, rounded half up to a whole number, reaches the minimum.
 
     Moving the bound instead of rounding each value lets the scan apply the test.

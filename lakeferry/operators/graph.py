@@ -19,10 +19,10 @@ def linked_groups(tags: DataFrame) -> DataFrame:
     tags, counted = materialize_measured(tags.where("tag IS NOT NULL"), rows=F.count("*"))
     shared = tags.groupBy("tag").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     links = skew_join(tags, shared.where("leader != last"), ["tag"], largest_group=counted["rows"])
-    return _contract_to_stars(links.where("node != leader").select("node", "leader").distinct())
+    return _shrink_to_stars(links.where("node != leader").select("node", "leader").distinct())
 
 
-def _contract_to_stars(links: DataFrame) -> DataFrame:
+def _shrink_to_stars(links: DataFrame) -> DataFrame:
     """Connected components by alternating large-star and small-star steps.
 
     See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links always lead

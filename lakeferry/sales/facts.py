@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import key_to_date
 from lakeferry.operators.columns import with_columns_once
-from lakeferry.operators.filters import rounds_to_at_least
+from lakeferry.operators.filters import rounded_at_least
 
 # The lake's totals cover customers with one of these gender codes and at least this income.
 QUALIFYING_GENDERS = ("M", "F")
@@ -30,6 +30,6 @@ def customer_sales(sales: DataFrame) -> DataFrame:
 
 def customer_qualifies(min_income: int = QUALIFYING_INCOME) -> Column:
     """True for a customer row that the lake's totals cover."""
-    return F.col("gender").isin(*QUALIFYING_GENDERS) & rounds_to_at_least(
+    return F.col("gender").isin(*QUALIFYING_GENDERS) & rounded_at_least(
         "yearlyincome", min_income
     )

@@ -1,13 +1,13 @@
 """Checks that show what the monthly jobs drop, double or misplace."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.functions.dates import key_to_date, month_of
+from lakeferry.functions.dates import as_date, key_to_date, month_of
 from lakeferry.functions.numbers import fill_default, money_sum
 from lakeferry.functions.text import empty_to_null, names_where
 from lakeferry.operators.joins import join_dimensions
-from lakeferry.sales.facts import customer_qualifies
+from lakeferry.sales.facts import customer_qualifies, dated_sales
 from lakeferry.sales.monthly import totals_by_key
 from lakeferry.sources.parquet import partitioned_writer, scan_parquet
 
@@ -40,12 +40,34 @@ def validate_sales(
     One pass writes both folders, so together they are exactly the input.
     """
     verdict = F.when(F.col("faults").isNull(), "accepted").otherwise("quarantined")
-    judged = with_faults(sales, customers, products).withColumn("verdict", verdict)
-    partitioned_writer(judged, "verdict").parquet(output_root)
-    written = scan_parquet(sales.sparkSession, output_root, judged.schema)
+    sorted_out = with_faults(sales, customers, products).withColumn("verdict", verdict)
+    partitioned_writer(sorted_out, "verdict").parquet(output_root)
+    written = scan_parquet(sales.sparkSession, output_root, sorted_out.schema)
     return written.where("verdict = 'quarantined'").drop("verdict")
 
 
+def month_completeness(sales: DataFrame) -> DataFrame:
+    """Per order month and ``days_after_month`` on which rows came: the share in by then.
+
+    Rows that came within the month count as day 0. This tells how long to wait before closing a
+    month, and which closed months are worth reloading.
+    """
+    days_after = F.greatest(F.datediff(as_date("loadedat"), F.last_day("order_month")), F.lit(0))
+    arrivals = (
+        dated_sales(sales)
+        .groupBy("order_month", days_after.alias("days_after_month"))
+        .agg(F.count("*").alias("row_count"), money_sum("salesamount").alias("total_sales"))
+    )
+    month, rows = Window.partitionBy("order_month"), F.sum("row_count")
+    return arrivals.select(
+        month_of("order_month").alias("month_key"),
+        "days_after_month",
+        "row_count",
+        "total_sales",
+        (rows.over(month.orderBy("days_after_month")) / rows.over(month)).alias("share_arrived"),
+    )
+
+
 def reconcile_totals(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Per month, the bridge from the fact's total to the warehouse's and on to the lake's.
 

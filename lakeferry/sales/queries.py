@@ -33,15 +33,15 @@ WITH bought AS (
     SELECT customerkey, englishoccupation, count(*) AS copies
     FROM customers WHERE englisheducation = :education
     GROUP BY ALL
-), by_subcategory AS (
-    SELECT customerkey, productsubcategorykey, sum(lines) AS lines,
-           CAST(sum(amount) AS {MONEY_TOTAL}) AS amount
-    FROM bought JOIN products USING (productkey)
+), by_occupation AS (
+    SELECT englishoccupation, productkey, sum(lines * copies) AS lines,
+           sum(amount * copies) AS amount
+    FROM bought JOIN buyers USING (customerkey)
     GROUP BY ALL
 )
-SELECT englishoccupation, productsubcategorykey, sum(lines * copies) AS row_count,
-       CAST(sum(amount * copies) AS {MONEY_TOTAL}) AS total_sales
-FROM by_subcategory JOIN buyers USING (customerkey)
+SELECT englishoccupation, productsubcategorykey, sum(lines) AS row_count,
+       CAST(sum(amount) AS {MONEY_TOTAL}) AS total_sales
+FROM by_occupation JOIN products USING (productkey)
 GROUP BY ALL
 """
 
@@ -137,6 +137,11 @@ def lake_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFra
     return quality.reconcile_totals(_sales(spark, data_dir), _customers(spark, data_dir))
 
 
+def sales_month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each order month had arrived so many days after its end."""
+    return quality.month_completeness(_sales(spark, data_dir))
+
+
 def sales_star_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every sale with its customer's and its product's attributes."""
     return mart.publish_mart(*_star(spark, data_dir), scratch_dir(spark, "sales-mart"))

@@ -28,13 +28,13 @@ def demographic_cube(sales: DataFrame, customers: DataFrame) -> DataFrame:
         .withColumn("order_year", F.explode(periods))
         .groupBy("customerkey", "order_year")
         .agg(F.count("*").alias("row_count"), F.sum("salesamount").alias("total_sales"))
+        .withColumn("buyers", F.lit(1))
     )
     labels = customers.select(
         "customerkey",
         gender_label("gender").alias("gender"),
         marital_label("maritalstatus").alias("marital_status"),
         salary_bucket("yearlyincome").alias("salary_bucket"),
-        F.lit(1).alias("buyers"),
     )
     axes = ["order_year", "gender", "marital_status", "salary_bucket"]
     totals = [

@@ -106,6 +106,17 @@ SELECT month_key,
 FROM matched GROUP BY month_key
 """
 
+MONTH_COMPLETENESS = f"""
+SELECT month_key, days_after_month, count(*) AS row_count, {TOTAL_SALES}, share_arrived
+FROM (
+    SELECT *, CAST(greatest(CAST(loadedat AS DATE) - last_day(order_date), 0) AS INTEGER)
+                  AS days_after_month,
+           cume_dist() OVER (PARTITION BY month_key ORDER BY days_after_month) AS share_arrived
+    FROM {DATED_SALES}
+)
+GROUP BY ALL
+"""
+
 WIDE_SALES = f"""
 SELECT salesordernumber, salesorderlinenumber, customerkey, productkey, orderquantity, salesamount,
        {ORDER_DATE} AS order_date, strftime({ORDER_DATE}, '%Y%m') AS month_key, full_name,

@@ -45,11 +45,9 @@ def move_files(spark: SparkSession, source: str, target: str) -> None:
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     file_system.mkdirs(destination)
-    for status in file_system.listStatus(origin):
-        file = status.getPath()
-        moved = destination.suffix(f"/{file.getName()}")
-        if not (file_system.exists(moved) or file_system.rename(file, moved)):
-            raise OSError(f"could not move {file.toString()} to {target}")
+    for name in names(spark, source) - names(spark, target):
+        if not file_system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
+            raise OSError(f"could not move {source}/{name} to {target}")
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -9,7 +9,7 @@ Any Parquet reader can read the dataset itself. Only one job may write to it at
 import json
 from collections.abc import Callable, Collection, Sequence
 from contextlib import ExitStack
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +46,12 @@ class StoredTable:
         self._redo_schema = f"{schema}, {FILE_NUMBER} bigint"
         self._plan_path = f"{self._redo_path}/_plan.json"
 
+    @classmethod
+    def existing(cls, spark: SparkSession, path: str, partition_by: str) -> Self:
+        """A dataset that is already there, with every column that any of its files has."""
+        columns = spark.read.parquet(path, mergeSchema=True).drop(partition_by).schema
+        return cls(spark, path, f"{columns.toDDL()}, `{partition_by}` string", partition_by)
+
     def read(self) -> DataFrame:
         """All rows; none before the first write."""
         if not self.folders():

@@ -9,7 +9,9 @@ from lakeferry.commands import JOBS
 from lakeferry.plans.sandbox import catalog_warehouse
 from lakeferry.sales.warehouse_jobs import KEY_TOTALS_TABLE
 from lakeferry.sources.tables import table_path
+from tests.building import envelope
 from tests.comparing import assert_rows
+from tests.stopping import data_files
 
 
 @pytest.mark.parametrize("job", JOBS)
@@ -26,6 +28,18 @@ def test_queries_are_listed_and_run_by_name(spark, small_tables, tmp_path, capsy
     assert spark.read.parquet(str(tmp_path)).count() == 4
 
 
+def test_dump_files_are_taken_once_and_their_day_is_compacted(spark, tmp_path):
+    (dumps := tmp_path / "dumps").mkdir()
+    for entry in "12":
+        record = {"entryid": entry, "dateannounced": "05/01/2020"}
+        (dumps / f"{entry}.json").write_text(envelope(record))
+        main(["refresh-cases", f"--dumps-dir={dumps}", f"--table={tmp_path}/days"])
+    assert len(data_files(tmp_path / "days/timekey=20200501")) == 2
+    main(["compact", f"--table={tmp_path}/days"])
+    assert len(data_files(tmp_path / "days/timekey=20200501")) == 1
+    assert_rows(spark.read.parquet(f"{tmp_path}/days").select("entryid"), [("1",), ("2",)])
+
+
 def test_a_job_gets_its_warehouse_and_tables_from_options(spark, small_tables, tmp_path, capsys):
     warehouse, settings = catalog_warehouse(spark), tmp_path / "warehouse.json"
     settings.write_text(json.dumps({"database": warehouse.database}))

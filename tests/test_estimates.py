@@ -213,20 +213,23 @@ def test_lookalikes_differ_by_one_slip_and_share_no_contact(spark):
         {"emailaddress": "M@x.example"},
         {"firstname": "Pavel"},
         {"firstname": "Martha", "birthdate": date(1981, 3, 12)},
-        {"addressline1": None},
     ]
-    variants = [{"emailaddress": "m@x.example"}, *matching, *others]
+    moved = [{"addressline1": None}, {"addressline1": "9 Oak Road", "lastname": "Velkowa"}]
+    variants = [{"emailaddress": "m@x.example"}, *matching, *moved, *others]
     rows = [customer(key, **person | variant) for key, variant in enumerate(variants)]
     distances = [(2, 0, 0), (0, 0, 0), (0, 0, 0), (0, 1, 0), (0, 0, 1), (1, 0, 1)]
-    expected = [(key, 0, *distance) for key, distance in enumerate(distances, start=1)]
+    expected = [(key, 0, "likely", *distance) for key, distance in enumerate(distances, start=1)]
+    expected += [(7, 0, "possible", 0, 0, None), (8, 0, "possible", 1, 0, 5)]
     assert_rows(lookalike_matches(table(spark, schemas.CUSTOMER, rows * 2)), expected)
 
 
 def test_sample_lookalikes_are_close_to_their_match(spark, medium_tables):
     matches = customers.customer_fuzzy_matching(spark, medium_tables).toPandas()
-    assert len(matches) > 0 and matches.customerkey.is_unique
+    assert not matches.duplicated(["customerkey", "matched_key"]).any()
     assert (matches.matched_key < matches.customerkey).all()
-    assert matches.filter(like="distance").sum(axis=1).median() <= 2
+    likely = matches[matches.confidence == "likely"]
+    assert len(likely) > 0 and likely.customerkey.is_unique
+    assert likely.filter(like="distance").sum(axis=1).median() <= 2
 
 
 def test_case_forecast_is_not_fooled_by_late_reports(spark):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.functions import dates, envelopes, numbers, people, text
-from lakeferry.operators.filters import all_positive, rounds_to_at_least
+from lakeferry.operators.filters import all_positive, rounded_at_least
 from lakeferry.plans.months import require_month
 from tests.building import table
 from tests.comparing import assert_rows
@@ -49,9 +49,9 @@ def test_positive_numbers_may_be_limited_to_whole_units(check):
 
 def test_minimum_applies_to_the_rounded_value(check):
     cases = {Decimal("7999.4999"): False, Decimal("7999.5"): True, None: None}
-    check(rounds_to_at_least("x", 8000), cases, "decimal(19,4)")
+    check(rounded_at_least("x", 8000), cases, "decimal(19,4)")
     cases = {Decimal("-0.5"): False, Decimal("-0.4999"): True}
-    check(rounds_to_at_least("x", 0), cases, "decimal(19,4)")
+    check(rounded_at_least("x", 0), cases, "decimal(19,4)")
 
 
 def test_only_real_eight_digit_keys_are_dates(check):

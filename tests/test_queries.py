@@ -40,6 +40,7 @@ STATEMENTS = {
     sales.sales_fact_upsert: sales_sql.CURRENT_ORDER_LINES,
     sales.sales_fact_validation: sales_sql.QUARANTINED_SALES,
     sales.lake_warehouse_reconciliation: sales_sql.RECONCILED_TOTALS,
+    sales.sales_month_completeness: sales_sql.MONTH_COMPLETENESS,
     sales.sales_star_mart: sales_sql.WIDE_SALES,
     sales.sales_preview: sales_sql.FIRST_SALES,
     sales.sql_over_named_tables: sales_sql.GRADUATE_SALES,
@@ -66,6 +67,7 @@ STATEMENTS = {
     cases.case_records_curation: cases_sql.CURATED_DUMPS,
     cases.case_status_upsert: cases_sql.CURRENT_ENTRIES,
     cases.case_partition_refresh: cases_sql.REFRESHED_DAYS,
+    cases.case_api_daily_health: cases_sql.API_HEALTH,
     cases.case_json_field_census: cases_sql.FIELD_CENSUS,
     cases.case_default_audit: cases_sql.DEFAULT_AUDIT,
     cases.case_date_order_repair: cases_sql.REPAIRED_DATES,
