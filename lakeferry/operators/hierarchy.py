@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import skew_join
+from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize_measured
 
 
@@ -141,11 +142,37 @@ def _loop_totals(
     loops: DataFrame, settled: DataFrame, measures: Sequence[str], rows: int
 ) -> DataFrame:
     """Totals of the rows on loops: each has its whole loop and all that hangs from it below."""
-    hanging = _add_up(settled, "parent", F.lit(1), measures).join(loops, "key", "left_semi")
-    parts = loops.drop("parent").unionByName(hanging).withColumnRenamed("key", "descendant")
-    around = ancestor_pairs(loops.select("key", "parent", F.lit(1).alias("factor")))
-    reached = skew_join(around, parts, ["descendant"], largest_group=rows)
-    return _add_up(reached, "ancestor", F.col("distance"), measures)
+    hanging = _add_up(settled, "parent", F.lit(1), measures)
+    trees = _add_up(loops.drop("parent").unionByName(hanging), "key", F.lit(0), measures)
+    placed = trees.join(_loop_places(loops), "key")
+    whole = _add_up(placed, "leader", F.col("place"), measures).withColumnRenamed("key", "leader")
+    farthest = {"nearer": (F.max, F.col("height") + F.col("place"))}
+    compared = with_preceding(placed.drop(*measures), ["leader"], ["place"], farthest)
+    lengths = placed.groupBy("leader").agg(F.count("*").cast("int").alias("length"))
+    joined = skew_join(
+        compared.drop("height"), whole.join(lengths, "leader"), ["leader"], largest_group=rows
+    )
+    # What hangs nearer to the leader than a row does reaches it only by going once around.
+    height = F.greatest("height", F.col("nearer") + F.col("length")) - F.col("place")
+    return joined.select("key", height.alias("height"), *measures)
+
+
+def _loop_places(loops: DataFrame) -> DataFrame:
+    """Each loop's least key, ``leader``, and the links from every row to it, ``place``."""
+    least = F.struct(F.col("key").alias("leader"), F.lit(0).alias("place"))
+    seen, stride = loops.select("key", F.col("parent").alias("next"), least.alias("least")), 1
+    while True:
+        ahead = seen.select(F.col("key").alias("next"), F.struct("*").alias("up"))
+        further = F.col("up.least").withField("place", F.col("up.least.place") + stride)
+        seen, counted = materialize_measured(
+            seen.join(ahead, "next").select(
+                "key", "up.next", F.least("least", further).alias("least")
+            ),
+            found=F.count_if(F.col("least.place") >= stride),
+        )
+        if not counted["found"]:
+            return seen.select("key", "least.*")
+        stride *= 2
 
 
 def _add_up(totals: DataFrame, into: str, distance: Column, measures: Sequence[str]) -> DataFrame:

@@ -18,10 +18,9 @@ def basket_pairs(sales: DataFrame, products: DataFrame, min_orders: int = 3) ->
     ordered = sales.where("orderquantity > 0").select("salesordernumber", "productkey")
     lines = skew_join(ordered, named_versions(products), ["productkey"])
     items = materialize(lines.select("salesordernumber", PRODUCT).toDF("basket", "item").distinct())
-    all_orders = items.select("basket").distinct().count()
+    pairs, all_orders = frequent_pairs(items, min_orders)
     pairs, counted = materialize_measured(
-        frequent_pairs(items, min_orders).toDF("product_a", "product_b", "pair_orders"),
-        rows=F.count("*"),
+        pairs.toDF("product_a", "product_b", "pair_orders"), rows=F.count("*")
     )
     orders = items.groupBy("item").count()
     for side in "ab":

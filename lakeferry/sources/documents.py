@@ -90,6 +90,7 @@ def _as_documents(binary_files: DataFrame) -> DataFrame:
 
 
 def _stored_name(name: str) -> Column:
-    # Spark's readers skip files whose names start with a dot or an underscore.
-    encoded = F.regexp_replace(F.url_encode(name), r"^\.", "%2E")
+    # Spark's readers skip files whose names start with a dot or an underscore, and take some
+    # extensions as a sign of compression.
+    encoded = F.regexp_replace(F.url_encode(name), r"^\.|\.(?!(json|csv|txt)\z)", "%2E")
     return F.replace(F.regexp_replace(encoded, "^_", "%5F"), F.lit("*"), F.lit("%2A"))

@@ -208,7 +208,7 @@ def _trip_files() -> list[dict]:
     bodies = {
         "_late header.csv": '\r\n\n"Fare_Amount",VENDORID,vendorid,other\r\n1,2,3,4\n"",," ",',
         "quotes+100%.csv": 'vendorid,tip_amount\n"a,""b""", c \n"open,1\n1,"2"3\n1\n1,2,3\n \n',
-        "header twice.csv": "vendorid\nvendorid\n7\n7",
+        "header twice.gz": "vendorid\nvendorid\n7\n7",
         "header only.csv": "vendorid,fare_amount\n",
         "empty.csv": "",
     }

@@ -73,6 +73,12 @@ def test_subtrees_count_each_row_once_even_in_loops(links):
     assert_rows(subtree_totals(links, ["amount"]), expected)
 
 
+def test_a_huge_loop_is_totalled_without_its_pairs(spark):
+    size = 30_000
+    ring = spark.range(size).selectExpr("id AS key", f"(id + 7) % {size} AS parent", "1L AS amount")
+    assert_rows(subtree_totals(ring, ["amount"]).drop("key").distinct(), [(size - 1, size)])
+
+
 def test_shared_tags_link_chains_of_any_length(spark, as_if_large):
     chain = random.Random(4).sample(range(100, 130), 30)
     tags = [(node, f"link{place + side}") for place, node in enumerate(chain) for side in (0, 1)]

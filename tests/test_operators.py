@@ -81,14 +81,17 @@ def test_frequent_pairs_are_exact_with_large_baskets(spark, minimum, small_baske
     baskets = [sorted(chance.sample(range(30), size)) for size in [30, 20, 12, 12, 9] + [3, 1] * 25]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    result = frequent_pairs(table(spark, "basket int, item int", rows), minimum, small_basket)
+    items = table(spark, "basket int, item int", rows)
+    result, basket_count = frequent_pairs(items, minimum, small_basket)
+    assert basket_count == len(baskets)
     assert_rows(result, [(*pair, count) for pair, count in counts.items() if count >= minimum])
 
 
 def test_a_basket_of_everything_is_not_expanded(spark):
     everything = spark.range(100_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     others = table(spark, "basket int, item bigint", [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)])
-    assert_rows(frequent_pairs(everything.union(others), 3), [(5, 6, 3)])
+    pairs, _ = frequent_pairs(everything.union(others), 3)
+    assert_rows(pairs, [(5, 6, 3)])
 
 
 def test_rows_that_do_not_fit_are_set_aside_with_their_columns(spark):

@@ -100,6 +100,17 @@ STATEMENTS = {
     transforms.usable_trips: trips_sql.CLEAN_TRIPS,
 }
 
+SPLITTING_HOT_KEYS = (
+    sales.sales_star_mart,
+    customers.dim_customer_history,
+    products.product_version_audit,
+    products.product_margin_as_of,
+    cases.case_date_order_repair,
+    trips.trip_csv_ingest,
+    trips.trip_fare_outliers,
+    streaming.stream_case_status_changes,
+)
+
 EXAMPLES = {
     example: getattr(module, name.upper())
     for module in (reading, writing, shaping, expressions)
@@ -118,6 +129,11 @@ def test_query_matches_its_sql(spark, small_tables, query):
     assert_matches_sql(query(spark, small_tables), small_tables, STATEMENTS[query])
 
 
+@pytest.mark.parametrize("query", SPLITTING_HOT_KEYS)
+def test_query_matches_its_sql_when_hot_keys_are_split(spark, small_tables, as_if_large, query):
+    assert_matches_sql(query(spark, small_tables), small_tables, STATEMENTS[query])
+
+
 @pytest.mark.parametrize("example", EXAMPLES)
 def test_example_matches_its_sql(spark, small_tables, example):
     assert_matches_sql(example(spark, small_tables), small_tables, EXAMPLES[example])
