@@ -10,6 +10,7 @@ from lakeferry.schemas import CASE_FIELDS
 from lakeferry.sources import http
 from lakeferry.sources.csv_files import scan_csv
 from lakeferry.sources.documents import sink_documents
+from lakeferry.sources.fetching import fetch_payloads
 from lakeferry.sources.tables import read_table
 
 
@@ -18,7 +19,7 @@ def api_page_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     cores = spark.sparkContext.defaultParallelism
     limits = http.FetchLimits(backoff_seconds=0, max_in_flight=cores)
     requests = api.recorded_requests(_responses(spark, data_dir), limits.max_attempts)
-    return http.fetch_payloads(requests, http.replay, limits)
+    return fetch_payloads(requests, http.replay, limits)
 
 
 def case_api_landing(spark: SparkSession, data_dir: str) -> DataFrame:

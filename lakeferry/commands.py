@@ -10,6 +10,7 @@ from lakeferry.dimensions.loads import publish_conforming, refresh_dimensions
 from lakeferry.sales import incremental, lake_jobs, mart, quality, warehouse_jobs
 from lakeferry.sources import http
 from lakeferry.sources.compaction import compact
+from lakeferry.sources.fetching import fetch_payloads
 from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.cases import CaseCurationStream, StatusChangeStream
 from lakeferry.streaming.customers import SalaryBandStream
@@ -42,7 +43,7 @@ def fetch_cases(
     spark: SparkSession, urls_file: str, landing_dir: str, failures_dir: str, strict: bool = False
 ) -> int:
     """Fetch the pages listed in a text file, and land their case records as CSV."""
-    pages = http.fetch_payloads(spark.read.text(urls_file).toDF("url"))
+    pages = fetch_payloads(spark.read.text(urls_file).toDF("url"))
     return api.land_responses(pages, landing_dir, failures_dir, strict)
 
 

@@ -37,8 +37,8 @@ class CurrentCustomers:
     """The customer dimension as a stored table that changes are merged into.
 
     Every row remembers the change that made it, and deleted keys stay as markers. So batches
-    may come in any order or twice, and an old change never revives a customer. Choose the number
-    of ``buckets`` once for a table: a batch rewrites only those that hold one of its keys.
+    may come in any order or twice, and an old change never revives a customer. A batch rewrites
+    the ``buckets`` that hold one of its keys. Their number may be raised as the table grows.
     """
 
     _SCHEMA = f"{CUSTOMER_CHANGE}, title string, fullname string, salarybucket string, bucket int"
@@ -59,7 +59,7 @@ class CurrentCustomers:
         """Apply a named batch of inserts, updates and deletes."""
         rows = with_customer_labels(changes)
         bucketed = rows.withColumn("bucket", hash_bucket("customerkey", self._buckets))
-        self._table.merge([batch], bucketed, last_changes)
+        self._table.merge([batch], bucketed, last_changes, moving_keys=["customerkey"])
 
 
 def customer_versions(

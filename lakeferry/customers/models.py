@@ -79,6 +79,7 @@ def estimate_incomes(customers: DataFrame) -> DataFrame:
         return people.select("customerkey", "yearlyincome", unknown)
 
     scaled = [_scaled(name, *seen[name]) for name in numbers if seen[name]]
+    # The constant leaves something to fit even if every attribute is missing.
     features = F.array(
         F.lit(0.0),
         *scaled,

@@ -8,10 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def replace_table(df: DataFrame, name: str, location: str | None = None) -> DataFrame:
     """Replace a catalog table with these rows and return the table.
 
-    Without a location the catalog decides where the files go.
+    The files go to the table's usual folder in its database unless a location is given. That
+    folder is named outright, because a session without a lasting metastore would otherwise
+    refuse to replace the files of an earlier run.
     """
-    writer = df.write.format("parquet").mode("overwrite")
-    (writer.option("path", location) if location else writer).saveAsTable(name)
+    catalog = df.sparkSession.catalog
+    if location is None:
+        database, _, table = name.rpartition(".")
+        home = catalog.getDatabase(database or catalog.currentDatabase()).locationUri
+        location = f"{home}/{table.lower()}"
+    df.write.saveAsTable(name, "parquet", "overwrite", path=location)
     return df.sparkSession.table(name)
 
 

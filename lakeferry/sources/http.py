@@ -1,29 +1,15 @@
-"""Fetching many web pages from the executors, within limits that the server can bear."""
+"""The requests that one task makes. This is shipped to executors, so it needs no other module."""
 
 import http.client
-import sys
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from lakeferry.plans.scratch import materialize_measured
-
-# Tasks get this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 FIRST_ERROR_STATUS = 400
 
-_PAGE_SCHEMA = "url string, attempts int, succeeded boolean, status_code int, body string"
-_PAGE_TYPES = (pa.string(), pa.int32(), pa.bool_(), pa.int32(), pa.string())
-
 
 class Response(NamedTuple):
     """A server's answer. No status means that none came in time."""
@@ -91,38 +77,12 @@ def replay(request: dict[str, Any], attempt: int, timeout: float) -> Response |
     return Response(answer["status_code"], answer["body"])
 
 
-def fetch_payloads(
-    requests: DataFrame,
-    transport: Transport = http_get,
-    limits: FetchLimits = FetchLimits(),
-    strict: bool = False,
-    path: str | None = None,
-) -> DataFrame:
-    """Fetch each distinct ``url`` until it succeeds or the attempts are used up.
-
-    The result has one `Page` per url. It is stored (at ``path``, if given) before it is
-    returned, so using it twice does not fetch twice. Each of ``max_in_flight`` tasks makes one
-    request at a time. A retried task repeats its requests, which must be free of side effects.
-    """
-
-    def fetch_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema(zip(Page._fields, _PAGE_TYPES, strict=True))
-        pace = _Pace(limits.max_in_flight / limits.requests_per_second)
-        for batch in batches:
-            for request in batch.to_pylist():
-                page = _fetch(request, transport, limits, pace)
-                yield pa.RecordBatch.from_pylist([page._asdict()], schema)
-
-    shares = requests.dropDuplicates(["url"]).repartition(limits.max_in_flight, "url")
-    pages, failures = materialize_measured(
-        shares.mapInArrow(fetch_share, _PAGE_SCHEMA),
-        path,
-        count=F.count_if(~F.col("succeeded")),
-        example=F.min(F.when(~F.col("succeeded"), F.col("url"))),
-    )
-    if strict and failures["count"]:
-        raise FetchFailed(f"{failures['count']} urls failed, such as {failures['example']}")
-    return pages
+def fetch_in_turn(
+    requests: Iterable[dict[str, Any]], transport: Transport, limits: FetchLimits
+) -> Iterator[Page]:
+    """Fetch one url after another, at one task's share of the allowed rate."""
+    pace = _Pace(limits.max_in_flight / limits.requests_per_second)
+    return (_fetch(request, transport, limits, pace) for request in requests)
 
 
 class _Pace:

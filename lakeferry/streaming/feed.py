@@ -14,6 +14,7 @@ from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize_measured
 from lakeferry.schemas import API_RESPONSE
 from lakeferry.sources import http
+from lakeferry.sources.fetching import fetch_payloads
 from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
 
@@ -53,7 +54,7 @@ class PageVersionStream(StreamJob):
         journal = f"{self.table.path}/_journal"
 
         def fetch_and_land(_: DataFrame, number: int) -> None:
-            pages = http.fetch_payloads(requests, transport, limits, path=f"{journal}/fetched")
+            pages = fetch_payloads(requests, transport, limits, path=f"{journal}/fetched")
             now = time_literal(datetime.now(UTC).replace(tzinfo=None).isoformat())
             stamps = {"fetched_at": now, "response_id": F.lit(number).cast("long")}
             self.apply(f"poll-{number}", pages.withColumns(stamps))

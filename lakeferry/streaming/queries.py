@@ -6,8 +6,11 @@ Each table arrives in two deliveries, and the job is stopped and started again b
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.cases.api import recorded_requests
 from lakeferry.functions.dates import time_literal
-from lakeferry.plans.scratch import scratch_dir
+from lakeferry.operators.latest import latest_per_key
+from lakeferry.plans.scratch import materialize, scratch_dir
+from lakeferry.sources import http
 from lakeferry.sources.tables import read_table
 from lakeferry.streaming.cases import CaseCurationStream, StatusChangeStream
 from lakeferry.streaming.customers import SalaryBandStream
@@ -16,6 +19,9 @@ from lakeferry.streaming.runner import StreamJob
 from lakeferry.streaming.sales import MonthlySalesStream, SalesLandingStream
 from lakeferry.streaming.trips import ZoneDemandStream
 
+# A recording bears far more requests per second than a server.
+_REPLAY_RATE = 20_000
+
 
 def stream_monthly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly totals of qualifying customers current as sales arrive."""
@@ -58,9 +64,18 @@ def stream_trip_zone_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_case_feed_polling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the case API's recorded answers and land each new or changed page once."""
+    """Catch up on the case API's history, then poll it; land each new or changed page once.
+
+    Each url's last recorded answer stands for what the live API now says.
+    """
+    responses = read_table(spark, data_dir, "case_api_responses")
+    live = materialize(latest_per_key(responses, ["url"], ["fetched_at", "response_id"]))
     job = PageVersionStream(spark, scratch_dir(spark, "page-versions"))
-    return _feed(job, read_table(spark, data_dir, "case_api_responses"), _before("fetched_at"))
+    _deliver(job, responses.join(live, "response_id", "left_anti"))
+    limits = http.FetchLimits(backoff_seconds=0, requests_per_second=_REPLAY_RATE)
+    requests = recorded_requests(live, limits.max_attempts)
+    job.poll(requests, transport=http.replay, limits=limits).awaitTermination()
+    return job.read().select("url", "status_code", "digest", "body")
 
 
 def _before(time: str, day: str = "2020-07-01") -> Column:
@@ -68,8 +83,13 @@ def _before(time: str, day: str = "2020-07-01") -> Column:
 
 
 def _feed(job: StreamJob, rows: DataFrame, comes_first: Column) -> DataFrame:
+    is_first = comes_first.eqNullSafe(True)
+    _deliver(job, rows.where(is_first), rows.where(~is_first))
+    return job.read()
+
+
+def _deliver(job: StreamJob, *deliveries: DataFrame) -> None:
     inbox = scratch_dir(job.spark, "inbox")
-    for first in (True, False):
-        rows.where(comes_first.eqNullSafe(True) == first).write.parquet(inbox, mode="append")
+    for rows in deliveries:
+        rows.write.parquet(inbox, mode="append")
         job.start(inbox).awaitTermination()
-    return job.read()

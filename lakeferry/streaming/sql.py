@@ -47,7 +47,7 @@ GROUP BY ALL
 """
 
 PAGE_VERSIONS = """
-SELECT *, sha256(body) AS digest FROM case_api_responses
+SELECT url, status_code, sha256(body) AS digest, body FROM case_api_responses
 WHERE status_code < 400 AND json_valid(body)
 QUALIFY body IS DISTINCT FROM lag(body) OVER (PARTITION BY url ORDER BY fetched_at, response_id)
 """

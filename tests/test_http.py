@@ -10,6 +10,7 @@ from unittest import mock
 import pytest
 
 from lakeferry.sources import http
+from lakeferry.sources.fetching import fetch_payloads
 from tests.building import table
 from tests.comparing import assert_rows
 
@@ -39,9 +40,9 @@ def test_each_url_is_retried_on_its_own(spark):
         ("gone", 3, False, 503, None),
         ("unreachable", 3, False, None, None),
     ]
-    assert_rows(http.fetch_payloads(requests, server, AT_ONCE), expected)
+    assert_rows(fetch_payloads(requests, server, AT_ONCE), expected)
     with pytest.raises(http.FetchFailed, match="2 urls.*gone"):
-        http.fetch_payloads(requests, server, AT_ONCE, strict=True)
+        fetch_payloads(requests, server, AT_ONCE, strict=True)
 
 
 def test_requests_keep_to_the_rate_and_are_made_once(spark):
@@ -49,7 +50,7 @@ def test_requests_keep_to_the_rate_and_are_made_once(spark):
         return http.Response(200, str(time.monotonic()))
 
     limits = http.FetchLimits(max_in_flight=1, requests_per_second=10)
-    pages = http.fetch_payloads(urls(spark, *"abcd"), clock, limits)
+    pages = fetch_payloads(urls(spark, *"abcd"), clock, limits)
     times = sorted(float(page.body) for page in pages.collect())
     assert all(later - earlier >= 0.09 for earlier, later in pairwise(times))
     assert sorted(float(page.body) for page in pages.collect()) == times

@@ -133,11 +133,12 @@ def test_the_latest_delivery_wins_in_any_order(spark, tmp_path, months):
     assert_rows(lines.read().select("salesamount", "first_loadedat"), [(9, datetime(2020, 3, 1))])
 
 
-def test_an_older_change_never_revives_a_deleted_customer(spark, tmp_path):
+def test_an_older_change_never_revives_a_customer_whatever_the_buckets(spark, tmp_path):
     customers = CurrentCustomers(spark, str(tmp_path))
     customers.start_from(table(spark, schemas.CUSTOMER, [customer(1), customer(2)]))
     for day, kind in ((9, "D"), (3, "U")):
         change = customer(1, changeid=day, changedat=datetime(2021, 1, day), changetype=kind)
+        customers = CurrentCustomers(spark, str(tmp_path), buckets=day)
         customers.merge(kind, table(spark, schemas.CUSTOMER_CHANGE, [change]))
     assert_rows(customers.read().select("customerkey"), [(2,)])
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.filters import filter_month
 from lakeferry.plans.sandbox import catalog_warehouse, embedded_warehouse
-from lakeferry.sources.catalog import sql_over_views
+from lakeferry.sources.catalog import replace_table, sql_over_views
 from lakeferry.sources.jdbc import JdbcWarehouse
 from tests.building import table
 from tests.comparing import assert_rows, plan_of
@@ -96,6 +96,12 @@ def test_a_warehouse_never_prints_its_secrets(spark):
     assert "made-up" not in repr(warehouse)
 
 
+def test_a_table_that_the_catalog_has_forgotten_is_still_replaced(spark):
+    home = spark.conf.get("spark.sql.warehouse.dir")
+    table(spark, SCHEMA, [("old", 1)]).write.parquet(f"{home}/forgotten")
+    assert_rows(replace_table(table(spark, SCHEMA, [("new", 2)]), "forgotten"), [("new", 2)])
+
+
 def test_parameters_are_values_and_names_replace_earlier_ones(spark):
     statement, sly = "SELECT n FROM named WHERE month = :month", "x' OR '1' = '1"
     first = {"named": table(spark, SCHEMA, [("x", 1), (sly, 2)])}
