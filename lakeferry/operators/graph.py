@@ -19,14 +19,14 @@ def linked_groups(tags: DataFrame) -> DataFrame:
     tags, counted = materialize_measured(tags.where("tag IS NOT NULL"), rows=F.count("*"))
     shared = tags.groupBy("tag").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
     links = skew_join(tags, shared.where("leader != last"), ["tag"], largest_group=counted["rows"])
-    return _shrink_to_stars(links.where("node != leader").select("node", "leader").distinct())
+    return connected_components(links.where("node != leader").select("node", "leader").distinct())
 
 
-def _shrink_to_stars(links: DataFrame) -> DataFrame:
-    """Connected components by alternating large-star and small-star steps.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Redirect links from a ``node`` to a lesser ``leader`` to the least node that they reach.
 
-    See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). Links always lead
-    from a node to a lesser one, their number never grows, and long chains halve with each pass.
+    Large-star and small-star steps alternate; see Kiveris et al., "Connected Components in
+    MapReduce and Beyond" (2014). The links never grow in number, and chains halve with each pass.
     """
     links, counted = materialize_measured(links, rows=F.count("*"), moved=F.count("*"))
     while counted["moved"]:
