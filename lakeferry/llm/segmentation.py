@@ -27,7 +27,7 @@ _SPACE = 32
 
 
 def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> dict:
-    """The ``ids`` and ``score`` of each text's best path, and up to ``n_best - 1`` ``alternatives``.
+    """The ``ids`` and ``score`` of each text's best path, and the next best ``alternatives``.
 
     An alternative has its ``score`` and the ``edits`` that turn the best ids into its own.
     """
@@ -144,7 +144,8 @@ class _BackwardSearch:
         order = np.argsort(lattice.stops, kind="stable")
         self._viterbi = memoryview(lattice.forward(weights, np.maximum))
         self._incoming = memoryview(offsets_of(np.bincount(lattice.stops, minlength=lattice.nodes)))
-        self._edges = [memoryview(part[order]) for part in (lattice.starts, lattice.pieces, weights)]
+        edges = lattice.starts, lattice.pieces, weights
+        self._edges = [memoryview(part[order]) for part in edges]
 
     def best_paths(self, first: int, last: int, count: int) -> Iterator[tuple[float, tuple | None]]:
         """Scores, best first, each with its path as nested triples: piece, its stop, the rest."""

@@ -26,8 +26,8 @@ _GIVEN_NAMES = """
 _SURNAMES = """
     anderson becker bernard brown clark davis doe dubois dupont durand fernandez fischer garcia
     garcía gomez gonzalez harris hernandez hoffmann jackson johnson jones laurent lee leroy lopez
-    martin martinez meyer miller moore moreau müller perez petit rodriguez sanchez schmidt schneider
-    schulz smith taylor thompson wagner walker weber white williams wilson
+    martin martinez meyer miller moore moreau müller perez petit rodriguez sanchez schmidt
+    schneider schulz smith taylor thompson wagner walker weber white williams wilson
 """.split()
 # Last words of capitalised phrases that name a thing or a place.
 _THINGS = """

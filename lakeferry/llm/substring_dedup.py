@@ -133,7 +133,7 @@ def _parse(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:
 def _phrases(
     data: np.ndarray, offsets: np.ndarray, width: int, anchor_bytes: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start, stop and anchor of each run of windows that have a text and an anchor in common."""
+    """The start, stop and anchor of each run of windows with the same text and anchor."""
     triggers, anchors = [np.zeros(1, np.int64)], [np.zeros(1, np.uint64)]
     low_bits = np.uint64((1 << (_WINDOWS_AT_ONCE + width).bit_length()) - 1)
     for first in range(0, len(data) - width + 1, _WINDOWS_AT_ONCE):

@@ -47,7 +47,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, n_best: int = 4) -> DataFram
             "round_trip": pc.equal(spell_out(best["ids"], vocabulary), chunk["text"]),
         }
 
-    return map_chunks(docs.select(document_id(), text_bytes()), encode_texts, _ENCODED, _CHUNK_BYTES)
+    texts = docs.select(document_id(), text_bytes())
+    return map_chunks(texts, encode_texts, _ENCODED, _CHUNK_BYTES)
 
 
 def segmentations(encoded: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ class Vocabulary:
         return tuple(np.concatenate(part) for part in zip(*found, strict=True))
 
     def _build_trie(self, ids: dict[bytes, int]) -> None:
-        """The child of a node for a byte is at its base plus the byte, if its parent is that node."""
+        """A node's child for a byte is at its base plus the byte, if the parent there is it."""
         branches = defaultdict(set)
         for piece in ids:
             for length, byte in enumerate(piece):
