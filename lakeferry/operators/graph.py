@@ -1,11 +1,13 @@
 """Graph algorithms as repeated joins. Each pass is stored, and each runs until it is exact."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.operators.hierarchy import walk_to_top
 from lakeferry.operators.joins import skew_join
-from lakeferry.plans.scratch import materialize, materialize_measured
+from lakeferry.plans.scratch import materialize, materialize_measured, scratch_dir
 
 _STEPS_PER_PASS = 5
 
@@ -28,14 +30,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Large-star and small-star steps alternate; see Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014). The links never grow in number, and chains halve with each pass.
     """
-    links, counted = materialize_measured(links, rows=F.count("*"), moved=F.count("*"))
-    while counted["moved"]:
+    links, counted = materialize_measured(links, rows=F.count("*"))
+    while counted["rows"] and not _are_stars(links):
         # Large star: a link to a node that has a lesser neighbour moves on to the least one.
         onward = links.groupBy(F.col("node").alias("leader")).agg(F.min("leader").alias("least"))
         lifted = skew_join(links, onward, ["leader"], "left", counted["rows"]).select(
-            "node",
-            F.coalesce("least", "leader").alias("leader"),
-            F.col("least").isNotNull().alias("moved"),
+            "node", F.coalesce("least", "leader").alias("leader")
         )
         # Small star: a node's lesser neighbours are all linked to the least of them.
         least = lifted.groupBy("node").agg(F.min("leader").alias("least"))
@@ -43,14 +43,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         gathered = skew_join(lifted, least, ["node"], largest_group=counted["rows"]).select(
             F.when(is_least, F.col("node")).otherwise(F.col("leader")).alias("node"),
             F.col("least").alias("leader"),
-            (F.col("moved") | ~is_least).alias("moved"),
-        )
-        links, counted = materialize_measured(
-            gathered.groupBy("node", "leader").agg(F.max("moved").alias("moved")),
-            rows=F.count("*"),
-            moved=F.count_if("moved"),
         )
-    return links.select("node", "leader")
+        links, counted = materialize_measured(gathered.distinct(), rows=F.count("*"))
+    return links
+
+
+def _are_stars(links: DataFrame) -> bool:
+    """True if no node that has a leader is in any other link."""
+    ends = links.select("node", F.lit(True).alias("follows"))
+    ends = ends.union(links.select("leader", F.lit(False))).groupBy("node")
+    tangled = ends.agg((F.max("follows") & (F.count("*") > 1)).alias("tangled"))
+    return tangled.where("tangled").isEmpty()
 
 
 def nearest_origins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -88,21 +91,28 @@ def nearest_origins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _reach_junctions(origins: DataFrame, spans: DataFrame, size: int) -> DataFrame:
-    """Shortest ways over weighted spans, following only those from nodes that just improved."""
-    best, improved = origins.limit(0), origins
-    while True:
+    """Shortest ways over weighted spans. A pass follows, and stores, only what just improved."""
+    spark = origins.sparkSession
+    folder = scratch_dir(spark, "ways")
+
+    def shortest(ways: DataFrame) -> DataFrame:
+        way = F.min(F.struct(*ways.drop("top").columns))
+        return ways.groupBy("top").agg(way.alias("way")).select("top", "way.*")
+
+    found, improved = origins.limit(0), origins
+    for number in count():
         offers = skew_join(spans, improved, ["top"], largest_group=size).select(
             "node", F.col("distance") + F.col("length"), "origin", F.lit(True)
         )
+        standing = found.join(offers.select("node"), F.col("top") == F.col("node"), "left_semi")
         # On a tie the standing way sorts first, so that only real gains count as improvements.
-        ways = best.withColumn("improved", F.lit(False)).union(offers)
-        shortest = F.min(F.struct("distance", "origin", "improved")).alias("way")
-        ways, counted = materialize_measured(
-            ways.groupBy("top").agg(shortest).select("top", "way.*"), gains=F.count_if("improved")
+        ways = shortest(standing.withColumn("is_new", F.lit(False)).union(offers))
+        improved, counted = materialize_measured(
+            ways.where("is_new").drop("is_new"), f"{folder}/pass={number}", gains=F.count("*")
         )
-        best, improved = ways.drop("improved"), ways.where("improved").drop("improved")
+        found = spark.read.schema(improved.schema).parquet(folder).drop("pass")
         if not counted["gains"]:
-            return best
+            return shortest(found)
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
