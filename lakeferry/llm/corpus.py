@@ -1,11 +1,12 @@
 """What the operators agree on: words, the identity of a document, and the corpus tables."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.operators.joins import HOT_KEY_ROWS_SETTING, skew_join
 from lakeferry.sources.parquet import scan_parquet
 from lakeferry.sources.tables import table_path
 
@@ -13,7 +14,13 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = "key struct<doc_id: bigint, variant: bigint>"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS = {
+    # Otherwise a step's shuffle files stay until the next garbage collection, and a job that
+    # shuffles the corpus twice needs the disk for both copies.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A joined row may carry a whole text, so far fewer than usual overload a task.
+    HOT_KEY_ROWS_SETTING: "200",
+}
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +60,20 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``key``."""
-    return keyed_rows(docs).join(keys, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    wanted = keyed_rows(docs).join(keys.hint("merge"), "key", "left_semi")
+    return wanted.dropDuplicates(["key"]).select("row.*")
+
+
+def corpus_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the corpus: by sorting, with hot left keys spread."""
+    return skew_join(left, right.hint("merge"), on, how)
+
+
+def notes_on_texts(df: DataFrame) -> DataFrame:
+    """Mark narrow rows, one per text, to be shuffled and hashed, so the texts are not sorted."""
+    return df.hint("shuffle_hash")
 
 
 def is_held_out(folds: int = 5) -> Column:
@@ -62,15 +82,13 @@ def is_held_out(folds: int = 5) -> Column:
 
 
 @contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each step's shuffle files as soon as the step's result is stored.
-
-    Otherwise they stay until the next garbage collection, and a job that shuffles the corpus
-    twice needs the disk for both copies.
-    """
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, True)
+def corpus_settings(spark: SparkSession) -> Iterator[None]:
+    """Suit the session to steps over whole texts, wherever the caller has not set it otherwise."""
+    defaults = {name: value for name, value in _SETTINGS.items() if not spark.conf.get(name, None)}
+    for name, value in defaults.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        for name in defaults:
+            spark.conf.unset(name)

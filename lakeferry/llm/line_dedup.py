@@ -17,10 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.chunks import map_chunks
-from lakeferry.llm.corpus import KEY, WORD, document_key, keyed_rows, releasing_shuffles, text_bytes
+from lakeferry.llm.corpus import (
+    KEY,
+    WORD,
+    corpus_join,
+    corpus_settings,
+    document_key,
+    keyed_rows,
+    notes_on_texts,
+    text_bytes,
+)
 from lakeferry.llm.expressions import bind, covered, elements_in, gaps, merged_spans, span, total
-from lakeferry.operators.joins import skew_join
-from lakeferry.plans.scratch import materialize, materialize_measured
+from lakeferry.plans.scratch import materialize
 
 _HASH_BYTES = 16
 
@@ -48,20 +56,16 @@ def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
             for fingerprint in _fingerprints(row["text"], min_lines, min_words)
         ]
 
-    with releasing_shuffles(docs.sparkSession):
+    with corpus_settings(docs.sparkSession):
         texts = docs.select(document_key(), text_bytes())
         positions = materialize(map_chunks(texts, winnow, _FINGERPRINTS))
-        shared, measured = materialize_measured(
-            positions.groupBy("fingerprint").count().where("count > 1"), most=F.max("count")
-        )
-        most = measured["most"] or 0
-        matches = skew_join(positions, shared, ["fingerprint"], "left_semi", most)
+        shared = positions.groupBy("fingerprint").count().where("count > 1")
+        matches = corpus_join(positions, shared, ["fingerprint"], "left_semi")
         runs = materialize(_extended(matches, min_lines, min_words))
         origins = runs.groupBy("content").agg(
             F.min("place").alias("earliest"), F.max("place").alias("latest")
         )
-        origins = materialize(origins.where("earliest < latest").drop("latest"))
-        later = skew_join(runs, origins, ["content"], largest_group=most * min_lines)
+        later = corpus_join(runs, origins.where("earliest < latest"), ["content"])
         spans = F.collect_set(span(F.col("place.start"), F.col("stop")))
         repeats = later.where("place > earliest").groupBy("place.key")
         return materialize(repeats.agg(merged_spans(spans).alias("runs")))
@@ -102,7 +106,7 @@ def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[dict]
                 minima.add(min(range(first, stop), key=hashes.__getitem__))
                 break
     for at in sorted(minima):
-        around = slice(max(at - min_lines + 1, 0), at + min_lines)
+        around = slice(max(at - _reach(min_lines), 0), at + _reach(min_lines) + 1)
         yield {
             "fingerprint": int.from_bytes(hashes[at][-8:], signed=True),
             "at": at - around.start,
@@ -112,18 +116,20 @@ def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[dict]
         }
 
 
-def _extended(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Every way to extend a match to a run that counts: its ``content``, ``place`` and ``stop``.
+def _reach(min_lines: int) -> int:
+    """By how many lines a match must grow to count, and to overlap that of the next fingerprint."""
+    return max(min_lines - 1, 1)
 
-    No match has to grow beyond ``min_lines``. From there on the next fingerprint takes over.
-    """
+
+def _extended(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
+    """Every way to extend a match to a run that counts: its ``content``, ``place`` and ``stop``."""
     first, last = F.col("first"), F.col("last")
-    farthest = F.least(first + min_lines, F.size("lines")) - 1
+    farthest = F.least(first + _reach(min_lines), F.size("lines") - 1)
     length = last - first + 1
     return (
         matches.withColumn("first", F.explode(F.sequence(F.lit(0), "at")))
         .withColumn("last", F.explode(F.sequence("at", farthest)))
-        .where((length == min_lines) | (total(F.slice("words", first + 1, length)) >= min_words))
+        .where((length >= min_lines) | (total(F.slice("words", first + 1, length)) >= min_words))
         .select(
             F.substring("hashes", first * _HASH_BYTES + 1, length * _HASH_BYTES).alias("content"),
             F.struct("key", F.get("lines", first).alias("start")).alias("place"),
@@ -133,7 +139,8 @@ def _extended(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
 
 
 def _without_repeats(docs: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    rows = keyed_rows(docs).join(find_repeated_lines(docs, min_lines, min_words), "key", "left")
+    repeats = find_repeated_lines(docs, min_lines, min_words)
+    rows = keyed_rows(docs).join(notes_on_texts(repeats), "key", "left")
     runs = F.col("runs")
     kept = bind(
         F.split("row.text", "\n"),

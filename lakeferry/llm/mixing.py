@@ -101,7 +101,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRule
     plan = plan_mix(docs, weights, rules).where("copies > 0")
     wanted = materialize(plan.groupBy("key", _origin()).agg(F.sum("copies").alias("copies")))
     rows = keyed_rows(docs).select("*", "row.source").withColumn("origin", _origin())
-    chosen = rows.join(wanted, ["key", "origin"]).dropDuplicates(["key", "origin"])
+    chosen = rows.join(wanted.hint("merge"), ["key", "origin"]).dropDuplicates(["key", "origin"])
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.bag_minhash import band_hashes, numbered_shingles, shingle_bags, signatures
 from lakeferry.llm.chunks import Columns, map_chunks
-from lakeferry.llm.corpus import KEY, document_key, keep_documents, releasing_shuffles, text_bytes
+from lakeferry.llm.corpus import KEY, corpus_settings, document_key, keep_documents, text_bytes
 from lakeferry.operators.graph import connected_components
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize, materialize_measured
@@ -60,7 +60,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     null, empty and blank texts form one class.
     """
     texts = docs.select(document_key(), text_bytes())
-    with releasing_shuffles(docs.sparkSession):
+    with corpus_settings(docs.sparkSession):
         signed, counted = materialize_measured(_signed(texts, similarity), rows=F.count("*"))
         nodes = materialize(
             signed.groupBy("bag").agg(

@@ -28,10 +28,16 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import merge_overlaps, rolling_hashes, run_starts
 from lakeferry.llm.chunks import Columns, map_chunks, map_partitions, unpack
-from lakeferry.llm.corpus import KEY, document_key, releasing_shuffles, text_bytes
+from lakeferry.llm.corpus import (
+    KEY,
+    corpus_join,
+    corpus_settings,
+    document_key,
+    notes_on_texts,
+    text_bytes,
+)
 from lakeferry.llm.expressions import covered, gaps, merged_spans, span, text_in
 from lakeferry.llm.prefix_free import repeated_windows
-from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize, materialize_measured
 
 # A text is a document or a part of one that begins at `offset`. Spans count from there.
@@ -57,7 +63,7 @@ def find_repeated_substrings(
         raise ValueError("min_bytes must be positive")
     texts = docs.select(document_key(), F.lit(0).alias("offset"), text_bytes())
     found, slack = [], min_bytes // 2
-    with releasing_shuffles(docs.sparkSession):
+    with corpus_settings(docs.sparkSession):
         while True:
             parse = materialize(_parse(texts, min_bytes, min_bytes - slack))
             reused, wanted = _dictionary(parse.where("anchor IS NOT NULL"))
@@ -90,7 +96,7 @@ def remove_repeated_substrings(
     )
     return (
         docs.select(document_key(), text_bytes())
-        .join(repeats, "key", "left")
+        .join(notes_on_texts(repeats), "key", "left")
         .select(
             "key.doc_id",
             F.length(text).cast("long").alias("n_bytes"),
@@ -163,19 +169,16 @@ def _sliding_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 def _dictionary(parse: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All uses of the phrases that are used twice, and one use of each that has to be sorted."""
-    anchors, measured = materialize_measured(
-        parse.groupBy("anchor").count().where("count > 1"), most=F.max("count")
-    )
-    most = measured["most"] or 0
-    uses = materialize(skew_join(parse, anchors, ["anchor"], "left_semi", most))
+    shared = parse.groupBy("anchor").count().where("count > 1")
+    uses = materialize(corpus_join(parse, shared, ["anchor"], "left_semi"))
     entries = materialize(
         uses.groupBy("anchor", "phrase").agg(
             F.count("*").alias("uses"), F.min(F.struct(*_PLACE)).alias("place")
         )
     )
-    reused = skew_join(uses, entries.where("uses > 1"), ["phrase"], "left_semi", most)
+    reused = corpus_join(uses, entries.where("uses > 1"), ["phrase"], "left_semi")
     varied = entries.groupBy("anchor").agg(F.count("*").alias("phrases")).where("phrases > 1")
-    wanted = skew_join(entries, materialize(varied), ["anchor"], largest_group=most)
+    wanted = corpus_join(entries, varied, ["anchor"])
     return reused, wanted.select("anchor", "phrases", "place.*")
 
 
@@ -193,7 +196,7 @@ def _spelled_out(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             text_in(F.col("text"), phrase).alias("text"),
         )
 
-    sources = texts.join(requests, ["key", "offset"]).dropDuplicates(["key", "offset"])
+    sources = texts.join(notes_on_texts(requests), ["key", "offset"]).dropDuplicates(["key", "offset"])
     return sources.select("key", F.inline(F.transform("wanted", cut_out)))
 
 
