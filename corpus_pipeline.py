@@ -12,7 +12,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.llm.corpus import is_held_out, read_documents, releasing_shuffles
+from lakeferry.llm.corpus import corpus_settings, is_held_out, read_documents
 from lakeferry.llm.language import fit_languages, keep_identified
 from lakeferry.llm.line_dedup import drop_repeated_lines
 from lakeferry.llm.mixing import cyclic_weights, mix_documents
@@ -61,7 +61,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take a folder's ``documents`` through all stages. An empty table gives an empty result."""
     docs = read_documents(spark, sf_dir)
-    with releasing_shuffles(spark):
+    with corpus_settings(spark):
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
