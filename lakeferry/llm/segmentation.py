@@ -45,14 +45,12 @@ def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> dict:
         for first, stop in pairwise(word_offsets.tolist())
     ]
     searches = _search_words(words, contested, vocabulary, n_best)
-    alternatives = [
-        _as_edits(paths, score, id_offsets[chosen].tolist())
-        for paths, score, chosen in zip(searches, best_scores.tolist(), contested, strict=True)
-    ]
+    text_offsets = id_offsets[word_offsets]
+    places = ((id_offsets[each] - first).tolist() for each, first in zip(contested, text_offsets))
     return {
-        "ids": pa.ListArray.from_arrays(id_offsets[word_offsets], best_ids),
+        "ids": pa.ListArray.from_arrays(text_offsets, best_ids),
         "score": best_scores * SCORE_UNIT,
-        "alternatives": alternatives,
+        "alternatives": list(map(_as_edits, searches, best_scores.tolist(), places)),
     }
 
 
