@@ -79,7 +79,7 @@ def fit_span_classifier(patterns: np.ndarray, counts: np.ndarray, kinds: int) ->
         fitted = 1 / (1 + np.exp(-features @ weights))
         slope = features.T @ (counts * (fitted - targets)) + _PENALTY * (weights - prior)
         curvature = (features.T * (counts * fitted * (1 - fitted))) @ features
-        step = np.linalg.solve(curvature + _PENALTY * np.eye(len(prior)), slope)
+        step = np.linalg.pinv(curvature + _PENALTY * np.eye(len(prior)), hermitian=True) @ slope
         weights -= step / max(1, np.abs(step).max())
     return weights
 

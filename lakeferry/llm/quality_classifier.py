@@ -101,7 +101,8 @@ def fit_quality(
     training = materialize(described.join(targets, "doc_id").select("statistics", "quality"))
 
     gram, moments = _normal_equations(training, fourier)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # A plain inverse uses OpenBLAS's threaded LU, which can deadlock once the JVM was forked off.
+    inverse = np.linalg.pinv(gram + ridge * np.eye(len(gram)), hermitian=True)
     weights = inverse @ moments
     bins = _left_out_scores(training, fourier, inverse, weights)
     return QualityModel(fourier, weights, *isotonic_curve(bins or [(0.0, 0.5, 1)]))
