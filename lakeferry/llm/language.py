@@ -6,7 +6,7 @@ distinct word of a chunk is scored once. Case, ASCII digits and ASCII punctuatio
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 MAX_LANGUAGES = 500
 
 _PSEUDO_COUNT = 0.01
+_UNKNOWN_PRIOR = 1e-6
 _CHUNK_BYTES = 1 << 23
 _LETTERS_ONLY = np.array(
     [byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8
@@ -42,6 +43,16 @@ class LanguageModel:
     log_priors: np.ndarray
     log_probabilities: np.ndarray
 
+    def with_unknown_language(self) -> "LanguageModel":
+        """The model with a last language that finds all pieces equally likely."""
+        uniform = _log_shares(np.zeros((1, self.vocabulary.size)))
+        return replace(
+            self,
+            languages=(*self.languages, UNDETERMINED),
+            log_priors=np.append(self.log_priors, np.log(_UNKNOWN_PRIOR)),
+            log_probabilities=np.vstack([self.log_probabilities, uniform]),
+        )
+
 
 def fit_languages(
     labelled: DataFrame,
@@ -73,8 +84,9 @@ def fit_languages(
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Each ``doc_id`` with its likeliest language, ``lang_pred``, whose posterior is ``score``.
 
-    Of tied languages the first by name is taken. A text that is null or has no letter gets
-    `UNDETERMINED` and a score of 0, as does every text if the model learned no language.
+    The posterior allows for a language that was never learned, so a text in a strange script
+    scores low. Of tied languages the first by name is taken. A text that is null or has no letter
+    gets `UNDETERMINED` and a score of 0, as does every text if the model learned no language.
     """
     return _predicted(docs, model, document_id()).withColumnRenamed("carried", "doc_id")
 
@@ -138,15 +150,16 @@ def _log_shares(counts: np.ndarray) -> np.ndarray:
 
 
 def _predicted(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFrame:
-    names = pa.array([*model.languages, UNDETERMINED])
+    learned, model = len(model.languages), model.with_unknown_language()
+    names = pa.array(model.languages)
 
     def score_languages(chunk: pa.RecordBatch) -> Columns:
-        best, score = np.full(len(chunk), len(model.languages)), np.zeros(len(chunk))
-        if model.languages:
+        best, score = np.full(len(chunk), learned), np.zeros(len(chunk))
+        if learned:
             known = chunk["has_letter"].to_numpy(zero_copy_only=False)
             joint = log_likelihoods(chunk["text"], model)[known] + model.log_priors
-            best[known] = joint.argmax(axis=1)
-            score[known] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            posteriors = (joint - np.logaddexp.reduce(joint, axis=1, keepdims=True))[:, :learned]
+            best[known], score[known] = posteriors.argmax(axis=1), np.exp(posteriors.max(axis=1))
         return {"carried": chunk["carried"], "lang_pred": names.take(best), "score": score}
 
     texts = docs.select(

@@ -184,7 +184,8 @@ def _dictionary(parse: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _spelled_out(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """The wanted phrases as texts of their own."""
-    requests = wanted.groupBy("key", "offset").agg(
+    source = ["key", "offset"]
+    requests = wanted.groupBy(*source).agg(
         F.collect_list(F.struct("anchor", "phrases", "start", "stop")).alias("wanted")
     )
 
@@ -196,7 +197,7 @@ def _spelled_out(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             text_in(F.col("text"), phrase).alias("text"),
         )
 
-    sources = texts.join(notes_on_texts(requests), ["key", "offset"]).dropDuplicates(["key", "offset"])
+    sources = texts.join(notes_on_texts(requests), source).dropDuplicates(source)
     return sources.select("key", F.inline(F.transform("wanted", cut_out)))
 
 

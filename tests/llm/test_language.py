@@ -1,4 +1,4 @@
-"""The forward algorithm against listing all segmentations, and languages against held-out labels."""
+"""The forward algorithm against all segmentations, and languages against held-out labels."""
 
 from collections import Counter
 
@@ -48,10 +48,12 @@ def test_held_out_languages_are_right_and_never_learned_from(spark, medium_table
 
 
 def test_texts_without_letters_are_undetermined_and_doubtful_ones_go(spark, vocabulary):
-    rows = [(1, "the house is there", "en"), (2, "das Haus ist dort", "de"), (3, "дом там", "ru")]
+    samples = {"en": "the house is there ", "de": "das Haus ist dort ", "ru": "дом там "}
+    rows = [(at, text * 1_000, lang) for at, (lang, text) in enumerate(samples.items())]
     labelled = table(spark, "doc_id int, text string, lang string", [*rows, (4, "lost", None)])
     model = language.fit_languages(labelled, vocabulary)
-    docs = documents(spark, ["THE HOUSE", "das " * 200_000, "Дом", None, "", "12 ?! ½", "梦"])
+    texts = ["THE HOUSE", "das " * 200_000, "Дом", None, "", "12 ?! ½", "房子就在那里" * 5]
+    docs = documents(spark, texts)
     predicted = in_order(language.identify_languages(docs, model), "lang_pred", "score")
     assert [name for name, _ in predicted[:3]] == ["en", "de", "ru"]
     assert predicted[3:6] == [("und", 0)] * 3
@@ -62,4 +64,4 @@ def test_ties_go_to_the_first_name_and_no_labels_give_no_language(spark, vocabul
     twins = table(spark, "doc_id int, text string, lang string", [(1, "a", "y"), (2, "a", "x")])
     for labelled, expected in ((twins, ("x", 0.5)), (twins.limit(0), ("und", 0))):
         predicted = language.identify_languages(twins, language.fit_languages(labelled, vocabulary))
-        assert in_order(predicted, "lang_pred", "score") == [expected] * 2
+        assert in_order(predicted, "lang_pred", "score") == [pytest.approx(expected)] * 2

@@ -54,7 +54,8 @@ def test_excess_is_reshared_until_no_source_is_over_and_reruns_agree(spark, as_i
     weights, rules = table(spark, WEIGHTS, stated), MixRules(shard_documents=8)
     plan = plan_mix(docs, weights, rules).drop("key")
     totals = plan.groupBy("source", "target").agg(F.sum("taken"))
-    targets = {"tiny": 300, "small": 2_700, None: 5_000, "large": 2_500, "unweighted": 0, "empty": 0}
+    targets = {"tiny": 300, "small": 2_700, None: 5_000, "large": 2_500}
+    targets |= {"unweighted": 0, "empty": 0}
     assert_rows(totals, [(source, float(words), words) for source, words in targets.items()])
     assert plan.where("source IS NULL AND taken NOT BETWEEN 100 AND 200").count() == 0
     assert_rows(plan_mix(docs.repartition(7), weights, rules).drop("key"), rows_of(plan))
