@@ -22,10 +22,17 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.bag_minhash import band_hashes, numbered_shingles, shingle_bags, signatures
 from lakeferry.llm.chunks import Columns, map_chunks
-from lakeferry.llm.corpus import KEY, corpus_settings, document_key, keep_documents, text_bytes
+from lakeferry.llm.corpus import (
+    KEY,
+    corpus_join,
+    corpus_settings,
+    document_key,
+    keep_documents,
+    notes_on_texts,
+    text_bytes,
+)
 from lakeferry.operators.graph import connected_components
-from lakeferry.operators.joins import skew_join
-from lakeferry.plans.scratch import materialize, materialize_measured
+from lakeferry.plans.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -61,23 +68,26 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     """
     texts = docs.select(document_key(), text_bytes())
     with corpus_settings(docs.sparkSession):
-        signed, counted = materialize_measured(_signed(texts, similarity), rows=F.count("*"))
-        nodes = materialize(
-            signed.groupBy("bag").agg(
-                F.min("key").alias("node"),
-                F.count("*").alias("copies"),
-                F.first("buckets").alias("buckets"),
-            )
+        signed = materialize(_signed(texts, similarity))
+        distinct = signed.groupBy("bag").agg(
+            F.min("key").alias("key"),
+            F.count("*").alias("copies"),
+            F.first("buckets").alias("buckets"),
         )
-        classes = _classes(nodes, texts, similarity)
-        classed = materialize(_with_leader(nodes.drop("buckets"), classes))
-        sizes = materialize(classed.groupBy("leader").agg(F.sum("copies").alias("class_size")))
-        classed = materialize(skew_join(classed, sizes, ["leader"], "inner", counted["rows"]))
-    return skew_join(signed.drop("buckets"), classed, ["bag"], "inner", counted["rows"]).select(
+        # Once stored, these numbers never change, and they are cheaper to shuffle than keys.
+        nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
+        leaders = _leaders(nodes, texts, similarity)
+        nodes = materialize(_with_leader(nodes.drop("buckets"), leaders))
+        classes = nodes.groupBy("leader").agg(
+            F.min("key").alias("least"), F.sum("copies").alias("class_size")
+        )
+        classed = corpus_join(nodes.select("bag", "leader"), classes, ["leader"])
+        rows = corpus_join(signed.drop("buckets"), classed, ["bag"])
+    return rows.select(
         "key.doc_id",
-        F.col("leader.doc_id").alias("class_id"),
+        F.col("least.doc_id").alias("class_id"),
         "class_size",
-        (F.col("key") == F.col("leader")).alias("kept"),
+        (F.col("key") == F.col("least")).alias("kept"),
         "key",
     )
 
@@ -111,61 +121,52 @@ def _bags(texts: DataFrame, shingle_words: int) -> DataFrame:
     def list_tokens(chunk: pa.RecordBatch) -> Columns:
         shingles, offsets = shingle_bags(chunk["text"], shingle_words)
         tokens = numbered_shingles(shingles, offsets).view(np.int64)
-        return {"key": chunk["key"], "tokens": pa.ListArray.from_arrays(offsets, tokens)}
+        return {"node": chunk["node"], "tokens": pa.ListArray.from_arrays(offsets, tokens)}
 
-    bags = map_chunks(texts.dropDuplicates(["key"]), list_tokens, f"{KEY}, tokens array<bigint>")
-    return bags.withColumnRenamed("key", "node")
+    return map_chunks(texts.select("node", "text"), list_tokens, "node long, tokens array<long>")
 
 
-def _classes(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _leaders(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``leader`` of every ``node`` that is linked to a lesser one."""
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared, measured = materialize_measured(
-        members.groupBy("bucket").count().where("count > 1"), most=F.max("count")
-    )
-    most = measured["most"] or 0
-    members = materialize(skew_join(members, shared, ["bucket"], largest_group=most))
+    shared = members.groupBy("bucket").count().where("count > 1")
+    members = materialize(corpus_join(members, shared, ["bucket"]))
     # The original of many near copies shares the most buckets with them.
-    company, counted = materialize_measured(
-        members.groupBy("node").agg(F.sum("count").alias("company")), nodes=F.count("*")
-    )
-    candidates = texts.join(company.select(F.col("node").alias("key")), "key", "left_semi")
-    bags = materialize(_bags(candidates, similarity.shingle_words))
-
-    def verified(pairs: DataFrame) -> DataFrame:
-        return _verified(materialize(pairs.distinct()), bags, similarity, counted["nodes"])
-
+    company = members.groupBy("node").agg(F.sum("count").alias("company"))
     central = F.max(F.struct("company", "node"))["node"].alias("other")
-    centres = materialize(members.join(company, "node").groupBy("bucket").agg(central))
-    spokes = materialize(
-        skew_join(members, centres, ["bucket"], largest_group=most).where("node != other")
-    )
-    classes = connected_components(verified(spokes.select("node", "other")))
+    centres = members.join(company, "node").groupBy("bucket").agg(central)
+    spokes = materialize(corpus_join(members, centres, ["bucket"]).where("node != other"))
+
+    candidates = nodes.select("node", "key").join(company, "node", "left_semi")
+    texts = texts.join(notes_on_texts(candidates), "key").dropDuplicates(["key"])
+    bags = materialize(_bags(texts, similarity.shingle_words))
+    leaders = connected_components(_verified(spokes.select("node", "other"), bags, similarity))
 
-    spokes = materialize(_with_leader(spokes.where("count > 2").select("bucket", "node"), classes))
+    spokes = _with_leader(spokes.where("count > 2").select("bucket", "node"), leaders)
     mixed = spokes.groupBy("bucket").agg((F.min("leader") != F.max("leader")).alias("mixed"))
-    unsettled = skew_join(spokes, materialize(mixed.where("mixed")), ["bucket"], "left_semi", most)
-    unsettled = bags.join(unsettled.select("node", "leader").distinct(), "node")
-    hidden = verified(_prefix_pairs(unsettled, similarity, counted["nodes"]))
-    return connected_components(classes.union(hidden))
+    unsettled = corpus_join(spokes, mixed.where("mixed"), ["bucket"], "left_semi")
+    unsettled = unsettled.select("node", "leader").distinct()
+    bags = materialize(bags.join(notes_on_texts(unsettled), "node"))
+    pairs = materialize(_prefix_pairs(bags, similarity))
+    return connected_components(leaders.union(_verified(pairs, bags.drop("leader"), similarity)))
 
 
-def _with_leader(nodes: DataFrame, classes: DataFrame) -> DataFrame:
-    return nodes.join(classes, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
+def _with_leader(nodes: DataFrame, leaders: DataFrame) -> DataFrame:
+    return nodes.join(leaders, "node", "left").withColumn("leader", F.coalesce("leader", "node"))
 
 
-def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity, nodes: int) -> DataFrame:
+def _verified(pairs: DataFrame, bags: DataFrame, similarity: Similarity) -> DataFrame:
     """Those pairs of a ``node`` and an ``other`` whose bags overlap enough, as links."""
-    pairs = skew_join(pairs, bags.toDF("other", "other_tokens"), ["other"], largest_group=nodes)
+    pairs = corpus_join(pairs.distinct(), bags.toDF("other", "other_tokens"), ["other"])
     overlap = F.size(F.array_intersect("tokens", "other_tokens"))
     needed = similarity.overlap_share * (F.size("tokens") + F.size("other_tokens"))
-    links = pairs.join(bags, "node").where(overlap >= needed)
+    links = pairs.join(bags.hint("merge"), "node").where(overlap >= needed)
     return links.select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("leader")
     )
 
 
-def _prefix_pairs(bags: DataFrame, similarity: Similarity, nodes: int) -> DataFrame:
+def _prefix_pairs(bags: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of a ``node`` and an ``other`` that include every link between different classes.
 
     See Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With all
@@ -174,36 +175,32 @@ def _prefix_pairs(bags: DataFrame, similarity: Similarity, nodes: int) -> DataFr
     it is early enough. Tokens of a single class are of no use, so a text that has only a passage
     in common with others keeps none.
     """
-    tokens = materialize(bags).select(
-        "node",
-        F.xxhash64("leader").alias("class"),
-        F.size("tokens").alias("size"),
-        F.explode("tokens").alias("token"),
+    tokens = bags.select(
+        "node", "leader", F.size("tokens").alias("size"), F.explode("tokens").alias("token")
     )
     spread = tokens.groupBy("token").agg(
-        F.count("*").alias("holders"), (F.min("class") != F.max("class")).alias("crossing")
+        F.count("*").alias("holders"), (F.min("leader") != F.max("leader")).alias("crossing")
     )
-    crossing = materialize(spread.where("crossing").drop("crossing"))
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "token")
     reach = F.row_number().over(commonest_first) / similarity.overlap_share - F.col("size")
     prefixes = materialize(
-        skew_join(tokens, crossing, ["token"], largest_group=nodes)
-        .select("token", "class", "node", "size", reach.alias("reach"))
+        corpus_join(tokens, spread.where("crossing"), ["token"])
+        .select("token", "leader", "node", "size", reach.alias("reach"))
         .where(F.col("reach") >= similarity.threshold * F.col("size"))
     )
     # The smaller bag of a pair must reach at least its own size.
     smaller = prefixes.where("reach >= size").toDF(
-        "token", "other_class", "other", "other_size", "other_reach"
+        "token", "other_leader", "other", "other_size", "other_reach"
     )
     fits = "other_size <= least(size, reach) AND size <= other_reach"
     # Meeting whole classes first keeps the nodes of one class from meeting each other.
-    classes = smaller.groupBy("token", "other_class").agg(
+    classes = smaller.groupBy("token", "other_leader").agg(
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
-    probes = materialize(
-        skew_join(prefixes, materialize(classes), ["token"], largest_group=nodes)
-        .where(f"class != other_class AND {fits}")
+    probes = (
+        corpus_join(prefixes, classes, ["token"])
+        .where(f"leader != other_leader AND {fits}")
         .drop("other_size", "other_reach")
     )
-    pairs = skew_join(smaller, probes, ["token", "other_class"], largest_group=nodes)
+    pairs = corpus_join(smaller, probes, ["token", "other_leader"])
     return pairs.where(fits).select(F.col("other").alias("node"), F.col("node").alias("other"))
