@@ -11,7 +11,7 @@ from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.running import with_preceding
 from lakeferry.schemas import CUSTOMER_CHANGE, as_schema
 from lakeferry.sources.parquet import scan_parquet, sink_parquet
-from lakeferry.sources.stored_table import StoredTable, hash_bucket
+from lakeferry.sources.stored_table import StoredTable
 
 NOT_DELETED = "changetype != 'D'"
 
@@ -33,23 +33,59 @@ def last_changes(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes, ["customerkey"], ["changedat", "changeid"])
 
 
-class CurrentCustomers:
-    """The customer dimension as a stored table that changes are merged into.
+class ChangeLayers:
+    """Each customer's last change, stored so that a batch costs what its own rows cost.
 
-    Every row remembers the change that made it, and deleted keys stay as markers. So batches
-    may come in any order or twice, and an old change never revives a customer. A batch rewrites
-    the ``buckets`` that hold one of its keys. Their number may be raised as the table grows.
+    The first batch is the base, and each later one is written beside it as a small layer. Once
+    there are ``max_layers``, the next batch folds them all into a new base. Deleted keys stay as
+    markers, so batches may come in any order or twice and an old change never revives a customer.
     """
 
-    _SCHEMA = f"{CUSTOMER_CHANGE}, title string, fullname string, salarybucket string, bucket int"
+    def __init__(self, spark: SparkSession, path: str, schema: str, max_layers: int = 32) -> None:
+        self._table = StoredTable(spark, path, f"{schema}, layer int", "layer")
+        self._max_layers = max_layers
+
+    def read(self) -> DataFrame:
+        """The last change of every customer. Only those who are in a layer are compared."""
+        rows = self._table.read()
+        base, later = rows.where("layer = 0"), rows.where("layer > 0")
+        changed = later.select("customerkey").distinct()
+        contested = base.join(changed, "customerkey", "left_semi").unionByName(later)
+        unchanged = base.join(changed, "customerkey", "left_anti")
+        return unchanged.unionByName(last_changes(contested)).drop("layer")
+
+    def stored_for(self, customers: DataFrame) -> DataFrame:
+        """What the base and the layers hold for these customers: at most a change from each."""
+        return self._table.read().join(customers, "customerkey", "left_semi").drop("layer")
+
+    def holds(self, batch: str) -> bool:
+        """True if the batch was added. This also finishes an addition that was stopped."""
+        return batch in self._table.merged_batches()
+
+    def add(self, batch: str, changes: DataFrame) -> None:
+        """Take in a named batch, unless it was taken before."""
+        if self.holds(batch):
+            return
+        layer, folded = len(self._table.folders()), range(0)
+        changes = changes.select(*self._table.schema.names[:-1])
+        if layer >= self._max_layers:
+            changes = changes.union(self._table.read().drop("layer"))
+            layer, folded = 0, range(layer)
+        rows = last_changes(changes).withColumn("layer", F.lit(layer))
+        self._table.rewrite([batch], rows, folded)
+
+
+class CurrentCustomers:
+    """The customer dimension as `ChangeLayers`, which changes are merged into."""
+
+    _SCHEMA = f"{CUSTOMER_CHANGE}, title string, fullname string, salarybucket string"
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = 8) -> None:
-        self._table = StoredTable(spark, path, self._SCHEMA, "bucket")
-        self._buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, max_layers: int = 32) -> None:
+        self._layers = ChangeLayers(spark, path, self._SCHEMA, max_layers)
 
     def read(self) -> DataFrame:
         """The dimension as of the changes merged so far."""
-        return self._table.read().where(NOT_DELETED).select(as_schema(targets.CUSTOMER).names)
+        return self._layers.read().where(NOT_DELETED).select(as_schema(targets.CUSTOMER).names)
 
     def start_from(self, extract: DataFrame) -> None:
         """Store the extract that the changes apply to. Later calls do nothing."""
@@ -57,9 +93,7 @@ class CurrentCustomers:
 
     def merge(self, batch: str, changes: DataFrame) -> None:
         """Apply a named batch of inserts, updates and deletes."""
-        rows = with_customer_labels(changes)
-        bucketed = rows.withColumn("bucket", hash_bucket("customerkey", self._buckets))
-        self._table.merge([batch], bucketed, last_changes, moving_keys=["customerkey"])
+        self._layers.add(batch, with_customer_labels(changes))
 
 
 def customer_versions(

@@ -1,7 +1,8 @@
 """Scratch space on shared storage, and intermediate results that outlive an executor.
 
 All scratch folders lie under ``spark.checkpoint.dir``. Results are lazy and keep reading from
-them after a function returns, so nothing there is removed: give the folder a retention rule.
+them after a function returns, so only those made within `temporary_scratch` are ever removed:
+give the folder a retention rule.
 """
 
 import functools
@@ -9,15 +10,33 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from lakeferry.sources import files
+
+_temporary_root: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
-    return f"{_shared_root(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    root = _temporary_root.get() or _shared_root(spark).rstrip("/")
+    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Gather the block's scratch data in a new folder, and remove that when the block ends."""
+    folder = scratch_dir(spark, "temporary")
+    outer = _temporary_root.set(folder)
+    try:
+        yield
+    finally:
+        _temporary_root.reset(outer)
+        files.remove_own_folder(spark, folder)
 
 
 def materialize(df: DataFrame, path: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize_measured
-from lakeferry.sources.stored_table import FILE_NUMBER, StoredTable
+from lakeferry.sources.stored_table import StoredTable
 
 
 def compact(table: StoredTable, rows_per_file: int = 1_000_000) -> int:
@@ -37,7 +37,7 @@ def compact(table: StoredTable, rows_per_file: int = 1_000_000) -> int:
             largest_group=measured["largest_file"],
         )
         number = F.floor((F.col("_rows_before") + F.col("row_index")) / rows_per_file)
-        packed = placed.select(*table.schema.names, number.alias(FILE_NUMBER))
+        packed = placed.repartition(table.partition_by, number).select(*table.schema.names)
         table.rewrite([f"compaction-{uuid.uuid4().hex}"], packed, partitions, rows_per_file)
     return len(partitions)
 

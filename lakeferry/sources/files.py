@@ -1,6 +1,7 @@
 """Small control files and listings, on any file system that the Spark session can reach."""
 
 import uuid
+from collections.abc import Iterable
 from itertools import permutations
 
 from pyspark.sql import SparkSession
@@ -40,16 +41,22 @@ def names(spark: SparkSession, folder: str) -> set[str]:
     return {status.getPath().getName() for status in file_system.listStatus(location)}
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> None:
-    """Move the files of one folder into another. If stopped, a second call moves the rest."""
+def move_folders(spark: SparkSession, folders: Iterable[str], source: str, target: str) -> None:
+    """Move the named folders whole, with one rename each, to a folder that has none of them."""
     file_system, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
     file_system.mkdirs(destination)
-    for name in names(spark, source) - names(spark, target):
+    for name in sorted(folders):
         if not file_system.rename(origin.suffix(f"/{name}"), destination.suffix(f"/{name}")):
             raise OSError(f"could not move {source}/{name} to {target}")
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this run named, made and filled itself."""
+    file_system, location = _locate(spark, folder)
+    file_system.delete(location, True)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless there is one."""
     file_system, location = _locate(spark, path)

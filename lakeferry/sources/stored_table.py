@@ -1,9 +1,12 @@
 """A partitioned Parquet dataset that is changed batch by batch and survives a stop at any point.
 
-Overwriting partitions is not atomic: a stop can leave some replaced and one missing. So the new
-content is first saved in the dataset's hidden ``_journal`` folder. From there new partitions are
-moved into place and existing ones overwritten, again after a stop, until that has succeeded once.
-Any Parquet reader can read the dataset itself. Only one job may write to it at a time.
+A change writes its partitions once, in their final layout, into the dataset's hidden ``_journal``
+folder, and then its plan. From then on whole folders are swapped into place, again after a stop,
+until that has succeeded once. Any Parquet reader can read the dataset itself. Only one job may
+write to it at a time.
+
+A job discards only partitions that it wrote itself. Those of earlier jobs that it replaces stay
+under ``_journal/changes``, where nothing reads them: give that folder a retention rule.
 """
 
 import json
@@ -14,26 +17,21 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.operators.joins import skew_join
 from lakeferry.plans.ledger import Ledger
 from lakeferry.plans.scratch import cached
 from lakeferry.schemas import as_schema
 from lakeferry.sources import files, parquet
 
-FILE_NUMBER = "_file_number"
-
 
 class _Plan(NamedTuple):
-    """How the saved rows of a change get into the table."""
+    """The batches of a change, and the partition folders that give way to it."""
 
     batches: list[str]
-    added_folders: list[str]
-    replaced: list[object]
-    rows_per_file: int
+    replaced: list[str]
 
 
 class StoredTable:
-    """The dataset at ``path``, with one folder per month, day or bucket in ``partition_by``."""
+    """The dataset at ``path``, with one folder per month, day or layer in ``partition_by``."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, partition_by: str) -> None:
         self.spark = spark
@@ -42,9 +40,8 @@ class StoredTable:
         self.partition_by = partition_by
         self._batches = Ledger(spark, f"{path}/_journal/batches")
         self._appends = Ledger(spark, f"{path}/_journal/appends")
-        self._redo_path = f"{path}/_journal/redo"
-        self._redo_schema = f"{schema}, {FILE_NUMBER} bigint"
-        self._plan_path = f"{self._redo_path}/_plan.json"
+        self._changes_path = f"{path}/_journal/changes"
+        self._own_folders: set[str] = set()
 
     @classmethod
     def existing(cls, spark: SparkSession, path: str, partition_by: str) -> Self:
@@ -83,10 +80,11 @@ class StoredTable:
     ) -> None:
         """Take in the changes of the named batches, unless the table already holds them.
 
-        Only partitions that the changes touch are read and rewritten: ``combine`` gets their
-        rows together with the changes and returns what they should hold. Name the table's key
-        in ``moving_keys`` if a change can lie in another partition than the row it replaces.
-        The changes are read twice, so ask to ``cache`` them if they are costly to compute.
+        Only partitions that the changes touch are rewritten: ``combine`` gets their rows together
+        with the changes and returns what they should hold. Name the table's key in
+        ``moving_keys`` if a change can lie in another partition than the row it replaces.
+        ``combine`` then gets only the rows of changed keys, and the others are copied unshuffled.
+        The changes are read several times, so ask to ``cache`` them if they are costly.
         """
         merged = self.merged_batches()
         known = [batch for batch in batches if batch in merged]
@@ -94,15 +92,15 @@ class StoredTable:
             return
         if known:
             raise ValueError(f"the changes mix new batches with merged ones: {known}")
-        stored, touched = self.read(), set()
+        if not self.folders():
+            rows = combine(changes.unionByName(self.read(), allowMissingColumns=True))
+            self.rewrite(batches, self._clustered(rows), ())
+            return
         with ExitStack() as stack:
-            if self.folders():
-                changes = stack.enter_context(cached(changes)) if cache else changes
-                touched = self._touched(stored, changes, moving_keys)
-            affected = stored.where(self.is_in(touched))
-            rows = combine(changes.unionByName(affected, allowMissingColumns=True))
-            clustered = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
-            self.rewrite(batches, clustered.sortWithinPartitions(self.partition_by), touched)
+            changes = stack.enter_context(cached(changes)) if cache else changes
+            touched, concerned, others = self._affected(changes, moving_keys)
+            rows = combine(changes.unionByName(concerned, allowMissingColumns=True))
+            self.rewrite(batches, self._clustered(rows).union(others), touched)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key their partition lacks, leaving existing files untouched.
@@ -111,8 +109,7 @@ class StoredTable:
         """
         self.recover()
         if self.folders():
-            stored = self.read()
-            nearby = stored.where(self.is_in(self._touched(stored, rows)))
+            nearby = self.read().where(self.is_in(self._partitions_of(rows)))
             rows = rows.join(nearby, list(keys), "left_anti")
         self._append(rows)
 
@@ -134,64 +131,66 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` the whole content of the partitions and any new ones; record the batches.
 
-        Call `recover` before reading the rows from this table. With ``rows_per_file``, their
-        `FILE_NUMBER` column says which of them share a file.
+        Call `recover` before reading the rows from this table.
         """
         by, present = self.partition_by, self.folders()
-        replaced = [value for value in partitions if parquet.partition_folder(by, value) in present]
-        if partitions and len(replaced) == len(partitions):
-            parquet.sink_parquet(rows, self._redo_path)
-        else:
-            parquet.partitioned_writer(rows, by).parquet(self._redo_path)
-        added = sorted(self._folders_in(self._redo_path) - present)
-        plan = _Plan(list(batches), added, replaced, rows_per_file)
-        files.create_text(self.spark, self._plan_path, json.dumps(plan._asdict()))
-        self._publish(plan)
+        change = f"{self._changes_path}/{self._last_change() + 1}"
+        writer = parquet.partitioned_writer(rows, by).option("maxRecordsPerFile", rows_per_file)
+        writer.parquet(f"{change}/new")
+        replaced = present & {parquet.partition_folder(by, value) for value in partitions}
+        written = self._folders_in(f"{change}/new")
+        if strays := (written & present) - replaced:
+            raise ValueError(f"rows fall into partitions that were not read: {sorted(strays)}")
+        plan = _Plan(list(batches), sorted(replaced))
+        files.create_text(self.spark, f"{change}/plan.json", json.dumps(plan._asdict()))
+        self._publish(change, plan)
+        if replaced <= self._own_folders:
+            files.remove_own_folder(self.spark, change)
+        self._own_folders = (self._own_folders - replaced) | written
 
     def recover(self) -> None:
         """Finish the last change if it was saved but not seen through."""
-        if files.exists(self.spark, self._plan_path):
-            plan = _Plan(**json.loads(files.read_text(self.spark, self._plan_path)))
+        change = f"{self._changes_path}/{self._last_change()}"
+        if files.exists(self.spark, f"{change}/plan.json"):
+            plan = _Plan(**json.loads(files.read_text(self.spark, f"{change}/plan.json")))
             if not all(batch in self._batches for batch in plan.batches):
-                self._publish(plan)
-
-    def _publish(self, plan: _Plan) -> None:
-        for folder in plan.added_folders:
-            files.move_files(self.spark, f"{self._redo_path}/{folder}", f"{self.path}/{folder}")
-        if plan.replaced:
-            rows = parquet.scan_parquet(self.spark, self._redo_path, self._redo_schema)
-            rows = rows.where(self.is_in(plan.replaced))
-            if plan.rows_per_file:
-                rows = rows.repartition(self.partition_by, FILE_NUMBER)
-            parquet.replace_partitions(
-                rows.drop(FILE_NUMBER),
-                self.path,
-                self.partition_by,
-                plan.replaced,
-                plan.rows_per_file,
-            )
+                self._publish(change, plan)
+
+    def _publish(self, change: str, plan: _Plan) -> None:
+        old, new = f"{change}/old", f"{change}/new"
+        files.move_folders(self.spark, set(plan.replaced) - self._folders_in(old), self.path, old)
+        files.move_folders(self.spark, self._folders_in(new), new, self.path)
         self._batches.record(*plan.batches)
 
+    def _last_change(self) -> int:
+        return max(map(int, files.names(self.spark, self._changes_path)), default=0)
+
+    def _affected(
+        self, changes: DataFrame, moving_keys: Sequence[str]
+    ) -> tuple[set[object], DataFrame, DataFrame]:
+        """The partitions that changes touch, their rows that may change, and their other rows."""
+        stored = self.read()
+        if not moving_keys:
+            touched = self._partitions_of(changes)
+            return touched, stored.where(self.is_in(touched)), stored.limit(0)
+        keys = changes.select(*(F.col(key).alias(f"_{key}") for key in moving_keys)).distinct()
+        same = [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in moving_keys]
+        holders = stored.join(keys, same, "left_semi").select(self.partition_by)
+        touched = self._partitions_of(holders.union(changes.select(self.partition_by)))
+        rows = stored.where(self.is_in(touched))
+        return touched, rows.join(keys, same, "left_semi"), rows.join(keys, same, "left_anti")
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.names).hint("rebalance", self.partition_by)
+
     def _append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.names).hint("rebalance", self.partition_by).write.parquet(
+        self._clustered(rows).write.parquet(
             self.path, mode="append", partitionBy=self.partition_by, compression="snappy"
         )
 
-    def _touched(
-        self, stored: DataFrame, changes: DataFrame, moving_keys: Sequence[str] = ()
-    ) -> set[object]:
-        values = changes.select(self.partition_by)
-        if moving_keys:
-            keys = changes.select(*moving_keys).distinct()
-            holders = skew_join(stored, keys, moving_keys, "left_semi")
-            values = values.union(holders.select(self.partition_by))
-        return {value for (value,) in values.distinct().collect()}
+    def _partitions_of(self, rows: DataFrame) -> set[object]:
+        return {value for (value,) in rows.select(self.partition_by).distinct().collect()}
 
     def _folders_in(self, path: str) -> set[str]:
         prefix = f"{self.partition_by}="
         return {name for name in files.names(self.spark, path) if name.startswith(prefix)}
-
-
-def hash_bucket(key: str, buckets: int) -> Column:
-    """A partition value for tables whose changes are scattered evenly over the keys."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")

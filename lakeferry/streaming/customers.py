@@ -3,18 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.customers.changes import NOT_DELETED, as_changes, last_changes
+from lakeferry.customers.changes import NOT_DELETED, ChangeLayers, as_changes, last_changes
 from lakeferry.functions.numbers import money_sum
 from lakeferry.functions.people import salary_bucket
-from lakeferry.plans.scratch import materialize
-from lakeferry.schemas import CUSTOMER_CHANGE, MONEY_TOTAL
-from lakeferry.sources.parquet import scan_parquet
+from lakeferry.plans.scratch import cached
+from lakeferry.schemas import CUSTOMER_CHANGE, MONEY, MONEY_TOTAL
 from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
 
 # What the totals need of a change, starting with the columns that order changes.
 _CHANGE = ("changedat", "changeid", "changetype", "geographykey", "yearlyincome")
 
+_KNOWN_CHANGE = f"""
+    customerkey bigint, changedat timestamp_ntz, changeid bigint, changetype string,
+    geographykey bigint, yearlyincome {MONEY}
+"""
+
 _TOTAL = f"""
     salary_bucket string, geographykey bigint, customer_count bigint, total_income {MONEY_TOTAL},
     known_incomes bigint
@@ -24,15 +28,15 @@ _TOTAL = f"""
 class SalaryBandStream(StreamJob):
     """Keeps customer counts and income per salary band and place as customers change.
 
-    A batch looks up its customers' old values in a log of earlier changes, takes those out of the
-    totals and puts the new ones in. Nothing but the totals is ever rewritten.
+    A batch looks up its customers' last changes, takes their old values out of the totals and puts
+    the new ones in. What it has to search grows with the customers, not with their history.
     """
 
     input_schema = CUSTOMER_CHANGE
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(StoredTable(spark, path, _TOTAL, "salary_bucket"))
-        self._log_path = f"{path}/_journal/changes"
+        self._known = ChangeLayers(spark, f"{path}/_journal/customers", _KNOWN_CHANGE)
 
     def start_from(self, extract: DataFrame) -> None:
         """Count the extract that the changes apply to. Later calls do nothing."""
@@ -42,22 +46,20 @@ class SalaryBandStream(StreamJob):
         return self.table.read().drop("known_incomes")
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        if batch in self.table.merged_batches():
+        if self._known.holds(batch):
             return
-        changes = materialize(
-            last_changes(rows.select("customerkey", *_CHANGE)), f"{self._log_path}/batch={batch}"
-        )
-        log = scan_parquet(self.spark, self._log_path, f"{changes.schema.toDDL()}, batch string")
-        concerned = log.join(changes, "customerkey", "left_semi")
-        self.table.merge([batch], _moves(concerned, batch), _settle, cache=True)
+        with cached(last_changes(rows.select("customerkey", *_CHANGE))) as changes:
+            moves = _moves(self._known.stored_for(changes), changes)
+            self.table.merge([batch], moves, _settle, cache=True)
+            self._known.add(batch, changes)
 
 
-def _moves(log: DataFrame, batch: str) -> DataFrame:
-    """What one batch of the log adds to the totals, or takes from them."""
+def _moves(known: DataFrame, changes: DataFrame) -> DataFrame:
+    """What new changes add to the totals, or take from them, given the known ones."""
     change = F.struct(*_CHANGE)
-    states = log.groupBy("customerkey").agg(
-        F.max(F.when(F.col("batch") != batch, change)).alias("before"),
-        F.max(change).alias("after"),
+    both = known.withColumn("is_known", F.lit(True)).unionByName(changes, allowMissingColumns=True)
+    states = both.groupBy("customerkey").agg(
+        F.max(F.when(F.col("is_known"), change)).alias("before"), F.max(change).alias("after")
     )
     signed = F.create_map(F.lit(-1), "before", F.lit(1), "after")
     sides = states.select(F.explode(signed).alias("sign", "state")).select("sign", "state.*")

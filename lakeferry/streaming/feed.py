@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakeferry.cases.records import RECORDS_FIELD
 from lakeferry.functions.dates import month_of, time_literal
-from lakeferry.functions.envelopes import is_valid_json
+from lakeferry.functions.envelopes import uniform_array
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize_measured
@@ -28,7 +29,7 @@ class PageVersionStream(StreamJob):
     """Lands a page whenever a good answer differs from the one landed for its url before.
 
     Answers come from `poll`, or from recorded ones through `start`; either way in the order in
-    which they were given. Errors and torn bodies are passed over until the next poll.
+    which they were given. Errors, and bodies without an array of records, are passed over.
     """
 
     input_schema = API_RESPONSE
@@ -51,24 +52,21 @@ class PageVersionStream(StreamJob):
 
         Polls never overlap, so the limits hold across them.
         """
-        journal = f"{self.table.path}/_journal"
 
         def fetch_and_land(_: DataFrame, number: int) -> None:
-            pages = fetch_payloads(requests, transport, limits, path=f"{journal}/fetched")
+            pages = fetch_payloads(requests, transport, limits)
             now = time_literal(datetime.now(UTC).replace(tzinfo=None).isoformat())
             stamps = {"fetched_at": now, "response_id": F.lit(number).cast("long")}
             self.apply(f"poll-{number}", pages.withColumns(stamps))
 
         ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = ticks.writeStream.foreachBatch(fetch_and_land).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{journal}/polls").start()
+        return self._run(ticks, fetch_and_land, "polls", every)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        is_good = (F.col("status_code") < http.FIRST_ERROR_STATUS) & is_valid_json("body")
+        has_records = uniform_array("body", RECORDS_FIELD, "string").isNotNull()
+        is_good = (F.col("status_code") < http.FIRST_ERROR_STATUS) & has_records
         answers, counted = materialize_measured(
             rows.select(*_ANSWER, F.when(is_good, F.sha2("body", 256)).alias("digest")),
-            f"{self.table.path}/_journal/digests",
             failed=F.count_if(F.col("digest").isNull()),
         )
         if counted["failed"]:

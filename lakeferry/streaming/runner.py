@@ -1,10 +1,12 @@
 """What the streaming jobs have in common: their source, their sink and their checkpoint."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from lakeferry.plans.scratch import temporary_scratch
 from lakeferry.sources.stored_table import StoredTable
 
 
@@ -12,11 +14,11 @@ class StreamJob(ABC):
     """Applies files, as they arrive in a folder, to a stored table.
 
     The checkpoint lies inside the table's folder, so that the two cannot drift apart. After a
-    stop Spark offers the unfinished batch again under the same name.
+    stop Spark offers the unfinished batch again under the same name. A batch's scratch data is
+    released when the batch ends.
     """
 
     input_schema: str
-    output_mode = "append"
 
     def __init__(self, table: StoredTable) -> None:
         self.table = table
@@ -42,11 +44,23 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Look for new files at an interval such as ``1 minute``, or else catch up and stop."""
         stream = self.stream(self.spark.readStream.option("maxFilesPerTrigger", max_files), inbox)
+
+        def apply_batch(rows: DataFrame, number: int) -> None:
+            self.apply(f"stream-{number}", rows)
+
+        return self._run(stream, apply_batch, "checkpoint", every)
+
+    def _run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        checkpoint: str,
+        every: str | None,
+    ) -> StreamingQuery:
+        def handle_and_release(rows: DataFrame, number: int) -> None:
+            with temporary_scratch(self.spark):
+                handle(rows, number)
+
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.apply(f"stream-{number}", rows))
-            .option("checkpointLocation", f"{self.table.path}/_journal/checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.foreachBatch(handle_and_release).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{self.table.path}/_journal/{checkpoint}")

@@ -48,6 +48,7 @@ GROUP BY ALL
 
 PAGE_VERSIONS = """
 SELECT url, status_code, sha256(body) AS digest, body FROM case_api_responses
-WHERE status_code < 400 AND json_valid(body)
+WHERE status_code < 400
+  AND json_type(CASE WHEN json_valid(body) THEN body END, '$.raw_data') = 'ARRAY'
 QUALIFY body IS DISTINCT FROM lag(body) OVER (PARTITION BY url ORDER BY fetched_at, response_id)
 """

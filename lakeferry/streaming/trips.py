@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from lakeferry.functions.dates import month_of
 from lakeferry.schemas import TRIP
@@ -10,18 +9,15 @@ from lakeferry.sources.stored_table import StoredTable
 from lakeferry.streaming.runner import StreamJob
 from lakeferry.trips.cleaning import measured_trips
 
-_STATE_PARTITIONS = 16
-
 
 class ZoneDemandStream(StreamJob):
     """Keeps clean pickups and their distance per zone, in one-hour windows every half hour.
 
-    Spark's state holds one row per zone and window, which does not grow with the number of
-    trips. Each batch writes the windows that it changed.
+    Each batch adds its sums to the months that it has windows in. The table is the only state, so
+    a trip may come however late and the stream may be restarted with any number of tasks.
     """
 
     input_schema = TRIP
-    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         schema = """
@@ -33,39 +29,19 @@ class ZoneDemandStream(StreamJob):
     def read(self) -> DataFrame:
         return self.table.read().drop("window_month")
 
-    def start(
-        self, inbox: str, every: str | None = None, max_files: int = 10_000
-    ) -> StreamingQuery:
-        # A stream keeps the shuffle width that it first starts with, and writes that many state
-        # files per batch. The width meant for a large batch job would be wasted on this state.
-        setting, conf = "spark.sql.shuffle.partitions", self.spark.conf
-        usual = conf.get(setting)
-        conf.set(setting, min(int(usual), _STATE_PARTITIONS))
-        try:
-            return super().start(inbox, every, max_files)
-        finally:
-            conf.set(setting, usual)
-
-    def stream(self, reader: DataStreamReader, inbox: str) -> DataFrame:
-        window = F.window("pickup", "1 hour", "30 minutes")
-        slots = measured_trips(super().stream(reader, inbox)).groupBy(window, "pickuplocationid")
-        demand = slots.agg(
-            F.count("*").alias("trip_count"), F.sum("distance").alias("total_distance")
-        )
-        start = F.col("window.start")
-        keyed = demand.withColumns({"window_start": start, "window_month": month_of(start)})
-        return keyed.drop("window")
-
     def apply(self, batch: str, rows: DataFrame) -> None:
-        if batch in self.table.merged_batches():
-            # Spark saves a batch's state only when its rows are computed.
-            rows.write.save(format="noop", mode="append")
-        else:
-            self.table.merge([batch], rows, _newest_totals, cache=True)
+        start = F.window("pickup", "1 hour", "30 minutes")["start"]
+        pickups = measured_trips(rows).select(
+            start.alias("window_start"),
+            "pickuplocationid",
+            F.lit(1).alias("trip_count"),
+            F.col("distance").alias("total_distance"),
+        )
+        self.table.merge([batch], _add_totals(pickups), _add_totals, cache=True)
 
 
-def _newest_totals(windows: DataFrame) -> DataFrame:
-    # Both totals only ever grow.
-    return windows.groupBy("window_month", "window_start", "pickuplocationid").agg(
-        F.max("trip_count").alias("trip_count"), F.max("total_distance").alias("total_distance")
+def _add_totals(windows: DataFrame) -> DataFrame:
+    totals = windows.groupBy("window_start", "pickuplocationid").agg(
+        F.sum("trip_count").alias("trip_count"), F.sum("total_distance").alias("total_distance")
     )
+    return totals.withColumn("window_month", month_of("window_start"))

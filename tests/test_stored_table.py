@@ -27,11 +27,12 @@ def stored(spark, tmp_path):
     "moment",
     [
         {"owner": files, "name": "create_text"},
-        {"owner": files, "name": "move_files", "call": 2},
-        {"owner": parquet, "name": "replace_partitions", "after": True},
+        {"owner": files, "name": "move_folders"},
+        {"owner": files, "name": "move_folders", "call": 2},
+        {"owner": files, "name": "move_folders", "call": 2, "after": True},
         {"owner": files, "name": "touch", "call": 2},
     ],
-    ids=["before the plan", "between new folders", "after overwriting", "between records"],
+    ids=["before the plan", "before the swap", "in mid-swap", "after the swap", "between records"],
 )
 def test_a_stopped_merge_counts_once(spark, tmp_path, stored, moment):
     start = table(spark, SCHEMA, [("a", 1, "x"), ("b", 1, None), ("c", 1, "y")])
@@ -49,15 +50,36 @@ def test_a_stopped_merge_counts_once(spark, tmp_path, stored, moment):
         stored.merge(["3", "4"], changes, add_up)
 
 
-def test_a_partition_lost_in_mid_overwrite_is_restored(spark, tmp_path, stored):
+def test_a_partition_that_is_missing_in_mid_swap_is_restored(spark, tmp_path, stored):
     stored.merge(["1"], table(spark, SCHEMA, [("a", 1, "x"), ("b", 1, "x")]), add_up)
-    with stopped_at(parquet, "replace_partitions"):
+    with stopped_at(files, "move_folders", after=True):
         stored.merge(["2"], table(spark, SCHEMA, [("a", 2, "x")]), add_up)
-    parquet.sink_parquet(table(spark, "k string", []), str(tmp_path / "p=x"))
+    assert not (tmp_path / "p=x").exists()
     stored.recover()
     assert_rows(stored.read(), [("a", 3, "x"), ("b", 1, "x")])
 
 
+def test_a_job_leaves_no_copies_of_its_own_and_removes_nothing_of_others(spark, tmp_path, stored):
+    one = table(spark, SCHEMA, [("a", 1, "x")])
+    stored.merge(["earlier job"], one, add_up)
+    earlier = {file.name for file in data_files(tmp_path / "p=x")}
+    later_job = StoredTable(spark, str(tmp_path), SCHEMA, "p")
+    for batch in "123":
+        later_job.merge([batch], one, add_up)
+    assert_rows(later_job.read(), [("a", 4, "x")])
+    assert {file.name for file in (tmp_path / "_journal").rglob("*.parquet")} == earlier
+
+
+def test_only_the_rows_of_changed_keys_are_combined(spark, stored):
+    def add_up_and_mark(rows):
+        return add_up(rows).withColumn("n", F.col("n") + 100)
+
+    stored.merge(["1"], table(spark, SCHEMA, [(key, 1, "x") for key in ("a", "b", None)]), add_up)
+    changes = table(spark, SCHEMA, [("a", 1, "x"), (None, 1, "x")])
+    stored.merge(["2"], changes, add_up_and_mark, ["k"])
+    assert_rows(stored.read(), [("a", 102, "x"), ("b", 1, "x"), (None, 102, "x")])
+
+
 def test_a_row_that_moves_leaves_its_old_partition_empty(spark, stored):
     def newest(rows):
         return rows.groupBy("k").agg(F.max("n").alias("n"), F.max_by("p", "n").alias("p"))

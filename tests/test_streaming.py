@@ -2,6 +2,7 @@
 
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.errors import StreamingQueryException
 
@@ -69,12 +70,15 @@ def test_a_late_dump_takes_its_place_among_the_statuses(spark, tmp_path):
     def report(month, status):
         return dump(str(month), f"2020-0{month}-01", {"entryid": "1", "currentstatus": status})
 
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    scratch_before = set(scratch.iterdir())
     job = StatusChangeStream(spark, f"{tmp_path}/changes")
     deliver(job, report(4, "Ill"), report(6, "ill "))
     deliver(job, report(5, "well"), report(3, "ILL"))
     expected = [(1, None, "ill", 3), (2, "ill", "well", 5), (3, "well", "ill", 6)]
     changes = job.read().selectExpr("change_no", "old_status", "new_status", "month(dumped_at)")
     assert_rows(changes, expected)
+    assert set(scratch.iterdir()) == scratch_before
 
 
 def test_json_files_are_dated_by_their_modification(spark, tmp_path):
@@ -88,7 +92,7 @@ def test_json_files_are_dated_by_their_modification(spark, tmp_path):
     assert_rows(job.read().select("change_no", "new_status", "dumped_at"), expected)
 
 
-def test_window_state_survives_a_crash_after_the_table_was_written(spark, tmp_path):
+def test_windows_count_a_replayed_batch_once(spark, tmp_path):
     def trip(time):
         ones = dict.fromkeys(schemas.TRIP_COLUMNS, "1")
         return ones | {"pickup_datetime": f"2020-03-08 {time}:00"}
@@ -103,12 +107,15 @@ def test_window_state_survives_a_crash_after_the_table_was_written(spark, tmp_pa
 def test_polling_lands_a_page_only_when_it_changes(spark, tmp_path):
     job = PageVersionStream(spark, f"{tmp_path}/pages")
     requests = table(spark, "url string", [("steady",), ("moving",)])
-    for answer in ((200, "1"), (200, "2"), (503, "3"), (200, "1")):
+    steady, first, second = (envelope({"entryid": entry}) for entry in "012")
+    unusable = [(503, first), (200, '{"ok": true}')]
+    for answer in ((200, first), (200, second), *unusable, (200, second), (200, first)):
 
         def server(request, attempt, timeout, answer=answer):
-            return http.Response(*(answer if request["url"] == "moving" else (200, "0")))
+            return http.Response(*(answer if request["url"] == "moving" else (200, steady)))
 
         limits = http.FetchLimits(max_attempts=1, max_in_flight=1)
         job.poll(requests, transport=server, limits=limits).awaitTermination()
-    expected = [("steady", 0, "0"), ("moving", 0, "1"), ("moving", 1, "2"), ("moving", 3, "1")]
+    moves = [("moving", 0, first), ("moving", 1, second), ("moving", 5, first)]
+    expected = [("steady", 0, steady), *moves]
     assert_rows(job.read().select("url", "response_id", "body"), expected)
