@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from lakeferry.dimensions import targets
 from lakeferry.dimensions.transforms import dim_account, dim_customer, dim_employee, dim_product
-from lakeferry.operators.conform import length_violations, split_conforming
+from lakeferry.operators.conform import conform_to_schema, length_violations, split_conforming
 from lakeferry.plans.ledger import Ledger
+from lakeferry.plans.scratch import materialize
 from lakeferry.plans.steps import run_steps
 from lakeferry.sources.catalog import replace_table
 from lakeferry.sources.parquet import scan_parquet, sink_parquet
@@ -53,16 +54,24 @@ def load_dimension(
     staging_root: str,
     warehouse: Warehouse,
     catalog_root: str | None = None,
+    declared_types: bool = False,
 ) -> None:
     """Replace all rows of one warehouse dimension with its transformed extract.
 
     Dimensions that lake users query too are first saved as the catalog table ``dim_<name>_tgt``,
     with files under ``catalog_root`` if given, and are published from there.
+
+    With ``declared_types`` a missing table is created with the lengths and types of the
+    dimension's ``target``, and a value that does not fit them fails the load.
     """
     rows = dimension.transform(dimension.read_extract(spark, staging_root))
     if dimension.kept_in_catalog:
         name = f"{dimension.table}_tgt"
         rows = replace_table(rows, name, catalog_root and f"{catalog_root}/{name}")
+    if declared_types:
+        # Storing the rows first lets a misfit stop the load before the table is touched.
+        rows = materialize(conform_to_schema(rows, dimension.target))
+        warehouse.declare(dimension.table, dimension.target)
     warehouse.overwrite(rows, dimension.table)
 
 
@@ -73,6 +82,7 @@ def refresh_dimensions(
     run_dir: str,
     catalog_root: str | None = None,
     stop_after: str | None = None,
+    declared_types: bool = False,
 ) -> None:
     """Load customer, employee, account and product, in that order.
 
@@ -81,7 +91,7 @@ def refresh_dimensions(
     """
     steps = {
         dimension.name: partial(
-            load_dimension, spark, dimension, staging_root, warehouse, catalog_root
+            load_dimension, spark, dimension, staging_root, warehouse, catalog_root, declared_types
         )
         for dimension in LOAD_ORDER
     }

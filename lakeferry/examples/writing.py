@@ -8,7 +8,7 @@ from lakeferry.dimensions.transforms import dim_product
 from lakeferry.functions.sql import MONTH_KEY
 from lakeferry.operators.conform import conform_to_schema
 from lakeferry.operators.filters import filter_month
-from lakeferry.plans.sandbox import sandbox_warehouse
+from lakeferry.plans.sandbox import jdbc_sandbox
 from lakeferry.plans.scratch import scratch_dir
 from lakeferry.sales.monthly import totals_by_key
 from lakeferry.sales.queries import DEFAULT_MONTH
@@ -96,7 +96,7 @@ OPEN_PRODUCT_VERSIONS = "SELECT * FROM stg_product WHERE enddate IS NULL"
 def open_product_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a warehouse table of all versions with only the open ones."""
     products = read_table(spark, data_dir, "stg_product")
-    warehouse = sandbox_warehouse(products)
+    warehouse = jdbc_sandbox(spark)
     warehouse.create(products, "products")
     warehouse.overwrite(products.where("enddate IS NULL"), "products")
     return warehouse.read("products", split_on="productkey")
@@ -110,7 +110,7 @@ def appended_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = read_table(spark, data_dir, "stg_customer_updates").select(
         "changeid", "changedat", "changetype", "customerkey"
     )
-    warehouse, is_delete = sandbox_warehouse(changes), F.col("changetype") == "D"
+    warehouse, is_delete = jdbc_sandbox(spark), F.col("changetype") == "D"
     warehouse.append(changes.where(is_delete), "changes")
     warehouse.append(changes.where(~is_delete), "changes")
     return warehouse.read("changes", split_on="changeid")

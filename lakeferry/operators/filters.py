@@ -3,6 +3,7 @@
 from decimal import Decimal
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,14 +16,27 @@ from lakeferry.plans.months import require_month
 _KEY_SCALES = (1, 10, 100, 1_000, 10_000)
 
 
-def filter_month(df: DataFrame, key: str, month: str) -> DataFrame:
-    """Keep rows whose integer date key starts with the month, malformed keys included.
+class KeyRanges(NamedTuple):
+    """Ranges of an integer column, bounds included. Parquet and JDBC test them at the source."""
 
-    The test is written as ranges on the bare column, so Parquet and JDBC apply it at the source.
-    """
+    column: str
+    ranges: list[tuple[int, int]]
+
+    def condition(self) -> Column:
+        """True where the column lies in one of the ranges."""
+        return reduce(or_, (F.col(self.column).between(*bounds) for bounds in self.ranges))
+
+
+def month_ranges(key: str, month: str) -> KeyRanges:
+    """The values of an integer date key that start with the month, malformed ones included."""
     prefix = int(require_month(month))
-    ranges = (F.col(key).between(prefix * scale, (prefix + 1) * scale - 1) for scale in _KEY_SCALES)
-    return df.where(reduce(or_, ranges))
+    return KeyRanges(key, [(prefix * scale, (prefix + 1) * scale - 1) for scale in _KEY_SCALES])
+
+
+def filter_month(df: DataFrame, key: str, month: str) -> DataFrame:
+    """Keep the rows in the `month_ranges` of a date key."""
+    in_month = month_ranges(key, month)
+    return df.where(in_month.condition())
 
 
 def all_filled(*columns: str) -> Column:

@@ -1,32 +1,38 @@
-"""An empty warehouse for running a job without touching a real one."""
+"""An empty warehouse for running a job without touching real tables.
+
+The session's settings choose the kind, never the data. With ``spark.lakeferry.sandbox.url`` it is
+a new schema in that JDBC database. ``spark.lakeferry.sandbox.connections`` limits its connections,
+and other settings with that prefix, such as ``user`` and ``password``, are JDBC options.
+"""
 
 import functools
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from lakeferry.plans.scratch import runs_in_one_process, scratch_dir
+from lakeferry.session import settings_under
 from lakeferry.sources.jdbc import JdbcWarehouse
 from lakeferry.sources.warehouse import CatalogWarehouse, Warehouse
 
-_EMBEDDED_ROW_LIMIT = 100_000
+SANDBOX_SETTINGS = "spark.lakeferry.sandbox"
+
 
+def sandbox_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in the session's JDBC database if it names one, or else in the catalog."""
+    return _configured_warehouse(spark) or catalog_warehouse(spark)
 
-def sandbox_warehouse(largest_input: DataFrame) -> Warehouse:
-    """A new, empty warehouse that suits the size of a job's largest input.
 
-    Spark's embedded Derby database takes a job through real JDBC without a server, but it lives
-    in one process and takes rows slowly. A cluster or a large input gets catalog tables instead.
-    """
-    spark = largest_input.sparkSession
-    if runs_in_one_process(spark) and largest_input.count() <= _EMBEDDED_ROW_LIMIT:
-        return embedded_warehouse(spark)
-    return catalog_warehouse(spark)
+def jdbc_sandbox(spark: SparkSession) -> JdbcWarehouse:
+    """A new warehouse in the session's JDBC database if it names one, or else an embedded one."""
+    return _configured_warehouse(spark) or embedded_warehouse(spark)
 
 
 def embedded_warehouse(spark: SparkSession, connections: int = 4) -> JdbcWarehouse:
-    """A new schema in a Derby database that lasts as long as this process. Local mode only."""
+    """A new schema in a Derby database that only this process sees, and that ends with it."""
+    if not runs_in_one_process(spark):
+        raise RuntimeError(f"set {SANDBOX_SETTINGS}.url to a database that all executors can reach")
     home = _derby_home().name
     spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
     return JdbcWarehouse(spark, f"jdbc:derby:{home}/db;create=true", _new_name(), connections)
@@ -40,6 +46,16 @@ def catalog_warehouse(spark: SparkSession) -> CatalogWarehouse:
     return CatalogWarehouse(spark, database)
 
 
+def _configured_warehouse(spark: SparkSession) -> JdbcWarehouse | None:
+    if not spark.conf.get(f"{SANDBOX_SETTINGS}.url", None):
+        return None
+    options = settings_under(spark, SANDBOX_SETTINGS)
+    url, connections = options.pop("url"), options.pop("connections", JdbcWarehouse.connections)
+    warehouse = JdbcWarehouse(spark, url, _new_name(), int(connections), options)
+    warehouse.execute(f"CREATE SCHEMA {warehouse.schema}")
+    return warehouse
+
+
 def _new_name() -> str:
     return f"sandbox_{uuid.uuid4().hex[:12]}"
 

@@ -8,12 +8,12 @@ from lakeferry.dimensions.loads import CUSTOMER, load_dimension
 from lakeferry.functions.dates import key_to_date, month_of
 from lakeferry.functions.numbers import fill_default
 from lakeferry.operators.conform import conform_to_schema
-from lakeferry.operators.filters import filter_month
+from lakeferry.operators.filters import filter_month, month_ranges
 from lakeferry.plans.ledger import Ledger
 from lakeferry.plans.months import require_month
 from lakeferry.plans.steps import run_steps
 from lakeferry.sales.monthly import totals_by_key, totals_by_person
-from lakeferry.sources.parquet import no_rows, scan_parquet, sink_parquet_partitioned
+from lakeferry.sources.parquet import scan_parquet, sink_parquet_partitioned
 from lakeferry.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -39,11 +39,9 @@ def append_month_totals(spark: SparkSession, warehouse: Warehouse, month: str) -
     Only that month's fact rows leave the warehouse. The totals take the target table's names by
     position, and its types. Running the job twice appends twice; `run_month_end` does not.
     """
-    require_month(month)
-    totals = _month_totals(warehouse, warehouse.read(FACT_TABLE, split_on="customerkey"), month)
-    warehouse.create(no_rows(spark, PERSON_TOTALS), PERSON_TOTALS_TABLE)
-    declared = warehouse.read(PERSON_TOTALS_TABLE).schema
-    warehouse.append(conform_to_schema(totals, declared), PERSON_TOTALS_TABLE)
+    in_month = month_ranges("orderdatekey", month)
+    sales = warehouse.read(FACT_TABLE, ("customerkey", "orderdatekey", "productkey"), in_month)
+    warehouse.append(_totals_for_target(warehouse, sales), PERSON_TOTALS_TABLE)
 
 
 def run_month_end(
@@ -64,8 +62,8 @@ def run_month_end(
     require_month(month)
 
     def add_totals() -> None:
-        totals = conform_to_schema(_month_totals(warehouse, sales, month), PERSON_TOTALS)
-        warehouse.replace_where(totals, PERSON_TOTALS_TABLE, "monthkey", month)
+        totals = _totals_for_target(warehouse, filter_month(sales, "orderdatekey", month))
+        warehouse.replace_where(totals, PERSON_TOTALS_TABLE, totals.columns[0], month)
 
     steps = {
         "customers": lambda: load_dimension(spark, CUSTOMER, staging_root, warehouse, catalog_root),
@@ -97,7 +95,7 @@ def export_fact(spark: SparkSession, warehouse: Warehouse, output_root: str) ->
     as the warehouse allows, and the files are counted against it afterwards.
     """
     month = fill_default(month_of(key_to_date("orderdatekey")), "unknown")
-    rows = warehouse.read(FACT_TABLE, split_on="orderdatekey").withColumn("month_key", month)
+    rows = warehouse.read(FACT_TABLE, ("orderdatekey", "productkey")).withColumn("month_key", month)
     sink_parquet_partitioned(rows, output_root, "month_key")
     exported = scan_parquet(spark, output_root, rows.schema)
     count = f"SELECT COUNT(*) AS row_count FROM {warehouse.qualified(FACT_TABLE)}"
@@ -107,6 +105,8 @@ def export_fact(spark: SparkSession, warehouse: Warehouse, output_root: str) ->
     return exported
 
 
-def _month_totals(warehouse: Warehouse, sales: DataFrame, month: str) -> DataFrame:
-    customers = warehouse.read(CUSTOMER.table, split_on=CUSTOMER.key)
-    return totals_by_person(filter_month(sales, "orderdatekey", month), customers)
+def _totals_for_target(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Person totals under the names and types of their table, which is created if need be."""
+    warehouse.declare(PERSON_TOTALS_TABLE, PERSON_TOTALS, replaced_by="monthkey")
+    totals = totals_by_person(sales, warehouse.read(CUSTOMER.table, split_on=CUSTOMER.key))
+    return conform_to_schema(totals, warehouse.read(PERSON_TOTALS_TABLE).schema)

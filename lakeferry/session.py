@@ -26,3 +26,9 @@ def local_session(
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     }
     return build_session({**local, **(settings or {})})
+
+
+def settings_under(spark: SparkSession, prefix: str) -> dict[str, str]:
+    """The session's settings whose names start with the prefix and a dot, named by the rest."""
+    start, settings = f"{prefix}.", spark.conf.getAll.items()
+    return {name.removeprefix(start): value for name, value in settings if name.startswith(start)}

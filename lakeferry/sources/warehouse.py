@@ -1,12 +1,21 @@
 """What the jobs need from a warehouse, and a warehouse made of Spark catalog tables."""
 
+import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeferry.operators.filters import KeyRanges
+from lakeferry.plans.scratch import materialize
+from lakeferry.schemas import as_schema
 from lakeferry.sources.catalog import replace_table
 
+# The catalog moves a partition column to the end, so a table remembers the declared order.
+_DECLARED_ORDER = "lakeferry.columns"
+
 
 class Warehouse(Protocol):
     """Named tables that the jobs read and publish.
@@ -17,27 +26,38 @@ class Warehouse(Protocol):
     def qualified(self, table: str) -> str:
         """How a statement names the table."""
 
-    def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        """All rows. ``split_on`` names an integer column by which to divide a large read."""
+    def read(
+        self, table: str, split_on: str | Sequence[str] = (), within: KeyRanges | None = None
+    ) -> DataFrame:
+        """All rows, or those ``within`` some ranges, with the columns in their declared order.
+
+        ``split_on`` names an integer column by which to divide a large read. Further ones divide
+        the rows of any value that has too many.
+        """
 
     def query(self, statement: str) -> DataFrame:
         """The answer to a query in the warehouse's own dialect, computed by the warehouse."""
 
-    def create(self, df: DataFrame, table: str, replaced_by: str | None = None) -> None:
+    def declare(self, table: str, columns: str, replaced_by: str | None = None) -> None:
+        """Create an empty table from a list like ``key int, name varchar(50)``, unless it exists.
+
+        ``replaced_by`` announces the column that `replace_where` will be called with.
+        """
+
+    def create(self, df: DataFrame, table: str) -> None:
         """Create the table with these rows, unless it exists.
 
-        ``replaced_by`` announces the column that `replace_where` will be called with. Unlike
-        the other writes, this one does not guard against a task that runs twice.
+        Unlike the other writes, this one does not guard against a task that runs twice.
         """
 
     def overwrite(self, df: DataFrame, table: str) -> None:
-        """Replace all rows."""
+        """Replace all rows. A declared table keeps its types."""
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows. Appending the same rows again adds them again."""
 
     def replace_where(self, df: DataFrame, table: str, column: str, value: str) -> None:
-        """Put these rows, which all hold the text in that column, in place of those that do."""
+        """Put these rows, which all hold the value in that column, in place of those that do."""
 
 
 @dataclass(frozen=True)
@@ -50,29 +70,55 @@ class CatalogWarehouse:
     def qualified(self, table: str) -> str:
         return f"{self.database}.{table}"
 
-    def read(self, table: str, split_on: str | None = None) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+    def read(
+        self, table: str, split_on: str | Sequence[str] = (), within: KeyRanges | None = None
+    ) -> DataFrame:
+        rows = self.spark.table(self.qualified(table)).select(self._declared_order(table) or "*")
+        return rows.where(within.condition()) if within else rows
 
     def query(self, statement: str) -> DataFrame:
         return self.spark.sql(statement)
 
-    def create(self, df: DataFrame, table: str, replaced_by: str | None = None) -> None:
-        rows = df.hint("rebalance", replaced_by) if replaced_by else df
-        rows.write.saveAsTable(self.qualified(table), "parquet", "ignore", replaced_by)
+    def declare(self, table: str, columns: str, replaced_by: str | None = None) -> None:
+        layout = f"PARTITIONED BY (`{replaced_by}`)" if replaced_by else ""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({columns}) USING parquet "
+            f"{layout} TBLPROPERTIES ('{_DECLARED_ORDER}' = :names)",
+            args={"names": json.dumps(as_schema(columns).names)},
+        )
+
+    def create(self, df: DataFrame, table: str) -> None:
+        df.write.saveAsTable(self.qualified(table), "parquet", "ignore")
 
     def overwrite(self, df: DataFrame, table: str) -> None:
-        replace_table(df, self.qualified(table))
+        if self.spark.catalog.tableExists(self.qualified(table)) and self._declared_order(table):
+            self._insert(df, table, overwrite=True)
+        else:
+            replace_table(df, self.qualified(table))
 
     def append(self, df: DataFrame, table: str) -> None:
-        self.create(df.limit(0), table)
-        df.select(*self.read(table).columns).write.insertInto(self.qualified(table))
+        self.declare(table, df.schema.toNullable().toDDL())
+        self._insert(df, table)
 
     def replace_where(self, df: DataFrame, table: str, column: str, value: str) -> None:
-        self.create(df.limit(0), table, replaced_by=column)
-        others = [name for name in self.read(table).columns if name.lower() != column.lower()]
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.qualified(table)} PARTITION (`{column}` = :value) "
-            "SELECT * FROM {rows}",
-            args={"value": value},
-            rows=df.select(*others),
-        )
+        self.declare(table, df.schema.toNullable().toDDL(), replaced_by=column)
+        columns = self.spark.catalog.listColumns(self.qualified(table))
+        if [each.name.lower() for each in columns if each.isPartition] == [column.lower()]:
+            self.spark.sql(
+                f"INSERT OVERWRITE {self.qualified(table)} PARTITION (`{column}` = :value) "
+                "SELECT * FROM {rows}",
+                args={"value": value},
+                rows=df.select(*(each.name for each in columns if not each.isPartition)),
+            )
+        else:
+            # A table that was laid out for something else can only be rewritten whole.
+            others = self.read(table).where(~F.col(column).eqNullSafe(value))
+            self._insert(materialize(others.unionByName(df)), table, overwrite=True)
+
+    def _insert(self, df: DataFrame, table: str, overwrite: bool = False) -> None:
+        name = self.qualified(table)
+        df.select(*self.spark.table(name).columns).write.insertInto(name, overwrite)
+
+    def _declared_order(self, table: str) -> list[str]:
+        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(table)}").collect())
+        return json.loads(properties.get(_DECLARED_ORDER, "[]"))

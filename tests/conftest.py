@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from lakeferry.operators.joins import HOT_KEY_ROWS_SETTING
+from lakeferry.plans.sandbox import catalog_warehouse, embedded_warehouse
 from lakeferry.session import local_session
+from lakeferry.sources.warehouse import Warehouse
 from tests.odd_rows import write_tables_with_odd_rows
 
 
@@ -65,3 +67,9 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure(HOT_KEY_ROWS_SETTING, 3)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", False)
+
+
+@pytest.fixture(params=[embedded_warehouse, catalog_warehouse])
+def warehouse(request: pytest.FixtureRequest, spark: SparkSession) -> Warehouse:
+    """An empty warehouse of each kind in turn."""
+    return request.param(spark)

@@ -13,6 +13,7 @@ from lakeferry.dimensions import sql as dimensions_sql
 from lakeferry.examples import expressions, reading, shaping, transforms, writing
 from lakeferry.organisation import queries as organisation
 from lakeferry.organisation import sql as organisation_sql
+from lakeferry.plans.sandbox import SANDBOX_SETTINGS, embedded_warehouse
 from lakeferry.products import queries as products
 from lakeferry.products import sql as products_sql
 from lakeferry.sales import queries as sales
@@ -102,6 +103,7 @@ STATEMENTS = {
 
 SPLITTING_HOT_KEYS = (
     sales.sales_star_mart,
+    shaping.sales_with_email,
     customers.dim_customer_history,
     products.product_version_audit,
     products.product_margin_as_of,
@@ -111,6 +113,17 @@ SPLITTING_HOT_KEYS = (
     streaming.stream_case_status_changes,
 )
 
+USING_A_WAREHOUSE = (
+    dimensions.dim_customer_load,
+    dimensions.dim_employee_load,
+    dimensions.dim_account_load,
+    dimensions.dim_product_load,
+    dimensions.dimension_refresh,
+    sales.monthly_sales_warehouse,
+    sales.month_end_warehouse_run,
+    sales.warehouse_fact_export,
+)
+
 EXAMPLES = {
     example: getattr(module, name.upper())
     for module in (reading, writing, shaping, expressions)
@@ -131,6 +144,12 @@ def test_query_matches_its_sql(spark, small_tables, query):
 
 @pytest.mark.parametrize("query", SPLITTING_HOT_KEYS)
 def test_query_matches_its_sql_when_hot_keys_are_split(spark, small_tables, as_if_large, query):
+    assert_matches_sql(query(spark, small_tables), small_tables, (STATEMENTS | EXAMPLES)[query])
+
+
+@pytest.mark.parametrize("query", USING_A_WAREHOUSE)
+def test_query_matches_its_sql_over_jdbc(spark, small_tables, configure, query):
+    configure(f"{SANDBOX_SETTINGS}.url", embedded_warehouse(spark).url)
     assert_matches_sql(query(spark, small_tables), small_tables, STATEMENTS[query])
 
 

@@ -8,24 +8,20 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from lakeferry.operators.filters import filter_month
-from lakeferry.plans.sandbox import catalog_warehouse, embedded_warehouse
+from lakeferry.operators.filters import filter_month, month_ranges
+from lakeferry.plans import sandbox
 from lakeferry.sources.catalog import replace_table, sql_over_views
 from lakeferry.sources.jdbc import JdbcWarehouse
+from lakeferry.sources.warehouse import CatalogWarehouse
 from tests.building import table
 from tests.comparing import assert_rows, plan_of
 
 SCHEMA = "month string, n int"
 
 
-@pytest.fixture(params=[embedded_warehouse, catalog_warehouse])
-def warehouse(request, spark):
-    return request.param(spark)
-
-
 @pytest.fixture
 def jdbc(spark):
-    return embedded_warehouse(spark)
+    return sandbox.embedded_warehouse(spark)
 
 
 def test_overwriting_twice_keeps_one_copy_and_appending_adds_one(spark, warehouse):
@@ -40,13 +36,15 @@ def test_overwriting_twice_keeps_one_copy_and_appending_adds_one(spark, warehous
     assert_rows(warehouse.read("things"), rows * 2)
 
 
-def test_replacing_a_value_leaves_the_others(spark, warehouse):
+@pytest.mark.parametrize("announced", ["month", None])
+def test_replacing_a_value_leaves_the_others(spark, warehouse, announced):
     start = table(spark, SCHEMA, [("a_", 1), ("a_", 1), ("ab", 2), ("c'", 3)])
-    warehouse.create(start, "totals", replaced_by="month")
+    warehouse.declare("totals", SCHEMA, replaced_by=announced)
+    warehouse.append(start, "totals")
     for _ in range(2):
         warehouse.replace_where(table(spark, SCHEMA, [("a_", 5)]), "totals", "month", "a_")
     warehouse.replace_where(table(spark, SCHEMA, []), "totals", "month", "c'")
-    assert_rows(warehouse.read("totals").select("month", "n"), [("a_", 5), ("ab", 2)])
+    assert_rows(warehouse.read("totals"), [("a_", 5), ("ab", 2)])
 
 
 def test_a_divided_read_is_whole_and_even_despite_outliers(spark, jdbc):
@@ -59,6 +57,32 @@ def test_a_divided_read_is_whole_and_even_despite_outliers(spark, jdbc):
     assert max(per_connection.values()) < len(keys) / 2
 
 
+@pytest.mark.parametrize("guest", [7, None])
+def test_one_customers_many_rows_span_all_connections(spark, jdbc, guest):
+    in_month = [(key, 20200701, 0) for key in range(10, 50)]
+    in_month += [(guest, 20200701, product) for product in [None, *range(79)]]
+    other_month = [(key, 20200801, 0) for key in range(1_000, 2_000)]
+    jdbc.create(table(spark, "buyer int, d int, product int", in_month + other_month), "facts")
+    rows = jdbc.read("facts", ["buyer", "d", "product"], month_ranges("d", "202007"))
+    assert_rows(rows, in_month)
+    is_guest = F.col("buyer").eqNullSafe(guest)
+    shares = rows.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count_if(is_guest)).collect()
+    assert len(shares) == jdbc.connections
+    assert all(25 <= total <= 35 and of_guest >= 15 for _, total, of_guest in shares)
+
+
+def test_only_the_session_chooses_the_sandbox(spark, jdbc, configure):
+    assert isinstance(sandbox.sandbox_warehouse(spark), CatalogWarehouse)
+    with mock.patch.object(sandbox, "runs_in_one_process", return_value=False):
+        with pytest.raises(RuntimeError, match="sandbox.url"):
+            sandbox.jdbc_sandbox(spark)
+        for name, value in {"url": jdbc.url, "connections": 3, "batchsize": 5}.items():
+            configure(f"{sandbox.SANDBOX_SETTINGS}.{name}", value)
+        for chosen in (sandbox.sandbox_warehouse(spark), sandbox.jdbc_sandbox(spark)):
+            assert (chosen.url, chosen.connections) == (jdbc.url, 3)
+            assert chosen.options == {"batchsize": "5"}
+
+
 def test_the_month_filter_runs_in_the_warehouse(spark, jdbc):
     jdbc.create(table(spark, "k int", zip([20200701, 202007, 20200801, None])), "facts")
     month = filter_month(jdbc.read("facts"), "k", "202007")
