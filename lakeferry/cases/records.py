@@ -28,7 +28,7 @@ class CurationRules:
     unknown_age: int = -1
     unknown_district: str = "unassigned"
     unknown_gender: str = "M"
-    day_first: bool = False
+    date_pattern: str = "MM/dd/yyyy"
 
 
 def case_records(documents: DataFrame, fields: Sequence[str] = CASE_FIELDS) -> DataFrame:
@@ -56,7 +56,7 @@ def curate(
         fill_default(lenient_int("agebracket"), rules.unknown_age).alias("agebracket"),
         F.col(SOURCE_FIELD).alias("patientsuspected"),
         "currentstatus",
-        date_key("dateannounced", rules.day_first).alias("timekey"),
+        date_key("dateannounced", rules.date_pattern).alias("timekey"),
         "detectedcity",
         fill_default("detecteddistrict", rules.unknown_district).alias("detecteddistrict"),
         "detectedstate",

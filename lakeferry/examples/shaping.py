@@ -6,15 +6,16 @@ from pyspark.sql import functions as F
 from lakeferry.cases.records import RECORDS_FIELD
 from lakeferry.cases.sql import DUMP_RECORDS
 from lakeferry.functions.envelopes import record_array
-from lakeferry.functions.sql import MONTH_KEY, lenient_int
+from lakeferry.functions.sql import MONTH_KEY, number
 from lakeferry.operators.filters import all_positive, filter_month, rounded_at_least
-from lakeferry.operators.joins import join_dimensions
+from lakeferry.operators.joins import skew_join
 from lakeferry.operators.latest import preview_rows
 from lakeferry.operators.profile import describe_columns, stage_counts
+from lakeferry.operators.records import flatten_struct
 from lakeferry.sales.facts import QUALIFYING_GENDERS, QUALIFYING_INCOME
 from lakeferry.sales.monthly import totals_by_key
 from lakeferry.sales.queries import DEFAULT_MONTH
-from lakeferry.sales.sql import CUSTOMERS, QUALIFIES, TOTAL_SALES
+from lakeferry.sales.sql import QUALIFIES, TOTAL_SALES
 from lakeferry.sources.tables import read_table
 from lakeferry.trips.cleaning import MEASURES
 from lakeferry.trips.sql import text_statistics
@@ -29,17 +30,15 @@ def mailing_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-FIRST_PLACES = f"""
-SELECT file_name, detectedcity AS city, statecode AS state
-FROM case_dump_files LEFT JOIN (SELECT * FROM {DUMP_RECORDS} WHERE record_no = 1) USING (file_name)
-"""
+REPORTED_PLACES = f"SELECT file_name, detectedcity AS city, statecode AS state FROM {DUMP_RECORDS}"
 
 
-def first_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lift the fields of a struct, here each dump's first record, to the top level."""
+def reported_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lift the fields of a struct, here of every dumped record, to the top level."""
     records = record_array("body", RECORDS_FIELD, "struct<detectedcity string, statecode string>")
-    dumps = read_table(spark, data_dir, "case_dump_files").withColumn("first", F.get(records, 0))
-    return dumps.select("file_name", "first.*").toDF("file_name", "city", "state")
+    dumps = read_table(spark, data_dir, "case_dump_files")
+    reports = dumps.select("file_name", F.explode(records).alias("record"))
+    return flatten_struct(reports, "record", {"detectedcity": "city", "statecode": "state"})
 
 
 DUMPED_ENTRY_IDS = f"SELECT file_name, entryid FROM {DUMP_RECORDS}"
@@ -77,16 +76,14 @@ def located_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "taxi_trips").dropna(subset=["pulocationid", "dolocationid"])
 
 
-TRIPS_OF_WHOLE_UNITS = f"""
-SELECT * FROM taxi_trips
-WHERE {lenient_int("passenger_count")} > 0 AND {lenient_int("trip_distance")} > 0
+TRIPS_THAT_MOVED = f"""
+SELECT * FROM taxi_trips WHERE {number("passenger_count")} > 0 AND {number("trip_distance")} > 0
 """
 
 
-def trips_of_whole_units(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep text rows whose numbers are still positive once their fractions are dropped."""
-    trips = read_table(spark, data_dir, "taxi_trips")
-    return trips.where(all_positive(*MEASURES, whole_units=True))
+def trips_that_moved(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the rows whose text columns hold numbers above zero, fractions of a unit included."""
+    return read_table(spark, data_dir, "taxi_trips").where(all_positive(*MEASURES))
 
 
 CUSTOMERS_WITH_INCOME = "SELECT * FROM stg_customer WHERE round(yearlyincome) >= 8000"
@@ -116,17 +113,17 @@ def sales_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_month(sales, "orderdatekey", DEFAULT_MONTH)
 
 
-SALES_WITH_EMAIL = f"""
+SALES_WITH_EMAIL = """
 SELECT customerkey, salesordernumber, salesamount, emailaddress
-FROM fact_internet_sales JOIN {CUSTOMERS} USING (customerkey)
+FROM fact_internet_sales JOIN stg_customer USING (customerkey)
 """
 
 
 def sales_with_email(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inner-join a fact to a dimension, spreading a hot key over all tasks."""
+    """Inner-join a fact to a dimension, spreading a hot key. Repeated dimension rows count."""
     sales = read_table(spark, data_dir, "fact_internet_sales")
     emails = read_table(spark, data_dir, "stg_customer").select("customerkey", "emailaddress")
-    joined = join_dimensions(sales, {"customerkey": emails}, "inner")
+    joined = skew_join(sales, emails, ["customerkey"])
     return joined.select("customerkey", "salesordernumber", "salesamount", "emailaddress")
 
 

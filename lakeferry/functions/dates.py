@@ -4,6 +4,8 @@ Everything here is calendar arithmetic. Spark's pattern-based parsers and format
 the session time zone and raise on some malformed input, and neither is wanted for dirty feeds.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +15,15 @@ _SLASH_DATE = r"^\d\d/\d\d/(?!0000)\d{4}\z"
 _LOOSE_SLASH_DATE = r"^ *\d\d?/\d\d?/(?!0000)\d{4} *\z"
 _WALL_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
+# What the letters of a date pattern stand for.
+_PATTERN_FIELDS = {
+    "yyyy": r"(?!0000)(?<y>\d{4})",
+    "MM": r"(?<M>\d\d)",
+    "M": r"(?<M>\d\d?)",
+    "dd": r"(?<d>\d\d)",
+    "d": r"(?<d>\d\d?)",
+}
+
 
 def calendar_date(year: Column, month: Column, day: Column) -> Column:
     """The date with these parts, or null if the calendar has no such day."""
@@ -62,9 +73,20 @@ def slash_date(text: ColumnOrName, day_first: bool = False, loose: bool = False)
     return F.when(well_formed, calendar_date(year, month, day))
 
 
-def date_key(text: ColumnOrName, day_first: bool = False) -> Column:
-    """The ``yyyyMMdd`` text of a date written as ``MM/dd/yyyy`` (or ``dd/MM/yyyy``)."""
-    return F.replace(slash_date(text, day_first).cast("string"), F.lit("-"))
+def date_key(text: ColumnOrName, pattern: str = "MM/dd/yyyy") -> Column:
+    """The ``yyyyMMdd`` text of a date written exactly in a pattern, null if there is none.
+
+    A pattern has ``yyyy``, ``MM`` and ``dd`` in any order, with any separators. ``M`` and ``d``
+    also accept a single digit.
+    """
+    tokens = [match[0] for match in re.finditer(r"(.)\1*", pattern)]
+    fields = sorted(token for token in tokens if token.isascii() and token.isalpha())
+    if [field[0] for field in fields] != ["M", "d", "y"] or set(fields) - _PATTERN_FIELDS.keys():
+        raise ValueError(f"date pattern {pattern!r} must have yyyy, MM or M, and dd or d")
+    parts = (_PATTERN_FIELDS.get(token, re.escape(token)) for token in tokens)
+    whole = rf"^{''.join(parts)}\z"
+    date = F.regexp_replace(text, whole, "${y}-${M}-${d}").try_cast("date")
+    return F.when(as_column(text).rlike(whole), F.replace(date.cast("string"), F.lit("-")))
 
 
 def wall_time(text: ColumnOrName) -> Column:

@@ -1,10 +1,11 @@
 """Strict reading of JSON envelopes: objects that carry an array of records in one field.
 
 On its own ``from_json`` accepts single quotes, ignores text after the document and salvages parts
-of broken ones. A torn download must yield nothing, so each body is parsed inside a frame whose
-closing field is reached only if the body is exactly one well-formed value.
+of broken ones. A torn download must yield nothing, so each body is parsed inside an array, followed
+by a marker. That marker is the second element only if the body is exactly one well-formed value.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -18,36 +19,58 @@ _STRICT = {
     "columnNameOfCorruptRecord": "_damage",
 }
 
+# No body can know this key, so none can close the frame early or open it again.
+_FRAME_KEY = f"frame_{uuid.uuid4().hex}"
+_MARKER = f'{{"{_FRAME_KEY}":true}}'
 
-def record_array(body: ColumnOrName, field: str, record_type: str) -> Column:
+# JSON's tokens. Spark keeps the spelling of a plain integer, but reads 1e2 as 100.0 and -0 as 0.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE0-9-])"
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
+_KEY_OR_STRING = rf'({_STRING}\s*+:)|(?=(")){_STRING}'
+_UP_TO_A_RESPELLED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})'
+
+
+def record_array(
+    body: ColumnOrName, field: str, record_type: str, numbers_as_text: bool = True
+) -> Column:
     """The array in the body's ``field``; null unless the body is a valid object that has one.
 
     Missing keys read as null and unknown keys are dropped. An element that is no object keeps
-    its place as a null record: only such bodies, and broken ones, are parsed a second time.
+    its place as a null record: only such bodies, and broken ones, are parsed more than once.
+    A bare number reads exactly as it is written; pass ``numbers_as_text=False`` if the record has
+    fields that are not text.
     """
-    one_by_one = F.transform(
-        uniform_array(body, field, "string"), lambda element: F.from_json(element, record_type)
-    )
-    return F.coalesce(uniform_array(body, field, record_type), one_by_one)
+    exact = F.regexp_replace(body, _UP_TO_A_RESPELLED_NUMBER, '$1"$2"') if numbers_as_text else body
+
+    def parse_object(element: Column, outline: Column) -> Column:
+        return F.when(outline.startswith("{"), F.from_json(element, record_type))
+
+    # With all strings but keys emptied, one that merely quotes an object no longer looks like one.
+    outlines = uniform_array(F.regexp_replace(body, _KEY_OR_STRING, "$1$2$2"), field, "string")
+    one_by_one = F.zip_with(uniform_array(exact, field, "string"), outlines, parse_object)
+    return F.coalesce(uniform_array(exact, field, record_type), one_by_one)
 
 
 def is_valid_json(body: ColumnOrName) -> Column:
     """True if the body is exactly one well-formed JSON value."""
-    return _parse(body, "string", lambda _: F.lit(True)).isNotNull()
+    return _parse(body, "string", lambda _, marker: marker == _MARKER).eqNullSafe(True)
 
 
 def uniform_array(body: ColumnOrName, field: str, element_type: str) -> Column:
-    """Like `record_array`, but null unless every element has the type."""
-    return _parse(body, f"struct<`{field}`: array<{element_type}>>", lambda value: value[field])
+    """The array in the ``field`` of a valid body; null unless every element has the type."""
+    envelope = f"struct<`{field}`: array<{element_type}>, {_FRAME_KEY}: boolean>"
+    return _parse(body, envelope, lambda value, marker: F.when(marker[_FRAME_KEY], value[field]))
 
 
-def _parse(body: ColumnOrName, value_type: str, pick: Callable[[Column], Column]) -> Column:
-    framed = F.concat(F.lit('{"value":['), body, F.lit('],"closed":true}'))
-    schema = f"value array<{value_type}>, closed boolean, _damage string"
+def _parse(body: ColumnOrName, value_type: str, pick: Callable[[Column, Column], Column]) -> Column:
+    framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), body, F.lit(f",{_MARKER}]}}"))
+    schema = f"{_FRAME_KEY} array<{value_type}>, _damage string"
 
     def unwrap(frame: Column) -> Column:
-        intact = frame["closed"] & frame["_damage"].isNull() & (F.size(frame["value"]) == 1)
-        return F.when(intact, pick(F.get(frame["value"], 0)))
+        values = frame[_FRAME_KEY]
+        intact = frame["_damage"].isNull() & (F.size(values) == 2)
+        return F.when(intact, pick(F.get(values, 0), F.get(values, 1)))
 
     # Binding the frame to a lambda variable keeps it from being parsed once per use.
     return F.get(F.transform(F.array(F.from_json(framed, schema, _STRICT)), unwrap), 0)

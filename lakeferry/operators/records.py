@@ -1,9 +1,13 @@
 """Rows from JSON envelopes, with a fixed schema or with none at all."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from lakeferry.functions.envelopes import record_array, uniform_array
+from lakeferry.schemas import as_schema
 
 # The JSON types by the first letters of Spark's names for them. All other names are numbers.
 _JSON_TYPES = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
@@ -15,14 +19,27 @@ def parse_records(documents: DataFrame, body: str, field: str, schema: str) -> D
     """One row per element of the array ``field`` in each valid ``body``.
 
     A row has its document's other columns, its ``record_no`` from 1, and the schema's fields.
-    Ask for only the fields that are needed, since the parser skips the rest.
+    Ask for only the fields that are needed, since the parser skips the rest. If all of them are
+    text, a bare number reads exactly as it is written.
     """
     kept = documents.drop(body).columns
-    records = record_array(body, field, f"struct<{schema}>")
+    all_text = all(isinstance(each.dataType, StringType) for each in as_schema(schema))
+    records = record_array(body, field, f"struct<{schema}>", numbers_as_text=all_text)
     exploded = documents.select(*kept, F.posexplode(records).alias("_index", "_record"))
     return exploded.select(*kept, (F.col("_index") + 1).alias("record_no"), "_record.*")
 
 
+def flatten_struct(
+    df: DataFrame, column: str, fields: Mapping[str, str] | Sequence[str] | None = None
+) -> DataFrame:
+    """Put a struct's fields in its place: all, the listed ones, or the keys under new names."""
+    if fields is None:
+        fields = df.select(f"{column}.*").columns
+    names = fields if isinstance(fields, Mapping) else {field: field for field in fields}
+    lifted = (F.col(column)[field].alias(name) for field, name in names.items())
+    return df.select(*df.drop(column).columns, *lifted)
+
+
 def record_fields(documents: DataFrame, body: str, field: str) -> DataFrame:
     """One row per key of each record, as ``field_name`` and its value's ``json_type``."""
     kept = documents.drop(body).columns
@@ -31,7 +48,7 @@ def record_fields(documents: DataFrame, body: str, field: str) -> DataFrame:
         uniform_array(body, field, "variant"),
         lambda record: F.try_variant_get(record, "$", _ANY_RECORD),
     )
-    records = F.coalesce(as_variants, record_array(body, field, _ANY_RECORD))
+    records = F.coalesce(as_variants, record_array(body, field, _ANY_RECORD, numbers_as_text=False))
     fields = documents.select(*kept, F.explode(records).alias("_record")).select(
         *kept, F.explode("_record").alias("field_name", "_value")
     )

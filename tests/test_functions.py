@@ -62,7 +62,15 @@ def test_only_real_eight_digit_keys_are_dates(check):
 def test_date_keys_need_exact_text(check):
     others = dict.fromkeys(["13/05/2020", "5/6/2020", " 05/06/2020", "01/01/0000", "", None])
     check(dates.date_key("x"), {"05/06/2020": "20200506", "01/02/0999": "09990102"} | others)
-    check(dates.date_key("x", day_first=True), {"13/05/2020": "20200513", "05/13/2020": None})
+    check(dates.date_key("x", "dd/MM/yyyy"), {"13/05/2020": "20200513", "05/13/2020": None})
+
+
+def test_date_keys_follow_the_callers_pattern(check):
+    check(dates.date_key("x", "yyyy-MM-dd"), {"2020-02-29": "20200229", "2021-02-29": None})
+    check(dates.date_key("x", "d.M.yyyy"), {"5.11.2020": "20201105", "5x11x2020": None})
+    check(dates.date_key("x", "ddMMyyyy"), {"05112020": "20201105", "2020-11-05": None})
+    with pytest.raises(ValueError, match="pattern"):
+        dates.date_key("x", "dd MMM yy")
 
 
 def test_wall_clock_ignores_daylight_saving(check):
@@ -99,12 +107,23 @@ def test_only_whole_documents_have_records(check):
     # These bodies are damaged on purpose.
     intact = '{"r": [{"a": "1"}, 5, {"b": 2}]}'
     broken = [intact[:-1], intact + " x", intact + "," + intact, intact.replace('"', "'"), "", None]
+    broken += [intact + '],"y":[1', intact + ",null]} x", '1],"value":[' + intact]
+    broken += [intact.replace("2", number) for number in ("02.5", "2.", "-.5", "2.5.1", "1 2.5")]
     cases = {intact: ["1", None, None], '{"r": []}': [], '{"r": {}}': None, f"[{intact}]": None}
     values = envelopes.record_array("x", "r", "struct<a string>")["a"]
     check(values, cases | dict.fromkeys(broken))
     check(envelopes.is_valid_json("x"), dict.fromkeys(cases, True) | dict.fromkeys(broken, False))
 
 
+def test_bare_numbers_and_quoted_text_stay_as_they_are_written(check):
+    numbers = ["1e2", "28.50", "1.10", "12345678.5", "-0", "-1E+02", "7", "1" * 30, "true"]
+    cases = {f'{{"r": [{{"b": 1, "a": {text} }}, 5]}}': [text, None] for text in numbers}
+    cases[r'{"r": [{"a": "say \":1.0,\\"}, {"a": 1.0}]}'] = ['say ":1.0,\\', "1.0"]
+    cases[r'{"r": ["{\"a\": \"quoted\"}", {"a": "real"}]}'] = [None, "real"]
+    cases['{"r": [' + '{"a": "x"},' * 20_000 + '{"a": 1.50}]}'] = ["x"] * 20_000 + ["1.50"]
+    check(envelopes.record_array("x", "r", "struct<a string>")["a"], cases)
+
+
 @pytest.mark.parametrize("month", ["2020-07", "202013", "202000", "202007\n", "1 OR 1", "", 202007])
 def test_anything_but_a_real_month_is_refused(month):
     with pytest.raises(ValueError, match="yyyyMM"):

@@ -5,24 +5,25 @@ from itertools import permutations
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from lakeferry import schemas
 from lakeferry.cases import api, datasets
 from lakeferry.customers.changes import CurrentCustomers
-from lakeferry.dimensions.loads import refresh_dimensions
+from lakeferry.dimensions import loads
+from lakeferry.dimensions.loads import publish_conforming, refresh_dimensions
+from lakeferry.examples import shaping
 from lakeferry.plans.ledger import Ledger
-from lakeferry.plans.sandbox import embedded_warehouse
 from lakeferry.plans.steps import StepFailed
 from lakeferry.sales import lake_jobs, warehouse_jobs
 from lakeferry.sales.incremental import CurrentOrderLines, OrderMonthTotals
 from lakeferry.sales.quality import validate_sales
 from lakeferry.sources.csv_files import scan_csv
 from lakeferry.sources.http import FetchFailed
-from lakeferry.sources.jdbc import JdbcWarehouse
 from lakeferry.sources.parquet import sink_parquet
 from lakeferry.sources.stored_table import StoredTable
 from lakeferry.trips.cleaning import publish_clean_trips
-from lakeferry.trips.loads import publish_typed_trips
+from lakeferry.trips.loads import ingest_trip_files, publish_typed_trips
 from tests.building import customer, dump, envelope, response, sale, table
 from tests.comparing import assert_rows
 from tests.stopping import data_files, stopped_at
@@ -83,18 +84,17 @@ def test_a_failed_dimension_is_named_and_the_restart_goes_on_from_it(spark, tmp_
     assert kept == [True, True, False, True]
 
 
-def test_month_end_stopped_just_after_its_append_does_not_append_again(spark, tmp_path, lake):
-    warehouse, sales = embedded_warehouse(spark), spark.read.parquet(f"{tmp_path}/sales_*")
+def test_month_end_stopped_after_its_append_does_not_append_again(spark, tmp_path, lake, warehouse):
+    sales = spark.read.parquet(f"{tmp_path}/sales_*")
     arguments = (spark, warehouse, "202007", sales, str(tmp_path), f"{tmp_path}/run")
-    with stopped_at(JdbcWarehouse, "replace_where", after=True, raises=StepFailed):
+    with stopped_at(type(warehouse), "replace_where", after=True, raises=StepFailed):
         warehouse_jobs.run_month_end(*arguments)
     assert warehouse_jobs.run_month_end(*arguments) == "Month end 202007 is complete"
     totals = warehouse.read(warehouse_jobs.PERSON_TOTALS_TABLE)
     assert_rows(totals.select("monthkey", "fullname", "totalsales"), [("202007", "Ana B Case1", 5)])
 
 
-def test_appended_totals_take_the_shape_of_an_existing_target(spark):
-    warehouse = embedded_warehouse(spark)
+def test_appended_totals_take_the_shape_of_an_existing_target(spark, warehouse):
     sales = table(spark, schemas.SALES, [sale("a", 20200701, 5)])
     warehouse.create(sales, warehouse_jobs.FACT_TABLE)
     warehouse.create(table(spark, schemas.CUSTOMER, [customer(1)]), "dim_customer")
@@ -106,6 +106,72 @@ def test_appended_totals_take_the_shape_of_an_existing_target(spark):
     assert_rows(totals, [(None, 1), ("202007", 5), ("202007", 5)])
 
 
+@pytest.mark.parametrize("order", list(permutations(["append", "month end"])))
+def test_both_monthly_jobs_share_their_target(spark, tmp_path, lake, warehouse, order):
+    sales = spark.read.parquet(f"{tmp_path}/sales_*")
+    warehouse.create(sales, warehouse_jobs.FACT_TABLE)
+    loads.load_dimension(spark, loads.CUSTOMER, str(tmp_path), warehouse)
+    for job in order:
+        if job == "append":
+            warehouse_jobs.append_month_totals(spark, warehouse, "202006")
+        else:
+            folders = str(tmp_path), f"{tmp_path}/run"
+            warehouse_jobs.run_month_end(spark, warehouse, "202007", sales, *folders)
+    totals = warehouse.read(warehouse_jobs.PERSON_TOTALS_TABLE)
+    assert totals.columns == schemas.as_schema(warehouse_jobs.PERSON_TOTALS).names
+    assert_rows(totals.select("monthkey", "totalsales"), [("202006", 5), ("202007", 5)])
+
+
+@pytest.mark.parametrize("month_type", ["string", "int"])
+def test_reloading_a_doubled_month_mends_only_that_month(spark, warehouse, month_type):
+    schema = f"month_key {month_type}, customerkey bigint, row_count bigint, total_sales int"
+    june, july = ("202006", "202007") if month_type == "string" else (202006, 202007)
+    stale = [(june, 1, 9, 9), (july, 1, 1, 1), (july, 1, 1, 1), (july, 2, 1, 1)]
+    warehouse.declare(warehouse_jobs.KEY_TOTALS_TABLE, schema, replaced_by="month_key")
+    warehouse.append(table(spark, schema, stale), warehouse_jobs.KEY_TOTALS_TABLE)
+    sales = [sale("a", 20200601), sale("b", 20200701, 2), sale("c", 20200702, 3)]
+    customers = table(spark, schemas.CUSTOMER, [customer(1)])
+    warehouse_jobs.reload_month(warehouse, "202007", table(spark, schemas.SALES, sales), customers)
+    assert_rows(warehouse.read(warehouse_jobs.KEY_TOTALS_TABLE), [stale[0], (july, 1, 2, 5)])
+
+
+def test_declared_types_narrow_a_dimension_and_refuse_overlong_text(spark, tmp_path, warehouse):
+    def load(**columns):
+        product = {"productkey": 1, "standardcost": 7, **columns}
+        sink_parquet(table(spark, schemas.PRODUCT, [product]), f"{tmp_path}/stg_product.parquet")
+        loads.load_dimension(spark, loads.PRODUCT, str(tmp_path), warehouse, declared_types=True)
+
+    load(status="fits")
+    with pytest.raises(SparkRuntimeException, match="do not fit the target: status"):
+        load(status="x" * 101)
+    with pytest.raises(Exception, match="100"):
+        overlong = table(spark, schemas.text_schema(["status"]), [("x" * 101,)])
+        empty = warehouse.read("dim_product").limit(0)
+        warehouse.append(empty.unionByName(overlong, allowMissingColumns=True), "dim_product")
+    loaded = warehouse.read("dim_product").select("standardcost", "status", "class")
+    assert loaded.dtypes[0] == ("standardcost", "int")
+    assert_rows(loaded, [(7, "fits", None)])
+
+
+def test_rows_that_do_not_conform_are_quarantined_unchanged(spark, tmp_path):
+    rows = table(spark, "n bigint, t string", [(1, "ok"), (2**40, "ok"), (3, "long")])
+    folders = f"{tmp_path}/fitting", f"{tmp_path}/quarantine"
+    assert_rows(publish_conforming(rows, "n int, t varchar(2)", *folders), [(1, "ok")])
+    assert_rows(spark.read.parquet(folders[1]), [(2**40, "ok", "n"), (3, "long", "t")])
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_a_repeated_dimension_row_repeats_its_facts(spark, tmp_path, request, salted):
+    if salted:
+        request.getfixturevalue("as_if_large")
+    sales = [sale("a", 1)] * 9 + [sale("b", 1, customerkey=key) for key in (2, 3, None)]
+    customers = [customer(1), customer(1), customer(2)]
+    sink_parquet(table(spark, schemas.SALES, sales), f"{tmp_path}/fact_internet_sales.parquet")
+    sink_parquet(table(spark, schemas.CUSTOMER, customers), f"{tmp_path}/stg_customer.parquet")
+    joined = shaping.sales_with_email(spark, str(tmp_path))
+    assert_rows(joined.groupBy("customerkey").count(), [(1, 18), (2, 1)])
+
+
 def test_an_export_that_loses_rows_fails(spark, tmp_path):
     warehouse = mock.Mock()
     warehouse.read.return_value = table(spark, schemas.SALES, [sale("a", 20200701)])
@@ -133,14 +199,29 @@ def test_the_latest_delivery_wins_in_any_order(spark, tmp_path, months):
     assert_rows(lines.read().select("salesamount", "first_loadedat"), [(9, datetime(2020, 3, 1))])
 
 
-def test_an_older_change_never_revives_a_customer_whatever_the_buckets(spark, tmp_path):
-    customers = CurrentCustomers(spark, str(tmp_path))
+@pytest.mark.parametrize("max_layers", [1, 2, 32])
+def test_an_older_change_never_revives_a_customer_folded_or_not(spark, tmp_path, max_layers):
+    customers = CurrentCustomers(spark, str(tmp_path), max_layers)
     customers.start_from(table(spark, schemas.CUSTOMER, [customer(1), customer(2)]))
     for day, kind in ((9, "D"), (3, "U")):
         change = customer(1, changeid=day, changedat=datetime(2021, 1, day), changetype=kind)
-        customers = CurrentCustomers(spark, str(tmp_path), buckets=day)
         customers.merge(kind, table(spark, schemas.CUSTOMER_CHANGE, [change]))
     assert_rows(customers.read().select("customerkey"), [(2,)])
+    assert len(list(tmp_path.glob("layer=*"))) <= max_layers
+
+
+def test_a_small_batch_of_customers_writes_only_its_own_rows(spark, tmp_path):
+    customers = CurrentCustomers(spark, str(tmp_path))
+    customers.start_from(table(spark, schemas.CUSTOMER, map(customer, range(1_000))))
+    base = data_files(tmp_path / "layer=0")
+    made = {"changeid": 1, "changedat": datetime(2021, 1, 1), "changetype": "U", "phone": "new"}
+    changes = table(spark, schemas.CUSTOMER_CHANGE, [customer(key, **made) for key in range(50)])
+    with stopped_at(Ledger, "record"):
+        customers.merge("day 1", changes)
+    customers.merge("day 1", changes)
+    assert base and data_files(tmp_path / "layer=0") == base
+    assert spark.read.parquet(str(tmp_path)).count() == 1_050
+    assert_rows(customers.read().groupBy("phone").count(), [("new", 50), (None, 950)])
 
 
 def test_accepted_and_quarantined_sales_are_the_input(spark, tmp_path):
@@ -172,6 +253,20 @@ def test_strict_landing_reports_failures_and_keeps_the_earlier_output(spark, tmp
     assert_rows(failures, expected)
 
 
+def test_bare_numbers_are_landed_and_curated_as_they_are_written(spark, tmp_path):
+    record = '{"agebracket": 1e2, "notes": 28.50, "entryid": 1.10, "numcases": 12345678.5}'
+    # The second body is broken on purpose.
+    bodies = [f'{{"raw_data": [{record}]}}', '{"raw_data":[{"entryid":"x"}]}],"y":[1']
+    answers = [response(index, str(index), 200, body) for index, body in enumerate(bodies)]
+    responses = table(spark, schemas.API_RESPONSE, answers)
+    assert api.land_responses(responses, f"{tmp_path}/landed", f"{tmp_path}/failures") == 1
+    landed = scan_csv(spark, f"{tmp_path}/landed", schemas.CASE_FIELDS)
+    fields = "agebracket", "notes", "numcases"
+    assert_rows(landed.select("entryid", *fields), [("1.10", "1e2", "28.50", "12345678.5")])
+    curated = api.publish_latest_pages(responses, f"{tmp_path}/run", f"{tmp_path}/cases")
+    assert_rows(curated.select(*fields), [(-1, "28.50", 12345678)])
+
+
 def test_a_restart_after_staging_works_from_the_staged_pages(spark, tmp_path):
     body = envelope({"notes": "latest good"})
     answers = [response(1, "a", 200, body), response(2, "a", 500, ""), response(3, "b", 404, "")]
@@ -223,6 +318,16 @@ def test_trip_cleaning_reports_and_publishes_two_equal_copies(spark, tmp_path):
         publish_clean_trips(spark, folders[0], f"{folders[0]}/clean", folders[2])
 
 
+def test_broken_trip_lines_are_quarantined_with_their_file_and_problem(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    # The last line is broken on purpose.
+    (tmp_path / "in" / "trips.csv").write_text("VendorID,tip_amount\n1,2\n1,2,3\n")
+    folders = [f"{tmp_path}/{name}" for name in ("in", "trips", "quarantine")]
+    assert_rows(ingest_trip_files(spark, *folders).select("vendorid", "tip_amount"), [("1", "2")])
+    quarantined = spark.read.parquet(folders[2]).select("file_name", "line", "problem")
+    assert_rows(quarantined, [("trips.csv", "1,2,3", "field_count")])
+
+
 def test_trips_that_do_not_convert_are_kept_unchanged(spark, tmp_path):
     trips = table(spark, schemas.TRIP, [{"passenger_count": "1.5", "tip_amount": "$1"}, {}])
     assert publish_typed_trips(trips, f"{tmp_path}/typed", f"{tmp_path}/rejected").count() == 1
