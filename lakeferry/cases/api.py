@@ -57,7 +57,11 @@ def stage_latest_pages(responses: DataFrame, staging_dir: str, failures_dir: str
 
 
 def publish_latest_pages(
-    responses: DataFrame, run_dir: str, curated_dir: str, stop_after: str | None = None
+    responses: DataFrame,
+    run_dir: str,
+    curated_dir: str,
+    stop_after: str | None = None,
+    max_files: int | None = None,
 ) -> DataFrame:
     """``stage`` the latest good pages, then ``curate`` them; return the curated dataset.
 
@@ -67,7 +71,7 @@ def publish_latest_pages(
     spark, pages = responses.sparkSession, f"{run_dir}/pages"
     steps = {
         "stage": lambda: stage_latest_pages(responses, pages, f"{run_dir}/failures"),
-        "curate": lambda: curate_dump_folder(spark, pages, curated_dir),
+        "curate": lambda: curate_dump_folder(spark, pages, curated_dir, max_files),
     }
     run_steps(steps, Ledger(spark, run_dir), stop_after)
     return read_curated(spark, curated_dir)

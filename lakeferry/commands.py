@@ -40,11 +40,16 @@ def upsert_customers(
 
 
 def fetch_cases(
-    spark: SparkSession, urls_file: str, landing_dir: str, failures_dir: str, strict: bool = False
+    spark: SparkSession,
+    urls_file: str,
+    landing_dir: str,
+    failures_dir: str,
+    strict: bool = False,
+    file_count: int | None = 1,
 ) -> int:
     """Fetch the pages listed in a text file, and land their case records as CSV."""
     pages = fetch_payloads(spark.read.text(urls_file).toDF("url"))
-    return api.land_responses(pages, landing_dir, failures_dir, strict)
+    return api.land_responses(pages, landing_dir, failures_dir, strict, file_count)
 
 
 def upsert_cases(

@@ -45,7 +45,12 @@ def sink_csv(
     header: bool = True,
     file_count: int | None = None,
     date_format: str | None = None,
+    rows_per_file: int = 0,
 ) -> None:
-    """Replace a CSV folder, as a given number of files or as one per task."""
+    """Replace a CSV folder, as a given number of files or as one per task.
+
+    ``rows_per_file`` cuts these further, which keeps a later multi-line read parallel.
+    """
     rows = df.repartition(file_count) if file_count else df
-    rows.write.csv(path, mode="overwrite", header=header, dateFormat=date_format, **_DIALECT)
+    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+    writer.csv(path, mode="overwrite", header=header, dateFormat=date_format, **_DIALECT)

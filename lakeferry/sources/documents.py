@@ -1,6 +1,7 @@
 """Folders with one document per file, as rows of ``file_name`` and ``body``."""
 
-from urllib.parse import quote
+from collections.abc import Mapping
+from urllib.parse import quote, urlencode
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +12,14 @@ from lakeferry.functions.dates import add_seconds, time_literal
 from lakeferry.functions.envelopes import is_valid_json
 from lakeferry.functions.text import ColumnOrName
 from lakeferry.operators.columns import with_columns_once
+from lakeferry.session import settings_under
 from lakeferry.sources import files
 
+STORE_SETTINGS = "spark.lakeferry.store"
+
+# Arrow's names for the stores that Hadoop names differently.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3", "wasb": "abfs", "wasbs": "abfss"}
+
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -40,15 +47,21 @@ def scan_json_multiline(
     return parsed.select("file_name", "document.*")
 
 
-def sink_documents(documents: DataFrame, path: str) -> None:
+def sink_documents(
+    documents: DataFrame, path: str, store_options: Mapping[str, str] | None = None
+) -> None:
     """Write each ``body``, byte for byte, to a file named for its ``file_name``.
 
     Spark's writers cannot name their files, so the tasks write through Arrow's file systems.
     A file appears whole or not at all, and a retried task writes the same files again. Names
     are URL-encoded, which keeps them inside the folder; `document_name` undoes that.
+
+    Arrow does not see Hadoop's settings. Give it its own, such as ``region`` or
+    ``endpoint_override``, as ``store_options`` or as settings under ``spark.lakeferry.store``.
     """
     spark = documents.sparkSession
-    folder_uri = quote(files.qualified(spark, path), safe="/:@")
+    options = {**settings_under(spark, STORE_SETTINGS), **(store_options or {})}
+    folder_uri = arrow_uri(files.qualified(spark, path), options)
 
     def write_files(batches):
         import uuid
@@ -70,6 +83,13 @@ def sink_documents(documents: DataFrame, path: str) -> None:
     files.touch(spark, f"{path}/_SUCCESS")
 
 
+def arrow_uri(hadoop_path: str, options: Mapping[str, str]) -> str:
+    """The URI under which Arrow finds a qualified Hadoop path."""
+    scheme, _, rest = hadoop_path.partition(":")
+    query = f"?{urlencode(options)}" if options and scheme != "file" else ""
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}{query}"
+
+
 def source_file_name() -> Column:
     """The name of the file that a scanned row came from."""
     return F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))

@@ -1,5 +1,6 @@
 """The requests that one task makes. This is shipped to executors, so it needs no other module."""
 
+import email.utils
 import http.client
 import time
 import urllib.error
@@ -12,10 +13,14 @@ FIRST_ERROR_STATUS = 400
 
 
 class Response(NamedTuple):
-    """A server's answer. No status means that none came in time."""
+    """A server's answer. No status means that none came in time.
+
+    ``retry_after`` is how many seconds the server asks to be left alone.
+    """
 
     status_code: int | None
     body: str | None = None
+    retry_after: float = 0.0
 
 
 class Page(NamedTuple):
@@ -35,13 +40,18 @@ Transport = Callable[[dict[str, Any], int, float], Response | None]
 
 @dataclass(frozen=True)
 class FetchLimits:
-    """How hard the whole cluster may press one API."""
+    """How hard the whole cluster may press one API.
+
+    A task makes no request during a pause that the server asks for. If that would last longer than
+    ``longest_pause_seconds``, the task reports its remaining pages as failed instead of waiting.
+    """
 
     max_attempts: int = 3
     max_in_flight: int = 8
     timeout_seconds: float = 30.0
     backoff_seconds: float = 1.0
     requests_per_second: float = float("inf")
+    longest_pause_seconds: float = 900.0
 
 
 class FetchFailed(RuntimeError):
@@ -64,7 +74,7 @@ def http_get(request: dict[str, Any], attempt: int, timeout: float) -> Response:
             charset = answer.headers.get_content_charset("utf-8")
             return Response(answer.status, content.decode(charset, errors="replace"))
     except urllib.error.HTTPError as error:
-        return Response(error.code)
+        return Response(error.code, None, _pause_seconds(error.headers.get("Retry-After", "")))
     except (OSError, ValueError, LookupError, http.client.HTTPException):
         return Response(None)
 
@@ -85,21 +95,37 @@ def fetch_in_turn(
     return (_fetch(request, transport, limits, pace) for request in requests)
 
 
+def _pause_seconds(retry_after: str) -> float:
+    """The wait that a Retry-After header asks for, as seconds or as a date."""
+    if retry_after.strip().isdecimal():
+        return float(retry_after)
+    date = email.utils.parsedate_tz(retry_after)
+    return max(email.utils.mktime_tz(date) - time.time(), 0.0) if date else 0.0
+
+
 class _Pace:
     """Keeps the requests of one task a fixed time apart."""
 
     def __init__(self, seconds: float) -> None:
         self._seconds = seconds
-        self._next_turn = time.monotonic()
+        self._next_turn = self._paused_until = time.monotonic()
+
+    def pause(self, seconds: float) -> None:
+        self._paused_until = time.monotonic() + seconds
+
+    def pause_left(self) -> float:
+        return self._paused_until - time.monotonic()
 
     def wait(self, at_least: float) -> None:
-        time.sleep(max(self._next_turn - time.monotonic(), at_least))
+        time.sleep(max(self._next_turn - time.monotonic(), self.pause_left(), at_least))
         self._next_turn = time.monotonic() + self._seconds
 
 
 def _fetch(request: dict[str, Any], transport: Transport, limits: FetchLimits, pace: _Pace) -> Page:
     page = Page(request["url"], 0, False, None, None)
     for attempt in range(1, limits.max_attempts + 1):
+        if pace.pause_left() > limits.longest_pause_seconds:
+            break
         pace.wait(at_least=limits.backoff_seconds * (2 ** (attempt - 1) - 1))
         try:
             response = transport(request, attempt, limits.timeout_seconds)
@@ -107,6 +133,7 @@ def _fetch(request: dict[str, Any], transport: Transport, limits: FetchLimits, p
             response = Response(None)
         if response is None:
             break
+        pace.pause(response.retry_after)
         status = response.status_code
         if status is not None and status < FIRST_ERROR_STATUS:
             return Page(page.url, attempt, True, status, response.body)

@@ -3,6 +3,7 @@
 Monthly datasets are addressed by a path template such as ``/lake/sales_{month}.parquet``.
 """
 
+import math
 import re
 from collections.abc import Collection
 
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakeferry.plans.months import is_month, require_month
-from lakeferry.plans.scratch import cached
 from lakeferry.schemas import as_schema
 from lakeferry.sources import files
 
@@ -61,16 +61,16 @@ def sink_parquet_partitioned(
 ) -> None:
     """Replace a whole dataset that has one folder per value of ``by``, null included.
 
-    Small values get one file and large ones are spread over several tasks, up to ``max_files``
-    if given.
+    Small values get one file and large ones are spread over several tasks. With ``max_files``,
+    every value is cut into that many slices, or into fewer if the input could not fill them.
     """
     if not max_files:
         partitioned_writer(df.hint("rebalance", by), by).parquet(path)
         return
-    # Ranges keep the slices of a small value together and cut only through the large ones.
-    # Finding them takes a pass of its own, hence the cache.
-    with cached(df.withColumn("_slice", F.spark_partition_id() % max_files)) as sliced:
-        partitioned_writer(sliced.repartitionByRange(by, "_slice").drop("_slice"), by).parquet(path)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Unlike a random number, the partition id is the same when a lost task runs again.
+    sliced = df.withColumn("_slice", F.spark_partition_id() % min(max_files, _input_splits(df)))
+    partitioned_writer(sliced.repartition(tasks, by, "_slice").drop("_slice"), by).parquet(path)
 
 
 def replace_partitions(
@@ -135,3 +135,11 @@ def sink_parquet_period(
 ) -> None:
     """Replace one month's dataset and leave the other months alone."""
     sink_parquet(df, period_path(template, month), file_count)
+
+
+def _input_splits(df: DataFrame) -> int:
+    """How many reading tasks the sources of these rows would fill, judged without reading them."""
+    sources = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
+    split = df.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(math.ceil(size / split), 1)

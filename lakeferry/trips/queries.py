@@ -13,11 +13,14 @@ from lakeferry.sources.parquet import scan_parquet
 from lakeferry.sources.tables import read_table
 from lakeferry.trips import cleaning, loads, models, reports
 
+# A file whose values may hold line breaks is read by one task.
+_TRIPS_PER_FILE = 50_000
+
 
 def taxi_trip_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile and clean trips from CSV files, and publish them as Parquet and as CSV."""
     folder = scratch_dir(spark, "trip-cleaning")
-    sink_csv(_trips(spark, data_dir), f"{folder}/input")
+    sink_csv(_trips(spark, data_dir), f"{folder}/input", rows_per_file=_TRIPS_PER_FILE)
     cleaning.publish_clean_trips(
         spark, f"{folder}/input", f"{folder}/parquet", f"{folder}/csv", multiline=True
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from lakeferry.sources import parquet
 from lakeferry.sources.csv_files import scan_csv, sink_csv
 from lakeferry.sources.documents import (
+    arrow_uri,
     document_name,
     scan_documents,
     scan_json_multiline,
@@ -55,6 +56,27 @@ def test_documents_keep_their_bytes_and_stay_in_their_folder(spark, tmp_path):
     assert_rows(scan_documents(spark, str(folder)).select(document_name("file_name"), "body"), rows)
 
 
+@pytest.mark.parametrize(
+    ("path", "uri"),
+    [
+        ("s3a://lake/raw pages", "s3://lake/raw%20pages?region=eu-west-1"),
+        ("wasbs://raw@lake.example/pages", "abfss://raw@lake.example/pages?region=eu-west-1"),
+        ("gs://lake/pages", "gs://lake/pages?region=eu-west-1"),
+        ("file:/lake/100%", "file:/lake/100%25"),
+    ],
+)
+def test_hadoop_paths_become_arrow_uris(path, uri):
+    # The stores are made up.
+    assert arrow_uri(path, {"region": "eu-west-1"}) == uri
+
+
+def test_a_file_count_deals_lopsided_rows_out_evenly(spark, tmp_path):
+    lopsided = spark.range(0, 2_000, numPartitions=2).where("id <= 1000")
+    parquet.sink_parquet(lopsided, str(tmp_path), file_count=7)
+    sizes = spark.read.parquet(str(tmp_path)).groupBy("_metadata.file_path").count()
+    assert [size for _, size in sizes.collect()] == pytest.approx([143] * 7, abs=1)
+
+
 def test_json_schema_is_inferred_across_files(spark, tmp_path):
     # The third file is torn on purpose.
     for name, body in {"1": '{\n"a": 1\n}', "2": '{"b": ["x"]}', "3": '{"c": '}.items():
@@ -64,7 +86,7 @@ def test_json_schema_is_inferred_across_files(spark, tmp_path):
 
 def test_a_partitioned_write_replaces_everything_within_a_file_limit(spark, tmp_path, configure):
     configure("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", False)
+    configure("spark.sql.files.maxPartitionBytes", 1_000)
     configure("spark.sql.shuffle.partitions", 16)
     path, schema = str(tmp_path), "id bigint, day string"
     parquet.sink_parquet_partitioned(table(spark, schema, [(0, "old")]), path, "day")

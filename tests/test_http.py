@@ -4,6 +4,7 @@ import io
 import time
 import urllib.error
 from email.message import Message
+from email.utils import formatdate
 from itertools import pairwise
 from unittest import mock
 
@@ -67,8 +68,34 @@ def test_requests_keep_to_the_rate_and_are_made_once(spark):
 )
 def test_http_outcomes_become_responses(outcome, seconds, expected):
     with mock.patch("urllib.request.urlopen", side_effect=[outcome]):
-        assert http.http_get({"url": "https://feed.example/1"}, 1, seconds) == expected
+        response = http.http_get({"url": "https://feed.example/1"}, 1, seconds)
+    assert response == http.Response(*expected)
+
+
+@pytest.mark.parametrize(("header", "seconds"), [("60", 60), ("in a minute", 60), ("soon", 0)])
+def test_retry_after_is_read_as_seconds_or_as_a_date(header, seconds):
+    headers = Message()
+    headers["Retry-After"] = header.replace("in a minute", formatdate(time.time() + 60))
+    refusal = urllib.error.HTTPError("", 429, "", headers, None)
+    with mock.patch("urllib.request.urlopen", side_effect=refusal):
+        response = http.http_get({"url": "https://feed.example/1"}, 1, 5)
+    assert response.retry_after == pytest.approx(seconds, abs=5)
+
+
+def test_no_request_is_made_during_a_pause_that_the_server_asks_for():
+    answers = iter([(429, None, 0.2), (429, None, 0.2), (200, "b"), (429, None, 3_600)])
+    times = []
+
+    def server(request, attempt, timeout):
+        times.append(time.monotonic())
+        return http.Response(*next(answers))
+
+    limits = http.FetchLimits(max_attempts=2, backoff_seconds=0)
+    pages = http.fetch_in_turn([{"url": url} for url in "abcd"], server, limits)
+    expected = [("a", 2, False), ("b", 1, True), ("c", 1, False), ("d", 0, False)]
+    assert [page[:3] for page in pages] == expected
+    assert all(later - earlier >= 0.19 for earlier, later in pairwise(times[:3]))
 
 
 def test_urls_cannot_reach_local_files():
-    assert http.http_get({"url": f"file://{__file__}"}, 1, 5) == (None, None)
+    assert http.http_get({"url": f"file://{__file__}"}, 1, 5) == http.Response(None)
