@@ -1,7 +1,7 @@
 """Forecasts of daily cases that allow for reports still on their way."""
 
+from collections import Counter
 from datetime import date
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +20,15 @@ _GROWTH_PRIOR_ENTRIES = 50
 # The share of the growth that is expected to last from one day to the next.
 _GROWTH_DAMPING = 0.95
 
+# A very late entry stands for at most this many, so that a few wrong dates cannot bend the curve.
+_MOST_UNSEEN_PER_LATE_ENTRY = 5
+
 
 def forecast_cases(
     dumps: DataFrame,
     as_of: date | None = None,
     horizon_days: int = 14,
     period_days: int = 14,
-    longest_delay_days: int = 42,
 ) -> DataFrame:
     """Each state's expected new cases on each of the days after ``as_of``.
 
@@ -43,7 +45,7 @@ def forecast_cases(
     arrivals, seen = materialize_measured(_arrivals(dumps), last_day=F.max("announced_on"))
     today = F.lit(as_of or seen["last_day"]).cast("date")
     age = F.datediff(today, "announced_on")
-    arrived = _arrived_shares(arrivals, age, longest_delay_days) + [1.0] * 2 * period_days
+    arrived = _arrived_shares(arrivals, age, 2 * period_days)
     days_now = max(sum(arrived[:period_days]), 1.0)
     days_before = max(sum(arrived[period_days : 2 * period_days]), 1.0)
 
@@ -98,9 +100,21 @@ def _arrivals(dumps: DataFrame) -> DataFrame:
     return dated.where("delay >= 0")
 
 
-def _arrived_shares(arrivals: DataFrame, age: Column, longest_delay: int) -> list[float]:
-    """The share of entries that arrive within 0, 1, 2... days, seen on days that are complete."""
-    complete = arrivals.where((age >= longest_delay) & (F.col("delay") <= longest_delay))
-    entries = dict(complete.groupBy("delay").agg(F.sum("entries")).collect())
-    within = list(accumulate(entries.get(delay, 0) for delay in range(longest_delay + 1)))
-    return [count / within[-1] for count in within] if entries else []
+def _arrived_shares(arrivals: DataFrame, age: Column, days: int) -> list[float]:
+    """The share of entries that arrive within 0, 1, 2... days, learned from all delays.
+
+    Recent days cannot show long delays yet. So the chance of each delay, against all shorter ones,
+    is measured on the days that are old enough for it, and the shares are the products of these.
+    """
+    seen = arrivals.where(F.col("delay") <= age)
+    by_delay = Counter(dict(seen.groupBy("delay").agg(F.sum("entries")).collect()))
+    by_age = Counter(dict(seen.groupBy(age).agg(F.sum("entries")).collect()))
+    no_later = too_young = by_delay.total()
+    shares, share = {}, 1.0
+    for delay in sorted({*by_delay, *by_age, *range(days)}, reverse=True):
+        shares[delay] = share
+        too_young -= by_age[delay]
+        comparable = max(no_later - too_young, no_later / _MOST_UNSEEN_PER_LATE_ENTRY, 1)
+        share *= 1 - by_delay[delay] / comparable
+        no_later -= by_delay[delay]
+    return [shares[delay] for delay in range(days)]

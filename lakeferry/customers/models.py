@@ -13,8 +13,8 @@ from lakeferry.operators.regression import (
     FEATURES,
     LABEL,
     LinearModel,
+    category_code,
     clip,
-    common_values,
     fit_robust,
     indicator,
 )
@@ -54,11 +54,12 @@ def repurchase_chances(
     return present.select("customerkey", "bought", probability.alias("probability"))
 
 
-def estimate_incomes(customers: DataFrame) -> DataFrame:
+def estimate_incomes(customers: DataFrame, code_width: int = 32) -> DataFrame:
     """An ``estimated_income`` for every customer, from age, household, education and occupation.
 
     The model is linear in the logarithm of income, so it aims at the median of like customers.
-    A missing number is taken to be typical, and a rare category counts as none of the common.
+    A missing number is taken to be typical. Each category has a `category_code` of
+    ``code_width`` features.
     """
     people = customers.select(
         "customerkey",
@@ -70,21 +71,17 @@ def estimate_incomes(customers: DataFrame) -> DataFrame:
     people = materialize(people.distinct())
     numbers = ("birthday", *INCOME_COUNTS)
     known = people.where("yearlyincome IS NOT NULL")
-    seen = known.agg(
-        *(_usual_range(name).alias(name) for name in ("yearlyincome", *numbers)),
-        *(common_values(name).alias(name) for name in INCOME_CATEGORIES),
-    ).first()
+    ranges = (_usual_range(name).alias(name) for name in ("yearlyincome", *numbers))
+    seen = known.agg(*ranges).first()
     if seen["yearlyincome"] is None:
         unknown = F.lit(None).cast("double").alias("estimated_income")
         return people.select("customerkey", "yearlyincome", unknown)
 
     scaled = [_scaled(name, *seen[name]) for name in numbers if seen[name]]
-    # The constant leaves something to fit even if every attribute is missing.
     features = F.array(
-        F.lit(0.0),
         *scaled,
         *(value * value for value in scaled),
-        *(indicator(F.col(name) == value) for name in INCOME_CATEGORIES for value in seen[name]),
+        *(sign for name in INCOME_CATEGORIES for sign in category_code(name, code_width)),
     )
     low, _, high = (max(income, 0.0) for income in seen["yearlyincome"])
     label = F.log1p(clip(F.col("yearlyincome").cast("double"), low, high))

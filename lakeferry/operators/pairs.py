@@ -10,23 +10,18 @@ from lakeferry.plans.scratch import materialize, materialize_measured
 _PAIR = ["item_a", "item_b"]
 
 
-def frequent_pairs(
-    items: DataFrame, min_baskets: int, small_basket: int = 64
-) -> tuple[DataFrame, int]:
+def frequent_pairs(items: DataFrame, min_baskets: int, small_basket: int = 64) -> DataFrame:
     """Pairs ``item_a`` < ``item_b`` that share at least ``min_baskets``, counted in ``baskets``.
 
     ``items`` holds distinct rows of ``basket`` and ``item`` and is read several times. Baskets
     of up to ``small_basket`` items are expanded, at a bounded cost per row. Larger ones are only
-    probed for pairs that can still reach the minimum. Also returns the number of all baskets.
+    probed for pairs that can still reach the minimum.
     """
-    is_large = F.col("size") > small_basket
-    sizes, counted = materialize_measured(
-        items.groupBy("basket").agg(F.count("*").alias("size")),
-        baskets=F.count("*"),
-        large=F.count_if(is_large),
+    sizes = items.groupBy("basket").agg(F.count("*").alias("size"))
+    large, counted = materialize_measured(
+        sizes.where(F.col("size") > small_basket), large=F.count("*")
     )
     if counted["large"]:
-        large = materialize(sizes.where(is_large))
         small_counts = materialize(_expand(skew_join(items, large, ["basket"], "left_anti")))
         in_large = materialize(skew_join(items, large, ["basket"]))
         candidates = small_counts.select(*_PAIR).union(
@@ -36,7 +31,7 @@ def frequent_pairs(
         counts = counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
     else:
         counts = _expand(items)
-    return counts.where(F.col("baskets") >= min_baskets), counted["baskets"]
+    return counts.where(F.col("baskets") >= min_baskets)
 
 
 def _expand(items: DataFrame) -> DataFrame:

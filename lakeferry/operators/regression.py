@@ -47,10 +47,14 @@ def fit_robust(examples: DataFrame, reweightings: int = 2, ridge: float = 1e-3)
         return model
 
 
-def common_values(column: str, count: int = 12) -> Column:
-    """An aggregate: the commonest values of a category, which each deserve a feature."""
-    sketch = F.call_function("approx_top_k", F.col(column), F.lit(count))
-    return F.array_sort(F.array_compact(sketch["item"]))
+def category_code(column: str, width: int) -> list[Column]:
+    """Features of 1 and -1 that give every value of a category, null too, a code of its own.
+
+    The codes are bits of the value's hash. A linear model can fit about ``width`` values freely,
+    as with one feature each. With more, the codes overlap, and the commonest are fitted best.
+    """
+    bits = (F.getbit(F.xxhash64(column, F.lit(at // 64)), F.lit(at % 64)) for at in range(width))
+    return [bit * 2.0 - 1 for bit in bits]
 
 
 def indicator(condition: Column) -> Column:

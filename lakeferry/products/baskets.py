@@ -18,11 +18,16 @@ def basket_pairs(sales: DataFrame, products: DataFrame, min_orders: int = 3) ->
     ordered = sales.where("orderquantity > 0").select("salesordernumber", "productkey")
     lines = skew_join(ordered, named_versions(products), ["productkey"])
     items = materialize(lines.select("salesordernumber", PRODUCT).toDF("basket", "item").distinct())
-    pairs, all_orders = frequent_pairs(items, min_orders)
+    all_orders = items.select("basket").distinct().count()
+    # A product in fewer orders than that cannot be in a pair, so it is never paired.
+    orders, measured = materialize_measured(
+        items.groupBy("item").count().where(F.col("count") >= min_orders), most=F.max("count")
+    )
+    common = materialize(skew_join(items, orders, ["item"], "left_semi", measured["most"] or 0))
     pairs, counted = materialize_measured(
-        pairs.toDF("product_a", "product_b", "pair_orders"), rows=F.count("*")
+        frequent_pairs(common, min_orders).toDF("product_a", "product_b", "pair_orders"),
+        rows=F.count("*"),
     )
-    orders = items.groupBy("item").count()
     for side in "ab":
         product = f"product_{side}"
         of_side = orders.toDF(product, f"{side}_orders")

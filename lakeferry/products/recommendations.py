@@ -18,6 +18,9 @@ from lakeferry.sales.facts import customer_sales
 # The group of all customers. Taste groups are numbered by hashes that are never negative.
 _EVERYONE = -1
 
+_BEYOND_ALL_CHARTS = 1 << 48
+_PLACES_PER_BLOCK = 1 << 16
+
 
 def purchases(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The dated sales of known products, as ``customerkey``, product and ``order_date``."""
@@ -47,11 +50,7 @@ def recommend(history: DataFrame, count: int = 5, passes: int = 2) -> DataFrame:
     charts = materialize(_charts(grouped))
     owned = skew_join(grouped, charts, ["taste", PRODUCT], largest_group=size)
 
-    # Whoever owns n products finds enough new ones among the first n + count places of a chart.
-    place = ["customerkey", "taste", "place"]
-    first_places = F.explode(F.sequence(F.lit(1), F.col("breadth") + count))
-    within_reach = groups.join(breadth, "customerkey").withColumn("place", first_places)
-    free = within_reach.join(owned, place, "left_anti")
+    free = _free_places(owned, groups, count)
     nearest = top_per_key(free, ["customerkey", "taste"], ["place"], count, "choice")
     offers = skew_join(nearest, charts, ["taste", "place"], largest_group=size)
     merit = F.min(F.struct(F.col("taste") == _EVERYONE, "place")).alias("merit")
@@ -60,6 +59,18 @@ def recommend(history: DataFrame, count: int = 5, passes: int = 2) -> DataFrame:
     return ranked.select("customerkey", "rec_rank", PRODUCT)
 
 
+def _free_places(owned: DataFrame, readers: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` places of each gap that a customer's own products leave in a chart."""
+    reader, place = ["customerkey", "taste"], F.col("place")
+    ends = readers.select(*reader, F.lit(_BEYOND_ALL_CHARTS))
+    taken = materialize(owned.select(*reader, "place").union(ends))
+    block = F.floor(place / _PLACES_PER_BLOCK)
+    gaps = with_preceding(taken, reader, ["place"], {"previous": (F.max, place)}, block)
+    first = F.coalesce("previous", F.lit(0)) + 1
+    places = F.sequence(first, F.least(first + count, place) - 1)
+    return gaps.where(first < place).select(*reader, F.explode(places).alias("place"))
+
+
 def _weighted_links(bought: DataFrame, breadth: DataFrame, customers: int) -> DataFrame:
     """How much each purchase says about its customer, and about its product.
 

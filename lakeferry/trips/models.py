@@ -2,20 +2,13 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import add_seconds, seconds_between, time_literal, wall_time
 from lakeferry.functions.numbers import to_number
 from lakeferry.operators.filters import all_filled
-from lakeferry.operators.regression import (
-    FEATURES,
-    LABEL,
-    clip,
-    common_values,
-    fit_robust,
-    indicator,
-)
+from lakeferry.operators.regression import FEATURES, LABEL, category_code, clip, fit_robust
 from lakeferry.plans.scratch import materialize
 
 HOURS_PER_WEEK = 168
@@ -24,11 +17,12 @@ HOURS_PER_WEEK = 168
 _PATTERN_PRIOR_TRIPS = 100
 
 
-def predict_fares(trips: DataFrame, cutoff: datetime) -> DataFrame:
+def predict_fares(trips: DataFrame, cutoff: datetime, code_width: int = 24) -> DataFrame:
     """Learn the tariff from pickups before the cutoff and give later trips a ``predicted_fare``.
 
-    The fare is linear in distance and time, with its own terms for each common rate code. The
-    fit is robust to wild fares, and a wild distance or time is reined in by the other one.
+    The fare is linear in distance and time, with terms that vary with the rate code through
+    its `category_code` of ``code_width`` features. The fit is robust to wild fares, and a wild
+    distance or time is reined in by the other one.
     """
     measured = trips.select(
         wall_time("pickup_datetime").alias("pickup_datetime"),
@@ -47,13 +41,12 @@ def predict_fares(trips: DataFrame, cutoff: datetime) -> DataFrame:
     usual = earlier.agg(
         F.percentile_approx(F.col("trip_distance") / F.col("minutes"), [0.02, 0.98]).alias("speed"),
         F.percentile_approx("fare_amount", 0.99).alias("high_fare"),
-        common_values("ratecodeid", 6).alias("rate_codes"),
     ).first()
     reported = measured.drop("ratecodeid").columns
     if usual["speed"] is None:
         return later.select(*reported, F.lit(None).cast("double").alias("predicted_fare"))
 
-    features = _tariff_features(usual)
+    features = _tariff_features(*usual["speed"], code_width)
     fare = F.least("fare_amount", F.lit(4 * usual["high_fare"]))
     model = fit_robust(earlier.select(features.alias(FEATURES), fare.alias(LABEL)))
     predicted = clip(model.prediction(), 0.0, 100 * usual["high_fare"])
@@ -97,13 +90,12 @@ def forecast_demand(trips: DataFrame, start: datetime, cutoff: datetime) -> Data
     )
 
 
-def _tariff_features(usual: Row) -> Column:
-    slowest, fastest = usual["speed"]
+def _tariff_features(slowest: float, fastest: float, code_width: int) -> Column:
     distance = F.least(F.col("trip_distance"), F.col("minutes") * fastest)
     minutes = F.least(F.col("minutes"), F.col("trip_distance") / slowest)
     per_rate = (
-        indicator(F.col("ratecodeid") == code) * term
-        for code in usual["rate_codes"]
+        sign * term
+        for sign in category_code("ratecodeid", code_width)
         for term in (F.lit(1.0), distance, minutes)
     )
     return F.array(distance, minutes, *per_rate)

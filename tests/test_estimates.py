@@ -15,13 +15,13 @@ from lakeferry.cases.queries import case_count_forecast
 from lakeferry.customers import queries as customers
 from lakeferry.customers.matching import lookalike_matches
 from lakeferry.customers.models import estimate_incomes, repurchase_chances, segment_customers
-from lakeferry.functions.sql import DATED_SALES, number
+from lakeferry.functions.sql import DATED_SALES, number, wall_time
 from lakeferry.products.queries import product_recommendations
-from lakeferry.products.recommendations import recommend
+from lakeferry.products.recommendations import _free_places, recommend
 from lakeferry.sales import queries as sales
 from lakeferry.sources.tables import read_table
 from lakeferry.trips import queries as trips
-from lakeferry.trips.models import predict_fares
+from lakeferry.trips.models import forecast_demand, predict_fares
 from tests.building import customer, dump, sale, table
 from tests.comparing import ask_duckdb, assert_rows, rows_of
 
@@ -89,14 +89,38 @@ def test_fares_with_little_or_nothing_to_learn_from(spark, earlier_trips, expect
     assert_rows(scored.select("predicted_fare"), [(expected,)])
 
 
+def test_every_rate_code_gets_its_own_tariff(spark):
+    def trip(day, code, miles):
+        end = f"{day} 10:{5 * miles:02}:00"
+        times = {"pickup_datetime": f"{day} 10:00:00", "dropoff_datetime": end}
+        fare = str(10 + code * miles)
+        return times | {"ratecodeid": str(code), "trip_distance": str(miles), "fare_amount": fare}
+
+    rows = [trip("2020-06-01", code, miles) for code in range(15) for miles in (1, 2, 4, 8)]
+    rows += [trip("2020-07-01", code, 3) for code in range(15)]
+    scored = predict_fares(table(spark, schemas.TRIP, rows), datetime(2020, 7, 1)).toPandas()
+    assert list(scored.predicted_fare) == pytest.approx(list(scored.fare_amount), abs=0.5)
+
+
 def test_demand_forecast_beats_each_zones_flat_mean(spark, medium_tables):
-    week = trips.trip_demand_forecast(spark, medium_tables).toPandas()
-    zones = week.groupby("pickuplocationid")
-    assert (zones.hour_start.nunique() == 168).all()
-    assert week.hour_start.min() == datetime(2020, 7, 25) and week.forecast_trips.min() >= 0
-    flat = zones.forecast_trips.transform("mean")
-    error = ((week.forecast_trips - week.actual_trips) ** 2).sum()
-    assert error < ((flat - week.actual_trips) ** 2).sum()
+    start, cutoff = datetime(2020, 5, 1), datetime(2020, 7, 25)
+    pickups = ask_duckdb(
+        medium_tables,
+        f"""SELECT pulocationid, date_trunc('hour', {wall_time("pickup_datetime")}) AS hour
+            FROM taxi_trips WHERE pulocationid <> '' AND hour IS NOT NULL""",
+    )
+    hourly = Counter(pickups)
+    training = Counter(zone for zone, hour in pickups if start <= hour < cutoff)
+    week = rows_of(trips.trip_demand_forecast(spark, medium_tables))
+    slots = [(zone, cutoff + timedelta(hours=hour)) for zone in training for hour in range(168)]
+    assert sorted(row[:3] for row in week) == sorted((*slot, hourly[slot]) for slot in slots)
+    assert min(forecast for *_, forecast in week) >= 0
+    error = sum((forecast - actual) ** 2 for _, _, actual, forecast in week)
+    assert error < sum((training[zone] / 2040 - actual) ** 2 for zone, _, actual, _ in week)
+
+    earlier = read_table(spark, medium_tables, "taxi_trips").where(f"pickup_datetime < '{cutoff}'")
+    blind = forecast_demand(earlier, start, cutoff).drop("actual_trips")
+    assert_rows(blind, [(zone, hour, forecast) for zone, hour, _, forecast in week])
 
 
 def test_repurchase_chances_rank_and_match_the_later_buyers(spark, medium_tables):
@@ -128,6 +152,15 @@ def test_hidden_incomes_are_estimated_better_than_by_the_median(spark, medium_ta
     assert error < 0.6 * (scored.yearlyincome.median() - scored.yearlyincome).abs().mean()
 
 
+def test_every_occupation_gets_its_own_income(spark):
+    incomes = {f"trade {number}": 20_000 + 3_000 * number for number in range(20)}
+    people = enumerate(list(incomes.items()) * 10)
+    rows = [customer(key, englishoccupation=job, yearlyincome=pay) for key, (job, pay) in people]
+    scored = estimate_incomes(table(spark, schemas.CUSTOMER, rows)).toPandas()
+    known = list(scored.yearlyincome.astype(float))
+    assert list(scored.estimated_income) == pytest.approx(known, rel=0.03)
+
+
 @pytest.mark.parametrize(("known", "expected"), [(None, None), (-1, 0.0), (500, 500.0)])
 def test_incomes_with_little_or_nothing_to_learn_from(spark, known, expected):
     rows = [{"customerkey": 1, "yearlyincome": known}, {"customerkey": 2}]
@@ -194,6 +227,14 @@ def test_recommendations_run_out_only_when_products_do(spark):
     assert_rows(offers.drop("rec_rank"), expected)
 
 
+def test_a_customer_who_owns_nearly_everything_has_few_free_places_listed(spark):
+    reader = spark.range(1).selectExpr("1 AS customerkey", "0 AS taste")
+    places = spark.range(1, 200_001).where("id NOT IN (7, 65536)")
+    owned = places.selectExpr("1 AS customerkey", "0 AS taste", "id AS place")
+    free = _free_places(owned, reader, 3).select("place")
+    assert_rows(free, list(zip([7, 65_536, 200_001, 200_002, 200_003])))
+
+
 def test_lookalikes_differ_by_one_slip_and_share_no_contact(spark):
     person = {
         "firstname": "Marta",
@@ -253,6 +294,19 @@ def test_case_forecast_is_not_fooled_by_late_reports(spark):
         assert row.forecast_cases == pytest.approx(actual, rel=0.25)
 
 
+def test_reports_that_take_months_count_as_pending(spark):
+    # A made-up epidemic of two cases a day, one of which is reported 60 days late.
+    start, reports = date(2020, 1, 1), defaultdict(list)
+    for day in range(150):
+        for delay in (0, 60):
+            entry = {"entryid": f"{day}/{delay}", "statecode": "a", "numcases": "1"}
+            announced = {"dateannounced": f"{start + timedelta(day):%m/%d/%Y}"}
+            reports[start + timedelta(day + delay)].append(entry | announced)
+    dumps = [dump(str(day), str(day), *entries) for day, entries in reports.items()]
+    forecast = forecast_cases(table(spark, schemas.CASE_DUMP, dumps), start + timedelta(149))
+    assert_rows(forecast.select("forecast_cases", "pending_cases"), [(2.0, 14.0)] * 14)
+
+
 def test_case_forecast_covers_two_weeks_for_every_state(spark, small_tables):
     forecast = case_count_forecast(spark, small_tables).toPandas()
     assert (forecast.groupby("statecode").forecast_day.nunique() == 14).all()

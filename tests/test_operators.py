@@ -17,6 +17,7 @@ from lakeferry.operators.joins import join_dimensions, skew_join
 from lakeferry.operators.pairs import frequent_pairs
 from lakeferry.operators.profile import profile_columns, stage_counts
 from lakeferry.operators.quantiles import exact_quantiles
+from lakeferry.operators.records import flatten_struct
 from lakeferry.operators.running import with_preceding
 from tests.building import table
 from tests.comparing import assert_rows, rows_of
@@ -82,15 +83,14 @@ def test_frequent_pairs_are_exact_with_large_baskets(spark, minimum, small_baske
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     items = table(spark, "basket int, item int", rows)
-    result, basket_count = frequent_pairs(items, minimum, small_basket)
-    assert basket_count == len(baskets)
+    result = frequent_pairs(items, minimum, small_basket)
     assert_rows(result, [(*pair, count) for pair, count in counts.items() if count >= minimum])
 
 
 def test_a_basket_of_everything_is_not_expanded(spark):
     everything = spark.range(100_000).select(F.lit(0).alias("basket"), F.col("id").alias("item"))
     others = table(spark, "basket int, item bigint", [(1, 5), (1, 6), (2, 5), (2, 6), (2, 7)])
-    pairs, _ = frequent_pairs(everything.union(others), 3)
+    pairs = frequent_pairs(everything.union(others), 3)
     assert_rows(pairs, [(5, 6, 3)])
 
 
@@ -120,3 +120,11 @@ def test_an_empty_table_still_has_its_stages_and_columns(spark):
     stages = {"all": F.lit(True), "set": F.col("a").isNotNull()}
     assert_rows(stage_counts(empty, stages), [(1, "all", 0, 0), (2, "set", 0, 0)])
     assert_rows(profile_columns(empty), [("a", 0, 0, 0, 0, 0, None), ("b", 0, 0, 0, 0, None, None)])
+
+
+def test_struct_fields_are_lifted_with_or_without_new_names(spark):
+    nested = table(spark, "n int, s struct<a: int, b: string>", [(1, (2, "x")), (3, None)])
+    assert_rows(flatten_struct(nested, "s"), [(1, 2, "x"), (3, None, None)])
+    assert flatten_struct(nested, "s", ["b"]).columns == ["n", "b"]
+    renamed = flatten_struct(nested, "s", {"b": "letter"})
+    assert_rows(renamed.select("n", "letter"), [(1, "x"), (3, None)])
