@@ -63,6 +63,8 @@ def find_exact_copies(
     """
     rank = F.lit(0) if rank is None else F.coalesce(rank, F.lit(0))
     texts = docs.select(document_key(), text_bytes(), rank.cast("long").alias("rank"))
+    # In a fixed order, a task that is run again chooses the same delegates.
+    texts = texts.sortWithinPartitions("key", "rank")
 
     def choose_delegates(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
         trie, held = PatriciaTrie(), 0
