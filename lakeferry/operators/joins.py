@@ -28,12 +28,13 @@ def skew_join(
     """An inner, left, semi or anti equi-join that spreads hot left keys over all tasks.
 
     Pass any known upper bound on the rows of one left key as ``largest_group``: a small one
-    saves the pass that looks for hot keys.
+    saves the pass that looks for hot keys, as does a side that Spark is going to broadcast.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a salted join cannot be {how!r}")
-    if largest_group is not None and largest_group <= _hot_key_rows(left):
-        return left.join(right, list(on), how)
+    plain = left.join(right, list(on), how)
+    if (largest_group is not None and largest_group <= _hot_key_rows(left)) or _broadcasts(plain):
+        return plain
     (hot_hashes,) = _find_hot_keys(left, [on])
     return _salted_join(left, right, on, how, hot_hashes)
 
@@ -66,6 +67,13 @@ def covered_dates(
     return with_dates.withColumn(date, F.explode(F.filter("_dates", covers))).drop("_dates")
 
 
+def _broadcasts(joined: DataFrame) -> bool:
+    plan = joined._jdf.queryExecution().sparkPlan()
+    while plan.nodeName() == "Project":
+        plan = plan.child()
+    return plan.nodeName() == "BroadcastHashJoin"
+
+
 def _hot_key_rows(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(_DEFAULT_HOT_KEY_ROWS)))
 
