@@ -38,7 +38,7 @@ def prose_rules() -> dict[str, Column]:
     }
 
 
-def judge_quality(
+def assess_quality(
     docs: DataFrame,
     rules: Mapping[str, Column] | None = None,
     min_probability: float = 0.5,

@@ -11,7 +11,7 @@ from lakeferry.llm.mixing import cyclic_weights, plan_mix
 from lakeferry.llm.near_dedup import find_near_copies
 from lakeferry.llm.personal_data import find_personal_data
 from lakeferry.llm.quality_classifier import describe_documents, fit_quality, score_quality
-from lakeferry.llm.quality_rules import judge_quality
+from lakeferry.llm.quality_rules import assess_quality
 from lakeferry.llm.span_labelers import KINDS
 from lakeferry.llm.substring_dedup import remove_repeated_substrings
 from lakeferry.llm.tokenizing import encode
@@ -28,7 +28,7 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, and whether the weighted vote of the rules keeps it."""
-    verdicts, _ = judge_quality(read_documents(spark, data_dir))
+    verdicts, _ = assess_quality(read_documents(spark, data_dir))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "p_good", "objections")
 

@@ -10,7 +10,7 @@ from lakeferry.llm import quality_classifier as classifier
 from lakeferry.llm import queries
 from lakeferry.llm.corpus import is_held_out, read_documents, read_labels
 from lakeferry.llm.label_model import fit_label_model
-from lakeferry.llm.quality_rules import judge_quality
+from lakeferry.llm.quality_rules import assess_quality
 from lakeferry.llm.text_statistics import text_statistics
 from tests.building import table
 from tests.comparing import plan_of
@@ -56,7 +56,7 @@ def test_the_limits_that_no_vote_overrules(spark):
         return " ".join([f"word{number}" for number in range(distinct)] + ["again"] * repeated)
 
     docs = documents(spark, [text(49), text(50), text(30, 30), text(30, 31), None])
-    verdicts, accuracies = judge_quality(docs, {"lenient": F.lit(1)})
+    verdicts, accuracies = assess_quality(docs, {"lenient": F.lit(1)})
     assert in_order(verdicts, "kept") == [False, True, True, False, False]
     assert list(accuracies) == ["lenient"]
 
