@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lakeferry.functions.text import ColumnOrName
 
@@ -52,6 +53,17 @@ def record_array(
     return F.coalesce(uniform_array(exact, field, record_type), one_by_one)
 
 
+def document_fields(body: ColumnOrName, schema: StructType) -> Column:
+    """The fields of a valid body as a struct. It is parsed again only if some have other types."""
+    marked = StructType(list(schema)).add(_FRAME_KEY, "boolean").toNullable()
+
+    def unmarked(value: Column, marker: Column) -> Column:
+        return F.when(marker[_FRAME_KEY], F.struct(*(value[at].alias(at) for at in schema.names)))
+
+    salvaged = F.when(is_valid_json(body), F.from_json(body, schema))
+    return F.coalesce(_parse(body, f"struct<{marked.toDDL()}>", unmarked), salvaged)
+
+
 def is_valid_json(body: ColumnOrName) -> Column:
     """True if the body is exactly one well-formed JSON value."""
     return _parse(body, "string", lambda _, marker: marker == _MARKER).eqNullSafe(True)

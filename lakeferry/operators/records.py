@@ -22,9 +22,13 @@ def parse_records(documents: DataFrame, body: str, field: str, schema: str) -> D
     Ask for only the fields that are needed, since the parser skips the rest. If all of them are
     text, a bare number reads exactly as it is written.
     """
-    kept = documents.drop(body).columns
     all_text = all(isinstance(each.dataType, StringType) for each in as_schema(schema))
     records = record_array(body, field, f"struct<{schema}>", numbers_as_text=all_text)
+    return number_records(documents, records, documents.drop(body).columns)
+
+
+def number_records(documents: DataFrame, records: Column, kept: Sequence[str]) -> DataFrame:
+    """One row per element of an array: the ``kept`` columns, ``record_no`` and its fields."""
     exploded = documents.select(*kept, F.posexplode(records).alias("_index", "_record"))
     return exploded.select(*kept, (F.col("_index") + 1).alias("record_no"), "_record.*")
 

@@ -9,9 +9,10 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from lakeferry.functions.dates import add_seconds, time_literal
-from lakeferry.functions.envelopes import is_valid_json
+from lakeferry.functions.envelopes import document_fields, is_valid_json
 from lakeferry.functions.text import ColumnOrName
 from lakeferry.operators.columns import with_columns_once
+from lakeferry.schemas import as_schema
 from lakeferry.session import settings_under
 from lakeferry.sources import files
 
@@ -42,9 +43,10 @@ def scan_json_multiline(
     """
     if schema is None:
         schema = spark.read.json(path, multiLine=True, mode="DROPMALFORMED").schema
-    valid = scan_documents(spark, path).where(is_valid_json("body"))
-    parsed = with_columns_once(valid, {"document": F.from_json("body", schema)})
-    return parsed.select("file_name", "document.*")
+    document = document_fields("body", as_schema(schema))
+    parsed = with_columns_once(scan_documents(spark, path), {"document": document})
+    valid = parsed.where(F.col("document").isNotNull() | is_valid_json("body"))
+    return valid.select("file_name", "document.*")
 
 
 def sink_documents(

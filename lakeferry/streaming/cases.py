@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from lakeferry.cases.datasets import CURATED, RECORD_KEY
-from lakeferry.cases.records import DUMP_ORDER, case_records, curate
+from lakeferry.cases.records import DUMP_ORDER, RECORDS_FIELD, case_records, curate
 from lakeferry.functions.dates import month_of
-from lakeferry.functions.envelopes import is_valid_json
+from lakeferry.functions.envelopes import is_valid_json, record_array
 from lakeferry.functions.numbers import fill_default
 from lakeferry.functions.text import ascii_lower
+from lakeferry.operators.columns import with_columns_once
 from lakeferry.operators.filters import all_filled
+from lakeferry.operators.records import number_records
 from lakeferry.operators.running import with_preceding
-from lakeferry.schemas import CASE_DUMP
+from lakeferry.plans.scratch import cached
+from lakeferry.schemas import CASE_DUMP, CASE_FIELDS, text_schema
 from lakeferry.sources import parquet
 from lakeferry.sources.documents import stream_documents
 from lakeferry.sources.stored_table import StoredTable
@@ -53,17 +56,22 @@ class CaseCurationStream(DumpStream):
         return parquet.scan_if_present(self.spark, self._invalid_path, schema)
 
     def apply(self, batch: str, rows: DataFrame) -> None:
-        invalid = rows.where(~is_valid_json("body")).drop("body")
-        parquet.sink_parquet(invalid, f"{self._invalid_path}/batch={batch}")
-        self.table.append_batch(batch, curate(case_records(rows), RECORD_KEY), RECORD_KEY)
+        array = record_array("body", RECORDS_FIELD, f"struct<{text_schema(CASE_FIELDS)}>")
+        is_invalid = F.col("records").isNull() & ~is_valid_json("body")
+        parsed = with_columns_once(rows, {"records": array}).withColumn("is_invalid", is_invalid)
+        with cached(parsed.drop("body")) as dumps:
+            invalid = dumps.where("is_invalid").select("file_name", "dumped_at")
+            parquet.sink_parquet(invalid, f"{self._invalid_path}/batch={batch}")
+            records = number_records(dumps, F.col("records"), ["file_name"])
+            self.table.append_batch(batch, curate(records, RECORD_KEY), RECORD_KEY)
 
 
 class StatusChangeStream(DumpStream):
     """Keeps each entry's changes of status, in the order in which they were reported.
 
     A late dump can turn any later report into a change or the reverse, so all reports are kept.
-    They are filed under the month of their entry's first report, and a batch renumbers only the
-    months that hold one of its entries.
+    They are filed under the month of their entry's first report. A batch renumbers only its own
+    entries, and rewrites only the months that hold them.
     """
 
     def __init__(self, spark: SparkSession, path: str, json_files: bool = False) -> None:

@@ -82,6 +82,8 @@ def test_json_schema_is_inferred_across_files(spark, tmp_path):
     for name, body in {"1": '{\n"a": 1\n}', "2": '{"b": ["x"]}', "3": '{"c": '}.items():
         (tmp_path / name).write_text(body)
     assert_rows(scan_json_multiline(spark, str(tmp_path)), [("1", 1, None), ("2", None, ["x"])])
+    declared = scan_json_multiline(spark, str(tmp_path), "a int, b int")
+    assert_rows(declared, [("1", 1, None), ("2", None, None)])
 
 
 def test_a_partitioned_write_replaces_everything_within_a_file_limit(spark, tmp_path, configure):
