@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import owners
@@ -101,13 +101,17 @@ def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.
 def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame:
     """The texts with the least draws of each ``language``, which is given by its number."""
     language = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
-    # Thinning first keeps a large language from filling one window.
-    shares = F.lit([(1.5 * limit + 20) / size for size in sizes.values()])
-    thinned = labelled.withColumn("language", language).where(
-        F.col("draw") < F.get(shares, "language")
-    )
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw"))
-    chosen = thinned.withColumn("place", place).where(F.col("place") <= limit)
+
+    def drawn_below(cuts: list[float]) -> Column:
+        return F.col("draw") < F.get(F.lit(cuts), "language")
+
+    # Thinning first leaves few enough draws of a large language to find the exact cut among them.
+    shares = [(1.5 * limit + 20) / size for size in sizes.values()]
+    thinned = labelled.withColumn("language", language).where(drawn_below(shares))
+    thinned = materialize(thinned.hint("rebalance"))
+    first_unwanted = F.get(F.sort_array(F.collect_list("draw")), limit)
+    cuts = dict(thinned.groupBy("lang").agg(first_unwanted).collect())
+    chosen = thinned.where(drawn_below([cuts.get(name) or 1.0 for name in sizes]))
     return chosen.select("language", F.make_valid_utf8("text").alias("text"))
 
 

@@ -65,3 +65,11 @@ def test_ties_go_to_the_first_name_and_no_labels_give_no_language(spark, vocabul
     for labelled, expected in ((twins, ("x", 0.5)), (twins.limit(0), ("und", 0))):
         predicted = language.identify_languages(twins, language.fit_languages(labelled, vocabulary))
         assert in_order(predicted, "lang_pred", "score") == [pytest.approx(expected)] * 2
+
+
+def test_only_the_stated_number_of_documents_is_learned_from(spark, vocabulary):
+    def fitted(documents_given):
+        labelled = spark.range(documents_given).selectExpr("id doc_id", "'the' text", "'en' lang")
+        return language.fit_languages(labelled, vocabulary, 5, iterations=1).log_probabilities
+
+    assert np.array_equal(fitted(1_000), fitted(5)) and not np.array_equal(fitted(4), fitted(5))
