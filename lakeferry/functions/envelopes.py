@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lakeferry.functions.text import ColumnOrName
+from lakeferry.functions.text import ColumnOrName, as_column
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -29,6 +29,7 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INTEGER = r"(?:0|-?[1-9][0-9]*+)(?![.eE0-9-])"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?(?=\s*+[,}\]])"
 _KEY_OR_STRING = rf'({_STRING}\s*+:)|(?=(")){_STRING}'
+_END_OF_A_RESPELLED_NUMBER = r"[0-9](?:[.eE][+-]?[0-9]++|(?<=-0))\s*+[,}\]]"
 _UP_TO_A_RESPELLED_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})'
 
 
@@ -42,7 +43,7 @@ def record_array(
     A bare number reads exactly as it is written; pass ``numbers_as_text=False`` if the record has
     fields that are not text.
     """
-    exact = F.regexp_replace(body, _UP_TO_A_RESPELLED_NUMBER, '$1"$2"') if numbers_as_text else body
+    exact = _with_numbers_quoted(as_column(body)) if numbers_as_text else body
 
     def parse_object(element: Column, outline: Column) -> Column:
         return F.when(outline.startswith("{"), F.from_json(element, record_type))
@@ -75,6 +76,12 @@ def uniform_array(body: ColumnOrName, field: str, element_type: str) -> Column:
     return _parse(body, envelope, lambda value, marker: F.when(marker[_FRAME_KEY], value[field]))
 
 
+def _with_numbers_quoted(body: Column) -> Column:
+    # Stepping through all strings is slow, so a plain search first rules out most bodies.
+    quoted = F.regexp_replace(body, _UP_TO_A_RESPELLED_NUMBER, '$1"$2"')
+    return F.when(body.rlike(_END_OF_A_RESPELLED_NUMBER), quoted).otherwise(body)
+
+
 def _parse(body: ColumnOrName, value_type: str, pick: Callable[[Column, Column], Column]) -> Column:
     framed = F.concat(F.lit(f'{{"{_FRAME_KEY}":['), body, F.lit(f",{_MARKER}]}}"))
     schema = f"{_FRAME_KEY} array<{value_type}>, _damage string"
