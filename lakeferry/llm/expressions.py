@@ -8,6 +8,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_CHARS = 256
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for ``use``. Inside a lambda, Spark would do so for each element."""
@@ -84,9 +86,27 @@ def elements_in(values: Column, part: Column) -> Column:
     return F.slice(values, part["start"] + 1, part["stop"] - part["start"])
 
 
-def text_in(text: Column, part: Column) -> Column:
-    """The characters of a string, or the bytes of a binary, that a span covers."""
-    return F.substring(text, part["start"] + 1, part["stop"] - part["start"])
+def bytes_in(data: Column, part: Column) -> Column:
+    """The bytes of a binary that a span covers."""
+    return F.substring(data, part["start"] + 1, part["stop"] - part["start"])
+
+
+def characters_in(text: Column, parts: Column) -> Column:
+    """For each of an array of spans, the characters of a string that it covers.
+
+    Spark finds a character by counting from the start, so the string is first cut into blocks.
+    """
+
+    def cut_out(blocks: Column, part: Column) -> Column:
+        start, stop = part["start"], part["stop"]
+        first, last = (start / _BLOCK_CHARS).cast("int"), (stop / _BLOCK_CHARS).cast("int")
+        touched = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+        return F.substring(touched, start % _BLOCK_CHARS + 1, stop - start)
+
+    return bind(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}"), 0),
+        lambda blocks: F.transform(parts, lambda part: cut_out(blocks, part)),
+    )
 
 
 def logistic(log_odds: Column) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.corpus import document_id, whole_text
-from lakeferry.llm.expressions import bind, gaps, logistic, merged_spans, running, text_in
+from lakeferry.llm.expressions import bind, characters_in, gaps, logistic, merged_spans, running
 from lakeferry.llm.label_model import count_patterns, fit_label_model
 from lakeferry.llm.span_labelers import CONTEXT_CHARS, KINDS, LABELERS, SHAPES, Kind, shapes, signs
 from lakeferry.operators.columns import with_columns_once
@@ -52,11 +52,10 @@ def redact_personal_data(
 ) -> DataFrame:
     """The documents with all their columns, and a mask for each run of spans. Null stays null."""
     text = F.col("carried.text")
-    kept = gaps(F.col("runs"), F.length(text))
-    redacted = F.array_join(F.transform(kept, lambda gap: text_in(text, gap)), mask)
+    redacted = F.array_join(characters_in(text, gaps(F.col("runs"), F.length(text))), mask)
     found = _with_spans(docs, F.struct("*"), kinds, min_probability)
     rows = with_columns_once(found, {"runs": merged_spans(F.col("spans"))})
-    row = F.col("carried").withField("text", F.when(text.isNotNull(), redacted))
+    row = F.col("carried").withField("text", F.when(F.size("runs") > 0, redacted).otherwise(text))
     return rows.select(row.alias("row")).select("row.*")
 
 

@@ -36,7 +36,7 @@ from lakeferry.llm.corpus import (
     notes_on_texts,
     text_bytes,
 )
-from lakeferry.llm.expressions import covered, gaps, merged_spans, span, text_in
+from lakeferry.llm.expressions import bytes_in, covered, gaps, merged_spans, span
 from lakeferry.llm.prefix_free import repeated_windows
 from lakeferry.plans.scratch import materialize, materialize_measured
 
@@ -91,9 +91,8 @@ def remove_repeated_substrings(
     """
     repeats = find_repeated_substrings(docs, min_bytes, phrases_per_anchor)
     text, spans = F.col("text"), F.coalesce("spans", F.array())
-    kept = F.array_join(
-        F.transform(gaps(spans, F.length(text)), lambda gap: text_in(text, gap).cast("string")), ""
-    )
+    between = gaps(spans, F.length(text))
+    kept = F.array_join(F.transform(between, lambda gap: bytes_in(text, gap).cast("string")), "")
     return (
         docs.select(document_key(), text_bytes())
         .join(notes_on_texts(repeats), "key", "left")
@@ -194,7 +193,7 @@ def _spelled_out(wanted: DataFrame, texts: DataFrame) -> DataFrame:
             phrase["anchor"].alias("anchor"),
             phrase["phrases"].alias("phrases"),
             (F.col("offset") + phrase["start"]).alias("offset"),
-            text_in(F.col("text"), phrase).alias("text"),
+            bytes_in(F.col("text"), phrase).alias("text"),
         )
 
     sources = texts.join(notes_on_texts(requests), source).dropDuplicates(source)

@@ -75,3 +75,9 @@ def test_redaction_masks_each_run_of_spans_once(spark):
     docs = documents(spark, ["😀 a@b.example or +4111111111119!", "nothing\x01", None])
     expected = ["😀 # or #!", "nothing\x01", None]
     assert in_order(redact_personal_data(docs, "#"), "text") == expected
+
+
+def test_redaction_of_a_very_long_text_with_very_many_spans(spark):
+    between = [f" {'😀é' * (number % 7)}\r\n" for number in range(60_000)] + [" 😀é" * 50_000, ""]
+    redacted = redact_personal_data(documents(spark, ["a@b.example".join(between)]), "#")
+    assert in_order(redacted, "text") == ["#".join(between)]
