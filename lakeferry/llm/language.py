@@ -1,8 +1,9 @@
 """Language identification with one unigram model per language over a fixed vocabulary.
 
 The probability of a text in a language is the sum over all ways to cut it into pieces, which the
-forward algorithm gives. No piece spans two words, so that sum is a product over words, and each
-distinct word of a chunk is scored once. Case, ASCII digits and ASCII punctuation are ignored.
+forward algorithm gives. That sum is a product over the stretches that no piece can join, which
+are mostly words, and each distinct stretch of a chunk is scored once. Case, ASCII digits and ASCII
+punctuation are ignored.
 """
 
 from collections.abc import Iterator
@@ -29,8 +30,9 @@ MAX_LANGUAGES = 500
 _PSEUDO_COUNT = 0.01
 _UNKNOWN_PRIOR = 1e-6
 _CHUNK_BYTES = 1 << 23
+_SPACE = 32
 _LETTERS_ONLY = np.array(
-    [byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256)], np.uint8
+    [byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256)], np.uint8
 )
 
 
@@ -74,9 +76,10 @@ def fit_languages(
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     counts = np.zeros((len(sizes), vocabulary.size))
     if sizes:
-        words = materialize(_word_counts(_sample(labelled, sizes, documents_per_language)))
+        sample = _sample(labelled, sizes, documents_per_language)
+        stretches = materialize(_stretch_counts(sample, vocabulary))
         for _ in range(iterations):
-            counts = _expected_counts(words, vocabulary, _log_shares(counts))
+            counts = _expected_counts(stretches, vocabulary, _log_shares(counts))
     priors = _log_shares(np.array(list(sizes.values())))
     return LanguageModel(vocabulary, tuple(sizes), priors, _log_shares(counts))
 
@@ -115,33 +118,33 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     return chosen.select("language", F.make_valid_utf8("text").alias("text"))
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    def count_words(chunk: pa.RecordBatch) -> Columns:
-        distinct, words, rows = _words(chunk["text"])
+def _stretch_counts(sample: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    def count_stretches(chunk: pa.RecordBatch) -> Columns:
+        distinct, numbers, rows = _stretches(chunk["text"], vocabulary)
         languages = chunk["language"].to_numpy().astype(np.int64)
-        pairs, counts = np.unique(languages[rows] << 32 | words, return_counts=True)
-        return {"language": pairs >> 32, "word": distinct.take(pairs & 0xFFFFFFFF), "uses": counts}
+        pairs, uses = np.unique(languages[rows] << 32 | numbers, return_counts=True)
+        return {"language": pairs >> 32, "stretch": distinct.take(pairs & 0xFFFFFFFF), "uses": uses}
 
-    schema = "language int, word binary, uses bigint"
-    counted = map_chunks(sample, count_words, schema, _CHUNK_BYTES)
-    return counted.groupBy("language", "word").agg(F.sum("uses").alias("uses"))
+    schema = "language int, stretch binary, uses bigint"
+    counted = map_chunks(sample, count_stretches, schema, _CHUNK_BYTES)
+    return counted.groupBy("language", "stretch").agg(F.sum("uses").alias("uses"))
 
 
-def _expected_counts(words: DataFrame, vocabulary: Vocabulary, current: np.ndarray) -> np.ndarray:
+def _expected_counts(counted: DataFrame, vocabulary: Vocabulary, current: np.ndarray) -> np.ndarray:
     """How often each language uses each piece, if its ``current`` log probabilities are right."""
 
     def expect_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         expected = np.zeros(current.size)
         for batch in batches:
-            for rows, lattice in lattices(vocabulary, batch["word"]):
-                word = lattice.edge_strings()
-                cells = batch["language"][rows].to_numpy()[word] * vocabulary.size + lattice.pieces
+            for rows, lattice in lattices(vocabulary, batch["stretch"]):
+                row = lattice.edge_strings()
+                cells = batch["language"][rows].to_numpy()[row] * vocabulary.size + lattice.pieces
                 posteriors = lattice.edge_posteriors(current.reshape(-1)[cells])
-                np.add.at(expected, cells, posteriors * batch["uses"][rows].to_numpy()[word])
+                np.add.at(expected, cells, posteriors * batch["uses"][rows].to_numpy()[row])
         used = np.flatnonzero(expected)
         yield {"cell": used, "uses": expected[used]}
 
-    partial = map_partitions(words, expect_pieces, "cell bigint, uses double")
+    partial = map_partitions(counted, expect_pieces, "cell bigint, uses double")
     summed = partial.groupBy("cell").agg(F.sum("uses").alias("uses")).toArrow()
     counts = np.zeros(current.size)
     counts[summed["cell"].to_numpy()] = summed["uses"].to_numpy()
@@ -177,20 +180,26 @@ def _predicted(docs: DataFrame, model: LanguageModel, carried: Column) -> DataFr
 
 def log_likelihoods(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """The log probability of each text, in rows, under each language, in columns."""
-    distinct, words, rows = _words(texts)
-    of_words = np.empty((len(model.languages), len(distinct)), np.float32)
+    distinct, numbers, rows = _stretches(texts, model.vocabulary)
+    scores = np.empty((len(model.languages), len(distinct)), np.float32)
     for part, lattice in lattices(model.vocabulary, distinct):
         for language, pieces in enumerate(model.log_probabilities):
             summed = lattice.forward(pieces[lattice.pieces], np.logaddexp)
-            of_words[language, part] = summed[lattice.last]
-    return np.column_stack([np.bincount(rows, each[words], len(texts)) for each in of_words])
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words, each after a space; and for each use of one, its number and its row."""
-    data, offsets = unpack(pc.utf8_lower(texts))
-    split = pc.ascii_split_whitespace(pack(_LETTERS_ONLY[data], offsets).view(pa.large_string()))
-    filled = pc.not_equal(split.values, "")
-    words = split.values.filter(filled).dictionary_encode()
-    rows = owners(np.diff(split.offsets))[filled.to_numpy(zero_copy_only=False)]
-    return pc.binary_replace_slice(words.dictionary, 0, 0, " "), words.indices.to_numpy(), rows
+            scores[language, part] = summed[lattice.last]
+    return np.column_stack([np.bincount(rows, each[numbers], len(texts)) for each in scores])
+
+
+def _stretches(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct stretches; and for each use of one, its number and its row."""
+    stretches, offsets = vocabulary.stretches(_plain_words(texts))
+    encoded = stretches.dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy(), owners(np.diff(offsets))
+
+
+def _plain_words(texts: pa.Array) -> pa.Array:
+    """The texts as nothing but their words in lower case, each after one space."""
+    data, offsets = unpack(pc.binary_replace_slice(pc.utf8_lower(texts), 0, 0, " "))
+    data = _LETTERS_ONLY[data]
+    is_space = np.append(data == _SPACE, True)
+    surplus = np.flatnonzero(is_space[:-1] & is_space[1:])
+    return pack(np.delete(data, surplus), offsets - np.searchsorted(surplus, offsets))

@@ -4,10 +4,11 @@ See Nagata, "A Stochastic Japanese Morphological Analyzer Using a Forward-DP Bac
 Search Algorithm" (1994). The Viterbi score of a node is exactly the best that a path from the end
 can still gain there, so the search finishes paths in order of their scores and never strays.
 
-All paths of a text meet between its words. A path that leaves the best one in some word loses at
-least that word's margin, the gap between its two best segmentations. The N best paths can
-therefore differ only in the N - 1 words with the least margins, and the search has to branch only
-in those. Through all others it follows the Viterbi path, which is traced once per distinct word.
+All paths of a text meet between its stretches, which are mostly words. A path that leaves the best
+one in some stretch loses at least that stretch's margin, the gap between its two best
+segmentations. The N best paths can therefore differ only in the N - 1 stretches with the least
+margins, and the search has to branch only in those. Through all others it follows the Viterbi
+path, which is traced once per distinct stretch.
 """
 
 from bisect import bisect_left, insort
@@ -31,21 +32,21 @@ def segment(texts: pa.Array, vocabulary: Vocabulary, n_best: int) -> dict:
 
     An alternative has its ``score`` and the ``edits`` that turn the best ids into its own.
     """
-    words, word_offsets = _words(texts)
-    encoded = words.dictionary_encode()
+    stretches, stretch_offsets = vocabulary.stretches(_after_a_space(texts))
+    encoded = stretches.dictionary_encode()
     uses = encoded.indices.to_numpy()
     ids, lengths, scores, margins = _best_paths(encoded.dictionary, vocabulary)
     id_offsets = offsets_of(lengths[uses])
     best_ids = ids[ranges(offsets_of(lengths)[uses], lengths[uses])]
-    best_scores = np.diff(offsets_of(scores[uses])[word_offsets])
+    best_scores = np.diff(offsets_of(scores[uses])[stretch_offsets])
 
     margins = margins[uses]
     contested = [
         first + _least(margins[first:stop], n_best - 1)
-        for first, stop in pairwise(word_offsets.tolist())
+        for first, stop in pairwise(stretch_offsets.tolist())
     ]
-    searches = _search_words(words, contested, vocabulary, n_best)
-    text_offsets = id_offsets[word_offsets]
+    searches = _search_stretches(stretches, contested, vocabulary, n_best)
+    text_offsets = id_offsets[stretch_offsets]
     places = ((id_offsets[each] - first).tolist() for each, first in zip(contested, text_offsets))
     return {
         "ids": pa.ListArray.from_arrays(text_offsets, best_ids),
@@ -63,27 +64,19 @@ def spell_out(ids: pa.ListArray, vocabulary: Vocabulary) -> pa.Array:
     return pack(np.delete(data, spaces), offsets - np.searchsorted(spaces, offsets))
 
 
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of all texts, each with the spaces before it, and the offsets between texts.
-
-    A space is put before each non-empty text, so that its first word is cut like any other.
-    """
+def _after_a_space(texts: pa.Array) -> pa.Array:
+    """Put a space before each non-empty text, so that its first word is cut like any other."""
     data, offsets = unpack(texts)
     filled = np.diff(offsets) > 0
-    data, offsets = np.insert(data, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled)
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[1:-1] = (data[1:] == _SPACE) & (data[:-1] != _SPACE)
-    is_bound[offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    return pack(data, bounds), np.searchsorted(bounds, offsets)
+    return pack(np.insert(data, offsets[:-1][filled], _SPACE), offsets + offsets_of(filled))
 
 
-def _best_paths(words: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
-    """The best ids of all words, end to end; and each word's count of ids, score and margin."""
+def _best_paths(stretches: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, ...]:
+    """The best ids of all stretches, end to end; and each one's count of ids, score and margin."""
     ids = [np.empty(0, np.int32)]
-    lengths, scores = np.empty((2, len(words)), np.int64)
-    margins = np.empty(len(words))
-    for rows, lattice in lattices(vocabulary, words):
+    lengths, scores = np.empty((2, len(stretches)), np.int64)
+    margins = np.empty(len(stretches))
+    for rows, lattice in lattices(vocabulary, stretches):
         weights = vocabulary.scores[lattice.pieces]
         viterbi = lattice.forward(weights, np.maximum)
         losses = viterbi[lattice.stops] - viterbi[lattice.starts] - weights
@@ -115,34 +108,39 @@ def _least(values: np.ndarray, count: int) -> np.ndarray:
     return np.sort(close[values[close].argsort(kind="stable")[:count]])
 
 
-def _search_words(
-    words: pa.Array, contested: list[np.ndarray], vocabulary: Vocabulary, n_best: int
+def _search_stretches(
+    stretches: pa.Array, contested: list[np.ndarray], vocabulary: Vocabulary, n_best: int
 ) -> Iterator[list[tuple[float, list[list[int]]]]]:
-    """For each text, the best paths through its contested words: a score and each word's ids."""
-    data, word_offsets = unpack(words.take(np.concatenate(contested)))
-    text_offsets = offsets_of([len(chosen) for chosen in contested])
-    lattice = Lattice(vocabulary, pack(data, word_offsets[text_offsets]))
+    """For each text, the best paths through its contested stretches: a score and each one's ids."""
+    lattice = Lattice(vocabulary, stretches.take(np.concatenate(contested)))
     search = _BackwardSearch(lattice, vocabulary.scores[lattice.pieces])
-    for text, (first, stop) in enumerate(pairwise(text_offsets.tolist())):
-        origin, *word_ends = (word_offsets[first : stop + 1] + text).tolist()
-        paths = []
-        for score, steps in search.best_paths(origin, max(word_ends, default=origin), n_best):
-            ids = [[] for _ in word_ends]
+    joints = [0, *lattice.last.tolist()]
+    for first, stop in pairwise(offsets_of([len(chosen) for chosen in contested]).tolist()):
+        ends, paths = joints[first + 1 : stop + 1], []
+        for score, steps in search.best_paths(joints[first], joints[stop], n_best):
+            ids = [[] for _ in ends]
             while steps:
                 piece, node, steps = steps
-                ids[bisect_left(word_ends, node)].append(piece)
+                ids[bisect_left(ends, node)].append(piece)
             paths.append((score, ids))
         yield paths
 
 
 class _BackwardSearch:
-    """A* from the end of a string to its start, with Viterbi scores as the heuristic."""
+    """A* from a later node to an earlier one, with Viterbi scores as the heuristic.
+
+    The lattice's strings are chained: each begins at the last node of the one before it.
+    """
 
     def __init__(self, lattice: Lattice, weights: np.ndarray) -> None:
+        viterbi = lattice.forward(weights, np.maximum)
+        earlier = offsets_of(viterbi[lattice.last].astype(np.int64))[:-1]
+        self._viterbi = memoryview(viterbi + np.repeat(earlier, lattice.last - lattice.first + 1))
+        chained = np.arange(lattice.nodes)
+        chained[lattice.first[1:]] = lattice.last[:-1]
         order = np.argsort(lattice.stops, kind="stable")
-        self._viterbi = memoryview(lattice.forward(weights, np.maximum))
         self._incoming = memoryview(offsets_of(np.bincount(lattice.stops, minlength=lattice.nodes)))
-        edges = lattice.starts, lattice.pieces, weights
+        edges = chained[lattice.starts], lattice.pieces, weights
         self._edges = [memoryview(part[order]) for part in edges]
 
     def best_paths(self, first: int, last: int, count: int) -> Iterator[tuple[float, tuple | None]]:
@@ -150,7 +148,7 @@ class _BackwardSearch:
         viterbi, incoming, (starts, pieces, weights) = self._viterbi, self._incoming, self._edges
         promise = itemgetter(0)
         # The most promising hypothesis is last, and of equal ones the newest.
-        agenda = [(viterbi[last], 0, last, None)]
+        agenda = [(np.inf, 0, last, None)]
         while agenda and count:
             _, gained, node, steps = agenda.pop()
             if node == first:
@@ -168,15 +166,15 @@ class _BackwardSearch:
 def _as_edits(
     paths: list[tuple[float, list[list[int]]]], text_score: int, places: list[int]
 ) -> list[dict]:
-    (best_score, best_words), *others = paths
+    (best_score, best_ids), *others = paths
     return [
         {
             "score": (text_score - best_score + score) * SCORE_UNIT,
             "edits": [
                 {"start": place, "stop": place + len(best), "ids": own}
-                for place, best, own in zip(places, best_words, words, strict=True)
+                for place, best, own in zip(places, best_ids, ids, strict=True)
                 if own != best
             ],
         }
-        for score, words in others
+        for score, ids in others
     ]

@@ -5,15 +5,16 @@ so a marker character in it is spelled in bytes and survives a round trip.
 """
 
 import os
-import re
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 
 from lakeferry.llm.arrays import ranges
+from lakeferry.llm.chunks import pack, unpack
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
@@ -39,18 +40,30 @@ class Vocabulary:
     ) -> None:
         if len(byte_ids) != 256:
             raise ValueError("the model must have a fallback piece for each byte")
-        if any(re.search(rb"[^ ] ", pieces[piece]) for piece in ordinary_ids):
-            raise ValueError("no piece may reach from one word into the next")
         self.size = len(pieces)
         self.scores = np.rint(np.asarray(log_probabilities) / SCORE_UNIT).astype(np.int64)
         self._spellings = pa.array([*pieces, _UNKNOWN], pa.large_binary())
         self._byte_ids = np.asarray(byte_ids, np.int32)
+        self._parting = _parting_pairs([pieces[piece] for piece in ordinary_ids])
         self._build_trie({pieces[piece]: piece for piece in ordinary_ids})
 
     def spell(self, ids: np.ndarray) -> pa.Array:
         """The bytes of each id. Control pieces have none, and an unknown id is U+FFFD."""
         return self._spellings.take(np.where((ids >= 0) & (ids < self.size), ids, self.size))
 
+    def stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Cut texts between all characters that no piece can join; and give the offsets of texts.
+
+        Every segmentation has these cuts, so each stretch can be segmented alone. A stretch is
+        mostly a word with the space before it, or a single character in a script without spaces.
+        """
+        data, offsets = unpack(texts)
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._parting[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        return pack(data, cuts), np.searchsorted(cuts, offsets)
+
     def occurrences(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, stop and id of every piece in strings that each end with a `BOUNDARY`.
 
@@ -93,6 +106,13 @@ class Vocabulary:
         self._is_character[ends] = [len(piece.decode()) == 1 for piece in ids]
 
 
+def _parting_pairs(pieces: Sequence[bytes]) -> np.ndarray:
+    """For each pair of bytes, whether the second starts a character and no piece has the pair."""
+    parting = np.arange(1 << 16) & 0xC0 != 0x80
+    parting[[first << 8 | second for piece in pieces for first, second in pairwise(piece)]] = False
+    return parting
+
+
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a model with byte fallback; by default `DEFAULT_MODEL` in the folder ``TOKENIZER_DIR``.
 

@@ -16,7 +16,7 @@ from tests.llm.brute_force import all_segmentations
 from tests.llm.corpora import documents, in_order
 
 
-@pytest.mark.parametrize("text", ["then", "über alles", "a𝒳b"])
+@pytest.mark.parametrize("text", ["then", "über alles", "a𝒳b", "房子in那里 to"])
 def test_scores_and_expected_counts_sum_over_all_segmentations(vocabulary, processor, text):
     ids = {processor.id_to_piece(piece): piece for piece in range(len(processor))}
     scores = np.log(np.random.default_rng(0).random((2, vocabulary.size)))

@@ -1,5 +1,6 @@
 """N-best segmentations against listing them all, and decoding by exact round trips."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
@@ -26,6 +27,7 @@ def paths_by_document(encoded):
 @pytest.mark.parametrize("n_best", [1, 3, 25])
 def test_the_n_best_are_the_best_of_all_segmentations(spark, vocabulary, processor, n_best):
     texts = ["", "a", "the the the", "in a to of it", "  über\n𝒳 ", "nationals", "a b c d e f g"]
+    texts += ["go\ning", "in中to文the", "to1day2s", "梦"]
     names = {processor.id_to_piece(piece): piece for piece in range(len(processor))}
     found = paths_by_document(encode(documents(spark, texts), vocabulary, n_best))
     for doc_id, text in enumerate(texts):
@@ -36,6 +38,18 @@ def test_the_n_best_are_the_best_of_all_segmentations(spark, vocabulary, process
         assert [scores.pop(tuple(ids)) for _, ids in found[doc_id]] == best_scores
 
 
+def test_text_without_spaces_is_cut_wherever_no_piece_can_join_it(vocabulary):
+    stretches, offsets = vocabulary.stretches(pa.array(["房子就在那里", "", " two words\n"]))
+    assert [each.decode() for each in stretches.to_pylist()] == [*"房子就在那里", " two", " words", "\n"]
+    assert offsets.tolist() == [0, 6, 6, 9]
+
+
+def test_no_piece_is_ever_cut(vocabulary, processor):
+    whole = [piece for piece in range(len(processor)) if not processor.is_control(piece)]
+    pieces = vocabulary.spell(np.array(whole))
+    assert vocabulary.stretches(pieces)[0].to_pylist() == pieces.to_pylist()
+
+
 def test_a_unigram_model_is_segmented_as_by_its_own_library(spark, processor, tmp_path):
     schema = pytest.importorskip("sentencepiece.sentencepiece_model_pb2")
     model = schema.ModelProto.FromString(processor.serialized_model_proto())
@@ -72,7 +86,7 @@ def test_the_query_decodes_exactly_here_and_in_the_library(
 
 
 def test_very_long_texts_with_and_without_spaces(spark, vocabulary):
-    texts = ["many words " * 200_000, "a" * 30_000, "梦" * 10_000, " " * 5_000, None]
+    texts = ["many words " * 200_000, "a" * 30_000, "梦" * 500_000, " " * 5_000, None]
     decoded = decode(encode(documents(spark, texts), vocabulary), vocabulary)
     assert in_order(decoded, "text") == [text or "" for text in texts]
 
