@@ -84,7 +84,7 @@ def _shuffle_tasks(df: DataFrame) -> int:
 
 def _key_hash(df: DataFrame, key: Sequence[str]) -> Column:
     """Hash a key in the types it has in ``df``, as equal numbers of other widths hash apart."""
-    parts = df.select(*key).schema
+    parts = df.select(*key).schema.toNullable()
     return F.xxhash64(*(F.col(part.name).try_cast(part.dataType) for part in parts))
 
 

@@ -128,3 +128,10 @@ def test_struct_fields_are_lifted_with_or_without_new_names(spark):
     assert flatten_struct(nested, "s", ["b"]).columns == ["n", "b"]
     renamed = flatten_struct(nested, "s", {"b": "letter"})
     assert_rows(renamed.select("n", "letter"), [(1, "x"), (3, None)])
+
+
+def test_a_hot_struct_key_joins_one_whose_fields_may_be_null(spark, as_if_large):
+    left = spark.range(20).selectExpr("named_struct('part', 1) AS key", "id")
+    right = table(spark, "key struct<part: int>, name string", [((1,), "one"), ((None,), "none")])
+    joined = skew_join(left, right, ["key"]).select("id", "name")
+    assert_rows(joined, [(number, "one") for number in range(20)])
