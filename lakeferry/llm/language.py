@@ -65,7 +65,8 @@ def fit_languages(
     """Learn piece probabilities from ``text`` and ``lang`` by expectation-maximisation.
 
     Rows without a ``lang`` are passed over. Priors come from all the others, and probabilities
-    from the whole texts of at most ``documents_per_language`` each, chosen by hash.
+    from the whole texts of at most ``documents_per_language`` each, chosen by hash. A repeated
+    row is chosen once at most.
     """
     draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 53)) / (1 << 53)
     labelled = labelled.select(
@@ -111,7 +112,7 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], limit: int) -> DataFrame
     # Thinning first leaves few enough draws of a large language to find the exact cut among them.
     shares = [(1.5 * limit + 20) / size for size in sizes.values()]
     thinned = labelled.withColumn("language", language).where(drawn_below(shares))
-    thinned = materialize(thinned.hint("rebalance"))
+    thinned = materialize(thinned.distinct())
     first_unwanted = F.get(F.sort_array(F.collect_list("draw")), limit)
     cuts = dict(thinned.groupBy("lang").agg(first_unwanted).collect())
     chosen = thinned.where(drawn_below([cuts.get(name) or 1.0 for name in sizes]))

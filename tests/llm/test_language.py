@@ -73,3 +73,11 @@ def test_only_the_stated_number_of_documents_is_learned_from(spark, vocabulary):
         return language.fit_languages(labelled, vocabulary, 5, iterations=1).log_probabilities
 
     assert np.array_equal(fitted(1_000), fitted(5)) and not np.array_equal(fitted(4), fitted(5))
+
+
+def test_a_row_repeated_beyond_the_sample_size_is_learned_from_once(spark, vocabulary):
+    def fitted(copies):
+        labelled = spark.range(copies).selectExpr("7 doc_id", "'the' text", "'en' lang")
+        return language.fit_languages(labelled, vocabulary, 5, iterations=1).log_probabilities
+
+    assert np.array_equal(fitted(20), fitted(1))
