@@ -18,6 +18,8 @@ _SETTINGS = {
     # Otherwise a step's shuffle files stay until the next garbage collection, and a job that
     # shuffles the corpus twice needs the disk for both copies.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join whose rows are then deduplicated is not split otherwise, however hot one document is.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A joined row may carry a whole text, so far fewer than usual overload a task.
     HOT_KEY_ROWS_SETTING: "200",
 }
@@ -59,8 +61,8 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 
 
 def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``key``."""
-    wanted = keyed_rows(docs).join(keys.hint("merge"), "key", "left_semi")
+    """One row of ``docs`` for each ``key``. No task gets all copies of a much repeated row."""
+    wanted = corpus_join(keyed_rows(docs), keys.select("key").distinct(), ["key"], "left_semi")
     return wanted.dropDuplicates(["key"]).select("row.*")
 
 

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.corpus import WORD, document_key, keyed_rows, whole_text
+from lakeferry.llm.corpus import WORD, corpus_join, document_key, keyed_rows, whole_text
 from lakeferry.operators.joins import skew_join
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize, materialize_measured
@@ -101,7 +101,7 @@ def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRule
     plan = plan_mix(docs, weights, rules).where("copies > 0")
     wanted = materialize(plan.groupBy("key", _origin()).agg(F.sum("copies").alias("copies")))
     rows = keyed_rows(docs).select("*", "row.source").withColumn("origin", _origin())
-    chosen = rows.join(wanted.hint("merge"), ["key", "origin"]).dropDuplicates(["key", "origin"])
+    chosen = corpus_join(rows, wanted, ["key", "origin"]).dropDuplicates(["key", "origin"])
     return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
