@@ -14,6 +14,8 @@ WHITESPACE = b" \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 KEY = "key struct<doc_id: bigint, variant: bigint>"
 
+_COPIES_IN_LOT = 500
+
 _SETTINGS = {
     # Otherwise a step's shuffle files stay until the next garbage collection, and a job that
     # shuffles the corpus twice needs the disk for both copies.
@@ -66,11 +68,28 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return wanted.dropDuplicates(["key"]).select("row.*")
 
 
+def repeat_rows(counted: DataFrame, most_copies: int | None) -> DataFrame:
+    """Each row as often as its positive ``copies`` says, with a ``copy`` number from zero.
+
+    Copies are made in lots of bounded size. If the row with ``most_copies`` needs several, the
+    lots are first dealt to all tasks by their ``key`` and number.
+    """
+    firsts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(_COPIES_IN_LOT))
+    lots = counted.withColumn("first", F.explode(firsts))
+    if (most_copies or 0) > _COPIES_IN_LOT:
+        # Without a stated number, Spark would merge the partitions while they are still small.
+        tasks = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        lots = lots.repartition(tasks, "key", "first")
+    last = F.least(F.col("first") + _COPIES_IN_LOT, "copies") - 1
+    return lots.withColumn("copy", F.explode(F.sequence("first", last))).drop("copies", "first")
+
+
 def corpus_join(
     left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join two tables that both grow with the corpus: by sorting, with hot left keys spread."""
-    return skew_join(left, right.hint("merge"), on, how)
+    with corpus_settings(left.sparkSession):
+        return skew_join(left, right.hint("merge"), on, how)
 
 
 def notes_on_texts(df: DataFrame) -> DataFrame:

@@ -17,7 +17,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeferry.llm.corpus import WORD, corpus_join, document_key, keyed_rows, whole_text
+from lakeferry.llm.corpus import (
+    WORD,
+    corpus_join,
+    document_key,
+    keyed_rows,
+    repeat_rows,
+    whole_text,
+)
 from lakeferry.operators.joins import skew_join
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize, materialize_measured
@@ -62,11 +69,10 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules())
     source the greatest counts. Repeated rows are separate documents. Reruns agree, however the
     input is partitioned.
     """
-    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
-    sized = materialize(docs.select(document_key(), _origin(), size.alias("size")))
+    sized = _sized(docs)
     sources, most_rows = _source_quotas(sized, weights, rules)
 
-    draw = F.xxhash64(F.lit(rules.seed), "key")
+    draw = F.xxhash64(F.lit(rules.seed), "key").bitwiseXOR(F.col("copy"))
     in_shard = Window.partitionBy("origin", "shard").orderBy(F.xxhash64(draw), "key")
     up_to_here = F.sum("size").over(in_shard.rowsBetween(Window.unboundedPreceding, 0))
     placed = materialize(
@@ -99,10 +105,12 @@ def plan_mix(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules())
 def mix_documents(docs: DataFrame, weights: DataFrame, rules: MixRules = MixRules()) -> DataFrame:
     """Each document, whole and with all its columns, as many times as `plan_mix` says."""
     plan = plan_mix(docs, weights, rules).where("copies > 0")
-    wanted = materialize(plan.groupBy("key", _origin()).agg(F.sum("copies").alias("copies")))
+    wanted, copies = materialize_measured(
+        plan.groupBy("key", _origin()).agg(F.sum("copies").alias("copies")), most=F.max("copies")
+    )
     rows = keyed_rows(docs).select("*", "row.source").withColumn("origin", _origin())
     chosen = corpus_join(rows, wanted, ["key", "origin"]).dropDuplicates(["key", "origin"])
-    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return repeat_rows(chosen, copies["most"]).select("row.*")
 
 
 def apportion(
@@ -145,6 +153,16 @@ def _origin() -> Column:
     return F.struct(_source()).alias("origin")
 
 
+def _sized(docs: DataFrame) -> DataFrame:
+    """Each row's ``key``, ``origin`` and ``size``, and a ``copy`` number that parts equal rows."""
+    size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
+    equal_rows = docs.groupBy(document_key(), _origin(), size.alias("size"))
+    counted, copies = materialize_measured(
+        equal_rows.agg(F.count("*").alias("copies")), most=F.max("copies")
+    )
+    return repeat_rows(counted, copies["most"])
+
+
 def _source_quotas(sized: DataFrame, weights: DataFrame, rules: MixRules) -> tuple[DataFrame, int]:
     """Each source's size, target, shards and blocks; and the rows of the largest source."""
     stated = weights.groupBy(_origin()).agg(F.max("weight").cast("double").alias("weight"))

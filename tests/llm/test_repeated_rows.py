@@ -21,6 +21,19 @@ def test_keeping_one_row_of_each_key(docs, as_if_large):
     assert_rows(kept, rows_of(docs.distinct()))
 
 
+def test_a_repeated_row_is_spread_without_any_setting(docs):
+    assert "_salt" in plan_of(keep_documents(docs, keyed_rows(docs)))
+
+
+@pytest.mark.parametrize("mix", [plan_mix, mix_documents])
+def test_no_task_mixes_most_copies_of_a_row(spark, mix, as_if_large):
+    copies = spark.range(20_000).selectExpr("7 AS doc_id", "'two words' AS text", "'a' AS source")
+    mixed = mix(copies, cyclic_weights(copies, [1]))
+    loads = [task["count"] for task in mixed.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 20_000
+    assert max(loads) < 10_000
+
+
 def test_mixing_takes_the_planned_copies(docs, as_if_large):
     weights = cyclic_weights(docs, [1])
     mixed = mix_documents(docs, weights)
