@@ -30,7 +30,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came earlier, and drop the documents that had nothing else."""
+    """Delete all lines that came earlier, and drop the documents that had nothing else."""
     return drop_repeated_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 

@@ -1,4 +1,4 @@
-"""Deleting runs of lines that the corpus has had before, found by winnowing.
+"""Deleting lines that the corpus has had before: long runs by winnowing, the rest one by one.
 
 See Schleimer et al., "Winnowing: Local Algorithms for Document Fingerprinting" (2003). The least
 line hash of every window is a fingerprint, and a window is as long as the shortest run that
@@ -7,13 +7,16 @@ counts. So both copies of any such run are sure to have a fingerprint on the sam
 Positions that share a fingerprint are never paired. Each is extended backwards and forwards, and
 compared with the earliest position that has the same lines that far. This deletes just what
 extending every pair would, in time linear in the copies of a line.
+
+A repeat that is shorter than a window need not have a fingerprint. So every line is also compared
+on its own with the earliest place of its hash, which each task narrows down before the shuffle.
 """
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.chunks import map_chunks
@@ -32,36 +35,37 @@ from lakeferry.plans.scratch import materialize
 
 _HASH_BYTES = 16
 
-# A fingerprint with the hashes, numbers and word counts of the lines around it; it is line `at`.
-_FINGERPRINTS = (
-    f"{KEY}, fingerprint bigint, at int, hashes binary, lines array<int>, words array<int>"
-)
+# The hash, number and word count of a line, at index `at`. Only a line that has a fingerprint
+# comes with those of the lines around it.
+_POSITIONS = f"{KEY}, fingerprint bigint, at int, hashes binary, lines array<int>, words array<int>"
 
 
 def find_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """The ``key`` of each document with repeats, and their ``runs`` as spans of line numbers.
 
-    A run is a repeat if it has ``min_lines`` lines or ``min_words`` words, and also starts earlier:
-    in a document with a lesser id or higher up in the same one. Whitespace around a line is
-    ignored. Blank lines are passed over, and belong to a run only inside it. A repeated row is no
-    repeat of itself; its copies all get the same result.
+    A line of any length is a repeat if it also stands earlier: in a document with a lesser id or
+    higher up in the same one. Whitespace around a line is ignored. Blank lines are passed over,
+    and go only inside a run of ``min_lines`` lines or ``min_words`` words that came earlier as a
+    whole. A repeated row is no repeat of itself; its copies all get the same result.
     """
     if min_lines < 1 or min_words < 1:
         raise ValueError("min_lines and min_words must be positive")
 
     def winnow(chunk: pa.RecordBatch) -> list[dict]:
         return [
-            {"key": row["key"], **fingerprint}
+            {"key": row["key"], **position}
             for row in chunk.to_pylist()
-            for fingerprint in _fingerprints(row["text"], min_lines, min_words)
+            for position in _positions(row["text"], min_lines, min_words)
         ]
 
     with corpus_settings(docs.sparkSession):
         texts = docs.select(document_key(), text_bytes())
-        positions = materialize(map_chunks(texts, winnow, _FINGERPRINTS))
-        shared = positions.groupBy("fingerprint").count().where("count > 1")
-        matches = corpus_join(positions, shared, ["fingerprint"], "left_semi")
-        runs = materialize(_extended(matches, min_lines, min_words))
+        positions = materialize(map_chunks(texts, winnow, _POSITIONS))
+        fingerprints = positions.where("fingerprint IS NOT NULL")
+        shared = fingerprints.groupBy("fingerprint").count().where("count > 1")
+        matches = corpus_join(fingerprints, shared, ["fingerprint"], "left_semi")
+        single_lines = positions.select(*_run(F.col("at"), F.col("at")))
+        runs = materialize(_extended(matches, min_lines, min_words)).union(single_lines)
         origins = runs.groupBy("content").agg(
             F.min("place").alias("earliest"), F.max("place").alias("latest")
         )
@@ -93,7 +97,7 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, min_words: int = 50
     return rows.select("row.*")
 
 
-def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[dict]:
+def _positions(text: bytes, min_lines: int, min_words: int) -> Iterator[dict]:
     lines = {at: line for at, line in enumerate(map(bytes.strip, text.split(b"\n"))) if line}
     numbers = list(lines)
     hashes = [xxhash.xxh3_128_digest(line) for line in lines.values()]
@@ -105,10 +109,11 @@ def _fingerprints(text: bytes, min_lines: int, min_words: int) -> Iterator[dict]
             if stop - first == min_lines or sum(words[first:stop]) >= min_words:
                 minima.add(min(range(first, stop), key=hashes.__getitem__))
                 break
-    for at in sorted(minima):
-        around = slice(max(at - _reach(min_lines), 0), at + _reach(min_lines) + 1)
+    for at, line_hash in enumerate(hashes):
+        reach = _reach(min_lines) if at in minima else 0
+        around = slice(max(at - reach, 0), at + reach + 1)
         yield {
-            "fingerprint": int.from_bytes(hashes[at][-8:], signed=True),
+            "fingerprint": int.from_bytes(line_hash[-8:], signed=True) if at in minima else None,
             "at": at - around.start,
             "hashes": b"".join(hashes[around]),
             "lines": numbers[around],
@@ -122,7 +127,7 @@ def _reach(min_lines: int) -> int:
 
 
 def _extended(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
-    """Every way to extend a match to a run that counts: its ``content``, ``place`` and ``stop``."""
+    """Every way to extend a match to a run that counts."""
     first, last = F.col("first"), F.col("last")
     farthest = F.least(first + _reach(min_lines), F.size("lines") - 1)
     length = last - first + 1
@@ -130,11 +135,17 @@ def _extended(matches: DataFrame, min_lines: int, min_words: int) -> DataFrame:
         matches.withColumn("first", F.explode(F.sequence(F.lit(0), "at")))
         .withColumn("last", F.explode(F.sequence("at", farthest)))
         .where((length >= min_lines) | (total(F.slice("words", first + 1, length)) >= min_words))
-        .select(
-            F.substring("hashes", first * _HASH_BYTES + 1, length * _HASH_BYTES).alias("content"),
-            F.struct("key", F.get("lines", first).alias("start")).alias("place"),
-            (F.get("lines", last) + 1).alias("stop"),
-        )
+        .select(*_run(first, last))
+    )
+
+
+def _run(first: Column, last: Column) -> tuple[Column, ...]:
+    """The ``content``, ``place`` and ``stop`` of a position's lines from one index to another."""
+    length = last - first + 1
+    return (
+        F.substring("hashes", first * _HASH_BYTES + 1, length * _HASH_BYTES).alias("content"),
+        F.struct("key", F.get("lines", first).alias("start")).alias("place"),
+        (F.get("lines", last) + 1).alias("stop"),
     )
 
 

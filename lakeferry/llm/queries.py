@@ -22,7 +22,7 @@ MIN_QUALITY_SCORE = 0.3
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text without the runs of 3 lines or 50 words that came earlier in the corpus."""
+    """Every text without the lines and runs of lines that came earlier in the corpus."""
     return delete_repeated_lines(read_documents(spark, data_dir))
 
 

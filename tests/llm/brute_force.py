@@ -36,7 +36,7 @@ def basic_counts(text: str | None) -> tuple[int, ...]:
 
 
 def without_repeated_lines(texts: list[str], min_lines: int, min_words: int) -> list[str]:
-    """Extend every pair of equal lines as far as it goes, and delete the later run if it counts."""
+    """Delete the later of every pair of equal lines, and the run it extends to if that counts."""
     docs = [
         [(at, line.strip(WHITESPACE)) for at, line in enumerate(text.split("\n")) if words_of(line)]
         for text in texts
@@ -48,6 +48,7 @@ def without_repeated_lines(texts: list[str], min_lines: int, min_words: int) ->
     deleted = set()
     for same in places.values():
         for (early, i), (late, j) in combinations(same, 2):
+            deleted.add((late, docs[late][j][0]))
             run = []
             for (_, original), (at, line) in zip(docs[early][i:], docs[late][j:]):
                 if line != original:

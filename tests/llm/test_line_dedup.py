@@ -26,13 +26,18 @@ def test_no_run_that_counts_escapes_the_fingerprints(spark, as_if_large, min_lin
     result = delete_repeated_lines(documents(spark, texts), min_lines, min_words)
     assert in_order(result, "text") == without_repeated_lines(texts, min_lines, min_words)
 
+    # Only a whole run takes blank lines with it, so these show every step of every run.
+    spaced = [text.replace("\n", "\n\n") for text in texts]
+    result = delete_repeated_lines(documents(spark, spaced), min_lines, min_words)
+    assert in_order(result, "text") == without_repeated_lines(spaced, min_lines, min_words)
 
-def test_runs_are_extended_both_ways_and_short_repeats_stay(spark):
+
+def test_runs_are_extended_both_ways_and_short_repeats_go(spark):
     passage = " ".join(map(str, range(50)))
     texts = ["a\nb\nc\nd\ne", "x\na\nb\n\nc\nd\ne\ny", "a\nb\nz", passage, f"q\n{passage}", None]
     result = delete_repeated_lines(documents(spark, texts))
-    assert in_order(result, "text") == [texts[0], "x\ny", texts[2], passage, "q", None]
-    counts = [(5, 0), (8, 6), (3, 0), (1, 0), (2, 1), (0, 0)]
+    assert in_order(result, "text") == [texts[0], "x\ny", "z", passage, "q", None]
+    counts = [(5, 0), (8, 6), (3, 2), (1, 0), (2, 1), (0, 0)]
     assert in_order(result, "n_lines", "n_removed") == counts
 
 
@@ -46,3 +51,14 @@ def test_emptied_documents_go_and_a_repeated_row_is_no_repeat_of_itself(spark):
     rows = [(1, "a\nb\nc"), (1, "a\nb\nc"), (2, "a\nb\nc\n"), (3, ""), (4, None)]
     remaining = drop_repeated_lines(table(spark, "doc_id bigint, text string", rows))
     assert_rows(remaining, rows[:2] + rows[3:])
+
+
+def test_short_repeats_go_however_many_documents_hold_them(spark, as_if_large):
+    # Made up: a footer in many texts, two lines in just two, and a line twice in one.
+    pages = [f"page {number}\n Back to top\r" for number in range(30)]
+    texts = [*pages, "a\nb\nx", "y\na\nb", "again\n\nown\n\nagain", "Back to top"]
+    expected = [pages[0], *(f"page {number}" for number in range(1, 30))]
+    expected += ["a\nb\nx", "y", "again\n\nown\n"]
+    docs = documents(spark, texts)
+    assert in_order(delete_repeated_lines(docs), "text") == [*expected, ""]
+    assert in_order(drop_repeated_lines(docs), "text") == expected
