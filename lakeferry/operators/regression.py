@@ -8,8 +8,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.plans.scratch import cached
-
 FEATURES = "features"
 LABEL = "label"
 
@@ -26,8 +24,10 @@ class LinearModel:
 
     def prediction(self) -> Column:
         """The model's value for each row, as a plain expression."""
-        terms = (F.col(FEATURES)[index] * weight for index, weight in enumerate(self.coefficients))
-        return sum(terms, F.lit(self.intercept))
+        # Spelled out term by term, the sum generates a method too long for the JVM to compile.
+        weights = F.array(*map(F.lit, self.coefficients))
+        terms = F.zip_with(FEATURES, weights, lambda feature, weight: feature * weight)
+        return F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
 
 
 def fit_robust(examples: DataFrame, reweightings: int = 2, ridge: float = 1e-3) -> LinearModel:
@@ -35,16 +35,18 @@ def fit_robust(examples: DataFrame, reweightings: int = 2, ridge: float = 1e-3)
 
     This is iteratively reweighted least squares. Each fit is a single pass that sums the normal
     equations, so the number of passes does not depend on the data.
+
+    Every pass derives the features anew, since they are many times wider than the columns they
+    come from. Store those columns first if they are costly to compute.
     """
-    with cached(examples.select(FEATURES, LABEL)) as examples:
-        model = _least_squares(examples, F.lit(1.0), ridge)
-        for _ in range(reweightings):
-            residual = F.abs(F.col(LABEL) - model.prediction())
-            limit = _HUBER_LIMIT * examples.agg(F.percentile_approx(residual, 0.5, 100)).first()[0]
-            if limit < 1e-9:
-                break
-            model = _least_squares(examples, limit / F.greatest(residual, F.lit(limit)), ridge)
-        return model
+    model = _least_squares(examples, F.lit(1.0), ridge)
+    for _ in range(reweightings):
+        residual = F.abs(F.col(LABEL) - model.prediction())
+        limit = _HUBER_LIMIT * examples.agg(F.percentile_approx(residual, 0.5, 100)).first()[0]
+        if limit < 1e-9:
+            break
+        model = _least_squares(examples, limit / F.greatest(residual, F.lit(limit)), ridge)
+    return model
 
 
 def category_code(column: str, width: int) -> list[Column]:
