@@ -26,7 +26,9 @@ def case_api_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the records of all good API answers as headerless CSV, going on past failures."""
     folder = scratch_dir(spark, "case-landing")
     api.land_responses(_responses(spark, data_dir), f"{folder}/records", f"{folder}/failures")
-    return scan_csv(spark, f"{folder}/records", CASE_FIELDS, multiline=True, keep_empty=True)
+    return scan_csv(
+        spark, f"{folder}/records", CASE_FIELDS, multiline=True, keep_empty=True, paired_quotes=True
+    )
 
 
 def api_to_curated_cases(spark: SparkSession, data_dir: str) -> DataFrame:

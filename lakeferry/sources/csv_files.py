@@ -2,10 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lakeferry.functions.text import empty_to_null
+from lakeferry.operators.running import with_preceding
+from lakeferry.plans.scratch import materialize, temporary_scratch
 from lakeferry.schemas import text_schema
 
+# One field and the comma after it: quoted with doubled inner quotes, or bare.
+FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
+
 # Quotes are doubled as in RFC 4180, and outer spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -13,6 +20,8 @@ _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhit
 # With a marker of Unicode noncharacters, a bare empty field is null and a quoted one is empty.
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
+_LINES_PER_BLOCK = 1 << 14
+
 
 def scan_csv(
     spark: SparkSession,
@@ -20,13 +29,19 @@ def scan_csv(
     columns: Sequence[str] | None = None,
     multiline: bool = False,
     keep_empty: bool = False,
+    paired_quotes: bool = False,
 ) -> DataFrame:
     """Read CSV files as text: headerless if ``columns`` names their fields, else with headers.
 
     Files whose headers differ are refused rather than misread. ``multiline`` allows line breaks
     inside values of files whose lines end in LF; such a file cannot be split between tasks.
     ``keep_empty`` reads a quoted empty field as empty text instead of null.
+
+    ``paired_quotes`` promises that no bare field holds a quote, as in all that `sink_csv` writes.
+    A headerless file is then split between tasks even if it is ``multiline``.
     """
+    if paired_quotes and multiline and columns is not None:
+        return _fields(_records(spark, path), columns, keep_empty)
     reader = spark.read.options(**_DIALECT)
     if columns is None:
         reader = reader.options(header=True, enforceSchema=False)
@@ -50,7 +65,62 @@ def sink_csv(
     """Replace a CSV folder, as a given number of files or as one per task.
 
     ``rows_per_file`` cuts these further, which keeps a later multi-line read parallel.
+    A single file has a single writer. All tasks prepare its rows in the scratch space, where
+    compressed columns leave it far less to read than shuffled rows would.
     """
-    rows = df.repartition(file_count) if file_count else df
-    writer = rows.write.option("maxRecordsPerFile", rows_per_file)
-    writer.csv(path, mode="overwrite", header=header, dateFormat=date_format, **_DIALECT)
+
+    def write(rows: DataFrame) -> None:
+        writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+        writer.csv(path, mode="overwrite", header=header, dateFormat=date_format, **_DIALECT)
+
+    if file_count == 1:
+        with temporary_scratch(df.sparkSession):
+            write(materialize(df).coalesce(1))
+    else:
+        write(df.repartition(file_count) if file_count else df)
+
+
+def unquote(field: Column) -> Column:
+    """The text that a quoted or bare field stands for."""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The ``value`` of each record, put together from lines that any number of tasks read.
+
+    A line with an odd number of quotes begins a record of several lines, and the next one ends it.
+    """
+    # Storing the lines fixes their places, as another scan might split the files elsewhere.
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("id"),
+            (F.regexp_count("value", F.lit('"')) % 2).cast("long").alias("edge"),
+            "value",
+        )
+    )
+    block = F.struct("split", F.floor(F.col("id") / _LINES_PER_BLOCK).alias("part"))
+    lines = with_preceding(lines, ["file"], ["split", "id"], {"edges": (F.sum, "edge")}, block)
+    edges_before = F.coalesce("edges", F.lit(0))
+    is_whole = edges_before % 2 + F.col("edge") == 0
+    in_order = F.sort_array(F.collect_list(F.struct("split", "id", "value")))
+    joined = (
+        lines.where(~is_whole)
+        .groupBy("file", F.floor(edges_before / 2))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
+    )
+    whole = lines.where(is_whole & (F.col("value") != ""))
+    return whole.select("value").union(joined.select("value"))
+
+
+def _fields(records: DataFrame, columns: Sequence[str], keep_empty: bool) -> DataFrame:
+    def text_of(field: Column) -> Column:
+        return F.when(field != "", unquote(field)) if keep_empty else empty_to_null(unquote(field))
+
+    record = F.col("value")
+    with_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(FIELD), 1)
+    fields = F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+    texts = records.select(F.transform(fields, text_of).alias("texts"))
+    return texts.select(*(F.get("texts", at).alias(name) for at, name in enumerate(columns)))

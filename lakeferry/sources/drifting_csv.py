@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.text import ascii_lower, empty_to_null
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize_measured
+from lakeferry.sources.csv_files import FIELD, unquote
 from lakeferry.sources.documents import source_file_name
 
-# One field and the comma after it: quoted with doubled inner quotes, or bare.
-_FIELD = r'("(?:[^"]++|"")*+"|(?!")[^,]*+),'
-
 
 def scan_drifting_csv(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """One row per data line: ``file_name``, ``line``, ``problem`` and the wanted columns.
@@ -73,12 +71,7 @@ def _headers(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 def _split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quotes are broken."""
     terminated = F.concat(line, F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(_FIELD), 1)
+    fields = F.regexp_extract_all(terminated, F.lit(FIELD), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        terminated.rlike(rf"^(?:{_FIELD})++\z"), F.transform(fields, _unquote)
+        terminated.rlike(rf"^(?:{FIELD})++\z"), F.transform(fields, unquote)
     )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -1,9 +1,13 @@
 """Files in the lake: what is written comes back, and nothing else is touched."""
 
+from pathlib import Path
+
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from lakeferry.cases.queries import case_api_landing
 from lakeferry.sources import parquet
 from lakeferry.sources.csv_files import scan_csv, sink_csv
 from lakeferry.sources.documents import (
@@ -15,7 +19,7 @@ from lakeferry.sources.documents import (
 )
 from lakeferry.sources.drifting_csv import scan_drifting_csv
 from tests.building import table
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.odd_rows import TEXTS
 
 
@@ -26,6 +30,43 @@ def test_any_text_survives_headerless_csv(spark, tmp_path):
     assert_rows(scan_csv(spark, str(tmp_path), ["a", "b"], multiline=True, keep_empty=True), rows)
 
 
+@pytest.mark.parametrize(("file_count", "keep_empty"), [(1, True), (3, False)])
+def test_any_text_survives_a_split_read(spark, tmp_path, configure, file_count, keep_empty):
+    # The last texts are made up: characters that parsers reserve, and lines for several tasks.
+    texts = [*TEXTS, "a\0b", "\uffff", "\ufdd0\ufdd1", '"\n"', 'one, "more"\n\n' * 100]
+    rows = [(first, second) for first in texts for second in texts]
+    path = str(tmp_path)
+    sink_csv(table(spark, "a string, b string", rows), path, header=False, file_count=file_count)
+    configure("spark.sql.files.maxPartitionBytes", 701)
+    read = scan_csv(spark, path, ["a", "b"], True, keep_empty, paired_quotes=True)
+    assert_rows(read, rows if keep_empty else [(a or None, b or None) for a, b in rows])
+
+
+def test_the_one_landed_file_is_read_back_by_many_tasks(
+    spark, small_tables, configure, as_if_large
+):
+    configure("spark.sql.files.maxPartitionBytes", 4_096)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = set(scratch.glob("case-landing-*/records/*.csv"))
+    landed = case_api_landing(spark, small_tables)
+    assert len(set(scratch.glob("case-landing-*/records/*.csv")) - earlier) == 1
+    assert landed.select(F.spark_partition_id()).distinct().count() > 2
+
+
+def test_a_single_file_is_written_without_a_shuffle(spark, tmp_path, monkeypatch):
+    plans, write = [], DataFrameWriter.csv
+
+    def recorded_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "csv", recorded_write)
+    sink_csv(spark.range(0, 9, numPartitions=3), str(tmp_path), header=False, file_count=1)
+    (written,) = tmp_path.glob("*.csv")
+    assert sorted(written.read_text().split()) == list("012345678")
+    assert len(plans) == 1 and "Exchange" not in plans[0]
+
+
 def test_csv_files_with_other_headers_are_refused(spark, tmp_path):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
