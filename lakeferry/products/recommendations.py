@@ -3,12 +3,17 @@
 Customers and products are clustered together by label propagation, and a customer is offered
 what their group buys most. No step compares customers with all products or pairs up one
 customer's purchases, so the work is linear in the purchases even for the guest account.
+
+An ordinary customer's purchases travel as one row, and are held against the top of a chart only.
+Those of a customer with very many products stay one to a row, so that no row grows without bound.
 """
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.operators.joins import join_dimensions, skew_join
+from lakeferry.operators.joins import skew_join
 from lakeferry.operators.latest import top_per_key
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize, materialize_measured
@@ -18,10 +23,34 @@ from lakeferry.sales.facts import customer_sales
 # The group of all customers. Taste groups are numbered by hashes that are never negative.
 _EVERYONE = -1
 
+_CHART_ORDER = ("rarity", PRODUCT)
 _BEYOND_ALL_CHARTS = 1 << 48
 _PLACES_PER_BLOCK = 1 << 16
 
 
+@dataclass(frozen=True)
+class _Holdings:
+    """All purchases by customer: as one of the ``baskets``, or ``loose`` if they overfill one."""
+
+    baskets: DataFrame
+    loose: DataFrame
+    basket_size: int
+    customers: int
+    wide_customers: int
+    widest: int
+
+    def wide(self, customers: DataFrame) -> DataFrame:
+        """The customers whose purchases are loose."""
+        return customers.where(F.col("links") > self.basket_size)
+
+    def joined_to(self, customers: DataFrame) -> DataFrame:
+        """One row per customer and product, with the customer's columns."""
+        packed = self.baskets.join(customers, "customerkey")
+        wide = self.wide(customers)
+        loose = skew_join(self.loose, wide, ["customerkey"], largest_group=self.widest)
+        return packed.select(*customers.columns, F.inline("basket")).unionByName(loose)
+
+
 def purchases(sales: DataFrame, products: DataFrame) -> DataFrame:
     """The dated sales of known products, as ``customerkey``, product and ``order_date``."""
     lines = customer_sales(sales).select("customerkey", "productkey", "order_date")
@@ -29,28 +58,75 @@ def purchases(sales: DataFrame, products: DataFrame) -> DataFrame:
     return named.select("customerkey", PRODUCT, "order_date")
 
 
-def recommend(history: DataFrame, count: int = 5, passes: int = 2) -> DataFrame:
+def recommend(
+    history: DataFrame, count: int = 5, passes: int = 2, basket_size: int = 256
+) -> DataFrame:
     """For each customer in the `purchases`, the best ``count`` products they have not bought.
 
     Products rank by their buyers within the customer's taste group. If the group has too few to
-    offer, the products with the most buyers overall fill up the list.
+    offer, the products with the most buyers overall fill up the list. ``basket_size`` bounds the
+    purchases in one row and never changes the result.
     """
     bought = materialize(history.groupBy("customerkey", PRODUCT).agg(F.count("*").alias("times")))
+    buyers = materialize(bought.groupBy(PRODUCT).agg(F.count("*").alias("links")))
+    holdings = _holdings(bought, basket_size)
+    groups = _taste_groups(holdings, buyers, passes)
+    tallies = materialize(_tallies(holdings.joined_to(groups), buyers))
+    offers = _offers_for_baskets(holdings, groups, tallies, count)
+    if not holdings.wide_customers:
+        return offers
+    return offers.union(_offers_for_loose(holdings, groups, tallies, count))
+
+
+def _holdings(bought: DataFrame, basket_size: int) -> _Holdings:
+    is_wide = F.col("breadth") > basket_size
     breadth, measured = materialize_measured(
         bought.groupBy("customerkey").agg(F.count("*").alias("breadth")),
         customers=F.count("*"),
-        widest=F.max("breadth"),
+        wide_customers=F.count_if(is_wide),
+        widest=F.coalesce(F.max("breadth"), F.lit(0)),
+    )
+    wide = materialize(breadth.where(is_wide).select("customerkey"))
+    loose, others = (
+        skew_join(bought, wide, ["customerkey"], how, measured["widest"])
+        for how in ("left_semi", "left_anti")
+    )
+    # A customer's rows are scattered, so gathering them before the shuffle would gain nothing.
+    by_customer = others.repartition("customerkey").groupBy("customerkey")
+    baskets = by_customer.agg(F.collect_list(F.struct(PRODUCT, "times")).alias("basket"))
+    return _Holdings(materialize(baskets), materialize(loose), basket_size, **measured)
+
+
+def _offers_for_baskets(
+    holdings: _Holdings, groups: DataFrame, tallies: DataFrame, count: int
+) -> DataFrame:
+    """Whoever owns n products finds their offers within a chart's first n + ``count`` places."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", PRODUCT)))[PRODUCT]
+    leading = top_per_key(tallies, ["taste"], _CHART_ORDER, holdings.basket_size + count, "place")
+    tops = materialize(leading.groupBy("taste").agg(in_order.alias("top")))
+    overall = tops.where(F.col("taste") == _EVERYONE).select(F.col("top").alias("overall"))
+    readers = holdings.baskets.join(groups, "customerkey")
+    readers = skew_join(readers, tops, ["taste"], largest_group=holdings.customers)
+    owned = F.col("basket")[PRODUCT]
+    candidates = F.concat(*(F.slice(top, 1, F.size(owned) + count) for top in ("top", "overall")))
+    best = F.slice(F.array_except(candidates, owned), 1, count)
+    offers = readers.crossJoin(F.broadcast(overall)).select(
+        "customerkey", F.posexplode(best).alias("index", PRODUCT)
     )
-    # No product has more rows than there are customers, and no customer more than the widest.
-    size = max(measured["customers"], measured["widest"] or 0)
-    links = materialize(_weighted_links(bought, breadth, measured["customers"]))
+    return offers.select("customerkey", (F.col("index") + 1).alias("rec_rank"), PRODUCT)
+
+
+def _offers_for_loose(
+    holdings: _Holdings, groups: DataFrame, tallies: DataFrame, count: int
+) -> DataFrame:
+    """The same offers for customers of any breadth, from the gaps between the places they own."""
     charts_read = F.explode(F.array("taste", F.lit(_EVERYONE)))
-    groups = _taste_groups(links, passes, size).withColumn("taste", charts_read)
-    grouped = skew_join(bought, groups, ["customerkey"], largest_group=size)
-    charts = materialize(_charts(grouped))
+    readers, size = holdings.wide(groups).withColumn("taste", charts_read), holdings.wide_customers
+    grouped = skew_join(holdings.loose, readers, ["customerkey"], largest_group=holdings.widest)
+    charts = materialize(_charts(tallies, materialize(readers.select("taste").distinct())))
     owned = skew_join(grouped, charts, ["taste", PRODUCT], largest_group=size)
 
-    free = _free_places(owned, groups, count)
+    free = _free_places(owned, readers, count)
     nearest = top_per_key(free, ["customerkey", "taste"], ["place"], count, "choice")
     offers = skew_join(nearest, charts, ["taste", "place"], largest_group=size)
     merit = F.min(F.struct(F.col("taste") == _EVERYONE, "place")).alias("merit")
@@ -71,48 +147,55 @@ def _free_places(owned: DataFrame, readers: DataFrame, count: int) -> DataFrame:
     return gaps.where(first < place).select(*reader, F.explode(places).alias("place"))
 
 
-def _weighted_links(bought: DataFrame, breadth: DataFrame, customers: int) -> DataFrame:
-    """How much each purchase says about its customer, and about its product.
-
-    Bestsellers say little about a customer, and one who buys everything little about a product.
-    """
-    buyers = bought.groupBy(PRODUCT).agg(F.count("*").alias("buyers"))
-    interest = 1 + F.log("times")
-    return join_dimensions(bought, {PRODUCT: buyers, "customerkey": breadth}).select(
-        "customerkey",
-        PRODUCT,
-        (interest * F.log1p(customers / F.col("buyers"))).alias("on_customer"),
-        (interest / F.sqrt("breadth")).alias("on_product"),
-    )
-
-
-def _taste_groups(links: DataFrame, passes: int, size: int) -> DataFrame:
-    """Each customer's ``taste``.
+def _taste_groups(holdings: _Holdings, buyers: DataFrame, passes: int) -> DataFrame:
+    """Each customer's ``taste``, and their number of products as ``links``.
 
     Every product starts as a group of its own. Customers then join the group that most of their
-    products are in, and products the group of most of their buyers.
+    products are in, and products the group of most of their buyers. Bestsellers say little about
+    a customer, and one who buys everything little about a product.
     """
+    interest = 1 + F.log("times")
+    item = F.shiftrightunsigned(F.xxhash64(PRODUCT), 1)
+    unpacked = holdings.baskets.select("customerkey", F.inline("basket"))
 
-    def elect(votes: DataFrame, member: str, weight: str) -> DataFrame:
+    def elect(votes: DataFrame, member: str, weight: Column) -> DataFrame:
         # Whole-number votes add up to the same total in any order, so ties always break alike.
-        total = F.sum(F.ceil(F.col(weight) * 10_000))
-        tally = votes.groupBy(member, "taste").agg(total.alias("votes"))
+        total = F.sum(F.ceil(weight * 10_000)).alias("votes")
+        tally = votes.groupBy(member, "taste").agg(total, F.count("*").alias("links"))
         winner = F.max_by("taste", F.struct("votes", "taste")).alias("taste")
-        return materialize(tally.groupBy(member).agg(winner))
-
-    own_group = F.shiftrightunsigned(F.xxhash64(PRODUCT), 1)
-    customers = elect(links.withColumn("taste", own_group), "customerkey", "on_customer")
+        return tally.groupBy(member).agg(winner, F.sum("links").alias("links"))
+
+    def group_customers(products: DataFrame) -> DataFrame:
+        def votes(rows: DataFrame, owners: int) -> DataFrame:
+            by_item = rows.select("customerkey", item.alias("item"), "times")
+            return skew_join(by_item, products, ["item"], largest_group=owners)
+
+        weight = interest * F.log1p(holdings.customers / F.col("links"))
+        # The votes of a basket are few, so one shuffle can serve both the tally and the winner.
+        together = votes(unpacked, holdings.customers).repartition("customerkey")
+        elected = elect(together, "customerkey", weight)
+        if holdings.wide_customers:
+            spread = votes(holdings.loose, holdings.wide_customers)
+            elected = elected.union(elect(spread, "customerkey", weight))
+        return materialize(elected)
+
+    customers = group_customers(buyers.select(item.alias("item"), item.alias("taste"), "links"))
     for _ in range(passes):
-        votes = skew_join(links, customers, ["customerkey"], largest_group=size)
-        products = elect(votes, PRODUCT, "on_product")
-        votes = skew_join(links, products, [PRODUCT], largest_group=size)
-        customers = elect(votes, "customerkey", "on_customer")
+        by_buyer = holdings.joined_to(customers).withColumn("item", item)
+        products = materialize(elect(by_buyer, "item", interest / F.sqrt("links")))
+        customers = group_customers(products)
     return customers
 
 
-def _charts(grouped: DataFrame) -> DataFrame:
-    """Each group's products with their ``place`` from 1, the most widely bought first."""
-    tallies = grouped.groupBy("taste", PRODUCT).agg((-F.count("*")).alias("rarity"))
+def _tallies(grouped: DataFrame, buyers: DataFrame) -> DataFrame:
+    """The ``rarity`` of each product within each group and among everyone: minus its buyers."""
+    in_groups = grouped.groupBy("taste", PRODUCT).agg((-F.count("*")).alias("rarity"))
+    return in_groups.union(buyers.select(F.lit(_EVERYONE), PRODUCT, -F.col("links")))
+
+
+def _charts(tallies: DataFrame, tastes: DataFrame) -> DataFrame:
+    """These groups' products with their ``place`` from 1, the most widely bought first."""
+    wanted = skew_join(tallies, tastes, ["taste"], "left_semi")
     ahead = {"ahead": (F.sum, F.lit(1).cast("long"))}
-    ordered = with_preceding(tallies, ["taste"], ["rarity", PRODUCT], ahead)
+    ordered = with_preceding(wanted, ["taste"], _CHART_ORDER, ahead)
     return ordered.select("taste", PRODUCT, (F.coalesce("ahead", F.lit(0)) + 1).alias("place"))

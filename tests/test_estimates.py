@@ -23,7 +23,7 @@ from lakeferry.sources.tables import read_table
 from lakeferry.trips import queries as trips
 from lakeferry.trips.models import forecast_demand, predict_fares
 from tests.building import customer, dump, sale, table
-from tests.comparing import ask_duckdb, assert_rows, rows_of
+from tests.comparing import ask_duckdb, assert_rows, plan_of, rows_of
 
 
 def test_buyer_estimates_are_within_five_percent(spark, medium_tables):
@@ -227,6 +227,25 @@ def test_recommendations_run_out_only_when_products_do(spark):
     assert_rows(offers.drop("rec_rank"), expected)
 
 
+def test_baskets_get_the_same_offers_as_loose_purchases_without_a_ranking(spark, as_if_large):
+    chance = random.Random(4)
+    history = [(0, product) for product in "abcdefghijklmn"] + [
+        (key, product)
+        for key in range(1, 40)
+        for product in chance.choices("abcdefghijklmnop"[key % 3 * 5 :][:6], k=1 + key % 7)
+    ]
+    history = table(spark, "customerkey bigint, productalternatekey string", history)
+    packed = recommend(history, passes=1)
+    assert "Window" not in plan_of(packed)
+    expected = rows_of(packed)
+    for basket_size in (0, 3):
+        assert_rows(recommend(history, passes=1, basket_size=basket_size), expected)
+
+
+def test_no_purchases_give_no_recommendations(spark):
+    assert_rows(recommend(table(spark, "customerkey bigint, productalternatekey string", [])), [])
+
+
 def test_a_customer_who_owns_nearly_everything_has_few_free_places_listed(spark):
     reader = spark.range(1).selectExpr("1 AS customerkey", "0 AS taste")
     places = spark.range(1, 200_001).where("id NOT IN (7, 65536)")
