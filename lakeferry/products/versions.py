product_margin_as_of: cost a month whole unless its cost changes

Symptom: product_margin_as_of shuffled 181 MB for 31 MB of sales and products.
Evidence: 3.1 million sales made 2.3 million daily totals, which went through three shuffles (44, 48 and 52 MB); cost spans for every month sold and the last grouping added 30 MB.
Fix: Work out the closing costs from the versions alone, join the sales to them once, and keep days only for months in which a version starts or ends. Sales are totalled per day first only where that halves the rows; otherwise hot keys are salted.
Effect: at 1 GB of input CPU 739 -> 515 s, shuffle 2.16 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.50 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 670 -> 153 MB; at 6 GB of input CPU 2988 -> 1548 s, shuffle 16.02 -> 4.51 GB, spill 1.40 -> 0.00 GB, read 3.27 -> 3.13 GB, longest task 29 -> 14 s, peak JVM execution memory of a task 942 -> 302 MB; with hot keys, at 1 GB of input CPU 742 -> 493 s, shuffle 1.88 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.48 GB, longest task 11 -> 6 s, peak JVM execution memory of a task 569 -> 153 MB.

@@ -1,11 +1,13 @@
 """A product's versions over time. The alternate key names the product, the key one version."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.dates import as_date, month_of
 from lakeferry.functions.numbers import fill_default, money_sum
-from lakeferry.operators.joins import covered_dates
+from lakeferry.operators.joins import covered_dates, skew_join
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.running import with_preceding
 from lakeferry.plans.scratch import materialize
@@ -52,37 +54,129 @@ def monthly_margins(sales: DataFrame, products: DataFrame) -> DataFrame:
 
     That is the cost of the product's latest version that covers the day, which need not be the
     version sold. Rows without such a cost or without a quantity are ``uncosted_rows``.
+
+    A cost changes only in a month in which one of the product's versions starts or ends. Those
+    months are costed day by day, and any other whole, at the cost that the last change left.
+    """
+    versions, dated = named_versions(products), dated_sales(sales)
+    sold_months, dense = _months_and_density(dated)
+    changes = materialize(_changing_months(versions, sold_months))
+    joined = _join_versions(dated, _with_closing_costs(versions, changes), dense)
+    sold = materialize(_period_totals(joined))
+
+    whole_months, days = sold.where("order_date IS NULL"), sold.where("order_date IS NOT NULL")
+    steady = _costed(whole_months, F.col("closing_cost"))
+    daily = _costed(days.join(changes, [PRODUCT, "order_month"]), _cost_on(F.col("order_date")))
+    changing = daily.groupBy(PRODUCT, "order_month").agg(
+        money_sum("total_sales").alias("total_sales"),
+        *_sums("row_count", "uncosted_rows", "total_cost"),
+    )
+    return steady.unionByName(changing).select(
+        month_of("order_month").alias("month_key"),
+        PRODUCT,
+        "row_count",
+        "uncosted_rows",
+        "total_sales",
+        "total_cost",
+        (F.col("total_sales") - F.col("total_cost")).alias("margin"),
+    )
+
+
+def _months_and_density(sales: DataFrame) -> tuple[list[date], bool]:
+    """The months with sales, and whether totals per version and day would halve the rows."""
+    sizes = sales.groupBy("order_month").agg(
+        F.count("*").alias("rows"),
+        F.approx_count_distinct(F.struct("productkey", "order_date")).alias("days"),
+    )
+    months = sizes.collect()
+    rows, days = sum(month.rows for month in months), sum(month.days for month in months)
+    return [month.order_month for month in months], rows >= 2 * days
+
+
+def _changing_months(versions: DataFrame, sold_months: list[date]) -> DataFrame:
+    """Each product's months in which a version starts or ends, with their `_cost_spans`.
+
+    A run of months without any sales counts as its last, since only its closing cost is needed.
+    """
+    bounds = F.array(*(F.trunc(as_date(name), "month") for name in ("startdate", "enddate")))
+    bound, sold = F.col("bound"), F.lit(sold_months).cast("array<date>")
+    next_sold = F.array_min(F.filter(sold, lambda other: other >= bound))
+    month = F.when(F.array_contains(sold, bound), bound).otherwise(F.add_months(next_sold, -1))
+    months = (
+        versions.withColumn("bound", F.explode(bounds))
+        .select(PRODUCT, month.alias("order_month"))
+        .dropna()
+    )
+    return months.distinct().join(_cost_spans(versions, months), [PRODUCT, "order_month"], "left")
+
+
+def _with_closing_costs(versions: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each version's product, with the ``closing_costs`` that its changing months end on.
+
+    There is one a month at most, however many versions the product has.
+    """
+    closings = F.collect_list(F.struct("order_month", _cost_on(F.last_day("order_month"))))
+    costs = changes.groupBy(PRODUCT).agg(F.map_from_entries(closings).alias("closing_costs"))
+    return skew_join(versions.select("productkey", PRODUCT), costs, [PRODUCT], "left")
+
+
+def _join_versions(sales: DataFrame, versions: DataFrame, dense: bool) -> DataFrame:
+    """The measures of the sales, with the columns of the version sold.
+
+    Totals per version and day are shuffled twice, to be summed and to be joined, so they pay only
+    if the sales are ``dense``. Otherwise the rows are shuffled once and not sorted: a task holds
+    just its share of the versions.
     """
-    versions = named_versions(products)
     measures = {
-        "rows": F.count("*"),
-        "rows_with_quantity": F.count("orderquantity"),
-        "quantity": F.sum("orderquantity"),
-        "amount": F.sum("salesamount"),
+        "row_count": F.lit(1),
+        "rows_with_quantity": F.col("orderquantity").isNotNull().cast("int"),
+        "quantity": F.col("orderquantity"),
+        "amount": F.col("salesamount"),
     }
-    daily = materialize(
-        dated_sales(sales)
-        .groupBy("productkey", "order_month", "order_date")
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-        .join(versions, "productkey")
-        .groupBy(PRODUCT, "order_month", "order_date")
-        .agg(*(F.sum(name).alias(name) for name in measures))
+    if dense:
+        daily = sales.withColumns(measures).groupBy("productkey", "order_month", "order_date")
+        return daily.agg(*_sums(*measures)).join(versions, "productkey")
+    return skew_join(sales, versions.hint("shuffle_hash"), ["productkey"]).withColumns(measures)
+
+
+def _period_totals(sales: DataFrame) -> DataFrame:
+    """Each product's totals per day of a changing month, and per month otherwise.
+
+    A whole month has no ``order_date``, and the ``closing_cost`` of the last change before it.
+    """
+    month = F.col("order_month")
+    last_change = F.array_max(F.filter(F.map_keys("closing_costs"), lambda key: key <= month))
+    periods = sales.withColumn("last_change", last_change).groupBy(
+        PRODUCT,
+        month,
+        F.when(F.col("last_change") == month, F.col("order_date")).alias("order_date"),
+        F.try_element_at("closing_costs", F.col("last_change")).alias("closing_cost"),
     )
-    day = F.col("order_date")
-    in_force = F.array_max(F.filter("spans", lambda span: day.between(span["first"], span["last"])))
-    costed = daily.join(_cost_spans(versions, daily), [PRODUCT, "order_month"], "left").withColumn(
-        "standardcost", in_force["standardcost"]
+    return periods.agg(
+        money_sum(fill_default("amount", 0)).alias("total_sales"),
+        *_sums("row_count", "rows_with_quantity", "quantity"),
     )
 
-    costed_rows = F.when(F.col("standardcost").isNotNull(), F.col("rows_with_quantity"))
-    cost = fill_default(F.col("quantity") * F.col("standardcost"), 0)
-    totals = costed.groupBy(month_of("order_date").alias("month_key"), PRODUCT).agg(
-        F.sum("rows").alias("row_count"),
-        F.sum(F.col("rows") - fill_default(costed_rows, 0)).alias("uncosted_rows"),
-        money_sum(fill_default("amount", 0)).alias("total_sales"),
-        F.sum(cost).alias("total_cost"),
+
+def _costed(totals: DataFrame, unit_cost: Column) -> DataFrame:
+    costed_rows = F.when(unit_cost.isNotNull(), F.col("rows_with_quantity"))
+    return totals.select(
+        PRODUCT,
+        "order_month",
+        "row_count",
+        (F.col("row_count") - fill_default(costed_rows, 0)).alias("uncosted_rows"),
+        "total_sales",
+        fill_default(F.col("quantity") * unit_cost, 0).alias("total_cost"),
     )
-    return totals.withColumn("margin", F.col("total_sales") - F.col("total_cost"))
+
+
+def _cost_on(day: Column) -> Column:
+    in_force = F.array_max(F.filter("spans", lambda span: day.between(span["first"], span["last"])))
+    return in_force["standardcost"]
+
+
+def _sums(*names: str) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
 
 
 def _cost_spans(versions: DataFrame, months: DataFrame) -> DataFrame:
