@@ -1,20 +1,27 @@
 """Packing the small files of a partitioned dataset into as few as possible."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import skew_join
 from lakeferry.plans.scratch import materialize_measured
 from lakeferry.sources.stored_table import StoredTable
 
+# Each task adds a scan to the plan, so tasks are made smaller only if cores would be idle.
+_ROWS_WORTH_A_TASK = 100_000
+
 
 def compact(table: StoredTable, rows_per_file: int = 1_000_000) -> int:
     """Give each partition the fewest files of at most ``rows_per_file`` rows.
 
     Partitions that already have them are not touched. A row's number within its partition
     follows from its place in its file, so a large partition is packed by many tasks at once.
+    The task that writes a new file reads the old ones itself. Only a partition with an oversized
+    file is shuffled, since every task would have to read all of that file for its own part.
     Return the number of partitions rewritten.
     """
     table.recover()
@@ -25,19 +32,26 @@ def compact(table: StoredTable, rows_per_file: int = 1_000_000) -> int:
     )
     offsets, measured = materialize_measured(
         _files_to_repack(rows, table.partition_by, rows_per_file),
-        partitions=F.collect_set(F.struct(table.partition_by)),
+        partitions=F.collect_set(F.struct(table.partition_by, "_split")),
         largest_file=F.max("_rows"),
     )
-    partitions = [value for (value,) in measured["partitions"]]
-    if partitions:
-        placed = skew_join(
-            rows.where(table.is_in(partitions)),
-            offsets.select("_file", "_rows_before"),
-            ["_file"],
-            largest_group=measured["largest_file"],
-        )
-        number = F.floor((F.col("_rows_before") + F.col("row_index")) / rows_per_file)
-        packed = placed.repartition(table.partition_by, number).select(*table.schema.names)
+    partitions = [value for value, _ in measured["partitions"]]
+    if not partitions:
+        return 0
+
+    placed = skew_join(
+        rows.where(table.is_in([value for value, split in measured["partitions"] if split])),
+        offsets.select("_file", "_rows_before"),
+        ["_file"],
+        largest_group=measured["largest_file"],
+    )
+    number = F.floor((F.col("_rows_before") + F.col("row_index")) / rows_per_file)
+    shuffled = placed.repartition(table.partition_by, number).select(*rows.columns)
+
+    new_files = _merged_files(offsets.where("NOT _split"), table.partition_by, rows_per_file)
+    merged = [rows.where(_goes_into(table, run)).coalesce(1) for run in _runs(new_files)]
+    packed = _union([shuffled, *merged]).select(*table.schema.names)
+    with _unions_kept_apart(table.spark):
         table.rewrite([f"compaction-{uuid.uuid4().hex}"], packed, partitions, rows_per_file)
     return len(partitions)
 
@@ -51,5 +65,75 @@ def _files_to_repack(rows: DataFrame, partition_by: str, rows_per_file: int) ->
         {
             "_rows_before": F.sum("_rows").over(partition.orderBy("_file")) - F.col("_rows"),
             "_repack": too_many | too_large,
+            "_split": too_large,
         }
     ).where("_repack")
+
+
+def _merged_files(offsets: DataFrame, partition_by: str, rows_per_file: int) -> DataFrame:
+    """Each new file's ``partition``, how many ``rows`` and ``old_files`` it takes, and from where.
+
+    Its ``start`` and ``end`` are each an old file and a row's index in it. The end is excluded.
+    """
+    before, size = F.col("_rows_before"), F.col("_rows")
+    first, last = F.floor(before / rows_per_file), F.floor((before + size - 1) / rows_per_file)
+    pieces = offsets.withColumn("_number", F.explode(F.sequence(first, last)))
+    origin = F.col("_number") * rows_per_file - before
+    start, end = F.greatest(origin, F.lit(0)), F.least(origin + rows_per_file, size)
+    return pieces.groupBy(F.col(partition_by).alias("partition"), "_number").agg(
+        F.sum(end - start).alias("rows"),
+        F.count("*").alias("old_files"),
+        F.min(F.struct("_file", start)).alias("start"),
+        F.max(F.struct("_file", end)).alias("end"),
+    )
+
+
+def _runs(new_files: DataFrame) -> list[list[Row]]:
+    """Consecutive new files for each task: one, or what fits its share of rows and old files."""
+    spark = new_files.sparkSession
+    files = sorted(new_files.collect(), key=lambda file: file.start)
+    rows, old_files = sum(file.rows for file in files), sum(file.old_files for file in files)
+    tasks = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")),
+        max(2 * spark.sparkContext.defaultParallelism, rows // _ROWS_WORTH_A_TASK),
+    )
+    runs, room = [], 0
+    for file in files:
+        share = max(file.rows / rows, file.old_files / old_files)
+        if share > room:
+            runs.append([])
+            room = 1 / tasks
+        runs[-1].append(file)
+        room -= share
+    return runs
+
+
+def _goes_into(table: StoredTable, run: list[Row]) -> Column:
+    """A filter for the rows of a run of new files, which prunes the read to their old files."""
+    first_file, start = min(file.start for file in run)
+    last_file, end = max(file.end for file in run)
+    old_file, index = F.col("_file"), F.col("row_index")
+    return (
+        table.is_in({file.partition for file in run})
+        & old_file.between(first_file, last_file)
+        & ((old_file != first_file) | (index >= start))
+        & ((old_file != last_file) | (index < end))
+    )
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    """Unite by halves. Adding parts one by one would analyse all earlier ones each time."""
+    half = len(parts) // 2
+    return _union(parts[:half]).union(_union(parts[half:])) if half else parts[0]
+
+
+@contextmanager
+def _unions_kept_apart(spark: SparkSession) -> Iterator[None]:
+    """Give each single-partition side of a union its own task. Spark would run them all in one."""
+    setting = "spark.sql.unionOutputPartitioning"
+    earlier = spark.conf.get(setting)
+    spark.conf.set(setting, False)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, earlier)
